@@ -1,5 +1,9 @@
 """The few file system calls that DataFrames lack. They work on any path that Spark can read."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -24,3 +28,15 @@ def make(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, location = _resolve(spark, path)
     file_system.mkdirs(location)
+
+
+@contextmanager
+def temporary(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a fresh random name inside ``parent``, and remove it after the block."""
+    path = f"{parent}/staging-{uuid.uuid4().hex}"
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)

@@ -28,7 +28,8 @@ def release_date(text: Column) -> Column:
     """The date in a text like ``9 Jul, 2013``; null for other wordings and impossible dates."""
     day, month, year = (F.regexp_extract(text, RELEASE_DATE, group) for group in (1, 2, 3))
     month_number = F.array_position(F.lit(MONTHS), F.lower(month))
-    return F.concat_ws("-", year, month_number, day).try_cast("date")
+    # A cast that fails costs an exception, so only texts of the right form are tried.
+    return F.when(month_number > 0, F.concat_ws("-", year, month_number, day).try_cast("date"))
 
 
 def price(cents: Column) -> Column:

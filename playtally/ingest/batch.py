@@ -8,6 +8,7 @@ ingest that stops anywhere is finished by running it again.
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +16,9 @@ from pyspark.sql import functions as F
 from playtally.functions import clock
 from playtally.ingest import rows
 from playtally.ingest.responses import FETCH_ORDER, accepted, check_details, with_origin
-from playtally.runtime import cached, together
-from playtally.schemas import RESPONSE
+from playtally.runtime import staging, together
 from playtally.store import Store
-from playtally.store.table import distinct_dates, new_label, no_rows
-
-# The turn of games that were stored before the batch.
-BEFORE_ALL_TURNS = -(2**63)
+from playtally.store.table import new_label
 
 
 @dataclass(frozen=True)
@@ -46,53 +43,28 @@ AS_LANDED = Sequencing(lambda: F.unix_micros("landed_at"), ("turn", "seq"))
 
 @dataclass(frozen=True)
 class Batch:
-    """A batch of responses, checked against the games of a store."""
-
-    details: DataFrame
-    counts: DataFrame
-    new_games: DataFrame
-    order: tuple[str, ...]
-    zone: str
-
-    @property
-    def genres(self) -> DataFrame:
-        """The genres of the new games."""
-        return rows.first_genres(self.new_games, self.order)
-
-    @property
-    def samples(self) -> DataFrame:
-        """The count that each slot gets, unless the store has filled it already."""
-        return rows.first_counts(accepted(self.counts), self.order, self.zone)
-
-    @property
-    def responses(self) -> DataFrame:
-        """The checked responses of both services."""
-        return with_origin(self.details, self.counts)
+    """What a batch of responses offers to a store. Each table takes what it does not have yet."""
 
-    def sample_dates(self) -> list:
-        """The dates of the store that this batch can touch."""
-        day = clock.date_of(clock.wall_clock_hour("fetched_at", self.zone))
-        return distinct_dates(accepted(self.counts), day)
-
-    def write_genres(self, store: Store, label: str) -> None:
-        store.genres.append_new(self.genres, label)
-
-    def write_games(self, store: Store, label: str) -> None:
-        store.games.append_new(self.new_games, label)
+    games: DataFrame
+    genres: DataFrame
+    samples: DataFrame
+    # The responses of both services, each with its ``reason`` or null.
+    responses: DataFrame
+    # The dates of the store that the batch can touch. No others are read.
+    dates: set[date]
 
     def write_samples(self, store: Store, label: str) -> None:
-        store.samples.append_new(self.samples, label, self.sample_dates())
+        store.samples.append_new(self.samples, label, self.dates)
 
     def write_rejects(self, store: Store, label: str) -> None:
-        rejects = rows.rejected(self.responses)
-        store.rejects.append_new(rejects, label, distinct_dates(rejects, "fetch_date"))
+        store.rejects.append_new(rows.rejected(self.responses), label, self.dates)
 
     def write(self, store: Store, label: str) -> None:
         """Write all tables. Only the quarantine, which nothing depends on, is written aside."""
 
         def write_tables() -> None:
-            self.write_genres(store, label)
-            self.write_games(store, label)
+            store.genres.append_new(self.genres, label)
+            store.games.append_new(self.games, label)
             self.write_samples(store, label)
 
         together(store.spark, write_tables, lambda: self.write_rejects(store, label))
@@ -101,37 +73,46 @@ class Batch:
 @contextmanager
 def checked_batch(
     games: DataFrame,
-    details: DataFrame | None = None,
-    counts: DataFrame | None = None,
+    details: DataFrame,
+    counts: DataFrame,
     sequencing: Sequencing = ALL_AT_ONCE,
     zone: str = "UTC",
 ) -> Iterator[Batch]:
-    """Check responses against the stored ``games``. Each body is parsed once within the block."""
-    none = no_rows(games.sparkSession, RESPONSE)
-    details, counts = (
-        (none if responses is None else responses).withColumn("turn", sequencing.turn())
-        for responses in (details, counts)
-    )
-    with (
-        cached(_without_accepted_bodies(check_details(details))) as details,
-        cached(rows.new_games(accepted(details), games, sequencing.order)) as new_games,
-    ):
-        known = games.select("game_id", F.lit(BEFORE_ALL_TURNS).alias("known_from")).union(
-            new_games.select("game_id", "turn")
+    """Check responses against the stored ``games``. The batch is valid within the block.
+
+    Details are few and slow to parse, so they are parsed once and kept. Counts are the bulk and
+    quick to parse, so they are read again for each table instead of being copied.
+    """
+    spark, order = games.sparkSession, sequencing.order
+    details, counts = (side.withColumn("turn", sequencing.turn()) for side in (details, counts))
+    with staging(spark) as stage:
+        only_if_rejected = F.when(F.col("reason").isNotNull(), F.col("body"))
+        checked_details, dates = together(
+            spark,
+            lambda: stage(check_details(details).withColumn("body", only_if_rejected)),
+            lambda: _request_dates(with_origin(details, counts), zone),
+        )
+        new_games = stage(rows.new_games(accepted(checked_details), games, order))
+        checked_counts = rows.admitted_counts(counts, stage(rows.strangers(counts, games, new_games)))
+        yield Batch(
+            games=new_games,
+            genres=rows.first_genres(new_games, order),
+            samples=rows.first_counts(accepted(checked_counts), order, zone),
+            responses=with_origin(checked_details, checked_counts),
+            dates=dates,
         )
-        with cached(_without_accepted_bodies(rows.admitted_counts(counts, known))) as counts:
-            yield Batch(details, counts, new_games, sequencing.order, zone)
 
 
-def _without_accepted_bodies(checked: DataFrame) -> DataFrame:
-    """Bodies are most of a batch, and only the quarantine needs them after parsing."""
-    return checked.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
+def _request_dates(responses: DataFrame, zone: str) -> set[date]:
+    """Samples are filed by their date in ``zone``, and rejects by their UTC date."""
+    days = [clock.date_of(clock.wall_clock_hour("fetched_at", name)) for name in (zone, "UTC")]
+    return {day for pair in responses.select(*days).distinct().collect() for day in pair}
 
 
 def ingest(
     store: Store,
-    details: DataFrame | None = None,
-    counts: DataFrame | None = None,
+    details: DataFrame,
+    counts: DataFrame,
     sequencing: Sequencing = ALL_AT_ONCE,
     zone: str = "UTC",
     label: str | None = None,

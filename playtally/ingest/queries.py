@@ -1,12 +1,16 @@
 """Ingest and its single steps over a folder of tables. Writes go to a working copy of the store."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.ingest import responses, rows, summaries
 from playtally.ingest.batch import checked_batch, ingest
+from playtally.runtime import together
+from playtally.schemas import RESPONSE
 from playtally.sources.dataset import Dataset
 from playtally.store import Store
-from playtally.store.table import new_label
+from playtally.store.table import new_label, no_rows
 
 
 def parse_game_details(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,8 +34,8 @@ def insert_new_games(spark: SparkSession, folder: str) -> DataFrame:
     """Append the games that the store does not know, and return them."""
     data, label = Dataset(spark, folder), new_label()
     store = data.copy_of_store("games")
-    with checked_batch(store.games.read(), details=data.details) as batch:
-        batch.write_games(store, label)
+    new_games = rows.new_games(responses.usable_details(data.details), store.games.read())
+    store.games.append(new_games, label)
     return store.games.written_by(label)
 
 
@@ -39,8 +43,8 @@ def insert_new_genres(spark: SparkSession, folder: str) -> DataFrame:
     """Append the genres of new games where their hashed key is free, and return them."""
     data, label = Dataset(spark, folder), new_label()
     store = data.copy_of_store("genres")
-    with checked_batch(data.games, details=data.details) as batch:
-        batch.write_genres(store, label)
+    new_games = rows.new_games(responses.usable_details(data.details), data.games)
+    store.genres.append_new(rows.first_genres(new_games), label)
     return store.genres.written_by(label)
 
 
@@ -48,9 +52,9 @@ def insert_hourly_samples(spark: SparkSession, folder: str) -> DataFrame:
     """Append the first count of each free hour of a stored game, and return these samples."""
     data, label = Dataset(spark, folder), new_label()
     store = data.copy_of_store("samples")
-    with checked_batch(data.games, counts=data.counts) as batch:
-        batch.write_samples(store, label)
-        batch.write_rejects(store, label)
+    with checked_batch(data.games, no_rows(spark, RESPONSE), data.counts) as batch:
+        writes = (batch.write_samples, batch.write_rejects)
+        together(spark, *(partial(write, store, label) for write in writes))
     return store.samples.written_by(label)
 
 

@@ -50,18 +50,19 @@ def _transport_reason() -> Column:
     return F.when(fetch_failed(), "fetch_failed").when(F.col("json").isNull(), "bad_json")
 
 
-def _evaluated_once(**columns: Column) -> Column:
-    """Emit columns through a one-row generator.
+def _with_verdict(parsed: DataFrame, kept: list[str], reason: Column, **fields: Column) -> DataFrame:
+    """The ``kept`` columns, the parsed ``fields`` and the ``reason``.
 
     Spark pushes a filter below a projection by repeating the projection's expressions, which would
-    parse each body several times. It cannot do that through a generator.
+    parse each body several times. Passing ``reason`` through a one-row generator stops that.
     """
-    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
+    judged = parsed.withColumns({**fields, "verdict": reason})
+    return judged.select(*kept, *fields, F.explode(F.array("verdict")).alias("reason"))
 
 
 def check_counts(responses: DataFrame) -> DataFrame:
     """Add ``player_count`` and ``reason``. A usable count is a JSON integer of 32 signed bits."""
-    plain = F.regexp_extract("body", PLAIN_COUNT, 1)
+    plain = F.coalesce(F.regexp_extract("body", PLAIN_COUNT, 1), F.lit(""))
     needs_parser = ~fetch_failed() & (F.col("plain") == "")
     parsed = with_json(
         responses.withColumn("plain", plain), "json", F.when(needs_parser, F.col("body"))
@@ -73,17 +74,19 @@ def check_counts(responses: DataFrame) -> DataFrame:
         .when(~is_integer(value, F.col("body"), COUNT_PATH), "no_count")
         .when(value.try_cast("int").isNull(), "out_of_range")
     )
-    verdict = _evaluated_once(
+    return _with_verdict(
+        parsed,
+        responses.columns,
+        F.when(~is_plain, reason),
         player_count=F.when(is_plain, F.col("plain").cast("int")).otherwise(value.try_cast("int")),
-        reason=F.when(is_plain, None).otherwise(reason),
     )
-    return parsed.select(*responses.columns, verdict)
 
 
 def check_details(responses: DataFrame) -> DataFrame:
-    """Add the game's attributes as they would be stored, its ``genres`` and ``reason``.
+    """Add the game's attributes as they would be stored, and ``reason``.
 
-    ``genres`` lists the descriptions that are not null, in order and with repeats.
+    ``genres`` and ``studios`` list the genres, and the developers and publishers, that are not
+    null, in order and with repeats.
     """
     own_entry = F.concat(F.lit('$["'), "appid", F.lit('"]'))
     parsed = (
@@ -100,7 +103,10 @@ def check_details(responses: DataFrame) -> DataFrame:
         .when(data.isNull() | (F.size(all_fields) == 0), "empty_details")
         .when(price.isNull(), "out_of_range")
     )
-    verdict = _evaluated_once(
+    return _with_verdict(
+        parsed,
+        responses.columns,
+        reason,
         game_name=data["name"],
         developer=catalogue.studio_text(data["developers"]),
         publisher=catalogue.studio_text(data["publishers"]),
@@ -108,9 +114,7 @@ def check_details(responses: DataFrame) -> DataFrame:
         price=price,
         genres=_present(data["genres"]["description"]),
         studios=F.concat(_present(data["developers"]), _present(data["publishers"])),
-        reason=reason,
     )
-    return parsed.select(*responses.columns, verdict)
 
 
 def _present(values: Column) -> Column:

@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from playtally.functions import clock
 from playtally.functions.catalogue import genre_key
-from playtally.ingest.responses import FETCH_ORDER, accepted, check_counts, usable_counts
-from playtally.operators.joins import lookup
+from playtally.ingest.responses import FETCH_ORDER, check_counts, usable_counts
+from playtally.operators.joins import hottest, lookup
 from playtally.operators.picking import first_rows
+from playtally.schemas import SLOT
+
+# A turn that no response reaches.
+NEVER = 2**63 - 1
 
 
 def new_games(details: DataFrame, games: DataFrame, order: Sequence[str] = FETCH_ORDER) -> DataFrame:
@@ -29,23 +33,41 @@ def first_genres(games: DataFrame, order: Sequence[str] = FETCH_ORDER) -> DataFr
     return first_rows(keyed_genres(games), ["genre_id"], [*order, "position"])
 
 
+def slotted(counts: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Give each count its slot: its game, and the date and hour of its request in ``zone``."""
+    slot = clock.slot_columns(clock.wall_clock_hour("fetched_at", zone))
+    return counts.withColumnRenamed("appid", "game_id").withColumns(slot)
+
+
 def first_counts(
     counts: DataFrame, order: Sequence[str] = FETCH_ORDER, zone: str = "UTC"
 ) -> DataFrame:
-    """The first of the usable ``counts`` per app and hour on the clock of ``zone``, as a sample."""
-    slotted = counts.withColumn("hour", clock.wall_clock_hour("fetched_at", zone))
-    firsts = first_rows(slotted, ["appid", "hour"], order).withColumnRenamed("appid", "game_id")
-    return firsts.withColumns(clock.slot_columns(F.col("hour")))
+    """The first of the usable ``counts`` in each slot."""
+    return first_rows(slotted(counts, zone), SLOT, order)
 
 
-def admitted_counts(responses: DataFrame, known: DataFrame) -> DataFrame:
-    """``check_counts``, also refusing the counts of games that are not known by their ``turn``.
+def strangers(counts: DataFrame, stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The apps that have a count before their game is known, and the turn it is ``known_from``.
 
-    ``known`` has one row per game: ``game_id`` and the turn that it is ``known_from``.
+    They are normally few, so joining the counts to them, rather than to all ``stored`` and ``new``
+    games, spares the largest table a shuffle.
     """
-    checked = check_counts(lookup(responses, known.withColumnRenamed("game_id", "appid"), "appid"))
-    orphan = F.when(F.col("known_from") <= F.col("turn"), None).otherwise("unknown_game")
-    return checked.withColumn("reason", F.coalesce("reason", orphan)).drop("known_from")
+    apps = counts.groupBy(F.col("appid").alias("game_id")).agg(
+        F.count("*").alias("count"), F.min("turn").alias("first_turn")
+    )
+    unstored = apps.join(stored, "game_id", "left_anti").join(new, "game_id", "left")
+    known_from = F.coalesce("turn", F.lit(NEVER))
+    return unstored.where(F.col("first_turn") < known_from).select(
+        F.col("game_id").alias("appid"), "count", known_from.alias("known_from")
+    )
+
+
+def admitted_counts(counts: DataFrame, strangers: DataFrame) -> DataFrame:
+    """``check_counts``, also refusing the counts of games that are not known by their ``turn``."""
+    marked = lookup(counts, strangers.drop("count"), "appid", hottest(strangers, "appid"))
+    too_early = F.when(F.col("turn") < F.col("known_from"), "unknown_game")
+    checked = check_counts(marked).withColumn("reason", F.coalesce("reason", too_early))
+    return checked.drop("known_from")
 
 
 def rejected(checked: DataFrame) -> DataFrame:

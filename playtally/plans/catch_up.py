@@ -6,6 +6,7 @@ be known before its counts are, and that the first count takes the slot, and ``H
 states both as a join and an ordering.
 """
 
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from playtally.functions import clock
 from playtally.ingest.batch import HOUR_BY_HOUR, Batch, checked_batch
 from playtally.ingest.responses import with_origin
+from playtally.runtime import staging, together
 from playtally.schemas import SLOT
 from playtally.store import Store, Table
 
@@ -36,7 +38,7 @@ def catch_up(
     With ``until``, runs after that moment are not due yet. Pass the current time while responses
     are still landing, so that no hour is closed before it is over.
     """
-    log = run_log(store)
+    spark, log = store.spark, run_log(store)
     finished = log.read().select(F.max(clock.epoch_hour("run_at"))).first()[0]
     due = F.lit(True)
     if finished is not None:
@@ -50,25 +52,28 @@ def catch_up(
     first, last = with_origin(details, counts).select(F.min(run), F.max(run)).first()
     if last is None:
         return log.read()
-    runs = store.spark.range(first if finished is None else finished + 1, last + 1).toDF("turn")
+    runs = spark.range(first if finished is None else finished + 1, last + 1).toDF("turn")
 
     # The log is written last. Until then a retry gets the same label and sees the same store.
     label = "runs-from-start" if finished is None else f"runs-after-{finished}"
-    with checked_batch(store.games.read(without=label), details, counts, HOUR_BY_HOUR) as batch:
-        batch.write(store, label)
-        taken = store.samples.read(batch.sample_dates(), without=label)
-        entries = runs.join(_tally(batch, taken), "turn", "left").fillna(0)
+    games = store.games.read(without=label)
+    with checked_batch(games, details, counts, HOUR_BY_HOUR) as batch, staging(spark) as stage:
+        taken = store.samples.read(batch.dates, without=label)
+        added = batch.samples.join(taken, list(SLOT), "left_anti")
+        batch = replace(batch, samples=stage(added.select(*SLOT, "player_count", "turn")))
+        tally, _ = together(spark, lambda: stage(_tally(batch)), lambda: batch.write(store, label))
+        entries = runs.join(tally, "turn", "left").fillna(0)
         log.append(entries.withColumn("run_at", clock.start_of(F.col("turn"))), label)
     return log.read()
 
 
-def _tally(batch: Batch, taken: DataFrame) -> DataFrame:
-    """The figures of each run that had responses, given the slots ``taken`` before the batch."""
+def _tally(batch: Batch) -> DataFrame:
+    """The figures of each run that had responses, for a batch whose samples all find free slots."""
     responses = batch.responses.select(
         "origin", "seq", "turn", F.col("reason").isNotNull().alias("is_rejected")
     ).distinct()
-    games = batch.new_games.select("turn", "game_id")
-    samples = batch.samples.join(taken, list(SLOT), "left_anti").select("turn", "player_count")
+    games = batch.games.select("turn", "game_id")
+    samples = batch.samples.select("turn", "player_count")
     events = responses.unionByName(games, allowMissingColumns=True).unionByName(
         samples, allowMissingColumns=True
     )

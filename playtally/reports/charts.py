@@ -53,10 +53,11 @@ def game_daily_share(games: DataFrame, samples: DataFrame, names: Selection = No
     return with_share(totals, "avg_players_per_day").orderBy("game_name")
 
 
-def weekday_profile(games: DataFrame, samples: DataFrame) -> DataFrame:
+def weekday_profile(games: DataFrame, samples: DataFrame, names: Selection = None) -> DataFrame:
     """Players per observed day from Monday to Sunday: seven rows, null where no sample exists."""
     position = clock.weekday_position("sample_date").alias("weekday_position")
-    observed = _per_observed_day(of_games(daily_totals(samples), games), position)
+    chosen = of_games(daily_totals(samples), _selected(games, "game_name", names))
+    observed = _per_observed_day(chosen, position)
     week = games.sparkSession.range(1, 8, numPartitions=1).select(
         F.col("id").cast("int").alias("weekday_position"),
         clock.weekday_name(F.col("id").cast("int")).alias("weekday_name"),

@@ -10,6 +10,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from playtally import folders
+
 T = TypeVar("T")
 
 
@@ -40,6 +42,22 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function that keeps a DataFrame as Parquet in the shared folder for one block.
+
+    Unlike a checkpoint, a staged table tells the optimizer its true size and is read by column.
+    """
+    with folders.temporary(spark, shared_folder(spark)) as folder:
+
+        def stage(rows: DataFrame) -> DataFrame:
+            path = f"{folder}/{uuid.uuid4().hex}"
+            rows.write.parquet(path)
+            return spark.read.schema(rows.schema).parquet(path)
+
+        yield stage
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lost partitions are recomputed from lineage."""
@@ -52,6 +70,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so that small ones don't idle the cluster."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor() as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in started]

@@ -5,8 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally import schemas
-from playtally.store import Store, folders
+from playtally import folders, schemas
+from playtally.store import Store
 
 
 class Dataset:
@@ -34,7 +34,10 @@ class Dataset:
 
     @property
     def details(self) -> DataFrame:
-        return self._responses(schemas.DETAILS)
+        # A few compressed megabytes are one scan task but seconds of parsing. An input that is too
+        # small to occupy every core is therefore spread first; a larger one is never shuffled.
+        responses, cores = self._responses(schemas.DETAILS), self.spark.sparkContext.defaultParallelism
+        return responses if responses.rdd.getNumPartitions() >= cores else responses.repartition(cores)
 
     @property
     def counts(self) -> DataFrame:

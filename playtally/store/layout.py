@@ -3,6 +3,7 @@
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playtally import schemas
 from playtally.runtime import new_folder, together
@@ -59,12 +60,17 @@ class Store:
         """The replies of both services, unchanged."""
         return self.table("landing", schemas.LANDED_RESPONSE)
 
+    def land(self, responses: DataFrame) -> None:
+        """Add responses that were fetched elsewhere, each with its ``origin``, to ``landing``."""
+        self.landing.append(responses.withColumn("entry_id", F.lit(None)))
+
     def create(self) -> None:
         """Create the game, genre and sample tables where they are absent."""
         together(self.spark, self.games.create, self.genres.create, self.samples.create)
 
     def load(self, **tables: DataFrame) -> None:
-        """Fill ``games``, ``genres`` or ``samples`` with the rows of an existing tracker."""
-        writes = [partial(getattr(self, name).replace, tables[name], LOADED) for name in tables]
-        if writes:
-            together(self.spark, *writes)
+        """Fill the unused ``games``, ``genres`` or ``samples`` from an existing tracker."""
+        targets = {getattr(self, name): rows for name, rows in tables.items()}
+        if used := [table.path for table in targets if table.versions()]:
+            raise ValueError(f"Only unused tables can be loaded, unlike {used}")
+        together(self.spark, *(partial(table.append, targets[table], LOADED) for table in targets))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playtally.store import folders
+from playtally import folders
 
 # What a version does to the rows before it: adds to them, replaces all, or replaces its dates.
 APPEND, REPLACE, REPLACE_DATES = "append", "replace", "dates"

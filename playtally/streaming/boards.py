@@ -72,10 +72,10 @@ class LiveGameBoard(StreamJob):
 
 
 class GameDailyShare(StreamJob):
-    """Keeps the per-game chart current from the samples in ``history`` and the counts that follow.
+    """Keeps the per-game chart current from a ``history`` of samples and the counts that follow.
 
-    The history is summed once and must not change afterwards. A batch reads only the dates that it
-    touches. Names come from the store's games.
+    The history is copied and summed before the first batch, and not looked at again. A batch reads
+    only the dates that it touches. Names come from the store's games.
     """
 
     name = "game_daily_share"
@@ -93,6 +93,7 @@ class GameDailyShare(StreamJob):
 
     def prepare(self) -> None:
         if not self.report.versions():
+            self.counted.replace(self.history, HISTORY)
             totals = name_totals(self.store.games.read(), self.history)
             self.report.replace(with_share(totals, "avg_players_per_day"), HISTORY)
 
@@ -101,12 +102,9 @@ class GameDailyShare(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         dates = distinct_dates(batch, clock.utc_date("fetched_at"))
-        stored = self.history.where(F.col("sample_date").isin(dates))
         games = self.store.games.read().where(F.col("game_name").isNotNull())
-        firsts = of_games(first_counts(batch, ["seq"]), games)
-        self.counted.append_new(firsts.join(stored, list(SLOT), "left_anti"), label, dates)
-
-        earlier = stored.unionByName(self.counted.read(dates, without=label))
+        self.counted.append_new(of_games(first_counts(batch, ["seq"]), games), label, dates)
+        earlier = self.counted.read(dates, without=label)
         gains = self._gains(games, earlier, self.counted.written_by(label))
         self.report.merge(gains, self._add_up, label)
 

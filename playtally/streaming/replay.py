@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from playtally.streaming.job import StreamJob
 
+# Up to this many responses fit into so few files that a batch would leave most cores idle.
+SMALL_ARCHIVE_ROWS = 10_000_000
+
 
 def replay(job: StreamJob, responses: DataFrame, by: str, deliveries: int = 3) -> None:
     """Land ``responses`` in the job's store in order of the column ``by``, a number or a time.
@@ -14,13 +17,16 @@ def replay(job: StreamJob, responses: DataFrame, by: str, deliveries: int = 3) -
     """
     position = F.col(by)
     shares = [number / deliveries for number in range(1, deliveries + 1)]
-    ends = responses.select(F.percentile_approx(position.cast("bigint"), shares, 100)).first()[0]
+    quantiles = F.percentile_approx(position.cast("bigint"), shares, 100)
+    size, ends = responses.select(F.count("*"), quantiles).first()
     # The cuts get the column's own type back, so that the filters reach the Parquet scan.
     kind = responses.schema[by].dataType
     cuts = [F.lit(end).cast(kind) for end in sorted(set((ends or [])[:-1]))]
-    landed = responses.withColumn("entry_id", F.lit(None))
+    if size <= SMALL_ARCHIVE_ROWS:
+        responses = responses.repartition(job.store.spark.sparkContext.defaultParallelism)
+
     for after, until in zip([None, *cuts], [*cuts, None]):
-        delivery = landed if after is None else landed.where(position > after)
+        delivery = responses if after is None else responses.where(position > after)
         delivery = delivery if until is None else delivery.where(position <= until)
-        job.store.landing.append(delivery)
+        job.store.land(delivery)
         job.drain()

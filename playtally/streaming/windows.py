@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions import clock
 from playtally.ingest.responses import FETCH_ORDER, accepted, check_counts, usable_counts
-from playtally.ingest.rows import first_counts
+from playtally.ingest.rows import first_counts, slotted
 from playtally.operators.picking import first_rows
 from playtally.reports.rollups import named_genres
 from playtally.runtime import cached, together
@@ -33,9 +33,7 @@ class FirstSamplePerHour(StreamJob):
         return usable_counts(of_origin(responses, COUNTS)).drop("landed_at")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        counts = batch.withColumnRenamed("appid", "game_id").withColumns(
-            clock.slot_columns(clock.epoch_hour("fetched_at"))
-        )
+        counts = slotted(batch)
         dates = distinct_dates(counts, "sample_date")
         self.firsts.merge(counts, lambda rows: first_rows(rows, SLOT, FETCH_ORDER), label, dates)
 

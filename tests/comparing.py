@@ -48,5 +48,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert len(actual) == len(expected), (len(actual), len(expected))
 
 
-def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
-    assert_same_table(result.toArrow(), duck(folder).sql(statement).to_arrow_table())
+def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> int:
+    """Compare ``result`` with ``statement`` over ``folder``; return the number of rows compared."""
+    expected = duck(folder).sql(statement).to_arrow_table()
+    assert_same_table(result.toArrow(), expected)
+    return len(expected)

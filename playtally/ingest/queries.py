@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtally.ingest import responses, rows, summaries
 from playtally.ingest.batch import checked_batch, ingest
-from playtally.runtime import together
+from playtally.runtime import no_rows, together
 from playtally.schemas import RESPONSE
 from playtally.sources.dataset import Dataset
 from playtally.store import Store
-from playtally.store.table import new_label, no_rows
+from playtally.store.table import new_label
 
 
 def parse_game_details(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from playtally.ingest.responses import usable_counts
 from playtally.ingest.rows import first_counts
 from playtally.reports.rollups import daily_totals, of_games
 from playtally.store import Store
-from playtally.store.table import APPEND, distinct_dates, new_label
+from playtally.store.table import REPLACE, REPLACE_DATES
 
 
 def samples_from(responses: DataFrame, games: DataFrame, zone: str = "UTC") -> DataFrame:
@@ -31,9 +31,9 @@ def reload_dates(store: Store, responses: DataFrame, zone: str = "UTC") -> DataF
 
     The files of all other dates are not touched. Returns every date, before and after.
     """
-    label, before = new_label(), store.samples.read()
-    store.samples.replace_dates(samples_from(responses, store.games.read(), zone), label)
-    replaced = distinct_dates(store.samples.written_by(label), "sample_date")
+    before = store.samples.read()
+    store.samples.replace_dates(samples_from(responses, store.games.read(), zone))
+    replaced = store.samples.dates(store.samples.versions()[-1:])
     rows_before = before.groupBy("sample_date").agg(F.count("*").alias("rows_before"))
     compared = date_totals(store.samples.read()).join(rows_before, "sample_date", "left")
     return compared.select(
@@ -63,19 +63,20 @@ class DailySummary:
         """Take in what was written to the sample table since the last refresh; return the summary.
 
         Each write of the summary is labelled with the last version of the samples that it covers,
-        so no sample is counted twice. Appended samples are merged into the dates that they touch.
-        After stored samples were replaced, the summary is made anew.
+        so no sample is counted twice. Appended samples are merged into the dates that they touch,
+        and dates that were replaced are summarised anew.
         """
         covered = max((int(version.label) for version in self.table.versions()), default=0)
         pending = [version for version in self.samples.versions() if version.number > covered]
-        if pending:
-            label = str(pending[-1].number)
-            if all(version.mode == APPEND for version in pending):
-                added = self.samples.written_in(pending)
-                dates = distinct_dates(added, "sample_date")
-                self.table.merge(self._as_parts(added), self._add_up, label, dates)
-            else:
-                self.table.replace(self._add_up(self._as_parts(self.samples.read())), label)
+        if not pending:
+            return self.table.read()
+        label, parts = str(pending[-1].number), self._as_parts(self.samples.written_in(pending))
+        if any(version.mode == REPLACE for version in pending):
+            self.table.replace(self._add_up(parts), label)
+        else:
+            replacing = [version for version in pending if version.mode == REPLACE_DATES]
+            kept = self.table.read(self.samples.dates(pending) - self.samples.dates(replacing))
+            self.table.replace_dates(self._add_up(kept.unionByName(parts)), label)
         return self.table.read()
 
     @staticmethod

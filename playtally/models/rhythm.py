@@ -65,11 +65,12 @@ def cluster_games(
             F.transform("profile", lambda value: value / F.col("total")).alias("shape"),
         )
     )
-    if shapes.isEmpty():
+    k = shapes.select("shape").distinct().limit(clusters).count()
+    if k < 2:
         assigned = shapes.withColumn("cluster_no", F.lit(0))
     else:
         shapes = shapes.withColumn("features", array_to_vector("shape"))
-        kmeans = partial(KMeans, predictionCol="cluster_no", k=clusters, maxIter=100, tol=1e-5)
+        kmeans = partial(KMeans, predictionCol="cluster_no", k=k, initSteps=k, maxIter=100, tol=1e-5)
         fits = [partial(kmeans(seed=seed).fit, shapes) for seed in range(starts)]
         models = together(samples.sparkSession, *fits)
         assigned = min(models, key=lambda model: model.summary.trainingCost).transform(shapes)

@@ -5,7 +5,7 @@ fitted as its game's level times the factor of its *cell*, one of the 168 hours
 that fitted and observed sums agree for every game and cell (a two-way Poisson model).
 
 Given the factors, a game's level has a closed form, which leaves 168 unknowns however many games
-there are. Newton's method finds them in a few passes. In each, the games add up one matrix of
+there are. Newton's method finds them in a few passes. In each, the games add up two matrices of
 168 by 168 numbers, and nothing else leaves the executors.
 """
 
@@ -53,8 +53,10 @@ def _fit(games: DataFrame) -> np.ndarray:
     coupling, shortfall = _newton_terms(games, log_factors)
     linked = coupling > 0
     connected = _closure(linked)
-    # Factors are known only up to a scale per connected set, so each set's first cell stays put.
-    free = connected.argmax(axis=1) != np.arange(HOURS_PER_WEEK)
+    # Factors are known only up to a scale per connected set, so one cell of each set stays put.
+    # It absorbs the rounding errors of all others, and so should be the one with the most players.
+    players = coupling.sum(axis=0) + shortfall
+    free = np.where(connected, players, -1).argmax(axis=1) != np.arange(HOURS_PER_WEEK)
     for _ in range(MAX_PASSES):
         np.fill_diagonal(coupling, 0)
         hessian = np.diag(coupling.sum(axis=1)) - coupling
@@ -83,7 +85,7 @@ def _newton_terms(games: DataFrame, log_factors: np.ndarray) -> tuple[np.ndarray
     size, chunk = HOURS_PER_WEEK, GAMES_PER_CHUNK
 
     def add_up(batches):
-        terms = np.zeros((size + 1, size))
+        terms = np.zeros((2, size, size))
         for lists in (b["cells"][n : n + chunk] for b in batches for n in range(0, len(b), chunk)):
             cell, samples, players = (field.to_numpy() for field in lists.flatten().flatten())
             game = np.repeat(np.arange(len(lists)), lists.value_lengths())
@@ -94,13 +96,14 @@ def _newton_terms(games: DataFrame, log_factors: np.ndarray) -> tuple[np.ndarray
             shares = np.exp(weights - weights.max(axis=1, keepdims=True))
             shares /= shares.sum(axis=1, keepdims=True)
             fitted = shares * observed.sum(axis=1, keepdims=True)
-            terms[:size] += fitted.T @ shares
-            terms[size] += (observed - fitted).sum(axis=0)
+            terms += [fitted.T @ shares, observed.T @ shares]
         (positions,) = terms.ravel().nonzero()
         yield pa.record_batch({"position": positions, "term": terms.ravel()[positions]})
 
     partial_sums = games.mapInArrow(add_up, "position bigint, term double")
     sums = partial_sums.groupBy("position").agg(F.sum("term").alias("term")).toArrow()
-    terms = np.zeros((size + 1, size))
+    terms = np.zeros((2, size, size))
     terms.flat[sums["position"].to_numpy()] = sums["term"].to_numpy()
-    return terms[:size], terms[size]
+    coupling, flows = terms
+    # Summing what each two cells owe each other lets the rounding errors of huge games cancel.
+    return coupling, (flows - flows.T).sum(axis=1)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.operators.joins import hottest, lookup
-from playtally.runtime import checkpointed
+from playtally.runtime import checkpointed, staging
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,39 +17,39 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A node whose only edge leads to itself is left out; it is a component of its own.
     """
-    links = _both_ways(edges.toDF("node", "neighbour"))
-    passes = []
-    while not links.isEmpty():
-        renaming = _renaming(links, seed=len(passes))
-        hubs = hottest(renaming, "node")
-        renaming = renaming.drop("count")
-        passes.append((renaming, hubs))
-        # Rename one end and turn the link around, twice.
-        for _ in range(2):
-            links = lookup(links, renaming, "node", hubs).select("neighbour", "component")
-            links = links.toDF("node", "neighbour")
-        links = _both_ways(links)
-
-    # Follow the renamings back from the smallest graph to the largest.
-    components = links.toDF("node", "component").limit(0)
-    for renaming, hubs in reversed(passes):
-        followed = lookup(renaming, components.toDF("component", "final"), "component", hubs)
-        components = followed.select("node", F.coalesce("final", "component").alias("component"))
-    return components
+    # Passes are staged as tables because a checkpoint inherits the size estimate of its plan.
+    # Joins multiply these estimates, and after a dozen passes they have millions of digits.
+    with staging(edges.sparkSession) as stage:
+        links = stage(_both_ways(edges.toDF("node", "neighbour")))
+        passes = []
+        while not links.isEmpty():
+            renaming = stage(_renaming(links, seed=len(passes)))
+            renaming, hubs = renaming.drop("count"), hottest(renaming, "node")
+            passes.append((renaming, hubs))
+            # Rename one end and turn the link around, twice.
+            for _ in range(2):
+                links = lookup(links, renaming, "node", hubs).select("neighbour", "component")
+                links = links.toDF("node", "neighbour")
+            links = stage(_both_ways(links))
+
+        # Follow the renamings back from the smallest graph to the largest.
+        components = passes.pop()[0] if passes else links.toDF("node", "component")
+        for renaming, hubs in reversed(passes):
+            followed = lookup(renaming, components.toDF("component", "final"), "component", hubs)
+            final = F.coalesce("final", "component").alias("component")
+            components = stage(followed.select("node", final))
+        return checkpointed(components)
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
     """Each link between two different nodes once in each direction."""
     turned = F.struct(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
     proper = links.where(F.col("node") != F.col("neighbour"))
-    both = proper.select(F.inline(F.array(F.struct("node", "neighbour"), turned)))
-    return checkpointed(both.distinct())
+    return proper.select(F.inline(F.array(F.struct("node", "neighbour"), turned))).distinct()
 
 
 def _renaming(links: DataFrame, seed: int) -> DataFrame:
     """Each node's new name as ``component``, and the ``count`` of its links."""
     own, other = (F.xxhash64(F.lit(seed), end) for end in ("node", "neighbour"))
     new_name = F.when(F.min(other) < own, F.min_by("neighbour", other)).otherwise(F.col("node"))
-    return checkpointed(
-        links.groupBy("node").agg(new_name.alias("component"), F.count("*").alias("count"))
-    )
+    return links.groupBy("node").agg(new_name.alias("component"), F.count("*").alias("count"))

@@ -14,13 +14,14 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.operators.picking import top_rows
-from playtally.runtime import checkpointed
+from playtally.runtime import checkpointed, no_rows
 
-# Bounds what is broadcast: the centres, and tables with one row per cell.
+# Bounds all that is collected or broadcast: the centres, and tables with one row per cell.
 MAX_CELLS = 50_000
 # One task compares about this many seekers with this many members at a time.
 BLOCK_ROWS = 2_000
@@ -37,16 +38,15 @@ def nearest_neighbours(
     points = checkpointed(points.select("id", "vector"))
     cells = min(math.isqrt(points.count()), MAX_CELLS)
     if not cells:
-        return points.select(
-            "id", F.lit(0).alias("place"), F.col("id").alias("other_id"), F.lit(0.0).alias("similarity")
-        )
-    index = _Index(points, np.array([row.vector for row in _sample(points, cells, 0).collect()]), k, tolerance)
+        columns = "id bigint, place int, other_id bigint, similarity double"
+        return no_rows(points.sparkSession, columns)
+    index = _Index(_stand_ins(points, k, tolerance), cells, k)
 
-    at_home = checkpointed(index.search(points, stretch=1))
+    at_home = checkpointed(index.search(points, stretch=None))
     settled = at_home.where((F.col("place") == k) & (F.col("similarity") >= 1 - tolerance))
     unsettled = points.join(settled, "id", "left_anti")
 
-    audited = checkpointed(index.search(_sample(unsettled, AUDIT_POINTS, 1), stretch=math.inf))
+    audited = checkpointed(index.search(_sample(unsettled, AUDIT_POINTS), stretch=math.inf))
     needs = audited.groupBy("id").agg(F.max("stretch").alias("stretch"))
     sampled, stretch = needs.select(F.count("*"), F.percentile("stretch", recall)).first()
 
@@ -56,59 +56,67 @@ def nearest_neighbours(
     return found.select("id", "place", "other_id", "similarity")
 
 
-def _sample(points: DataFrame, size: int, seed: int) -> DataFrame:
-    return points.orderBy(F.xxhash64("id", F.lit(seed))).limit(size)
+def _sample(points: DataFrame, size: int) -> DataFrame:
+    return points.orderBy(F.xxhash64("id", F.lit(size))).limit(size)
+
+
+def _stand_ins(points: DataFrame, k: int, tolerance: float) -> DataFrame:
+    """The points worth finding: ``k + 1`` of each set that is alike to within the tolerance.
+
+    Any further point of such a set is as good a neighbour as these, so a mass of copies costs no
+    more to search than a handful. Every point still gets neighbours of its own.
+    """
+    box = F.transform("vector", lambda x: F.floor(x * F.sqrt(F.size("vector")) / tolerance))
+    return top_rows(points.withColumn("box", box), ["box"], ["id"], k + 1).select("id", "vector")
 
 
 class _Index:
-    """The points, filed by cell."""
+    """The ``members`` that can be found, filed by cell."""
 
-    def __init__(self, points: DataFrame, centres: np.ndarray, k: int, tolerance: float):
+    def __init__(self, members: DataFrame, cells: int, k: int):
+        members = checkpointed(members)
+        sampled = np.array([row.vector for row in _sample(members, cells).collect()])
+        # Each centre is a member and differs from all other centres, so no cell is empty.
+        _, different = np.unique(sampled.round(6), axis=0, return_index=True)
         self.k = k
-        self.centres = points.sparkSession.sparkContext.broadcast(centres)
-        # Points in one box of this grid are interchangeable within the tolerance. So k + 1 of them
-        # can stand in for all, and a mass of copies costs no more to search than a handful.
-        box_width = tolerance / math.sqrt(centres.shape[1])
-        boxed = points.withColumn("box", F.transform("vector", lambda x: F.floor(x / box_width)))
-        stand_ins = top_rows(boxed, ["box"], ["id"], k + 1).select("id", "vector")
-        self.members = checkpointed(self._filed(stand_ins, stretch=None))
-
-    def search(self, seekers: DataFrame, stretch: float) -> DataFrame:
+        self.centres = members.sparkSession.sparkContext.broadcast(sampled[different])
+        self.members = checkpointed(self._filed(members, stretch=None))
+
+    def search(self, seekers: DataFrame, stretch: float | None) -> DataFrame:
         """The best ``k`` members for each seeker, from the cells within its ``stretch``."""
         visits = checkpointed(self._filed(seekers, stretch))
-        grid = F.broadcast(
-            _blocks(visits, "seeker_blocks").join(_blocks(self.members, "member_blocks"), "cell")
-        )
-        compared = _blocked(visits, grid, "seeker", "member").cogroup(
-            _blocked(self.members, grid, "member", "seeker")
+        sides = _blocks(visits, "seeker_blocks").join(_blocks(self.members, "member_blocks"), "cell")
+        blocked = _blocked(visits, sides, "seeker", "member").unionByName(
+            _blocked(self.members, sides, "member", "seeker")
         )
-        candidates = compared.applyInArrow(
+        candidates = blocked.groupBy("cell", "seeker", "member").applyInArrow(
             _best_of_block(self.k), "id bigint, other_id bigint, similarity double, stretch double"
         )
         return top_rows(candidates, ["id"], [F.desc("similarity"), "other_id"], self.k)
 
     def _filed(self, points: DataFrame, stretch: float | None) -> DataFrame:
-        """Each point under its nearest cell, or under all cells within ``stretch``.
+        """Each point under its nearest cell or, given a ``stretch``, under all cells within it.
 
-        A cell's stretch is its squared distance from the point relative to the nearest cell's.
+        A cell's stretch is its squared distance from the point, relative to that of the point's
+        cell number ``k + 1``. Up to there, a point is sure to find ``k`` others.
         """
-        centres = self.centres
+        centres, k = self.centres, self.k
 
         def file(batches):
-            step = max(1, 2**22 // len(centres.value))
+            step, last_sure = max(1, 2**22 // len(centres.value)), min(k, len(centres.value) - 1)
             for rows in (b[n : n + step] for b in batches for n in range(0, len(b), step)):
                 vectors = rows["vector"].flatten().to_numpy().reshape(len(rows), -1)
-                # The constant keeps the ratio finite for a point that is itself a centre.
-                distance = 1.001 - vectors @ centres.value.T
-                stretches = distance / distance.min(axis=1, keepdims=True)
+                distance = np.maximum(1 - vectors @ centres.value.T, 1e-15)
+                stretches = distance / np.partition(distance, last_sure)[:, [last_sure]]
                 if stretch is None:
-                    row, cell = np.arange(len(rows)), stretches.argmin(axis=1)
+                    row, cell = np.arange(len(rows)), distance.argmin(axis=1)
                 else:
-                    row, cell = np.nonzero(stretches <= stretch)
+                    row, cell = np.nonzero(stretches <= max(stretch, 1))
                 filed = rows.take(row).append_column("cell", pa.array(cell))
                 yield filed.append_column("stretch", pa.array(stretches[row, cell]))
 
-        return points.mapInArrow(file, "id bigint, vector array<double>, cell bigint, stretch double")
+        columns = "id bigint, vector array<double>, cell bigint, stretch double"
+        return points.mapInArrow(file, columns)
 
 
 def _blocks(filed: DataFrame, name: str) -> DataFrame:
@@ -116,16 +124,17 @@ def _blocks(filed: DataFrame, name: str) -> DataFrame:
     return filed.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias(name))
 
 
-def _blocked(filed: DataFrame, grid: DataFrame, side: str, other_side: str):
+def _blocked(filed: DataFrame, sides: DataFrame, side: str, other_side: str) -> DataFrame:
     """Put each row into one block of its own side, once for every block of the other side."""
     own = F.pmod(F.xxhash64("id"), F.col(f"{side}_blocks"))
     others = F.explode(F.sequence(F.lit(0), F.col(f"{other_side}_blocks") - 1))
-    rows = filed.join(grid, "cell").withColumn(side, own).withColumn(other_side, others)
-    return rows.toDF(*rows.columns).groupBy("cell", "seeker", "member")
+    rows = filed.join(F.broadcast(sides), "cell").withColumns({"side": F.lit(side), side: own})
+    return rows.withColumn(other_side, others)
 
 
 def _best_of_block(k: int):
-    def compare(seekers: pa.Table, members: pa.Table) -> pa.Table:
+    def compare(block: pa.Table) -> pa.Table:
+        seekers, members = (block.filter(pc.field("side") == side) for side in ("seeker", "member"))
         left, right = (
             table["vector"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
             for table in (seekers, members)

@@ -70,10 +70,12 @@ def with_running(
         rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
     )
     inside = Window.partitionBy("_range", *group).orderBy(*order)
-    result = ranges.withColumns(
+    # Hashing the range numbers would put several ranges into some tasks and none into others.
+    range_count = max(1, ranges.rdd.getNumPartitions())
+    result = ranges.repartitionById(range_count, "_range").withColumns(
         {name: figure.over(figure.value, inside) for name, figure in figures.items()}
     )
-    if ranges.rdd.getNumPartitions() > 1:
+    if range_count > 1:
         # Only the first and last group of a range can cross a cut: two rows per range at most.
         carried = F.broadcast(_carried_figures(ranges, group, figures))
         result = (

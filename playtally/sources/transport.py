@@ -30,6 +30,9 @@ REPLY_SCHEMA = pa.schema(
 # Replies are handed back in batches of this many, which bounds the bodies held in memory.
 REPLIES_PER_BATCH = 500
 
+# A shorter key could occur in a reply by chance, and blanking it out would damage the reply.
+SHORTEST_SECRET = 13
+
 
 class Request(NamedTuple):
     """One GET request, with the ``row`` of the id list that it was made for."""
@@ -72,9 +75,10 @@ def over_http(request: Request) -> Reply:
                 raise TimeoutError
             content += chunk
     body = content.decode("utf-8-sig", errors="replace")
-    if "key" in request.params:
-        # Error pages like to quote the address that was asked for.
-        body = body.replace(urllib.parse.urlencode({"key": request.params["key"]}), "key=[hidden]")
+    if len(key := request.params.get("key", "")) >= SHORTEST_SECRET:
+        # Error pages like to quote the key, or the address that holds it.
+        for spelling in (key, urllib.parse.quote_plus(key)):
+            body = body.replace(spelling, "[hidden]")
     return Reply(response.status, body)
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playtally import folders
+from playtally.runtime import no_rows
 
 # What a version does to the rows before it: adds to them, replaces all, or replaces its dates.
 APPEND, REPLACE, REPLACE_DATES = "append", "replace", "dates"
@@ -50,11 +51,6 @@ def new_label() -> str:
     return uuid.uuid4().hex[:12]
 
 
-def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """An empty DataFrame that the optimizer knows to be empty, so joins with it cost nothing."""
-    return spark.createDataFrame([], schema).limit(0)
-
-
 def distinct_dates(rows: DataFrame, column: Column | str) -> list[date]:
     """The dates that occur in ``rows``. The list grows with the calendar, not with the data."""
     return [row[0] for row in rows.select(column).distinct().collect()]
@@ -122,9 +118,10 @@ class Table:
         listing = self.spark.read.load(live, "binaryFile", basePath=self.path)
         return listing.select("path", "length", *(F.col(name).cast("date") for name in dated))
 
-    def dates(self) -> list[date]:
-        """The dates that have a folder."""
-        return sorted({date.fromisoformat(path.rpartition("=")[2]) for path in self.live_folders()})
+    def dates(self, versions: list[Version] | None = None) -> set[date]:
+        """The dates of the table, or those that some ``versions`` have written."""
+        found = self._live_folders(self.versions() if versions is None else versions)
+        return {date.fromisoformat(folder.rpartition("=")[2]) for folder in found}
 
     def live_folders(self) -> list[str]:
         """The folders that hold the current rows."""

@@ -2,15 +2,13 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions import clock
 from playtally.reports.rollups import daily_totals, game_totals, genre_lists, totals_by
 from playtally.runtime import checkpointed
 
-TIME_AXES = (["weekday_position", "sample_hour"], ["weekday_position"], ["sample_hour"], [])
-
 
 def time_cube(games: DataFrame, genres: DataFrame, samples: DataFrame) -> DataFrame:
     """Players by genre, weekday and hour with all subtotals.
@@ -19,20 +17,23 @@ def time_cube(games: DataFrame, genres: DataFrame, samples: DataFrame) -> DataFr
     the genre, a sample counts once rather than once per genre. The time axes are cubed per game
     first, so that counting distinct games is counting rows.
     """
-    timed = samples.withColumn("weekday_position", clock.weekday_position("sample_date"))
-    per_game = (
-        timed.repartition("game_id")
-        .groupingSets(
-            [["game_id", *axes] for axes in TIME_AXES], "game_id", "weekday_position", "sample_hour"
-        )
-        .agg(F.count("*").alias("samples"), F.sum("player_count").alias("total_players"))
+
+    def each_and_all(values: Column) -> Column:
+        return F.explode(F.array_append(values, F.lit(None)))
+
+    weekday = clock.weekday_position("sample_date")
+    # Unlike ``cube``, exploding keeps the partitioning by game for the aggregation and the join.
+    timed = (
+        samples.repartition("game_id")
+        .withColumn("weekday_position", each_and_all(F.array(weekday)))
+        .withColumn("sample_hour", each_and_all(F.array("sample_hour")))
     )
+    per_game = totals_by(timed, "game_id", "weekday_position", "sample_hour")
     tags = games.select("game_id").join(genre_lists(genres), "game_id", "left")
-    genre_or_all = F.array_append(F.coalesce("genres", F.array()), F.lit(None).cast("string"))
     axes = ["genre", "weekday_position", "sample_hour"]
     cells = (
         per_game.join(tags, "game_id")
-        .withColumn("genre", F.explode(genre_or_all))
+        .withColumn("genre", each_and_all(F.coalesce("genres", F.array())))
         .groupBy(axes)
         .agg(
             F.sum("samples").alias("samples"),

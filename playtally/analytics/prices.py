@@ -48,4 +48,5 @@ def players_by_price(details: DataFrame, counts: DataFrame) -> DataFrame:
     )
     at_full_price = F.max_by("avg_players", "price").over(Window.partitionBy("appid"))
     lift = F.try_divide("avg_players", at_full_price).alias("lift")
-    return totals_by(priced, "appid", "price").select("appid", "price", "samples", "avg_players", lift)
+    per_price = totals_by(priced, "appid", "price")
+    return per_price.select("appid", "price", "samples", "avg_players", lift)

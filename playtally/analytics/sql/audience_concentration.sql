@@ -1,5 +1,8 @@
 WITH weights AS (
-    SELECT sample_date, game_id, sum(player_count) AS x FROM player_samples GROUP BY ALL HAVING x > 0
+    SELECT sample_date, game_id, sum(player_count) AS x
+    FROM player_samples
+    GROUP BY ALL
+    HAVING x > 0
 ), sorted AS (
     SELECT *,
            row_number() OVER (PARTITION BY sample_date ORDER BY x, game_id) AS i,

@@ -4,7 +4,8 @@ WITH RECURSIVE credits AS (
     FROM (SELECT appid AS game_id, unnest(studios) AS studio FROM usable_details)
     WHERE studio <> ''
 ), links AS (
-    SELECT DISTINCT a.studio, b.studio AS partner FROM credits AS a JOIN credits AS b USING (game_id)
+    SELECT DISTINCT a.studio, b.studio AS partner
+    FROM credits AS a JOIN credits AS b USING (game_id)
 ), reached AS (
     SELECT studio AS origin, studio FROM credits
     UNION

@@ -1,6 +1,7 @@
 -- uses: named_genres, game_totals
 SELECT genre,
-       row_number() OVER (PARTITION BY genre ORDER BY total_players DESC, game_id)::INTEGER AS place,
+       row_number() OVER (PARTITION BY genre ORDER BY total_players DESC, game_id)::INTEGER
+           AS place,
        game_id,
        game_name,
        total_players,

@@ -27,11 +27,10 @@ def publisher_ranking(games: DataFrame, samples: DataFrame) -> DataFrame:
     )
     hourly = totals_by(samples.join(owners, "game_id"), "publisher", "sample_date", "sample_hour")
     peaks = hourly.groupBy("publisher").agg(F.max("total_players").alias("peak_players"))
-    return (
-        totals.join(peaks, "publisher", "left")
-        .select("publisher", "games", "sampled_games", "total_players", "peak_players", "top_game_id")
-        .orderBy(F.desc("total_players"), "publisher")
+    publishers = totals.join(peaks, "publisher", "left").select(
+        "publisher", "games", "sampled_games", "total_players", "peak_players", "top_game_id"
     )
+    return publishers.orderBy(F.desc("total_players"), "publisher")
 
 
 def linked_studios(details: DataFrame, samples: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions import clock
-from playtally.reports.rollups import daily_totals, totals_by
+from playtally.reports.rollups import add_up, daily_totals, totals_by
 from playtally.schemas import SLOT
 
 # Fitted figures closer to zero than this are rounding noise.
@@ -15,7 +15,8 @@ def weekly_growth(samples: DataFrame) -> DataFrame:
     """Each game's mean count per calendar week, and its ratio to the week directly before."""
     dated = samples.withColumn("week_start", F.trunc("sample_date", "week"))
     weeks = totals_by(dated, "game_id", "week_start").drop("total_players", "peak_players")
-    week_before = Window.partitionBy("game_id").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    by_day = Window.partitionBy("game_id").orderBy(F.unix_date("week_start"))
+    week_before = by_day.rangeBetween(-7, -7)
     compared = weeks.withColumn("previous_avg", F.max("avg_players").over(week_before))
     return compared.withColumn("growth_factor", F.try_divide("avg_players", "previous_avg"))
 
@@ -57,18 +58,17 @@ def retention(games: DataFrame, samples: DataFrame) -> DataFrame:
     """By month of release: the mean ratio of a game's audience in each week to its first week's."""
     age = F.datediff("sample_date", "release_date")
     days = daily_totals(samples).join(games, "game_id").where(age >= 0)
-    weeks = days.groupBy(
-        "game_id",
-        F.trunc("release_date", "month").alias("release_month"),
-        F.floor(age / 7).cast("int").alias("week_no"),
-    ).agg((F.sum("total_players") / F.sum("samples")).alias("audience"))
-    at_launch = F.max(F.when(F.col("week_no") == 0, F.col("audience")))
+    days = days.withColumns(
+        {"release_month": F.trunc("release_date", "month"), "week_no": F.floor(age / 7).cast("int")}
+    )
+    weeks = add_up(days, "game_id", "release_month", "week_no")
+    at_launch = F.max(F.when(F.col("week_no") == 0, F.col("avg_players")))
     return (
         weeks.withColumn("at_launch", at_launch.over(Window.partitionBy("game_id")))
         .where(F.col("at_launch") > 0)
         .groupBy("release_month", "week_no")
         .agg(
             F.count("*").alias("games"),
-            F.avg(F.col("audience") / F.col("at_launch")).alias("mean_retention"),
+            F.avg(F.col("avg_players") / F.col("at_launch")).alias("mean_retention"),
         )
     )

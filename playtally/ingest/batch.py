@@ -93,7 +93,8 @@ def checked_batch(
             lambda: _request_dates(with_origin(details, counts), zone),
         )
         new_games = stage(rows.new_games(accepted(checked_details), games, order))
-        checked_counts = rows.admitted_counts(counts, stage(rows.strangers(counts, games, new_games)))
+        strangers = stage(rows.strangers(counts, games, new_games))
+        checked_counts = rows.admitted_counts(counts, strangers)
         yield Batch(
             games=new_games,
             genres=rows.first_genres(new_games, order),

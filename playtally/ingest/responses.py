@@ -50,14 +50,14 @@ def _transport_reason() -> Column:
     return F.when(fetch_failed(), "fetch_failed").when(F.col("json").isNull(), "bad_json")
 
 
-def _with_verdict(parsed: DataFrame, kept: list[str], reason: Column, **fields: Column) -> DataFrame:
+def _verdict(parsed: DataFrame, kept: list[str], reason: Column, **fields: Column) -> DataFrame:
     """The ``kept`` columns, the parsed ``fields`` and the ``reason``.
 
     Spark pushes a filter below a projection by repeating the projection's expressions, which would
     parse each body several times. Passing ``reason`` through a one-row generator stops that.
     """
-    judged = parsed.withColumns({**fields, "verdict": reason})
-    return judged.select(*kept, *fields, F.explode(F.array("verdict")).alias("reason"))
+    decided = parsed.withColumns({**fields, "verdict": reason})
+    return decided.select(*kept, *fields, F.explode(F.array("verdict")).alias("reason"))
 
 
 def check_counts(responses: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def check_counts(responses: DataFrame) -> DataFrame:
         .when(~is_integer(value, F.col("body"), COUNT_PATH), "no_count")
         .when(value.try_cast("int").isNull(), "out_of_range")
     )
-    return _with_verdict(
+    return _verdict(
         parsed,
         responses.columns,
         F.when(~is_plain, reason),
@@ -103,7 +103,7 @@ def check_details(responses: DataFrame) -> DataFrame:
         .when(data.isNull() | (F.size(all_fields) == 0), "empty_details")
         .when(price.isNull(), "out_of_range")
     )
-    return _with_verdict(
+    return _verdict(
         parsed,
         responses.columns,
         reason,
@@ -138,11 +138,13 @@ def usable_details(responses: DataFrame) -> DataFrame:
 
 def typed_counts(responses: DataFrame) -> DataFrame:
     """Each usable count once, with the UTC date and hour of its request."""
-    counts = usable_counts(responses).withColumns(clock.slot_columns(clock.epoch_hour("fetched_at")))
+    slot = clock.slot_columns(clock.epoch_hour("fetched_at"))
+    counts = usable_counts(responses).withColumns(slot)
     return counts.select("seq", "appid", "sample_date", "sample_hour", "player_count").distinct()
 
 
 def typed_details(responses: DataFrame) -> DataFrame:
     """Each usable details response once, as a game record with its number of distinct genres."""
     genre_count = F.size(F.array_distinct("genres")).alias("genre_count")
-    return usable_details(responses).select("seq", "appid", *GAME_ATTRIBUTES, genre_count).distinct()
+    details = usable_details(responses)
+    return details.select("seq", "appid", *GAME_ATTRIBUTES, genre_count).distinct()

@@ -16,7 +16,9 @@ from playtally.schemas import SLOT
 NEVER = 2**63 - 1
 
 
-def new_games(details: DataFrame, games: DataFrame, order: Sequence[str] = FETCH_ORDER) -> DataFrame:
+def new_games(
+    details: DataFrame, games: DataFrame, order: Sequence[str] = FETCH_ORDER
+) -> DataFrame:
     """The first of the usable ``details`` of each app that is not in ``games``."""
     firsts = first_rows(details, ["appid"], order).withColumnRenamed("appid", "game_id")
     return firsts.join(games, "game_id", "left_anti")

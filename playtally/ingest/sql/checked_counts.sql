@@ -1,6 +1,7 @@
 -- Each count response once, with its UTC slot and the reason why it is unusable, if it is.
 WITH parsed AS (
-    SELECT *, CASE WHEN json_valid(body) THEN body END AS doc FROM (SELECT DISTINCT * FROM raw_counts)
+    SELECT *, CASE WHEN json_valid(body) THEN body END AS doc
+    FROM (SELECT DISTINCT * FROM raw_counts)
 ), spelled AS (
     SELECT *, json_extract(doc, '$.response.player_count')::VARCHAR AS number FROM parsed
 )

@@ -35,5 +35,6 @@ def compact(table: Table, file_bytes: int = DEFAULT_FILE_BYTES) -> None:
     # Every output file gets a task of its own. The plan has one row per date.
     file_no = F.col("first_file") + F.pmod(F.xxhash64(*table.key), F.col("wanted"))
     rows = table.read(days).join(F.broadcast(plan), day)
-    rows = rows.repartitionById(total_files, file_no.cast("int"))
-    table.replace_dates(rows.sortWithinPartitions(day, *table.key), mark + new_label(), arranged=True)
+    files = rows.repartitionById(total_files, file_no.cast("int"))
+    files = files.sortWithinPartitions(day, *table.key)
+    table.replace_dates(files, mark + new_label(), arranged=True)

@@ -34,7 +34,7 @@ def reload_sample_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_daily_game_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Summarise the stored samples, add the landed counts, and merge only these into the summary."""
+    """Summarise the stored samples, add the landed counts, and merge only these in."""
     data = Dataset(spark, folder)
     store = data.copy_of_store("samples")
     summary = samples.DailySummary(store)

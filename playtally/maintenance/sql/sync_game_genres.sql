@@ -6,7 +6,8 @@ WITH wanted AS (
 SELECT game_id,
        genre,
        CASE WHEN is_stored IS NULL THEN 'inserted'
-            WHEN is_wanted IS NULL AND game_id IN (SELECT game_id FROM latest_details) THEN 'deleted'
+            WHEN is_wanted IS NULL AND game_id IN (SELECT game_id FROM latest_details)
+                THEN 'deleted'
             ELSE 'kept'
        END AS outcome
 FROM (SELECT *, true AS is_stored FROM named_genres) FULL JOIN wanted USING (game_id, genre)

@@ -1 +1 @@
-"""Estimates and learned models. Those that predict are scored on held-out data beside a baseline."""
+"""Estimates and learned models. Predictions are scored on held-out data beside a baseline."""

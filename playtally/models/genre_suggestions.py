@@ -95,7 +95,9 @@ def score(suggestions: DataFrame, genres: DataFrame) -> DataFrame:
     """The hit rate among labelled games, beside that of always naming the commonest genre."""
     tags = named_genres(genres).join(suggestions, "game_id", "left_semi")
     commonest = tags.groupBy("genre").count().select(F.max("count")).scalar()
-    totals = suggestions.select(F.count("is_hit").alias("games"), F.count_if("is_hit").alias("hits"))
+    totals = suggestions.select(
+        F.count("is_hit").alias("games"), F.count_if("is_hit").alias("hits")
+    )
     return totals.select(
         "games",
         F.try_divide("hits", "games").alias("hit_rate"),

@@ -13,6 +13,9 @@ from playtally.runtime import checkpointed, together
 
 HOURS = range(HOURS_PER_DAY)
 
+# Shapes differ by hundredths, so k-means needs a finer stopping rule than its default.
+UNTIL_SETTLED = {"maxIter": 100, "tol": 1e-5}
+
 
 def _sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
@@ -55,13 +58,14 @@ def cluster_games(
     k-means can settle in a poor optimum, so the best of several ``starts`` is kept. Returns the
     games with their cluster and their distance from its mean shape, and these mean shapes.
     """
+    peak_hour = F.array_position("profile", F.array_max("profile")) - 1
     shapes = checkpointed(
         day_profiles(samples)
         .withColumn("total", _sum(F.col("profile")))
         .where(F.col("total") > 0)
         .select(
             "game_id",
-            (F.array_position("profile", F.array_max("profile")) - 1).cast("int").alias("peak_hour"),
+            peak_hour.cast("int").alias("peak_hour"),
             F.transform("profile", lambda value: value / F.col("total")).alias("shape"),
         )
     )
@@ -70,13 +74,14 @@ def cluster_games(
         assigned = shapes.withColumn("cluster_no", F.lit(0))
     else:
         shapes = shapes.withColumn("features", array_to_vector("shape"))
-        kmeans = partial(KMeans, predictionCol="cluster_no", k=k, initSteps=k, maxIter=100, tol=1e-5)
+        kmeans = partial(KMeans, predictionCol="cluster_no", k=k, initSteps=k, **UNTIL_SETTLED)
         fits = [partial(kmeans(seed=seed).fit, shapes) for seed in range(starts)]
         models = together(samples.sparkSession, *fits)
         assigned = min(models, key=lambda model: model.summary.trainingCost).transform(shapes)
 
     mean_shape = F.array(*(F.avg(F.col("shape")[hour]) for hour in HOURS)).alias("mean_shape")
-    means = checkpointed(assigned.groupBy("cluster_no").agg(F.count("*").alias("games"), mean_shape))
+    size = F.count("*").alias("games")
+    means = checkpointed(assigned.groupBy("cluster_no").agg(size, mean_shape))
     distance = _length(F.zip_with("shape", "mean_shape", lambda own, mean: own - mean))
     games = assigned.join(F.broadcast(means), "cluster_no")
     return games.select("game_id", "peak_hour", "cluster_no", distance.alias("distance")), means

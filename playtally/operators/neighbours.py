@@ -85,7 +85,9 @@ class _Index:
     def search(self, seekers: DataFrame, stretch: float | None) -> DataFrame:
         """The best ``k`` members for each seeker, from the cells within its ``stretch``."""
         visits = checkpointed(self._filed(seekers, stretch))
-        sides = _blocks(visits, "seeker_blocks").join(_blocks(self.members, "member_blocks"), "cell")
+        sides = _blocks(visits, "seeker_blocks").join(
+            _blocks(self.members, "member_blocks"), "cell"
+        )
         blocked = _blocked(visits, sides, "seeker", "member").unionByName(
             _blocked(self.members, sides, "member", "seeker")
         )

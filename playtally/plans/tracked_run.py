@@ -29,7 +29,7 @@ def run_tracked_list(
     Returns what became of each id, which is also kept in the store as ``last_run_report``. A bad
     id is reported there and affects no other. To resume a stopped run, pass its name as ``run``.
     """
-    run = run or new_label()
+    run = f"run-{run or new_label()}"
     ids = distinct_ids(read_tracked_list(spark, list_path))
     store = Store(spark, store_folder)
     store.create()
@@ -44,7 +44,7 @@ def run_tracked_list(
         tally, F.count("*").alias("ids"), F.count("count_problem").alias("failed")
     )
     report = publish(report, store.path("last_run_report"))
-    logger.info("Run %s is done: %s. See last_run_report for each id.", run, tally.get)
+    logger.info("%s is done: %s. See last_run_report for each id.", run, tally.get)
     return report
 
 

@@ -8,7 +8,7 @@ from playtally.sources.dataset import Dataset
 
 
 def store_constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """The store's keys as they are, and as an unchecked append of the responses would leave them."""
+    """The store's keys as they are, and as appending all responses unchecked would leave them."""
     data = Dataset(spark, folder)
     tables = data.games, data.genres, data.samples
     stored = constraints.audit(*tables)

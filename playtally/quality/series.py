@@ -64,7 +64,8 @@ def anomalies(samples: DataFrame, threshold: float = 6, min_samples: int = 7) ->
     peers, count = Window.partitionBy("game_id", "sample_hour"), F.col("player_count")
     deviation = count - F.col("usual")
     return (
-        samples.withColumns({"peers": F.count("*").over(peers), "usual": F.median(count).over(peers)})
+        samples.withColumn("peers", F.count("*").over(peers))
+        .withColumn("usual", F.median(count).over(peers))
         .where(F.col("peers") >= min_samples)
         .withColumn("spread", F.greatest(F.median(F.abs(deviation)).over(peers), F.lit(1.0)))
         .select(*SLOT, count, "usual", "spread", (deviation / F.col("spread")).alias("score"))

@@ -1,6 +1,8 @@
 -- uses: timed_samples
 WITH ids AS (
-    SELECT appid FROM tracked_apps WHERE appid IS NOT NULL UNION SELECT game_id FROM game_information
+    SELECT appid FROM tracked_apps WHERE appid IS NOT NULL
+    UNION
+    SELECT game_id FROM game_information
 ), figures AS (
     SELECT appid,
            (SELECT count(*) FROM tracked_apps WHERE appid = ids.appid) AS entries,

@@ -14,6 +14,16 @@ def totals_by(samples: DataFrame, *group: str) -> DataFrame:
     )
 
 
+def add_up(totals: DataFrame, *group: str) -> DataFrame:
+    """Combine results of ``totals_by`` into those of coarser groups."""
+    return totals.groupBy(*group).agg(
+        F.sum("samples").alias("samples"),
+        F.sum("total_players").alias("total_players"),
+        F.max("peak_players").alias("peak_players"),
+        (F.sum("total_players") / F.sum("samples")).alias("avg_players"),
+    )
+
+
 def game_totals(samples: DataFrame) -> DataFrame:
     """``totals_by`` game."""
     return totals_by(samples, "game_id")

@@ -1,62 +1,60 @@
 """The charts under many saved filter states at once.
 
-The samples are reduced once, to one row per name or genre, and the selections are joined to that.
-A null list selects everything and an empty list nothing.
+The samples are reduced once, to one row per name or genre, and the selections look that up.
+A null list selects everything and an empty list nothing. Windows over one selection are bounded
+by the length of its list.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playtally.operators.joins import lookup
 from playtally.reports.charts import genre_totals, name_totals
-from playtally.reports.rollups import totals_by
+from playtally.reports.rollups import add_up, totals_by
 
-# The most common selection is "everything". Its rows are kept this many times, and each such
-# selection reads one copy, so that they do not all meet in one task.
-EVERYTHING_COPIES = 64
+# The whole genre ranking is kept this many times, and each selection of everything reads one copy,
+# so that they do not all meet in one task.
+RANKING_COPIES = 64
 
-
-def _picks(selections: DataFrame, picked: str, name: str) -> DataFrame:
-    return selections.select("selection_id", F.explode(F.array_distinct(picked)).alias(name))
+# In the hour-of-day chart these two are looked up like names, which get a prefix to stay apart.
+ALL_GAMES, NAMELESS_GAMES = "all", "nameless"
 
 
-def _select_everything(selections: DataFrame, picked: str, rows: DataFrame) -> DataFrame:
-    """The finished ``rows`` of the unfiltered chart for each selection whose list is null."""
-    readers = selections.where(F.col(picked).isNull()).select(
-        "selection_id", F.pmod(F.hash("selection_id"), F.lit(EVERYTHING_COPIES)).alias("copy")
-    )
-    copies = rows.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(EVERYTHING_COPIES - 1))))
-    return readers.join(copies, "copy").drop("copy")
+def _picks(selections: DataFrame, picked: Column | str, name: str) -> DataFrame:
+    return selections.select("selection_id", F.explode(F.array_distinct(picked)).alias(name))
 
 
-def _mean_by(totals: DataFrame, *group: str) -> DataFrame:
-    return totals.groupBy(*group).agg(
-        F.sum("samples").alias("samples"),
-        (F.sum("total_players") / F.sum("samples")).alias("avg_players"),
-    )
+def _choice(name: Column) -> Column:
+    return F.coalesce(F.concat(F.lit("name:"), name), F.lit(NAMELESS_GAMES))
 
 
 def hourly_profiles(selections: DataFrame, games: DataFrame, samples: DataFrame) -> DataFrame:
     """The hour-of-day chart per selection. A null among the names picks the nameless games."""
-    by_name = totals_by(samples.join(games, "game_id"), "game_name", "sample_hour")
-    picked = _picks(selections, "picked_names", "picked").join(
-        by_name, F.col("picked").eqNullSafe(F.col("game_name"))
+    choices = F.explode(F.array(_choice(F.col("game_name")), F.lit(ALL_GAMES)))
+    per_game = totals_by(samples, "game_id", "sample_hour").join(games, "game_id")
+    per_choice = add_up(per_game.withColumn("choice", choices), "choice", "sample_hour")
+    days = per_choice.groupBy("choice").agg(
+        F.collect_list(F.struct("sample_hour", "samples", "total_players")).alias("hours")
+    )
+    picked = F.coalesce(F.transform("picked_names", _choice), F.lit([ALL_GAMES]))
+    parts = lookup(_picks(selections, picked, "choice"), days, "choice")
+    return (
+        parts.select("selection_id", F.inline("hours"))
+        .groupBy("selection_id", "sample_hour")
+        .agg(
+            F.sum("samples").alias("samples"),
+            (F.sum("total_players") / F.sum("samples")).alias("avg_players"),
+        )
     )
-    everything = _select_everything(selections, "picked_names", _mean_by(by_name, "sample_hour"))
-    return _mean_by(picked, "selection_id", "sample_hour").unionByName(everything)
 
 
 def game_daily_shares(selections: DataFrame, games: DataFrame, samples: DataFrame) -> DataFrame:
     """The per-game chart for each explicit list of names, with shares taken within the list."""
-    picked = _picks(selections, "picked_names", "game_name")
-    total = F.sum("avg_players_per_day").over(Window.partitionBy("selection_id"))
-    return picked.join(name_totals(games, samples), "game_name").select(
-        "selection_id",
-        "game_name",
-        "total_players",
-        "day_count",
-        "avg_players_per_day",
-        F.try_divide("avg_players_per_day", total).alias("share"),
-    )
+    picks, totals = _picks(selections, "picked_names", "game_name"), name_totals(games, samples)
+    whole = F.sum("avg_players_per_day").over(Window.partitionBy("selection_id"))
+    share = F.try_divide("avg_players_per_day", whole).alias("share")
+    found = lookup(picks, totals, "game_name").dropna(subset="day_count")
+    return found.select("selection_id", *totals.columns, share)
 
 
 def genre_rankings(
@@ -65,6 +63,11 @@ def genre_rankings(
     """The genre ranking per selection, with places counted within the selection."""
     ranking = genre_totals(games, genres, samples)
     place = F.row_number().over(Window.partitionBy("selection_id").orderBy("place"))
-    picked = _picks(selections, "picked_genres", "genre").join(ranking, "genre")
-    everything = _select_everything(selections, "picked_genres", ranking)
-    return everything.unionByName(picked.withColumn("place", place))
+    picks = _picks(selections, "picked_genres", "genre")
+    picked = lookup(picks, ranking, "genre").dropna(subset="place").withColumn("place", place)
+
+    readers = selections.where(F.col("picked_genres").isNull()).select(
+        "selection_id", F.pmod(F.hash("selection_id"), F.lit(RANKING_COPIES)).alias("copy")
+    )
+    copies = ranking.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(RANKING_COPIES - 1))))
+    return readers.join(copies, "copy").drop("copy").unionByName(picked)

@@ -36,8 +36,9 @@ class Dataset:
     def details(self) -> DataFrame:
         # A few compressed megabytes are one scan task but seconds of parsing. An input that is too
         # small to occupy every core is therefore spread first; a larger one is never shuffled.
-        responses, cores = self._responses(schemas.DETAILS), self.spark.sparkContext.defaultParallelism
-        return responses if responses.rdd.getNumPartitions() >= cores else responses.repartition(cores)
+        details = self._responses(schemas.DETAILS)
+        cores = self.spark.sparkContext.defaultParallelism
+        return details if details.rdd.getNumPartitions() >= cores else details.repartition(cores)
 
     @property
     def counts(self) -> DataFrame:

@@ -39,6 +39,10 @@ class Service:
     requests_per_second: float | None = None
     recording: DataFrame | None = None
 
+    def __post_init__(self) -> None:
+        if self.origin == COUNTS and not self.key:
+            raise MissingKeyError("The player-count service needs a key.")
+
     def replaying(self, responses: DataFrame) -> "Service":
         """This service without a network: it answers from ``responses``, at most one per app.
 
@@ -61,8 +65,6 @@ def details_service(url: str, **options) -> Service:
 
 def count_service(url: str, key: str | None, **options) -> Service:
     """The service that counts a game's current players. It takes ``key`` and ``appid``."""
-    if not key:
-        raise MissingKeyError("The player-count service needs a key.")
     return Service(COUNTS, url, "appid", key, **options)
 
 
@@ -91,7 +93,8 @@ def fetch(service: Service, requests: DataFrame, landing: Table, run: str) -> Da
         first_seq=landing.next_number() * SEQ_BLOCK,
         senders=senders,
     )
-    replies = pending.repartition(senders, *identity).mapInArrow(send, f"entry_id bigint, {RESPONSE}")
+    queues = pending.repartition(senders, *identity)
+    replies = queues.mapInArrow(send, f"entry_id bigint, {RESPONSE}")
     landing.append(replies.withColumn("origin", F.lit(service.origin)), label)
     return landing.written_by(label).drop("origin")
 

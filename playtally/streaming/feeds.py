@@ -42,7 +42,8 @@ class RecordAlerts(StreamJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         count, record = F.col("player_count"), F.col("record")
         # Only the first time a count above the old record is reached can matter.
-        above = lookup(batch, self.records.read(), "appid").where(record.isNull() | (count > record))
+        counts = lookup(batch, self.records.read(), "appid")
+        above = counts.where(record.isNull() | (count > record))
         contenders = first_rows(above, ["appid", "player_count"], ["seq"])
         contenders = with_running(contenders, ["appid"], ["seq"], in_batch=max_before(count))
         if not self.alerts.has(label):

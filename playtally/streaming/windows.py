@@ -7,7 +7,7 @@ from playtally.functions import clock
 from playtally.ingest.responses import FETCH_ORDER, accepted, check_counts, usable_counts
 from playtally.ingest.rows import first_counts, slotted
 from playtally.operators.picking import first_rows
-from playtally.reports.rollups import named_genres
+from playtally.reports.rollups import add_up, named_genres, totals_by
 from playtally.runtime import cached, together
 from playtally.schemas import COUNTS, RESPONSE, SAMPLE, SLOT
 from playtally.store import Store
@@ -110,8 +110,8 @@ class SlidingDayAverage(StreamJob):
         )
         self.windows = store.table(
             self.name,
-            "appid bigint, window_start timestamp, polls bigint, total_players bigint, "
-            "peak_players int, start_date date",
+            "appid bigint, window_start timestamp, samples bigint, total_players bigint, "
+            "avg_players double, peak_players int, start_date date",
             key=["appid", "window_start"],
             by_date="start_date",
         )
@@ -141,22 +141,15 @@ class SlidingDayAverage(StreamJob):
     @staticmethod
     def _by_window(polls: DataFrame) -> DataFrame:
         """Polls are summed per six hours first, and only these sums go into four windows each."""
-        steps = polls.groupBy("appid", F.window("fetched_at", "6 hours").start.alias("step")).agg(
-            F.count("*").alias("polls"),
-            F.sum("player_count").alias("total_players"),
-            F.max("player_count").alias("peak_players"),
-        )
+        stepped = polls.withColumn("step", F.window("fetched_at", "6 hours").start)
+        steps = totals_by(stepped, "appid", "step")
         parts = steps.withColumn("window_start", F.window("step", "24 hours", "6 hours").start)
         return parts.withColumn("start_date", clock.utc_date("window_start"))
 
     @staticmethod
     def _add_up(parts: DataFrame) -> DataFrame:
-        return parts.groupBy("appid", "window_start", "start_date").agg(
-            F.sum("polls").alias("polls"),
-            F.sum("total_players").alias("total_players"),
-            F.max("peak_players").alias("peak_players"),
-        )
+        return add_up(parts, "appid", "window_start", "start_date")
 
     def result(self) -> DataFrame:
-        mean = (F.col("total_players") / F.col("polls")).alias("avg_players")
-        return self.windows.read().select("appid", "window_start", "polls", mean, "peak_players")
+        windows = self.windows.read().withColumnRenamed("samples", "polls")
+        return windows.drop("total_players", "start_date")

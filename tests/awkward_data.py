@@ -85,12 +85,14 @@ def _responses(rng: random.Random, number: int, make_body) -> list[tuple]:
 def _count_body(rng: random.Random, appid: int) -> str:
     extreme = rng.choice([2**31 - 1, -(2**31)] if appid == 3 else PLAYERS)
     players = rng.choice([rng.choice(BAD_COUNTS), extreme, *[rng.randrange(2000)] * 5])
-    return json.dumps(json.loads(count_body(players)), indent=1) if appid % 3 else count_body(players)
+    body = count_body(players)
+    return json.dumps(json.loads(body), indent=1) if appid % 3 else body
 
 
 def _details_body(rng: random.Random, appid: int) -> str:
     if rng.random() < 0.12:
-        entry = {"success": rng.choice([True, True, False, "true", 1]), "data": rng.choice([{}, []])}
+        success = rng.choice([True, True, False, "true", 1])
+        entry = {"success": success, "data": rng.choice([{}, []])}
         return json.dumps({rng.choice([appid, appid, appid + 1]): entry})
     return details_body(
         appid,

@@ -3,22 +3,12 @@ from pathlib import Path
 
 import pytest
 
-from playtally.operators import joins
 from playtally.session import build_session
 from playtally.store import Store
 from tests.awkward_data import awkward_tables
+from tests.sessions import harsh_session
 from tests.tables import write_tables
 
-# The opposite of every convenient default: nothing is broadcast unasked, small partitions are not
-# merged, errors turn into nulls, and the clock is 5:45 ahead of UTC.
-HARSH_SETTINGS = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.shuffle.partitions": "5",
-    "spark.sql.ansi.enabled": "false",
-    "spark.sql.session.timeZone": "Asia/Kathmandu",
-}
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -27,8 +17,7 @@ def spark():
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            # The tests run thousands of tiny jobs, which the quick JIT compiler alone serves best.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         }
     )
@@ -37,15 +26,9 @@ def spark():
 
 
 @pytest.fixture
-def harsh(spark, monkeypatch):
-    """The session, set up so that a few rows take the paths of a large and skewed table."""
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 12)
-    before = {name: spark.conf.get(name) for name in HARSH_SETTINGS}
-    for name, value in HARSH_SETTINGS.items():
-        spark.conf.set(name, value)
-    yield spark
-    for name, value in before.items():
-        spark.conf.set(name, value)
+def harsh(spark):
+    with harsh_session(spark) as session:
+        yield session
 
 
 @pytest.fixture(scope="session")

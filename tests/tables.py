@@ -26,7 +26,9 @@ COLUMNS = {
         price=pa.decimal128(6, 2),
     ),
     "game_genres": dict(genre_id=LONG, game_id=LONG, genre=TEXT),
-    "player_samples": dict(game_id=LONG, sample_date=pa.date32(), sample_hour=INT, player_count=INT),
+    "player_samples": dict(
+        game_id=LONG, sample_date=pa.date32(), sample_hour=INT, player_count=INT
+    ),
     "tracked_apps": dict(entry_id=LONG, appid=LONG, description=TEXT),
     "list_files": dict(file_id=LONG, csv_text=TEXT),
     "dashboard_selections": dict(

@@ -1,33 +1,67 @@
 """Every query against the plain SQL statement of its result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from playtally.definitions import definition, has_definition
 from playtally.registry import all_queries
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_same_table, duck
+from tests.sessions import harsh_session
 
 QUERIES = all_queries()
 DEFINED = [name for name in QUERIES if has_definition(name)]
-UNDEFINED = [name for name in QUERIES if not has_definition(name)]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_generated_tables(spark, data_dir, name):
-    folder = str(data_dir / "sf0.001")
-    assert_matches_sql(QUERIES[name](spark, folder), definition(name), folder)
+def run_side_by_side(request, spark, folder: str):
+    """Start the queries of a class's selected tests. Alone, each would leave most cores idle."""
+    selected = [test for test in request.session.items if test.cls is request.cls]
+    names = [test.callspec.params["name"] for test in selected]
+
+    def run(name: str):
+        expected = duck(folder).sql(definition(name)).to_arrow_table() if name in DEFINED else None
+        return QUERIES[name](spark, folder).toArrow(), expected
+
+    with ThreadPoolExecutor(5) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="class")
+def on_generated(request, spark, data_dir):
+    yield from run_side_by_side(request, spark, str(data_dir / "sf0.01"))
+
+
+@pytest.fixture(scope="class")
+def on_awkward(request, spark, awkward_dir):
+    with harsh_session(spark) as harsh:
+        yield from run_side_by_side(request, harsh, awkward_dir)
+
+
+@pytest.fixture(scope="class")
+def on_empty(request, spark, empty_dir):
+    yield from run_side_by_side(request, spark, empty_dir)
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_tables_in_a_harsh_session(harsh, awkward_dir, name):
-    result = QUERIES[name](harsh, awkward_dir)
-    assert assert_matches_sql(result, definition(name), awkward_dir) > 0
+class TestGeneratedTables:
+    @pytest.mark.parametrize("name", DEFINED)
+    def test_result(self, on_generated, name):
+        actual, expected = on_generated[name].result()
+        assert_same_table(actual, expected)
+        assert len(actual) > 0
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), definition(name), empty_dir)
+class TestAwkwardTablesInAHarshSession:
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_result(self, on_awkward, name):
+        actual, expected = on_awkward[name].result()
+        if name in DEFINED:
+            assert_same_table(actual, expected)
+        assert len(actual) > 0
 
 
-@pytest.mark.parametrize("name", UNDEFINED)
-def test_other_queries_give_nothing_on_empty_tables(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+class TestEmptyTables:
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_result(self, on_empty, name):
+        actual, expected = on_empty[name].result()
+        assert_same_table(actual, expected if name in DEFINED else actual.schema.empty_table())

@@ -18,7 +18,8 @@ def run(store: Store, details_rows=(), count_rows=(), **options) -> str:
 
 
 def contents(store: Store) -> list[list[tuple]]:
-    return [sorted_rows(t.read()) for t in (store.games, store.genres, store.samples, store.rejects)]
+    tables = (store.games, store.genres, store.samples, store.rejects)
+    return [sorted_rows(table.read()) for table in tables]
 
 
 def test_the_first_good_response_wins_for_good(store):
@@ -44,7 +45,8 @@ def test_the_first_good_response_wins_for_good(store):
     )
     assert sorted_rows(store.games.read()) == [game(1, "First", price="9.99")]
     assert sorted_rows(store.genres.read(), "genre") == [("X",), ("Y",)]
-    assert sorted_rows(store.samples.read()) == [sample(1, 8, 8), sample(1, 9, 0), sample(1, 10, 20)]
+    samples = sorted_rows(store.samples.read())
+    assert samples == [sample(1, 8, 8), sample(1, 9, 0), sample(1, 10, 20)]
     assert sorted_rows(store.rejects.read(), "origin", "seq", "reason", "status", "body") == [
         ("counts", 3, "fetch_failed", 429, count(3, 1, 77)[-1]),
         ("counts", 5, "unknown_game", 200, count(5, 2, 30)[-1]),

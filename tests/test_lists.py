@@ -32,13 +32,13 @@ def read_by_python(files: list[tuple]) -> list[tuple]:
 
 def test_random_texts_are_read_like_the_csv_module_does(spark):
     rng = random.Random(0)
-    headers = ["appid,description", '"description",x,"appid"', "appid", "\n\r\nappid,", " appid", ""]
-    headers.append("\N{BYTE ORDER MARK}" + headers[0])
+    headers = ["appid,description", '"description",x,"appid"', "appid", "\n\r\nappid,"]
+    headers += [" appid", "", "\N{BYTE ORDER MARK}appid,description"]
     pieces = ['"', '""', ",", ",", "\n", "\r\n", " ", "\\", "7", "42", "9" * 19, "é", " ", "#"]
-    files = [
-        (n, rng.choice(headers) + rng.choice(["\n", "\r\n"]) + "".join(rng.choices(pieces, k=n % 30)))
-        for n in range(2000)
-    ] + [(-1, None), (-2, ""), (-3, "appid")]
+    files = [(-1, None), (-2, ""), (-3, "appid")]
+    for file_id in range(2000):
+        header = rng.choice(headers) + rng.choice(["\n", "\r\n"])
+        files.append((file_id, header + "".join(rng.choices(pieces, k=file_id % 30))))
     assert sorted_rows(list_records(frame(spark, "list_files", files))) == read_by_python(files)
 
 
@@ -58,7 +58,8 @@ def test_import_of_the_generated_files(spark, data_dir):
 
 
 def test_import_writes_new_ids_and_sets_the_rest_aside(spark, tmp_path):
-    files = [(1, 'appid,description\n5,"a, b"\n6,old\nx,bad'), (2, "appid\n5\n7"), (3, "id\n8"), (4, "")]
+    files = [(1, 'appid,description\n5,"a, b"\n6,old\nx,bad'), (2, "appid\n5\n7")]
+    files += [(3, "id\n8"), (4, "")]
     tracked = frame(spark, "tracked_apps", [(1, 6, None), (2, 6, None), (3, None, None)])
     import_lists(frame(spark, "list_files", files), tracked, str(tmp_path))
     assert sorted_rows(read_tracked_list(spark, f"{tmp_path}/new_ids")) == [(5, "a, b"), (7, None)]

@@ -59,7 +59,8 @@ def test_the_daily_summary_follows_appends_and_replacements(spark, store):
     untouched = summary.table.read([day(1)]).inputFiles()
     for label in ("batch", "same-batch-again"):
         store.samples.append_new(rows(sample(1, 2, 10), sample(1, 3, 4)), label)
-        assert sorted_rows(summary.refresh()) == [(1, day(0), 3, 24, 10, 2), (1, day(1), 1, 1, 1, 6)]
+        days = sorted_rows(summary.refresh())
+        assert days == [(1, day(0), 3, 24, 10, 2), (1, day(1), 1, 1, 1, 6)]
 
     store.samples.replace_dates(rows(sample(2, 0, 7)))
     store.samples.append(rows(sample(2, 1, 8), sample(2, 48, 9)))

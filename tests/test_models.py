@@ -82,7 +82,8 @@ def test_week_factors_along_a_weak_chain_and_in_separate_sets(spark):
     apart = [(4, 50, 1), (4, 51, 3), (5, 100, 77), (5, 101, 0)]
     samples = frame(spark, "player_samples", [sample(*row) for row in chain + apart])
     factors = [row[-1] for row in sorted_rows(week_profile.adjusted_week_profile(samples))]
-    assert factors == pytest.approx([*(np.array([1000, 1, 3, 3]) * 4 / 1007), 0.5, 1.5, 1], rel=1e-9)
+    along_chain = np.array([1000, 1, 3, 3]) * 4 / 1007
+    assert factors == pytest.approx([*along_chain, 0.5, 1.5, 1], rel=1e-9)
 
 
 def test_similar_games_are_nearly_the_most_similar(spark, large):
@@ -134,7 +135,7 @@ def test_forecasts_beat_the_mean_without_seeing_the_test_week(spark, medium):
     trained = training.mean()[training.size() >= 168]
     result = queries.forecast_hourly_players(spark, medium.folder)
     found = result.toPandas()
-    assert len(found) == ((samples.sample_date > cutoff) & samples.game_id.isin(trained.index)).sum()
+    assert len(found) == samples[samples.sample_date > cutoff].game_id.isin(trained.index).sum()
     error, baseline = (
         np.abs(np.log1p(guess) - np.log1p(found.player_count)).mean()
         for guess in (found.forecast, found.game_id.map(trained))
@@ -159,7 +160,8 @@ def test_next_week_continues_a_pattern_and_ignores_a_spike(spark):
         return 10 * (1 + hour % 24) * (3 if hour // 24 % 7 >= 5 else 1) - 1
 
     rows = [sample(1, hour, 10**6 if hour == 500 else players(hour)) for hour in range(3 * 168)]
-    found = sorted_rows(forecast.next_week(frame(spark, "player_samples", [*rows, sample(2, 0, 1)])))
+    samples = frame(spark, "player_samples", [*rows, sample(2, 0, 1)])
+    found = sorted_rows(forecast.next_week(samples))
     hours = range(3 * 168, 4 * 168)
     assert found == [sample(1, hour, pytest.approx(players(hour))) for hour in hours]
 
@@ -180,7 +182,7 @@ def test_a_fold_s_samples_do_not_reach_its_predictions(spark, awkward_dir):
     data, in_fold = Dataset(spark, awkward_dir), F.pmod("game_id", F.lit(3)) == 2
     altered = F.when(in_fold, 123).otherwise(F.col("player_count"))
     before, after = (
-        audience.predict_audience(data.games, data.genres, samples).toPandas().sort_values("game_id")
+        audience.predict_audience(data.games, data.genres, samples).orderBy("game_id").toPandas()
         for samples in (data.samples, data.samples.withColumn("player_count", altered))
     )
     assert before.fold.tolist() == (before.game_id % 3).tolist()

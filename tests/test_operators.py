@@ -22,7 +22,9 @@ SCHEMA = "id int, key string, value int"
 def skewed_rows(size: int = 300) -> list[tuple]:
     rng = random.Random(3)
     keys = [*["hot"] * 20, *[None] * 10, *"abcdefghij"]
-    return [(n, rng.choice(keys), rng.choice([None, 0, 0, rng.randint(-9, 99)])) for n in range(size)]
+    return [
+        (n, rng.choice(keys), rng.choice([None, 0, 0, rng.randint(-9, 99)])) for n in range(size)
+    ]
 
 
 def largest_partition(rows) -> int:
@@ -58,7 +60,8 @@ def test_ranked_gives_ties_one_place(harsh):
 
 
 def test_middles_average_to_the_median(harsh):
-    rows = [*skewed_rows(), (900, "single", 4), (901, "pair", 1), (902, "pair", 2), (903, "z", None)]
+    rows = [*skewed_rows(), (900, "single", 4), (901, "pair", 1), (902, "pair", 2)]
+    rows.append((903, "no values", None))
     marked = with_middles(harsh.createDataFrame(rows, SCHEMA), ["key"], "value", "id")
     groups = {}
     for _, key, value in rows:

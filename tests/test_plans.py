@@ -63,7 +63,8 @@ def test_polls_follow_the_list_and_do_not_repeat_an_hour(spark, store, tmp_path)
         both = recorded_services(spark, [details(0, 1), details(0, 2)], counts)
         Poller(store, write_list(tmp_path, *appids), *both).poll(hour)
     assert sorted_rows(store.samples.read(), "player_count") == [(10,), (11,), (21,)]
-    assert sorted_rows(polling_summary(store)) == [(1, 1, 2, 0, 2), (2, 1, 1, 0, 1), (3, 1, 1, 2, 0)]
+    summary = sorted_rows(polling_summary(store))
+    assert summary == [(1, 1, 2, 0, 2), (2, 1, 1, 0, 1), (3, 1, 1, 2, 0)]
 
 
 def test_the_poller_polls_at_once_and_then_waits(spark, store, tmp_path):

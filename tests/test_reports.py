@@ -90,6 +90,7 @@ def test_filters_offer_only_what_has_samples(games, genres, samples):
 
 
 def test_genre_samples_arrive_sorted_across_partitions(harsh, games, genres, samples):
-    keys = rows_of(frames.genre_samples(games, genres, samples), "genre", "sample_date", "sample_hour")
+    result = frames.genre_samples(games, genres, samples)
+    keys = rows_of(result, "genre", "sample_date", "sample_hour")
     assert len(keys) == 14
     assert keys == sorted(keys, key=lambda key: (key[0] is None, key))

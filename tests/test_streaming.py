@@ -137,7 +137,8 @@ def test_stale_details_change_no_price(spark, store):
     job = PriceChanges(store, frame(spark, "game_information", [game(1, price="10.00")]))
     early = [details(1, 1, at(5), cents=500), details(2, 2, at(5), cents=100)]
     deliver(job, [], early)
-    later = [details(3, 1, at(4), cents=9900), details(4, 1, at(5)), details(5, 2, at(6), cents=200)]
+    later = [details(3, 1, at(4), cents=9900), details(4, 1, at(5))]
+    later.append(details(5, 2, at(6), cents=200))
     deliver_with_failures(job, job.prices, [], early + later)
     changes = sorted_rows(job.result(), "seq", "old_price", "new_price")
     assert changes == [(1, 10, 5), (4, 5, 0), (5, 1, 2)]

@@ -136,9 +136,9 @@ def _reload(arguments: Arguments) -> None:
 
 
 def _compact(arguments: Arguments) -> None:
-    """Merge the small files of samples and rejects, and list the folders that may be expired."""
+    """Merge the small files of a store, and list the folders that may be expired."""
     store = _store(arguments)
-    for table in (store.samples, store.rejects):
+    for table in (store.games, store.genres, store.samples, store.rejects):
         compaction.compact(table, arguments.file_mb * 2**20)
         for folder in table.superseded_folders():
             print(folder)

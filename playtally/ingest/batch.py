@@ -63,8 +63,9 @@ class Batch:
         """Write all tables. Only the quarantine, which nothing depends on, is written aside."""
 
         def write_tables() -> None:
-            store.genres.append_new(self.genres, label)
-            store.games.append_new(self.games, label)
+            if not self.games.isEmpty():
+                store.genres.append_new(self.genres, label)
+                store.games.append_new(self.games, label)
             self.write_samples(store, label)
 
         together(store.spark, write_tables, lambda: self.write_rejects(store, label))

@@ -88,10 +88,10 @@ def check_details(responses: DataFrame) -> DataFrame:
     ``genres`` and ``studios`` list the genres, and the developers and publishers, that are not
     null, in order and with repeats.
     """
-    own_entry = F.concat(F.lit('$["'), "appid", F.lit('"]'))
+    entries = F.col("json").try_cast("map<string, variant>")
     parsed = (
         with_json(responses, "json", F.when(~fetch_failed(), F.col("body")))
-        .withColumn("entry", F.try_variant_get("json", own_entry, "variant"))
+        .withColumn("entry", F.try_element_at(entries, F.col("appid").cast("string")))
         .withColumn("data", F.try_variant_get("entry", "$.data", DETAILS_DATA))
     )
     data = F.col("data")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playtally.functions import clock
 from playtally.functions.catalogue import genre_key
 from playtally.ingest.responses import FETCH_ORDER, check_counts, usable_counts
-from playtally.operators.joins import hottest, lookup
+from playtally.operators.joins import lookup_numbers
 from playtally.operators.picking import first_rows
 from playtally.schemas import SLOT
 
@@ -54,19 +54,17 @@ def strangers(counts: DataFrame, stored: DataFrame, new: DataFrame) -> DataFrame
     They are normally few, so joining the counts to them, rather than to all ``stored`` and ``new``
     games, spares the largest table a shuffle.
     """
-    apps = counts.groupBy(F.col("appid").alias("game_id")).agg(
-        F.count("*").alias("count"), F.min("turn").alias("first_turn")
-    )
+    apps = counts.groupBy(F.col("appid").alias("game_id")).agg(F.min("turn").alias("first_turn"))
     unstored = apps.join(stored, "game_id", "left_anti").join(new, "game_id", "left")
     known_from = F.coalesce("turn", F.lit(NEVER))
     return unstored.where(F.col("first_turn") < known_from).select(
-        F.col("game_id").alias("appid"), "count", known_from.alias("known_from")
+        F.col("game_id").alias("appid"), known_from.alias("known_from")
     )
 
 
 def admitted_counts(counts: DataFrame, strangers: DataFrame) -> DataFrame:
     """``check_counts``, also refusing the counts of games that are not known by their ``turn``."""
-    marked = lookup(counts, strangers.drop("count"), "appid", hottest(strangers, "appid"))
+    marked = lookup_numbers(counts, strangers, "appid")
     too_early = F.when(F.col("turn") < F.col("known_from"), "unknown_game")
     checked = check_counts(marked).withColumn("reason", F.coalesce("reason", too_early))
     return checked.drop("known_from")

@@ -1,4 +1,4 @@
-"""Merge the small files that hourly appends leave in a table laid out by date."""
+"""Merge the small files that hourly appends leave in a table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,18 +16,35 @@ def files_per_date(table: Table) -> DataFrame:
 
 
 def compact(table: Table, file_bytes: int = DEFAULT_FILE_BYTES) -> None:
-    """Rewrite each date that has more files than its size calls for. No row changes.
+    """Rewrite each date, or a table without dates, that has more files than its size calls for.
 
-    The rewrite is one atomic replacement of these dates. Merged files compress better than their
-    parts, so a date that holds only the output of a compaction to this size counts as compact.
+    No row changes, and the rewrite is one atomic replacement.
     """
-    day, mark = table.by_date, f"compacted-{file_bytes}-"
-    dates = table.files().groupBy(day).agg(
+    mark = f"compacted-{file_bytes}-"
+    fragmented = _fragmented(table, file_bytes, mark)
+    if table.by_date:
+        _rewrite_dates(table, fragmented, mark + new_label())
+    elif whole := fragmented.first():
+        table.replace(table.read().repartition(whole.wanted), mark + new_label())
+
+
+def _fragmented(table: Table, file_bytes: int, mark: str) -> DataFrame:
+    """The parts to rewrite, with the number of files ``wanted`` for each.
+
+    Merged files compress better than their pieces and could seem too small again. So a part that
+    holds only the output of a compaction to this size, known by its ``mark``, counts as compact.
+    """
+    by_part = table.files().groupBy([table.by_date] if table.by_date else [])
+    parts = by_part.agg(
         F.count("*").alias("files"),
         F.ceil(F.sum("length") / file_bytes).alias("wanted"),
         F.bool_and(F.col("path").contains(mark)).alias("is_compacted"),
     )
-    fragmented = dates.where((F.col("files") > F.col("wanted")) & ~F.col("is_compacted"))
+    return parts.where((F.col("files") > F.col("wanted")) & ~F.col("is_compacted"))
+
+
+def _rewrite_dates(table: Table, fragmented: DataFrame, label: str) -> None:
+    day = table.by_date
     plan = with_running(fragmented, [], [day], first_file=sum_before(F.col("wanted")))
     days, total_files = plan.select(F.collect_list(day), F.sum("wanted")).first()
     if not days:
@@ -36,5 +53,4 @@ def compact(table: Table, file_bytes: int = DEFAULT_FILE_BYTES) -> None:
     file_no = F.col("first_file") + F.pmod(F.xxhash64(*table.key), F.col("wanted"))
     rows = table.read(days).join(F.broadcast(plan), day)
     files = rows.repartitionById(total_files, file_no.cast("int"))
-    files = files.sortWithinPartitions(day, *table.key)
-    table.replace_dates(files, mark + new_label(), arranged=True)
+    table.replace_dates(files.sortWithinPartitions(day, *table.key), label, arranged=True)

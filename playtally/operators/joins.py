@@ -12,6 +12,9 @@ from playtally.operators.running import max_before, with_running
 HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 1_000
 
+# So many rows of a few numbers each take some tens of megabytes.
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def hottest(sizes: DataFrame, key: str) -> list:
     """Given each key's ``count`` of rows, the keys that are too frequent for one task."""
@@ -34,6 +37,13 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, hot: list | None = None)
     return in_place.unionByName(shuffled)
 
 
+def lookup_numbers(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """``lookup`` for a stored ``table`` of a few numeric columns, broadcast if it is small."""
+    if table.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), key, "left")
+    return lookup(rows, table, key)
+
+
 def as_of_join(rows: DataFrame, changes: DataFrame, key: Sequence[str], time: str) -> DataFrame:
     """Give each row the other columns of the last change of its key at or before its time.
 

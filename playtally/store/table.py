@@ -111,7 +111,7 @@ class Table:
     def files(self) -> DataFrame:
         """``path``, ``length`` and, if laid out by it, the date of each current data file."""
         dated = [self.by_date] if self.by_date else []
-        live = self.live_folders()
+        live = self._live_folders(self.versions())
         if not live:
             columns = ["path string", "length bigint", *(f"{name} date" for name in dated)]
             return no_rows(self.spark, ", ".join(columns))
@@ -123,13 +123,20 @@ class Table:
         found = self._live_folders(self.versions() if versions is None else versions)
         return {date.fromisoformat(folder.rpartition("=")[2]) for folder in found}
 
-    def live_folders(self) -> list[str]:
-        """The folders that hold the current rows."""
-        return self._live_folders(self.versions())
-
     def superseded_folders(self) -> list[str]:
-        """Folders whose rows were replaced. They may be expired once no running job reads them."""
-        return sorted(set(self._data_folders(self.versions())) - set(self.live_folders()))
+        """Folders that no current row is in. They may be expired once no running job reads them.
+
+        These are whole versions where possible, including stopped writes, and else single dates.
+        The newest version always stays, because a retry may still look for its label.
+        """
+        versions = self.versions()
+        if not versions:
+            return []
+        live = set(self._live_folders(versions))
+        needed = sorted({Version.of(folder) for folder in live})
+        older = [path for path in self._list("version=*") if Version.of(path) < versions[-1]]
+        whole = [path for path in older if Version.of(path) not in needed]
+        return whole + [folder for folder in self._data_folders(needed) if folder not in live]
 
     def append(self, rows: DataFrame, label: str | None = None, arranged: bool = False) -> None:
         """Add rows as they are. Pass ``arranged`` to keep their partitions as the files."""

@@ -25,7 +25,7 @@ def harsh_session(spark: SparkSession) -> Iterator[SparkSession]:
     try:
         for name, value in HARSH_SETTINGS.items():
             spark.conf.set(name, value)
-        with mock.patch.object(joins, "HOT_KEY_ROWS", 12):
+        with mock.patch.multiple(joins, HOT_KEY_ROWS=12, MAX_BROADCAST_ROWS=0):
             yield spark
     finally:
         for name, value in before.items():

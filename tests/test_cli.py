@@ -1,6 +1,8 @@
 """The command line, in the session of the tests."""
 
 import shlex
+import shutil
+from collections import Counter
 
 import pytest
 
@@ -47,7 +49,11 @@ def test_from_exported_tables_to_a_chart_of_the_store(run, spark, store, tmp_pat
         "samples added: 2",
         "rejects added: 1",
     ]
-    assert len(run(f"compact --store {store.folder}").splitlines()) == 2
+    expirable = run(f"compact --store {store.folder}").splitlines()
+    tables = Counter(folder.split("/")[-2] for folder in expirable)
+    assert tables == {"game_information": 2, "game_genres": 2, "player_samples": 2}
+    for folder in expirable:
+        shutil.rmtree(folder.removeprefix("file:"))
 
     run(f"chart game --data {store.folder} --output {tmp_path}/chart --only 'Old one'")
     assert sorted_rows(spark.read.parquet(f"{tmp_path}/chart")) == [("Old one", 40, 1, 40, 40, 1)]

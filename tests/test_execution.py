@@ -4,12 +4,14 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playtally.ingest import responses
 from playtally.ingest.batch import checked_batch
 from playtally.registry import all_queries
 from playtally.reports import charts
 from playtally.sources.dataset import Dataset
+from tests.tables import count, frame, game
 
 
 @pytest.fixture
@@ -69,6 +71,16 @@ def test_ingest_reduces_counts_before_their_only_shuffle(data):
         assert re.search("Exchange .*\n.*WindowGroupLimit .*Partial", plan_of(batch.samples))
 
 
+def test_ingest_leaves_a_hot_app_in_place_even_without_a_broadcast(harsh):
+    rows = [count(seq, 1 if seq % 2 else seq + 2, 5) for seq in range(4000)]
+    counts = frame(harsh, "raw_counts", rows).repartition(8)
+    games = frame(harsh, "game_information", [game(1)])
+    with checked_batch(games, frame(harsh, "raw_details"), counts) as batch:
+        refused = F.count("reason").alias("refused")
+        tasks = batch.responses.groupBy(F.spark_partition_id()).agg(F.count("*"), refused).collect()
+    assert max(task[1] for task in tasks) < 1000 and sum(task.refused for task in tasks) == 2000
+
+
 @pytest.mark.parametrize(
     "name", ["rolling_player_averages", "fill_short_sample_gaps", "forecast_next_week"]
 )

@@ -6,6 +6,7 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
+from zoneinfo import available_timezones
 
 from pyspark.sql import DataFrame
 
@@ -44,6 +45,12 @@ LIVE_VIEWS = {
 Arguments = argparse.Namespace
 
 
+def _zone(name: str) -> str:
+    if name != "UTC" and name not in available_timezones():
+        raise argparse.ArgumentTypeError(f"{name} is not a time zone like Europe/Stockholm")
+    return name
+
+
 def _store(arguments: Arguments) -> Store:
     store = Store(build_session(), arguments.store)
     store.create()
@@ -176,7 +183,7 @@ def _parser() -> argparse.ArgumentParser:
     responses.add_argument(
         "--responses", help="folder with raw_details and raw_counts; default: the store's landing"
     )
-    zone.add_argument("--zone", default="UTC", help="time zone of the samples' dates and hours")
+    zone.add_argument("--zone", type=_zone, default="UTC", help="time zone of the samples' slots")
     output.add_argument("--output", help="write the whole result as Parquet to this new folder")
     output.add_argument("--rows", type=int, default=40, help="rows to show without --output")
 

@@ -54,8 +54,8 @@ def genre_key(game_id: Column | str, genre: Column | str) -> Column:
     No Spark type holds 256 bits, so the digest is reduced one 32-bit word at a time.
     """
     digest = F.sha2(F.concat(game_id, F.lit(":"), genre), 256)
-    return F.aggregate(
-        F.regexp_extract_all(digest, F.lit(".{8}"), 0),
-        F.lit(0).cast("bigint"),
-        lambda key, word: (key * 2**32 + F.conv(word, 16, 10).cast("bigint")) % GENRE_KEY_MODULUS,
-    )
+    key = F.lit(0).cast("bigint")
+    for start in range(1, 64, 8):
+        word = F.conv(F.substring(digest, start, 8), 16, 10).cast("bigint")
+        key = (key * 2**32 + word) % GENRE_KEY_MODULUS
+    return key

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions import catalogue, clock
 from playtally.functions.json_values import is_integer, is_true, with_json
+from playtally.operators.costly import with_costly_columns
 from playtally.schemas import COUNTS, DETAILS, GAME_ATTRIBUTES
 
 # The order in which requests were made. ``seq`` breaks ties.
@@ -50,16 +51,6 @@ def _transport_reason() -> Column:
     return F.when(fetch_failed(), "fetch_failed").when(F.col("json").isNull(), "bad_json")
 
 
-def _verdict(parsed: DataFrame, kept: list[str], reason: Column, **fields: Column) -> DataFrame:
-    """The ``kept`` columns, the parsed ``fields`` and the ``reason``.
-
-    Spark pushes a filter below a projection by repeating the projection's expressions, which would
-    parse each body several times. Passing ``reason`` through a one-row generator stops that.
-    """
-    decided = parsed.withColumns({**fields, "verdict": reason})
-    return decided.select(*kept, *fields, F.explode(F.array("verdict")).alias("reason"))
-
-
 def check_counts(responses: DataFrame) -> DataFrame:
     """Add ``player_count`` and ``reason``. A usable count is a JSON integer of 32 signed bits."""
     plain = F.coalesce(F.regexp_extract("body", PLAIN_COUNT, 1), F.lit(""))
@@ -74,12 +65,12 @@ def check_counts(responses: DataFrame) -> DataFrame:
         .when(~is_integer(value, F.col("body"), COUNT_PATH), "no_count")
         .when(value.try_cast("int").isNull(), "out_of_range")
     )
-    return _verdict(
+    checked = with_costly_columns(
         parsed,
-        responses.columns,
-        F.when(~is_plain, reason),
         player_count=F.when(is_plain, F.col("plain").cast("int")).otherwise(value.try_cast("int")),
+        reason=F.when(~is_plain, reason),
     )
+    return checked.drop("plain", "json")
 
 
 def check_details(responses: DataFrame) -> DataFrame:
@@ -103,10 +94,8 @@ def check_details(responses: DataFrame) -> DataFrame:
         .when(data.isNull() | (F.size(all_fields) == 0), "empty_details")
         .when(price.isNull(), "out_of_range")
     )
-    return _verdict(
+    checked = with_costly_columns(
         parsed,
-        responses.columns,
-        reason,
         game_name=data["name"],
         developer=catalogue.studio_text(data["developers"]),
         publisher=catalogue.studio_text(data["publishers"]),
@@ -114,7 +103,9 @@ def check_details(responses: DataFrame) -> DataFrame:
         price=price,
         genres=_present(data["genres"]["description"]),
         studios=F.concat(_present(data["developers"]), _present(data["publishers"])),
+        reason=reason,
     )
+    return checked.drop("json", "entry", "data")
 
 
 def _present(values: Column) -> Column:

@@ -93,10 +93,12 @@ def local_slots(responses: DataFrame, zone: str) -> DataFrame:
     into, which shows where a clock that was set back has merged two hours.
     """
     counts = usable_counts(responses).select("appid", *FETCH_ORDER, "player_count").distinct()
+    # One bit per UTC hour counts the few hours of a slot without a further shuffle.
+    utc_hour_bit = F.pow(2, F.pmod(clock.epoch_hour("fetched_at"), F.lit(32))).cast("bigint")
     slots = counts.groupBy("appid", clock.wall_clock_hour("fetched_at", zone).alias("hour")).agg(
         F.min_by("player_count", F.struct(*FETCH_ORDER)).alias("player_count"),
         F.count("*").alias("responses"),
-        F.size(F.collect_set(clock.epoch_hour("fetched_at"))).alias("utc_hours"),
+        F.bit_count(F.bit_or(utc_hour_bit)).alias("utc_hours"),
     )
     return slots.select(
         "appid",

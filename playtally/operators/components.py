@@ -1,8 +1,8 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
+"""Connected components by repeated contraction (Łącki, Mirrokni and Włodarczyk, 2018).
 
-In each pass, every node is renamed to whichever of itself and its neighbours has the smallest
-hash. That removes a constant share of the nodes whatever the shape of the graph, so even a long
-chain takes a logarithmic number of passes, each over fewer edges than the last.
+In each pass, every node is renamed to a node with a small hash at most two links away, and nodes
+of the same name merge. That removes a constant share of the nodes whatever the shape of the graph:
+a hub with its spokes goes in one pass, and a long chain in a logarithmic number.
 """
 
 from pyspark.sql import DataFrame
@@ -23,9 +23,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = stage(_both_ways(edges.toDF("node", "neighbour")))
         passes = []
         while not links.isEmpty():
-            renaming = stage(_renaming(links, seed=len(passes)))
-            renaming, hubs = renaming.drop("count"), hottest(renaming, "node")
-            passes.append((renaming, hubs))
+            nearby = stage(_nearby(links, seed=len(passes)))
+            hubs = hottest(nearby, "node")
+            names = nearby.select(F.col("node").alias("via"), F.col("best").alias("component"))
+            renaming = stage(lookup(nearby, names, "via", hubs).select("node", "component"))
+            passes.append(renaming)
             # Rename one end and turn the link around, twice.
             for _ in range(2):
                 links = lookup(links, renaming, "node", hubs).select("neighbour", "component")
@@ -33,9 +35,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             links = stage(_both_ways(links))
 
         # Follow the renamings back from the smallest graph to the largest.
-        components = passes.pop()[0] if passes else links.toDF("node", "component")
-        for renaming, hubs in reversed(passes):
-            followed = lookup(renaming, components.toDF("component", "final"), "component", hubs)
+        components = passes.pop() if passes else links.toDF("node", "component")
+        for renaming in reversed(passes):
+            followed = lookup(renaming, components.toDF("component", "final"), "component")
             final = F.coalesce("final", "component").alias("component")
             components = stage(followed.select("node", final))
         return checkpointed(components)
@@ -48,8 +50,13 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return proper.select(F.inline(F.array(F.struct("node", "neighbour"), turned))).distinct()
 
 
-def _renaming(links: DataFrame, seed: int) -> DataFrame:
-    """Each node's new name as ``component``, and the ``count`` of its links."""
+def _nearby(links: DataFrame, seed: int) -> DataFrame:
+    """For each node: its ``count`` of links, its neighbour of smallest hash, and the ``best`` one.
+
+    The neighbour is called ``via``. ``best`` is that neighbour, or the node if its hash is smaller.
+    """
     own, other = (F.xxhash64(F.lit(seed), end) for end in ("node", "neighbour"))
-    new_name = F.when(F.min(other) < own, F.min_by("neighbour", other)).otherwise(F.col("node"))
-    return links.groupBy("node").agg(new_name.alias("component"), F.count("*").alias("count"))
+    via = F.min_by("neighbour", other)
+    best = F.when(F.min(other) < own, via).otherwise(F.col("node"))
+    per_node = links.groupBy("node")
+    return per_node.agg(F.count("*").alias("count"), via.alias("via"), best.alias("best"))

@@ -52,6 +52,16 @@ def max_before(value: Column) -> Running:
     )
 
 
+def min_before(value: Column) -> Running:
+    """The smallest ``value`` of all earlier rows, ignoring nulls; null in the first row."""
+    return Running(
+        value,
+        over=lambda column, window: F.min(column).over(_earlier(window)),
+        summarise=F.min,
+        combine=F.least,
+    )
+
+
 def next_value(value: Column) -> Running:
     """The next row's ``value``, which must rise with the order; null in the last row."""
     return Running(

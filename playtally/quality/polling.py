@@ -11,7 +11,7 @@ from playtally.ingest.responses import (
     check_counts,
     with_origin,
 )
-from playtally.operators.running import sum_before, with_running
+from playtally.operators.running import min_before, with_running
 
 
 def list_coverage(
@@ -72,18 +72,25 @@ def fetch_health(details: DataFrame, counts: DataFrame) -> DataFrame:
 def failure_streaks(counts: DataFrame, min_failures: int = 3) -> DataFrame:
     """Runs of at least ``min_failures`` unusable count responses in a row, per app.
 
-    Responses with the same number of successes before them form a streak and the success that
-    ends it.
+    The failures of a streak are those that have the same next success.
     """
-    usable = F.col("reason").isNull().alias("usable")
-    polls = check_counts(counts).select("appid", *FETCH_ORDER, usable).distinct()
-    polls = with_running(polls, ["appid"], FETCH_ORDER, run=sum_before(F.col("usable").cast("int")))
-    failed = ~F.col("usable")
-    streaks = polls.groupBy("appid", "run").agg(
-        F.min_by("seq", F.struct(*FETCH_ORDER)).alias("first_seq"),
+    request = F.struct(*FETCH_ORDER)
+    polls = check_counts(counts).select(
+        "appid",
+        *FETCH_ORDER,
+        F.col("reason").isNull().alias("is_usable"),
+        # Copies are removed later, among the failures only. Until then this lets them be cut apart.
+        F.spark_partition_id().alias("source"),
+    )
+    latest_first = [*map(F.desc, FETCH_ORDER), "source"]
+    next_success = min_before(F.when(F.col("is_usable"), request))
+    polls = with_running(polls, ["appid"], latest_first, recovery=next_success)
+    failures = polls.where(~F.col("is_usable")).drop("source").distinct()
+    streaks = failures.groupBy("appid", "recovery").agg(
+        F.min_by("seq", request).alias("first_seq"),
         F.min("fetched_at").alias("started_at"),
-        F.max(F.when(failed, F.col("fetched_at"))).alias("ended_at"),
-        F.count_if(failed).alias("failures"),
-        F.max(F.when(~failed, F.col("fetched_at"))).alias("recovered_at"),
+        F.max("fetched_at").alias("ended_at"),
+        F.count("*").alias("failures"),
+        F.col("recovery.fetched_at").alias("recovered_at"),
     )
-    return streaks.where(F.col("failures") >= min_failures).drop("run")
+    return streaks.where(F.col("failures") >= min_failures).drop("recovery")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.catalogue import app_id
+from playtally.operators.costly import with_costly_columns
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -39,11 +40,8 @@ def with_headers(files: DataFrame) -> DataFrame:
     problem = F.when(F.col("header").isNull(), "empty").when(
         ~F.array_contains("header", "appid"), "no_appid_column"
     )
-    return (
-        files.withColumn("records", _records(F.col("csv_text")))
-        .withColumn("header", header)
-        .withColumn("problem", problem)
-    )
+    split = with_costly_columns(files, records=_records(F.col("csv_text")))
+    return split.withColumn("header", header).withColumn("problem", problem)
 
 
 def list_records(files: DataFrame) -> DataFrame:

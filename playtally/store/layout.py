@@ -32,7 +32,7 @@ class Store:
         return f"{self.folder}/{name}"
 
     def table(self, name: str, schema: str, **layout) -> Table:
-        """A table of this store; ``layout`` is its ``key`` and ``by_date``."""
+        """A table of this store; ``layout`` holds the further arguments of ``Table``."""
         return Table(self.spark, self.path(name), schema, **layout)
 
     @cached_property
@@ -60,9 +60,10 @@ class Store:
         """The replies of both services, unchanged."""
         return self.table("landing", schemas.LANDED_RESPONSE)
 
-    def land(self, responses: DataFrame) -> None:
+    def land(self, responses: DataFrame, rows_per_file: int | None = None) -> None:
         """Add responses that were fetched elsewhere, each with its ``origin``, to ``landing``."""
-        self.landing.append(responses.withColumn("entry_id", F.lit(None)))
+        landing = self.table("landing", schemas.LANDED_RESPONSE, rows_per_file=rows_per_file)
+        landing.append(responses.withColumn("entry_id", F.lit(None)))
 
     def create(self) -> None:
         """Create the game, genre and sample tables where they are absent."""

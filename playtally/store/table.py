@@ -66,16 +66,18 @@ class Table:
         schema: StructType | str,
         key: Sequence[str] = (),
         by_date: str | None = None,
+        rows_per_file: int | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
         self.by_date = by_date
+        self.rows_per_file = rows_per_file
 
     def create(self) -> None:
         """Create the table if it is absent. An existing one is only checked, never changed."""
-        declaration = f"{self.path}/_schema"
+        declaration = f"{self.path}/schema"
         if not folders.exists(self.spark, f"{declaration}/_SUCCESS"):
             _writer(no_rows(self.spark, self.schema)).parquet(declaration)
             return
@@ -197,7 +199,8 @@ class Table:
             # Rebalancing gives a small date one file and spreads a large one over many tasks.
             rows = rows.hint("rebalance", F.col(self.by_date))
             rows = rows.sortWithinPartitions(self.by_date, *self.key)
-        _writer(rows).parquet(folder, partitionBy=self.by_date)
+        limits = {"maxRecordsPerFile": self.rows_per_file} if self.rows_per_file else {}
+        _writer(rows).options(**limits).parquet(folder, partitionBy=self.by_date)
 
     def _list(self, pattern: str) -> list[str]:
         return folders.matching(self.spark, f"{self.path}/{pattern}")

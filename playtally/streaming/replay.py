@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from playtally.streaming.job import StreamJob
 
-# Up to this many responses fit into so few files that a batch would leave most cores idle.
-SMALL_ARCHIVE_ROWS = 10_000_000
+# Files of fewer responses cost more to open than to process.
+MIN_ROWS_PER_FILE = 10_000
 
 
 def replay(job: StreamJob, responses: DataFrame, by: str, deliveries: int = 3) -> None:
@@ -22,11 +22,12 @@ def replay(job: StreamJob, responses: DataFrame, by: str, deliveries: int = 3) -
     # The cuts get the column's own type back, so that the filters reach the Parquet scan.
     kind = responses.schema[by].dataType
     cuts = [F.lit(end).cast(kind) for end in sorted(set((ends or [])[:-1]))]
-    if size <= SMALL_ARCHIVE_ROWS:
-        responses = responses.repartition(job.store.spark.sparkContext.defaultParallelism)
+    # A delivery is cut into at least as many files as there are cores to read them.
+    cores = job.store.spark.sparkContext.defaultParallelism
+    rows_per_file = max(MIN_ROWS_PER_FILE, size // (deliveries * cores))
 
     for after, until in zip([None, *cuts], [*cuts, None]):
         delivery = responses if after is None else responses.where(position > after)
         delivery = delivery if until is None else delivery.where(position <= until)
-        job.store.land(delivery)
+        job.store.land(delivery, rows_per_file)
         job.drain()

@@ -61,8 +61,10 @@ def test_health_figures_never_read_a_body(spark, data):
 
 
 def test_each_body_is_parsed_once(data):
-    for typed in (responses.typed_counts(data.counts), responses.typed_details(data.details)):
-        assert plan_of(typed).count("parseJson") == 1
+    filtered = responses.typed_counts(data.counts).where("player_count > 0")
+    exploded = responses.usable_details(data.details).select(F.explode("genres"))
+    for result in (filtered, exploded, responses.typed_details(data.details)):
+        assert plan_of(result).count("parseJson") == 1
 
 
 def test_ingest_reduces_counts_before_their_only_shuffle(data):

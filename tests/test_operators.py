@@ -13,7 +13,7 @@ from playtally.operators.components import connected_components
 from playtally.operators.joins import as_of_join, lookup
 from playtally.operators.picking import first_rows, last_rows
 from playtally.operators.ranking import numbered, ranked, with_middles
-from playtally.operators.running import max_before, next_value, sum_before, with_running
+from playtally.operators.running import max_before, min_before, next_value, sum_before, with_running
 from tests.tables import rows_of, sorted_rows
 
 SCHEMA = "id int, key string, value int"
@@ -41,9 +41,15 @@ def test_running_figures_equal_plain_windows(request, session, group):
         "*",
         F.zeroifnull(F.sum(value).over(earlier)),
         F.max(value).over(earlier),
+        F.min(value).over(earlier),
         F.lead("id").over(window),
     )
-    figures = {"a": sum_before(value), "b": max_before(value), "c": next_value(F.col("id"))}
+    figures = {
+        "total": sum_before(value),
+        "highest": max_before(value),
+        "lowest": min_before(value),
+        "next_id": next_value(F.col("id")),
+    }
     assert sorted_rows(with_running(rows, group, ["id"], **figures)) == sorted_rows(expected)
 
 

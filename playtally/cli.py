@@ -11,6 +11,7 @@ from zoneinfo import available_timezones
 from pyspark.sql import DataFrame
 
 from playtally.ingest.batch import ingest
+from playtally.ingest.responses import with_origin
 from playtally.maintenance import catalogue, compaction, samples
 from playtally.plans.catch_up import catch_up
 from playtally.plans.dashboard import publish_reports
@@ -26,6 +27,7 @@ from playtally.streaming.boards import GameDailyShare, LiveGameBoard
 from playtally.streaming.feeds import PriceChanges, RecordAlerts
 from playtally.streaming.ingest import StreamIngest
 from playtally.streaming.outages import OutageSessions
+from playtally.streaming.replay import replay
 from playtally.streaming.windows import FirstSamplePerHour, GenreHourlyTotals, SlidingDayAverage
 
 # The key is taken from the environment, where process listings and shell histories don't show it.
@@ -118,6 +120,9 @@ def _stream(arguments: Arguments) -> None:
     store = _store(arguments)
     is_ingest = arguments.job == StreamIngest.name
     job = StreamIngest(store, arguments.zone) if is_ingest else LIVE_VIEWS[arguments.job](store)
+    if arguments.backfill:
+        archive = Dataset(store.spark, arguments.backfill)
+        replay(job, with_origin(archive.details, archive.counts), by="landed_at")
     job.start(arguments.every).awaitTermination()
 
 
@@ -213,6 +218,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, store, zone)
     stream.add_argument("job", choices=[StreamIngest.name, *LIVE_VIEWS])
     stream.add_argument("--every", help="an interval like '1 hour'; default: stop when caught up")
+    stream.add_argument("--backfill", help="first land and replay the responses in this folder")
     command("publish", _publish, store)
     command("update-catalogue", _update_catalogue, store, responses)
     command("reload", _reload, store, responses, zone, output)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from playtally.functions import clock
 from playtally.functions.clock import HOURS_PER_DAY, HOURS_PER_WEEK
 from playtally.reports.rollups import totals_by
-from playtally.runtime import cached
+from playtally.runtime import checkpointed
 
 TOLERANCE = 1e-6
 MAX_PASSES = 200
@@ -37,8 +37,7 @@ def adjusted_week_profile(samples: DataFrame) -> DataFrame:
     games = per_cell.groupBy("game_id").agg(
         F.collect_list(F.struct("cell", "samples", "total_players")).alias("cells")
     )
-    with cached(games.select("cells")) as games:
-        factors = _fit(games)
+    factors = _fit(checkpointed(games.select("cells")))
     return totals_by(used, "weekday_position", "sample_hour").select(
         "weekday_position",
         "sample_hour",

@@ -80,25 +80,24 @@ def with_running(
         rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
     )
     inside = Window.partitionBy("_range", *group).orderBy(*order)
-    # Hashing the range numbers would put several ranges into some tasks and none into others.
-    range_count = max(1, ranges.rdd.getNumPartitions())
-    result = ranges.repartitionById(range_count, "_range").withColumns(
-        {name: figure.over(figure.value, inside) for name, figure in figures.items()}
-    )
-    if range_count > 1:
+    own = {name: figure.over(figure.value, inside) for name, figure in figures.items()}
+    range_count = ranges.rdd.getNumPartitions()
+    if range_count <= 1:
+        return ranges.withColumns(own).drop("_range")
+
+    combined = {
+        name: figure.combine(F.col(name), F.col("_carried")[name])
+        for name, figure in figures.items()
+    }
+    return (
+        # Hashing the range numbers would put several ranges into some tasks and none into others.
+        ranges.repartitionById(range_count, "_range")
+        .withColumns({**own, "_piece": _piece(group)})
         # Only the first and last group of a range can cross a cut: two rows per range at most.
-        carried = F.broadcast(_carried_figures(ranges, group, figures))
-        result = (
-            result.withColumn("_piece", _piece(group))
-            .join(carried, "_piece", "left")
-            .withColumns(
-                {
-                    name: figure.combine(F.col(name), F.col("_carried")[name])
-                    for name, figure in figures.items()
-                }
-            )
-        )
-    return result.select(*rows.columns, *figures)
+        .join(F.broadcast(_carried_figures(ranges, group, figures)), "_piece", "left")
+        .withColumns(combined)
+        .select(*rows.columns, *figures)
+    )
 
 
 def _piece(group: Sequence[str]) -> Column:

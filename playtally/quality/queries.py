@@ -52,5 +52,5 @@ def fill_short_sample_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def player_count_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    """Spikes and collapses, judged against the same game at the same hour of day."""
+    """Spikes and collapses, measured against the same game at the same hour of day."""
     return series.anomalies(Dataset(spark, folder).samples)

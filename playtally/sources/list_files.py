@@ -41,7 +41,7 @@ def with_headers(files: DataFrame) -> DataFrame:
         ~F.array_contains("header", "appid"), "no_appid_column"
     )
     split = with_costly_columns(files, records=_records(F.col("csv_text")))
-    return split.withColumn("header", header).withColumn("problem", problem)
+    return with_costly_columns(split, header=header).withColumn("problem", problem)
 
 
 def list_records(files: DataFrame) -> DataFrame:

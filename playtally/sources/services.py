@@ -4,6 +4,7 @@ A request is a side effect that Spark would repeat whenever it recomputes a plan
 therefore written first, and everything else reads them from the landing table.
 """
 
+import math
 from dataclasses import dataclass, field, replace
 from functools import partial
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from playtally.ingest.responses import FIRST_ERROR_STATUS
 from playtally.operators.joins import lookup
+from playtally.runtime import checkpointed
 from playtally.schemas import COUNTS, DETAILS, RESPONSE
 from playtally.sources.tracked_list import distinct_ids
 from playtally.sources.transport import Request, Transport, from_recording, over_http, send_all
@@ -37,6 +39,7 @@ class Service:
     timeout: float = 10.0
     concurrent_requests: int = 4
     requests_per_second: float | None = None
+    requests_per_landing: int = 10_000
     recording: DataFrame | None = None
 
     def __post_init__(self) -> None:
@@ -55,6 +58,7 @@ class Service:
             recording=responses.select("appid", recorded),
             concurrent_requests=responses.sparkSession.sparkContext.defaultParallelism,
             requests_per_second=None,
+            requests_per_landing=SEQ_BLOCK,
         )
 
 
@@ -77,10 +81,21 @@ def fetch(service: Service, requests: DataFrame, landing: Table, run: str) -> Da
     label = f"{run}-{service.origin}"
     identity = [name for name in ("entry_id", "appid") if name in requests.columns]
     wanted = requests.where(F.col("appid").isNotNull()).select(*identity)
-    pending = wanted.join(landing.written_by(label), identity, "left_anti")
-    if service.recording is not None:
-        pending = lookup(pending, service.recording, "appid")
+    pending = checkpointed(wanted.join(landing.written_by(label), identity, "left_anti"))
+    # A long poll lands in parts, so that a stop costs only the requests of the current one.
+    parts = math.ceil(pending.count() / service.requests_per_landing)
+    part_of_row = F.pmod(F.xxhash64(*identity), F.lit(parts))
+    for part in range(parts):
+        replies = _ask(service, pending.where(part_of_row == part), landing.next_number())
+        landing.append(replies.withColumn("origin", F.lit(service.origin)), label)
+    return landing.written_by(label).drop("origin")
+
 
+def _ask(service: Service, requests: DataFrame, block: int) -> DataFrame:
+    """The replies to ``requests``. Computing this frame makes the requests."""
+    identity = requests.columns
+    if service.recording is not None:
+        requests = lookup(requests, service.recording, "appid")
     # One task makes one request at a time, so the number of partitions limits the concurrency.
     senders = service.concurrent_requests
     params = {"key": service.key} if service.key else {}
@@ -90,13 +105,10 @@ def fetch(service: Service, requests: DataFrame, landing: Table, run: str) -> Da
         template=Request(service.url, params, service.timeout, {}),
         id_parameter=service.id_parameter,
         pause=senders / service.requests_per_second if service.requests_per_second else 0.0,
-        first_seq=landing.next_number() * SEQ_BLOCK,
+        first_seq=block * SEQ_BLOCK,
         senders=senders,
     )
-    queues = pending.repartition(senders, *identity)
-    replies = queues.mapInArrow(send, f"entry_id bigint, {RESPONSE}")
-    landing.append(replies.withColumn("origin", F.lit(service.origin)), label)
-    return landing.written_by(label).drop("origin")
+    return requests.repartition(senders, *identity).mapInArrow(send, f"entry_id bigint, {RESPONSE}")
 
 
 def fetch_missing_details(

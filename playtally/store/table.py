@@ -93,9 +93,9 @@ class Table:
         """The number of the next write. Numbers of stopped writes are not used again."""
         return 1 + max((Version.of(path).number for path in self._list("version=*")), default=0)
 
-    def has(self, label: str | None) -> bool:
+    def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return label is not None and any(version.label == label for version in self.versions())
+        return any(version.label == label for version in self.versions())
 
     def read(self, dates: Collection[date] | None = None, without: str | None = None) -> DataFrame:
         """The current rows, optionally of some dates only, or ``without`` one label's writes."""

@@ -12,7 +12,8 @@ class StreamIngest(StreamJob):
     """Adds games, genres and samples to the store as their responses land.
 
     Both services go through one query, so that a count cannot overtake the details of its game.
-    Responses take effect in landing order, which makes the result independent of batch boundaries.
+    Responses take effect in order of ``landed_at``. As long as they also land in that order, the
+    result does not depend on batch boundaries.
     """
 
     name = "ingest"

@@ -1,5 +1,7 @@
 """Live figures per time window."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from playtally.ingest.responses import FETCH_ORDER, accepted, check_counts, usab
 from playtally.ingest.rows import first_counts, slotted
 from playtally.operators.picking import first_rows
 from playtally.reports.rollups import add_up, named_genres, totals_by
-from playtally.runtime import cached, together
+from playtally.runtime import together
 from playtally.schemas import COUNTS, RESPONSE, SAMPLE, SLOT
 from playtally.store import Store
 from playtally.store.table import distinct_dates
@@ -135,8 +137,11 @@ class SlidingDayAverage(StreamJob):
             lambda: self.too_late.append_new(late, label, dates),
             lambda: self.counted.append_new(timely.distinct(), label, dates),
         )
-        with cached(self._by_window(self.counted.written_by(label))) as parts:
-            self.windows.merge(parts, self._add_up, label, distinct_dates(parts, "start_date"))
+        polls = self.counted.written_by(label)
+        # A poll's windows start on its own date or on the day before.
+        fetched = distinct_dates(polls, clock.utc_date("fetched_at"))
+        starts = {day - timedelta(days=back) for day in fetched for back in (0, 1)}
+        self.windows.merge(self._by_window(polls), self._add_up, label, starts)
 
     @staticmethod
     def _by_window(polls: DataFrame) -> DataFrame:

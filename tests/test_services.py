@@ -69,6 +69,26 @@ def test_a_resumed_run_asks_only_for_what_is_missing(spark, store, tmp_path):
     assert sorted(Path(log).read_text().splitlines()) == [f'{{"appids": "{n}"}}' for n in (1, 2, 3)]
 
 
+def test_a_long_poll_that_dies_keeps_the_parts_it_has_landed(spark, store, tmp_path):
+    log = str(tmp_path / "requests.log")
+
+    def transport(request):
+        with open(log, "a") as file:
+            file.write("x")
+            if file.tell() == 30:
+                raise SystemExit("the executor is gone")
+        return Reply(200, "{}")
+
+    limits = {"concurrent_requests": 1, "requests_per_landing": 10}
+    service = services.details_service(URL, transport=transport, **limits)
+    with pytest.raises(Exception, match="the executor is gone"):
+        services.fetch(service, entries(spark, *range(30)), store.landing, "run")
+    landed = store.landing.read().count()
+    replies = services.fetch(service, entries(spark, *range(30)), store.landing, "run")
+    assert sorted_rows(replies, "appid") == [(appid,) for appid in range(30)]
+    assert 0 < landed < 30 and len(Path(log).read_text()) == 60 - landed
+
+
 def test_concurrency_and_rate_stay_within_their_limits(spark, store):
     def transport(request):
         started = time.time()

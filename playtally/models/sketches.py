@@ -8,8 +8,8 @@ from playtally.reports.rollups import genre_lists
 # 2^14 registers take at most 16 KB and give a standard error of 0.8%.
 HLL_LOG_REGISTERS = 14
 
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 1_000
+# A quantile's rank is off by up to about two parts in this many.
+QUANTILE_ACCURACY = 2_000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 

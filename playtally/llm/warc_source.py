@@ -1,7 +1,8 @@
 """A Spark data source that reads and writes WARC archives.
 
+    load(spark, folder).where("record_type = 'response'")
+
     register(spark)
-    spark.read.format("warc").load(folder).where("record_type = 'response'")
     records.write.format("warc").mode("append").save(folder)
 
 Conditions on header columns are tested before a record's block is touched. Blocks of records that
@@ -23,7 +24,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import datasource as ds
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -69,6 +70,20 @@ def register(spark: SparkSession) -> None:
     """Make the format "warc" known to a session, and let Spark push filters to Python sources."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
+    # Spark looks Python formats up in the active session, which a new thread does not have.
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+
+
+def load(spark: SparkSession, path: str, schema: str = SCHEMA, **options) -> DataFrame:
+    """The records of an archive, or of all archives below a folder.
+
+    Load anew for each condition that one query applies: Spark 4.1 keeps a single set of pushed
+    filters per load of a Python source, and would use it for both sides of a join or union.
+    """
+    register(spark)
+    records = spark.read.load(path, "warc", schema, **options)
+    # This always holds. Without any filter, a scan would inherit those of the query before it.
+    return records.where(records["file"].isNotNull())
 
 
 class WarcSource(ds.DataSource):

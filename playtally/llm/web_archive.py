@@ -57,11 +57,10 @@ def read_pages(
     the response is not in ``folder``. ``content`` maps a payload to what is wanted of it. It runs
     once per response, before anything is stored or shuffled.
     """
-    warc_source.register(spark)
 
     def records(record_type: str, schema: str, *columns: Column) -> DataFrame:
-        reader = spark.read.format("warc").option("partitionBytes", _partition_bytes(spark))
-        found = reader.schema(schema).load(folder).where(F.col("record_type") == record_type)
+        loaded = warc_source.load(spark, folder, schema, partitionBytes=_partition_bytes(spark))
+        found = loaded.where(F.col("record_type") == record_type)
         page_id = F.try_element_at("headers", F.lit(PAGE_ID.lower())).try_cast("long")
         url = F.nullif(F.col("target_uri"), F.lit(NO_URL))
         return checkpointed(

@@ -1,8 +1,8 @@
 """Score text quality with naive Bayes support vectors (Wang and Manning, 2012).
 
-A text is the set of its hashed n-grams, of words and of word shapes. Each indicator is scaled by
-how much likelier the n-gram is in good texts than in bad ones, as counted over all labelled
-documents. A linear hinge-loss model is then fitted on a bounded sample.
+A text is the set of its hashed n-grams: of words, of their shapes, and of how they repeat. Each
+indicator is scaled by how much likelier the n-gram is in good texts than in bad ones, as counted
+over all labelled documents. A linear hinge-loss model is then fitted on a bounded sample.
 """
 
 from collections.abc import Iterator
@@ -26,6 +26,7 @@ from playtally.llm.words import (
     hash_strings,
     ngrams,
     over_texts,
+    scramble,
     slices,
     split_words,
     spread,
@@ -33,7 +34,7 @@ from playtally.llm.words import (
 )
 from playtally.runtime import staging
 
-# Word n-grams are hashed into the first range of features, and shape n-grams into the second.
+# Word n-grams are hashed into the first range of features, and all others into the second.
 WORD_FEATURES, SHAPE_FEATURES = 2**18, 2**16
 FEATURES = WORD_FEATURES + SHAPE_FEATURES
 
@@ -94,18 +95,15 @@ def keep_good(docs: DataFrame, model: QualityModel, threshold: float = 0.3) -> D
 
 
 def ngram_features(texts: pa.StringArray) -> Ragged:
-    """The distinct features of each text: 1- and 2-grams of its words and of their shapes."""
+    """Each text's distinct features: 1- and 2-grams of words and shapes, longer ones of echoes."""
     words = split_words(texts)
     spellings = words.mapped(hash_strings(words.vocabulary))
     shapes = _shapes(words.vocabulary).dictionary_encode()
     shapes = words.mapped(hash_strings(shapes.dictionary)[shapes.indices.to_numpy()])
-    families = [
-        (ngrams(tokens, width), first, count)
-        for tokens, first, count in (
-            (spellings, 0, WORD_FEATURES),
-            (shapes, WORD_FEATURES, SHAPE_FEATURES),
-        )
-        for width in (1, 2)
+    echoes = _echoes(words.codes)
+    families = [(ngrams(spellings, width), 0, WORD_FEATURES) for width in (1, 2)] + [
+        (ngrams(tokens, width), WORD_FEATURES, SHAPE_FEATURES)
+        for tokens, width in [(shapes, 1), (shapes, 2), (echoes, 6)]
     ]
     sizes = sum(grams.sizes for grams, _, _ in families)
     features = Ragged.of_sizes(np.empty(sizes.sum(), np.int32), sizes)
@@ -117,6 +115,15 @@ def ngram_features(texts: pa.StringArray) -> Ragged:
     return features.distinct()
 
 
+def _echoes(codes: Ragged) -> Ragged:
+    """For each word, 1 if it repeats the word before it, 2 for the one before that, and else 0."""
+    place = np.arange(len(codes.values)) - np.repeat(codes.offsets[:-1], codes.sizes)
+    echoes = np.zeros(len(place), np.uint64)
+    for back in (2, 1):
+        echoes[(codes.values == np.roll(codes.values, back)) & (place >= back)] = back
+    return codes.holding(scramble(echoes + np.uint64(1)))
+
+
 def _shapes(words: pa.StringArray) -> pa.StringArray:
     """Write each run of capitals as A, of digits as 0 and of other letters as a: "Aa0,"."""
     table = np.arange(256, dtype=np.uint8)

@@ -32,8 +32,9 @@ from playtally.llm.words import (
     utf8_bytes,
 )
 
-# A text is scored by the margins of so many of its worst distinct words.
-WORST_WORDS = 3
+# A text is scored by the margins of so many of its worst distinct words, and by its share of words
+# on the toxic side, up to this one. The share tells abuse from chance hits in a very long text.
+WORST_WORDS, DENSE_SHARE = 3, 0.01
 
 # Margins count only from here up, which is also the margin of a word that is not there.
 CLEAN_MARGIN = -1.0
@@ -81,7 +82,7 @@ def fit_toxicity(
     texts, is_toxic = labelled_sample(docs, usable_labels(labels), sample)
     reading = read(texts)
     word_margins, margins = _fit_sentences(reading, is_toxic, kernel, landmarks, cost)
-    return ToxicityModel(word_margins, Calibration.fit(_worst(reading.words, margins), is_toxic))
+    return ToxicityModel(word_margins, Calibration.fit(_signs(reading.words, margins), is_toxic))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -90,7 +91,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def scores(texts: pa.StringArray) -> pa.Array:
         words = read(texts).words
-        return pa.array(model.calibration(_worst(words, margins_of(words.vocabulary).values)))
+        return pa.array(model.calibration(_signs(words, margins_of(words.vocabulary).values)))
 
     return spread(docs).withColumn("score", over_texts(scores, "double"))
 
@@ -131,8 +132,8 @@ def _with_spaced_words(words: Words, is_single: np.ndarray) -> Words:
     return Words(vocabulary, words.codes.holding(codes))
 
 
-def _worst(words: Words, margins: np.ndarray) -> np.ndarray:
-    """For each text, by how much its ``WORST_WORDS`` highest margins exceed ``CLEAN_MARGIN``."""
+def _signs(words: Words, margins: np.ndarray) -> np.ndarray:
+    """For each text, how far its highest margins exceed ``CLEAN_MARGIN``, and their density."""
     by_margin = np.argsort(-margins, kind="stable")
     ranks = words.mapped(np.argsort(by_margin))
     ranks = ranks.where(ranks.values < np.count_nonzero(margins > CLEAN_MARGIN)).distinct()
@@ -141,7 +142,8 @@ def _worst(words: Words, margins: np.ndarray) -> np.ndarray:
         rows = np.flatnonzero(ranks.sizes > place)
         word = by_margin[ranks.values[ranks.offsets[rows] + place]]
         worst[rows, place] = margins[word] - CLEAN_MARGIN
-    return worst
+    share = words.mapped(margins > 0).reduce(np.add) / np.maximum(words.codes.sizes, 1)
+    return np.c_[worst, np.minimum(share / DENSE_SHARE, 1)]
 
 
 def _fit_sentences(

@@ -21,8 +21,6 @@ HASHED_FEATURES = 512
 RIDGE_PENALTY = 0.02
 # A studio's effect is estimated as if it had this many more games that all met expectations.
 STUDIO_PRIOR_GAMES = 10
-# Prices above this are treated as this, so that a few absurd ones cannot bend the line.
-HIGHEST_USUAL_PRICE = 100
 
 
 def predict_audience(games: DataFrame, genres: DataFrame, samples: DataFrame) -> DataFrame:
@@ -41,9 +39,8 @@ def predict_audience(games: DataFrame, genres: DataFrame, samples: DataFrame) ->
 
 def _features(games: DataFrame, genres: DataFrame, samples: DataFrame) -> DataFrame:
     actual = F.log1p(F.greatest("avg_players", F.lit(0))).alias("actual")
-    price = F.least(F.greatest("price", F.lit(0)), F.lit(HIGHEST_USUAL_PRICE))
     numbers = {
-        "log_price": F.log1p(price),
+        "log_price": F.log1p(F.greatest("price", F.lit(0))),
         "release_day": F.zeroifnull(F.unix_date("release_date")),
         "is_undated": F.isnull("release_date"),
     }

@@ -3,6 +3,9 @@
 On a log scale, a count is the game's current level plus an effect of the hour of day and one of
 the weekday. All three are medians, so spikes and outages in the past do not carry into the future.
 A game has at most one sample per hour, which bounds each median by the calendar.
+
+A game with less than a week's worth of samples has its own level too, but takes both effects from
+all games together.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,8 +14,9 @@ from pyspark.sql import functions as F
 from playtally.functions import clock
 from playtally.schemas import SLOT
 
-MIN_SAMPLES = clock.HOURS_PER_WEEK
-# The level is taken from this many of a game's latest samples.
+# From so many samples on, a game has effects of its own and takes part in the backtest.
+FULL_SERIES = clock.HOURS_PER_WEEK
+# By default, the level is taken from this many of a game's latest samples.
 LEVEL_SAMPLES = 2 * clock.HOURS_PER_DAY
 
 
@@ -20,14 +24,28 @@ def _log_count(count: Column | str) -> Column:
     return F.log1p(F.greatest(count, F.lit(0)))
 
 
-def fit(samples: DataFrame) -> DataFrame:
-    """One row of model per game with at least a week's worth of samples."""
+def _pooled_effects(samples: DataFrame) -> tuple[Column, Column]:
+    """For a row's hour and its weekday, how far games then tend to be from their own mean."""
+    y, hour, weekday = _log_count("player_count"), F.col("sample_hour"), F.weekday("sample_date")
+    cells = [hour == n for n in range(clock.HOURS_PER_DAY)] + [weekday == n for n in range(7)]
+    swings = F.array(*(F.avg(F.when(cell, y)) - F.avg(y) for cell in cells)).alias("swings")
+    per_game = samples.groupBy("game_id").agg(F.count("*").alias("weight"), swings)
+    seen = per_game.select("weight", F.posexplode("swings").alias("cell", "swing")).dropna()
+    mean = F.sum(F.col("swing") * F.col("weight")) / F.sum("weight")
+    means = dict(seen.groupBy("cell").agg(mean).collect())
+    effects = F.lit([means.get(cell, 0.0) for cell in range(len(cells))])
+    return F.get(effects, hour), F.get(effects, clock.HOURS_PER_DAY + weekday)
+
+
+def fit(samples: DataFrame, pooled: tuple[Column, Column], level_samples: int) -> DataFrame:
+    """One row of model per game. Short series are measured against the ``pooled`` effects."""
 
     def median_by(value: Column, *group: Column | str) -> Column:
         return F.median(value).over(Window.partitionBy("game_id", *group))
 
     def as_map(key: str, effect: str) -> Column:
-        return F.map_from_entries(F.collect_set(F.struct(key, effect))).alias(f"{effect}s")
+        entry = F.when(F.col("is_full"), F.struct(key, effect))
+        return F.map_from_entries(F.collect_set(entry)).alias(f"{effect}s")
 
     newest_first = Window.partitionBy("game_id").orderBy(clock.slot_hour().desc())
     # Seasonal effects are measured against each stretch of a week's samples, which removes trends.
@@ -36,25 +54,26 @@ def fit(samples: DataFrame) -> DataFrame:
     fitted = (
         samples.withColumn("age", F.row_number().over(newest_first) - 1)
         .withColumns({"swing": y - median_by(y, week), "weekday": F.weekday("sample_date")})
+        .withColumn("is_full", F.count("*").over(Window.partitionBy("game_id")) >= FULL_SERIES)
         .withColumn("hour_effect", median_by(swing, "sample_hour"))
         .withColumn("weekday_effect", median_by(swing - F.col("hour_effect"), "weekday"))
     )
-    level = y - F.col("hour_effect") - F.col("weekday_effect")
-    models = fitted.groupBy("game_id").agg(
+    own = F.col("hour_effect") + F.col("weekday_effect")
+    level = y - F.when(F.col("is_full"), own).otherwise(sum(pooled))
+    return fitted.groupBy("game_id").agg(
         F.count("*").alias("samples"),
         F.avg(F.greatest("player_count", F.lit(0))).alias("baseline"),
-        F.median(F.when(F.col("age") < LEVEL_SAMPLES, level)).alias("level"),
+        F.median(F.when(F.col("age") < level_samples, level)).alias("level"),
         as_map("sample_hour", "hour_effect"),
         as_map("weekday", "weekday_effect"),
     )
-    return models.where(F.col("samples") >= MIN_SAMPLES)
 
 
-def _forecast() -> Column:
+def _forecast(pooled: tuple[Column, Column]) -> Column:
     """The forecast for a row that has a slot and its game's model."""
     hour_effect = F.try_element_at("hour_effects", F.col("sample_hour"))
     weekday_effect = F.try_element_at("weekday_effects", F.weekday("sample_date"))
-    expected = F.col("level") + F.zeroifnull(hour_effect) + F.zeroifnull(weekday_effect)
+    expected = F.col("level") + sum(map(F.coalesce, (hour_effect, weekday_effect), pooled))
     return F.greatest(F.expm1(expected), F.lit(0.0)).alias("forecast")
 
 
@@ -63,22 +82,25 @@ def _latest_date(samples: DataFrame) -> Column:
     return F.lit(samples.select(F.max("sample_date")).first()[0]).cast("date")
 
 
-def backtest(samples: DataFrame) -> DataFrame:
+def backtest(samples: DataFrame, level_samples: int = LEVEL_SAMPLES) -> DataFrame:
     """The samples of the last seven dates with a ``forecast`` made from earlier samples only.
 
-    ``baseline`` is the game's mean count before that week.
+    Games are tested if they had a full series before that week; ``baseline`` is its mean count.
     """
     is_test = F.col("sample_date") > F.date_sub(_latest_date(samples), 7)
-    tested = samples.where(is_test).join(fit(samples.where(~is_test)), "game_id")
-    return tested.select(*SLOT, "player_count", _forecast(), "baseline")
+    unpooled = F.lit(0.0), F.lit(0.0)
+    models = fit(samples.where(~is_test), unpooled, level_samples)
+    tested = samples.where(is_test).join(models.where(F.col("samples") >= FULL_SERIES), "game_id")
+    return tested.select(*SLOT, "player_count", _forecast(unpooled), "baseline")
 
 
-def next_week(samples: DataFrame) -> DataFrame:
-    """A ``forecast`` for every hour of the seven dates after the last one with samples."""
+def next_week(samples: DataFrame, level_samples: int = LEVEL_SAMPLES) -> DataFrame:
+    """For every game, a ``forecast`` of each hour of the seven dates after the last sample."""
     first_hour = (F.unix_date(_latest_date(samples)) + 1) * clock.HOURS_PER_DAY
     hours = F.explode(F.sequence(first_hour, first_hour + clock.HOURS_PER_WEEK - 1))
-    slots = fit(samples).withColumn("hour", hours).withColumns(clock.slot_columns(F.col("hour")))
-    return slots.select(*SLOT, _forecast())
+    pooled = _pooled_effects(samples)
+    slots = fit(samples, pooled, level_samples).withColumn("hour", hours)
+    return slots.withColumns(clock.slot_columns(F.col("hour"))).select(*SLOT, _forecast(pooled))
 
 
 def score(tested: DataFrame) -> DataFrame:

@@ -1,31 +1,35 @@
 """Nearest neighbours among unit vectors, without comparing all pairs.
 
-Points are filed under the nearest of about sqrt(n) sampled centres, and a point looks for its
-neighbours only in cells whose centre is nearly as close as its own (Chen et al., 2021, "SPANN").
-How near is near enough is measured rather than guessed:
-
-1. Every point searches its own cell. If all its neighbours are within ``tolerance`` of a perfect
-   match, nothing elsewhere can be much better, and the point is settled.
-2. A sample of the others searches every cell, which shows how far the true neighbours lie.
-3. The rest search as far as ``recall`` of that sample needed.
+The search goes in passes, each with new random choices, and has two levels. Spark sorts the points
+by a locality-sensitive code (Charikar, 2002) and cuts that order into ranges, one per task. A task
+splits its range by random projection trees (Dasgupta and Freund, 2008) and compares the points of
+each leaf exactly. Every point can be found, and a mass of copies is cut up like any other stretch.
+
+A pass costs each point a fixed number of comparisons. How many passes are needed is measured, on a
+sample whose true neighbours are known; that sample adds nothing to the result.
 """
 
+import logging
 import math
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.operators.picking import top_rows
 from playtally.runtime import checkpointed, no_rows
 
-# Bounds all that is collected or broadcast: the centres, and tables with one row per cell.
-MAX_CELLS = 50_000
-# One task compares about this many seekers with this many members at a time.
-BLOCK_ROWS = 2_000
+logger = logging.getLogger(__name__)
+
+ROWS_PER_TASK = 100_000
+# A pass compares each point with at most ``TREES * BLOCK_ROWS`` others.
+TREES, BLOCK_ROWS = 4, 128
 AUDIT_POINTS = 500
+CODE_BITS = 60
+
+FOUND = "id bigint, other_id bigint, similarity double"
 
 
 def nearest_neighbours(
@@ -33,126 +37,95 @@ def nearest_neighbours(
 ) -> DataFrame:
     """For each ``id`` and unit ``vector``: its ``k`` best ``other_id`` by ``place``.
 
-    ``similarity`` is the pair's exact dot product.
+    ``similarity`` is the pair's exact dot product. A share ``recall`` of the sample's similarities
+    is within ``tolerance`` of the best possible for their place.
     """
     points = checkpointed(points.select("id", "vector"))
-    cells = min(math.isqrt(points.count()), MAX_CELLS)
-    if not cells:
-        columns = "id bigint, place int, other_id bigint, similarity double"
-        return no_rows(points.sparkSession, columns)
-    index = _Index(_stand_ins(points, k, tolerance), cells, k)
-
-    at_home = checkpointed(index.search(points, stretch=None))
-    settled = at_home.where((F.col("place") == k) & (F.col("similarity") >= 1 - tolerance))
-    unsettled = points.join(settled, "id", "left_anti")
-
-    audited = checkpointed(index.search(_sample(unsettled, AUDIT_POINTS), stretch=math.inf))
-    needs = audited.groupBy("id").agg(F.max("stretch").alias("stretch"))
-    sampled, stretch = needs.select(F.count("*"), F.percentile("stretch", recall)).first()
-
-    found = at_home.join(settled.select("id"), "id", "left_semi").unionByName(audited)
-    if sampled == AUDIT_POINTS:
-        found = found.unionByName(index.search(unsettled.join(audited, "id", "left_anti"), stretch))
-    return found.select("id", "place", "other_id", "similarity")
-
-
-def _sample(points: DataFrame, size: int) -> DataFrame:
-    return points.orderBy(F.xxhash64("id", F.lit(size))).limit(size)
-
-
-def _stand_ins(points: DataFrame, k: int, tolerance: float) -> DataFrame:
-    """The points worth finding: ``k + 1`` of each set that is alike to within the tolerance.
-
-    Any further point of such a set is as good a neighbour as these, so a mass of copies costs no
-    more to search than a handful. Every point still gets neighbours of its own.
-    """
-    box = F.transform("vector", lambda x: F.floor(x * F.sqrt(F.size("vector")) / tolerance))
-    return top_rows(points.withColumn("box", box), ["box"], ["id"], k + 1).select("id", "vector")
-
-
-class _Index:
-    """The ``members`` that can be found, filed by cell."""
-
-    def __init__(self, members: DataFrame, cells: int, k: int):
-        members = checkpointed(members)
-        sampled = np.array([row.vector for row in _sample(members, cells).collect()])
-        # Each centre is a member and differs from all other centres, so no cell is empty.
-        _, different = np.unique(sampled.round(6), axis=0, return_index=True)
-        self.k = k
-        self.centres = members.sparkSession.sparkContext.broadcast(sampled[different])
-        self.members = checkpointed(self._filed(members, stretch=None))
-
-    def search(self, seekers: DataFrame, stretch: float | None) -> DataFrame:
-        """The best ``k`` members for each seeker, from the cells within its ``stretch``."""
-        visits = checkpointed(self._filed(seekers, stretch))
-        sides = _blocks(visits, "seeker_blocks").join(
-            _blocks(self.members, "member_blocks"), "cell"
-        )
-        blocked = _blocked(visits, sides, "seeker", "member").unionByName(
-            _blocked(self.members, sides, "member", "seeker")
-        )
-        candidates = blocked.groupBy("cell", "seeker", "member").applyInArrow(
-            _best_of_block(self.k), "id bigint, other_id bigint, similarity double, stretch double"
-        )
-        return top_rows(candidates, ["id"], [F.desc("similarity"), "other_id"], self.k)
-
-    def _filed(self, points: DataFrame, stretch: float | None) -> DataFrame:
-        """Each point under its nearest cell or, given a ``stretch``, under all cells within it.
-
-        A cell's stretch is its squared distance from the point, relative to that of the point's
-        cell number ``k + 1``. Up to there, a point is sure to find ``k`` others.
-        """
-        centres, k = self.centres, self.k
-
-        def file(batches):
-            step, last_sure = max(1, 2**22 // len(centres.value)), min(k, len(centres.value) - 1)
-            for rows in (b[n : n + step] for b in batches for n in range(0, len(b), step)):
-                vectors = rows["vector"].flatten().to_numpy().reshape(len(rows), -1)
-                distance = np.maximum(1 - vectors @ centres.value.T, 1e-15)
-                stretches = distance / np.partition(distance, last_sure)[:, [last_sure]]
-                if stretch is None:
-                    row, cell = np.arange(len(rows)), distance.argmin(axis=1)
-                else:
-                    row, cell = np.nonzero(stretches <= max(stretch, 1))
-                filed = rows.take(row).append_column("cell", pa.array(cell))
-                yield filed.append_column("stretch", pa.array(stretches[row, cell]))
-
-        columns = "id bigint, vector array<double>, cell bigint, stretch double"
-        return points.mapInArrow(file, columns)
-
-
-def _blocks(filed: DataFrame, name: str) -> DataFrame:
-    """Into how many blocks each cell must be cut."""
-    return filed.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias(name))
-
-
-def _blocked(filed: DataFrame, sides: DataFrame, side: str, other_side: str) -> DataFrame:
-    """Put each row into one block of its own side, once for every block of the other side."""
-    own = F.pmod(F.xxhash64("id"), F.col(f"{side}_blocks"))
-    others = F.explode(F.sequence(F.lit(0), F.col(f"{other_side}_blocks") - 1))
-    rows = filed.join(F.broadcast(sides), "cell").withColumns({"side": F.lit(side), side: own})
-    return rows.withColumn(other_side, others)
-
-
-def _best_of_block(k: int):
-    def compare(block: pa.Table) -> pa.Table:
-        seekers, members = (block.filter(pc.field("side") == side) for side in ("seeker", "member"))
-        left, right = (
-            table["vector"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
-            for table in (seekers, members)
-        )
-        ids, other_ids = seekers["id"].to_numpy(), members["id"].to_numpy()
-        similarity = np.clip(left @ right.T, -1, 1)
-        similarity[ids[:, None] == other_ids] = -np.inf
-        kept = min(k, len(members))
-        column = np.argpartition(-similarity, kept - 1, axis=1)[:, :kept].ravel()
-        row = np.repeat(np.arange(len(seekers)), kept)
-        best = {
-            "id": ids[row],
-            "other_id": other_ids[column],
-            "similarity": similarity[row, column],
-            "stretch": seekers["stretch"].to_numpy()[row],
-        }
-        return pa.table(best).filter(pa.array(best["id"] != best["other_id"]))
-
-    return compare
+    size, found = points.count(), no_rows(points.sparkSession, f"{FOUND}, place int")
+    if size < 2:
+        return found.select("id", "place", "other_id", "similarity")
+    ids, vectors = zip(*points.orderBy(F.xxhash64("id")).take(AUDIT_POINTS))
+    sample = np.array(vectors)
+    possible = _similarities(_best(_against_all(points, np.array(ids), sample, k), k))
+
+    for passes in count(1):
+        candidates = _search(points, sample, k, math.ceil(size / ROWS_PER_TASK), seed=passes)
+        found = checkpointed(_best(found.drop("place").unionByName(candidates), k))
+        reached = _similarities(found.where(F.col("id").isin(*ids)))
+        close = [reached.get(key, -math.inf) >= best - tolerance for key, best in possible.items()]
+        if np.mean(close) >= recall:
+            logger.info("%d passes over %d points gave %.3f recall.", passes, size, np.mean(close))
+            return found.select("id", "place", "other_id", "similarity")
+
+
+def _best(candidates: DataFrame, k: int) -> DataFrame:
+    once = candidates.repartition("id").dropDuplicates(["id", "other_id"])
+    return top_rows(once, ["id"], [F.desc("similarity"), "other_id"], k)
+
+
+def _similarities(found: DataFrame) -> dict[tuple[int, int], float]:
+    return {(row.id, row.place): row.similarity for row in found.collect()}
+
+
+def _against_all(points: DataFrame, ids: np.ndarray, sample: np.ndarray, k: int) -> DataFrame:
+    """The best ``k`` of each task's points for every point of the sample."""
+
+    def compare(batches):
+        best, others = np.full((len(ids), k), -np.inf), np.zeros((len(ids), k), np.int64)
+        for batch in batches:
+            other_ids = batch["id"].to_numpy()
+            similarity = sample @ batch["vector"].flatten().to_numpy().reshape(len(batch), -1).T
+            similarity[ids[:, None] == other_ids] = -np.inf
+            best = np.hstack([best, similarity])
+            others = np.hstack([others, np.broadcast_to(other_ids, similarity.shape)])
+            top = np.argpartition(best, -k, axis=1)[:, -k:]
+            best, others = np.take_along_axis(best, top, 1), np.take_along_axis(others, top, 1)
+        rows = {"id": ids.repeat(k), "other_id": others.ravel(), "similarity": best.ravel()}
+        yield pa.record_batch(rows).filter(pa.array(np.isfinite(best.ravel())))
+
+    return points.mapInArrow(compare, FOUND)
+
+
+def _search(points: DataFrame, sample: np.ndarray, k: int, tasks: int, seed: int) -> DataFrame:
+    """One pass: each point's best ``k`` among those that share a leaf with it."""
+    # Planes through the middle of the data split it evenly even if it lies in one narrow cone.
+    planes = np.random.default_rng(seed).normal(size=(sample.shape[1], CODE_BITS))
+    middle, trees, leaf_rows = np.median(sample @ planes, axis=0), TREES, max(BLOCK_ROWS, 2 * k + 2)
+
+    def encode(batches):
+        for batch in batches:
+            sides = batch["vector"].flatten().to_numpy().reshape(len(batch), -1) @ planes > middle
+            yield batch.append_column("code", pa.array(sides @ (1 << np.arange(len(middle)))))
+
+    def leaves(vectors, rng):
+        waiting = [np.arange(len(vectors))]
+        while waiting:
+            if len(rows := waiting.pop()) <= leaf_rows:
+                yield rows
+            else:
+                one, other = vectors[rng.choice(rows, 2, replace=False)]
+                direction = one - other + rng.normal(0, 1e-9, len(one))
+                waiting += np.array_split(rows[np.argsort(vectors[rows] @ direction)], 2)
+
+    def compare(batches):
+        if not (batches := list(batches)):
+            return
+        table = pa.concat_batches(batches)
+        ids, rng = table["id"].to_numpy(), np.random.default_rng(seed)
+        vectors = table["vector"].flatten().to_numpy().reshape(len(ids), -1)
+        best, others = np.full((len(ids), k), -np.inf), np.full((len(ids), k), -1)
+        for rows in (leaf for _ in range(trees) for leaf in leaves(vectors, rng)):
+            similarity = np.clip(vectors[rows] @ vectors[rows].T, -1, 1)
+            np.fill_diagonal(similarity, -np.inf)
+            # A neighbour that is in this leaf too must not compete twice.
+            known = np.where(np.isin(others[rows], rows), -np.inf, best[rows])
+            pool = np.hstack([others[rows], np.broadcast_to(rows, similarity.shape)])
+            similarity = np.hstack([known, similarity])
+            top = np.argpartition(similarity, -k, axis=1)[:, -k:]
+            best[rows] = np.take_along_axis(similarity, top, 1)
+            others[rows] = np.take_along_axis(pool, top, 1)
+        found = {"id": ids.repeat(k), "other_id": ids[others.ravel()], "similarity": best.ravel()}
+        yield pa.record_batch(found).filter(pa.array(np.isfinite(best.ravel())))
+
+    coded = points.mapInArrow(encode, "id bigint, vector array<double>, code bigint")
+    return coded.repartitionByRange(tasks, "code", "id").mapInArrow(compare, FOUND)

@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from playtally.maintenance.samples import samples_from
 from playtally.models import audience, forecast, genre_suggestions, queries, rhythm, week_profile
 from playtally.sources.dataset import Dataset
 from tests.comparing import duck
@@ -160,10 +161,26 @@ def test_next_week_continues_a_pattern_and_ignores_a_spike(spark):
         return 10 * (1 + hour % 24) * (3 if hour // 24 % 7 >= 5 else 1) - 1
 
     rows = [sample(1, hour, 10**6 if hour == 500 else players(hour)) for hour in range(3 * 168)]
-    samples = frame(spark, "player_samples", [*rows, sample(2, 0, 1)])
+    samples = frame(spark, "player_samples", [*rows, sample(2, 0, 2 * players(0) + 1)])
     found = sorted_rows(forecast.next_week(samples))
     hours = range(3 * 168, 4 * 168)
-    assert found == [sample(1, hour, pytest.approx(players(hour))) for hour in hours]
+    assert found[:168] == [sample(1, hour, pytest.approx(players(hour))) for hour in hours]
+    # One sample sets the second game's level, and it borrows its rhythm from the first.
+    assert [row[:3] for row in found[168:]] == [sample(2, hour, 0)[:3] for hour in hours]
+    assert found[168 + 12][3] == pytest.approx(2 * players(12) + 1)
+
+
+def test_next_week_covers_every_sampled_game_and_beats_its_mean(spark, large):
+    found = queries.forecast_next_week(spark, large.folder).toPandas()
+    means = table(large.folder, "player_samples").groupby("game_id").player_count.mean()
+    assert found.groupby("game_id").size().to_dict() == dict.fromkeys(means.index, 168)
+    assert np.isfinite(found.forecast).all()
+    tested = found.merge(samples_from(large.counts, large.games).toPandas())
+    error, baseline = (
+        np.abs(np.log1p(guess) - np.log1p(tested.player_count.clip(0))).mean()
+        for guess in (tested.forecast, tested.game_id.map(means))
+    )
+    assert error < baseline
 
 
 def test_audience_predictions_beat_the_mean(spark, large):

@@ -3,6 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# JSON allows an object to repeat a key, and only this setting makes Spark accept that. It is
+# switched on once in a session that has not chosen, and left alone in one that has.
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 
 def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add the variant that ``text`` spells, or null unless all of it is one valid JSON value.
@@ -10,8 +14,8 @@ def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
     Spark's parser stops after the first value and ignores what follows. The text is therefore
     parsed as the first element of an array, and its own hash must come out as the second.
     """
-    # JSON allows an object to repeat a key; Spark refuses that unless told otherwise.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if rows.sparkSession.conf.get(REPEATED_KEYS, None) is None:
+        rows.sparkSession.conf.set(REPEATED_KEYS, "true")
     seal = F.xxhash64("_text")
     sealed = F.try_parse_json(F.concat(F.lit("["), "_text", F.lit(","), seal, F.lit("]")))
     is_whole = F.try_variant_get("_sealed", "$[1]", "bigint") == seal

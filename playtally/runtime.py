@@ -1,5 +1,7 @@
 """Scratch space, caching and concurrency for jobs that take more than one Spark action."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -8,7 +10,8 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playtally import folders
@@ -19,7 +22,8 @@ T = TypeVar("T")
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, from ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave it unset; it then gets a temporary folder.
+    Only a session on a single machine may leave it unset; it then gets a temporary folder, which
+    is removed when the program ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -27,6 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="playtally-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -64,6 +69,20 @@ def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
         yield stage
 
 
+def in_parts(rows: DataFrame, part: Column, count: int) -> Iterator[DataFrame]:
+    """Yield the rows whose ``part`` is 0, then 1, and so on, reading ``rows`` only once."""
+    spark = rows.sparkSession
+    if count <= 1:
+        yield from [rows] * count
+        return
+    with folders.temporary(spark, shared_folder(spark)) as folder:
+        numbered = rows.withColumn("part_no", part).hint("rebalance", F.col("part_no"))
+        numbered.write.parquet(f"{folder}/parts", partitionBy="part_no")
+        for path in (f"{folder}/parts/part_no={number}" for number in range(count)):
+            folders.make(spark, path)
+            yield spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lost partitions are recomputed from lineage."""

@@ -3,7 +3,7 @@
 RESPONSE = (
     "seq bigint, appid bigint, fetched_at timestamp, landed_at timestamp, status int, body string"
 )
-LANDED_RESPONSE = f"origin string, entry_id bigint, {RESPONSE}"
+LANDED_RESPONSE = f"origin string, entry_id bigint, {RESPONSE}, landing_date date"
 REJECT = f"origin string, {RESPONSE}, reason string, fetch_date date"
 
 GAME = (

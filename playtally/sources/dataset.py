@@ -63,7 +63,8 @@ class Dataset:
 
     def _responses(self, origin: str) -> DataFrame:
         def landed(store: Store) -> DataFrame:
-            return store.landing.read().where(F.col("origin") == origin).drop("origin", "entry_id")
+            own = store.landing.read().where(F.col("origin") == origin)
+            return own.drop("origin", "entry_id", "landing_date")
 
         return self._read(f"raw_{origin}", schemas.RESPONSE, landed)
 

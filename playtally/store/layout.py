@@ -1,17 +1,31 @@
 """The tables of one tracker and where they lie."""
 
 from functools import cached_property, partial
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally import schemas
+from playtally import folders, schemas
 from playtally.runtime import new_folder, together
+from playtally.store.landing import Landing
 from playtally.store.table import Table
 
 # The label of rows that were taken over from an existing tracker.
 LOADED = "loaded"
 
+# The label of the write that puts all samples on another clock starts like this.
+MOVED_TO = "moved-to-"
+
+
+class WrongZoneError(ValueError):
+    """A job named another time zone than the one that the store's samples are filed by."""
+
+
+def spelled_zone(zone: str) -> str:
+    """A zone's name in the characters that labels and file names allow."""
+    return quote(zone, safe="").replace("%", ".")
+
 
 class Store:
     """Games, genres and hourly samples, with the responses they came from, under one folder."""
@@ -56,14 +70,39 @@ class Store:
         return self.table("rejects", schemas.REJECT, key=["origin", "seq"], by_date="fetch_date")
 
     @cached_property
-    def landing(self) -> Table:
+    def landing(self) -> Landing:
         """The replies of both services, unchanged."""
-        return self.table("landing", schemas.LANDED_RESPONSE)
+        return Landing(self.spark, self.path("landing"))
 
-    def land(self, responses: DataFrame, rows_per_file: int | None = None) -> None:
+    def land(
+        self, responses: DataFrame, rows_per_file: int | None = None, label: str | None = None
+    ) -> None:
         """Add responses that were fetched elsewhere, each with its ``origin``, to ``landing``."""
-        landing = self.table("landing", schemas.LANDED_RESPONSE, rows_per_file=rows_per_file)
-        landing.append(responses.withColumn("entry_id", F.lit(None)))
+        landing = Landing(self.spark, self.landing.path, rows_per_file)
+        landing.land(responses.withColumn("entry_id", F.lit(None)), label)
+
+    def clock(self, zone: str | None = None) -> str:
+        """The time zone of the samples' dates and hours; UTC unless another was recorded.
+
+        A store that has no samples yet takes on the given ``zone``. Any other refuses a different
+        one, so that two clocks never mix.
+        """
+        names = folders.matching(self.spark, self.path(f"clock/{MOVED_TO}*"))
+        names = names or [each.label for each in self.samples.versions(self._moves())]
+        own = unquote(names[-1].rpartition(MOVED_TO)[2].replace(".", "%")) if names else "UTC"
+        if zone in (None, own):
+            return own
+        if names or self.samples.versions():
+            raise WrongZoneError(f"{self.folder} keeps its samples in {own}, not in {zone}.")
+        self.record_zone(zone)
+        return zone
+
+    def record_zone(self, zone: str) -> None:
+        """Note the zone beside the tables, where it outlasts all their versions."""
+        folders.write_text(self.spark, self.path(f"clock/{MOVED_TO}{spelled_zone(zone)}"), zone)
+
+    def _moves(self) -> list:
+        return [each for each in self.samples.begun() if each.label.startswith(MOVED_TO)]
 
     def create(self) -> None:
         """Create the game, genre and sample tables where they are absent."""

@@ -1,23 +1,24 @@
 """A Parquet table whose writes are all or nothing.
 
 Spark's overwrite deletes before it writes, and its append shows files one by one. So every write
-goes to a folder of its own, which counts once Spark has put ``_SUCCESS`` into it::
+goes to a folder of its own, which counts once it holds ``_SUCCESS``::
 
     player_samples/version=00000001-append-<label>/sample_date=2024-10-19/part-....parquet
-    player_samples/version=00000002-dates-<label>/sample_date=2024-10-19/part-....parquet
+    player_samples/version=00000002-dates-<label>@<span>/sample_date=2024-10-19/part-....parquet
 
 Nothing is ever changed or deleted. A DataFrame from ``read`` therefore keeps showing the same
-rows while the table is written to, and a stopped write leaves the table as it was. A table takes
-one writer at a time.
+rows while the table is written to, and a stopped write leaves the table as it was. A replacing
+write hides only the versions that it has read, so it cannot lose the rows of another writer.
 """
 
+import copy
 import re
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +28,12 @@ from playtally.runtime import no_rows
 # What a version does to the rows before it: adds to them, replaces all, or replaces its dates.
 APPEND, REPLACE, REPLACE_DATES = "append", "replace", "dates"
 
+FINISHED = "_SUCCESS"
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another writer changed the table first. Nothing was changed, and the job can be repeated."""
+
 
 class Version(NamedTuple):
     """One write. Its ``label`` names the unit of work, so that a retry can recognise it."""
@@ -34,16 +41,28 @@ class Version(NamedTuple):
     number: int
     mode: str
     label: str
+    # The first and last date that the write may touch, if known. Reads of other dates skip it.
+    span: str = ""
 
     @classmethod
     def of(cls, path: str) -> "Version":
         """The version that a file or folder belongs to."""
-        number, mode, label = path.rpartition("/version=")[2].split("/")[0].split("-", 2)
-        return cls(int(number), mode, label)
+        name, _, span = path.rpartition("/version=")[2].split("/")[0].partition("@")
+        number, mode, label = name.split("-", 2)
+        return cls(int(number), mode, label, span)
 
     @property
     def folder(self) -> str:
-        return f"version={self.number:08d}-{self.mode}-{self.label}"
+        return f"version={self.number:08d}-{self.mode}-{self.label}@{self.span}".rstrip("@")
+
+    @property
+    def unread_marker(self) -> str:
+        """What a replacing write puts into its own folder if it has not read this version."""
+        return f"_unread-{self.number}-{self.label}"
+
+
+# Finished versions, oldest first, each with the names of its markers and date folders.
+Survey = dict[Version, set[str]]
 
 
 def new_label() -> str:
@@ -74,46 +93,59 @@ class Table:
         self.key = list(key)
         self.by_date = by_date
         self.rows_per_file = rows_per_file
+        self._pinned: Survey | None = None
 
     def create(self) -> None:
         """Create the table if it is absent. An existing one is only checked, never changed."""
         declaration = f"{self.path}/schema"
-        if not folders.exists(self.spark, f"{declaration}/_SUCCESS"):
-            _writer(no_rows(self.spark, self.schema)).parquet(declaration)
+        if not folders.exists(self.spark, f"{declaration}/{FINISHED}"):
+            self._save(no_rows(self.spark, self.schema), declaration)
+            folders.write_text(self.spark, f"{declaration}/{FINISHED}")
             return
         found = self.spark.read.parquet(declaration).schema.simpleString()
         if found != self.schema.simpleString():
             raise ValueError(f"{self.path} holds a table with another schema: {found}")
 
-    def versions(self) -> list[Version]:
+    def snapshot(self, dates: Collection[date] | None = None) -> "Table":
+        """The table, or some of its dates, as it is now. Use it to read rows and replace them."""
+        pinned = copy.copy(self)
+        pinned._pinned = self._survey(self._bearing_on(dates))
+        return pinned
+
+    def begun(self) -> list[Version]:
+        """All writes, oldest first, including those that have stopped or are still running."""
+        if self._pinned is not None:
+            return list(self._pinned)
+        return [Version.of(path) for path in folders.matching(self.spark, f"{self.path}/version=*")]
+
+    def versions(self, among: Iterable[Version] | None = None) -> list[Version]:
         """The finished writes, oldest first."""
-        return [Version.of(path) for path in self._list("version=*/_SUCCESS")]
+        return list(self._survey(self.begun() if among is None else among))
 
     def next_number(self) -> int:
         """The number of the next write. Numbers of stopped writes are not used again."""
-        return 1 + max((Version.of(path).number for path in self._list("version=*")), default=0)
+        return 1 + max((version.number for version in self.begun()), default=0)
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return any(version.label == label for version in self.versions())
+        return bool(self.versions(version for version in self.begun() if version.label == label))
 
     def read(self, dates: Collection[date] | None = None, without: str | None = None) -> DataFrame:
         """The current rows, optionally of some dates only, or ``without`` one label's writes."""
-        versions = [version for version in self.versions() if version.label != without]
-        return self._load(self._live_folders(versions, dates))
+        return self._load(self._live_folders(self._bearing_on(dates, without), dates))
 
     def written_by(self, label: str) -> DataFrame:
         """The rows that were written under one label."""
-        return self.written_in([version for version in self.versions() if version.label == label])
+        return self.written_in([version for version in self.begun() if version.label == label])
 
     def written_in(self, versions: list[Version]) -> DataFrame:
-        """The rows that some versions have written."""
+        """The rows that the finished ones of some versions have written."""
         return self._load(self._live_folders(versions))
 
     def files(self) -> DataFrame:
         """``path``, ``length`` and, if laid out by it, the date of each current data file."""
         dated = [self.by_date] if self.by_date else []
-        live = self._live_folders(self.versions())
+        live = self._live_folders(self._bearing_on())
         if not live:
             columns = ["path string", "length bigint", *(f"{name} date" for name in dated)]
             return no_rows(self.spark, ", ".join(columns))
@@ -121,28 +153,38 @@ class Table:
         return listing.select("path", "length", *(F.col(name).cast("date") for name in dated))
 
     def dates(self, versions: list[Version] | None = None) -> set[date]:
-        """The dates of the table, or those that some ``versions`` have written."""
-        found = self._live_folders(self.versions() if versions is None else versions)
+        """The dates of the table, or those that some ``versions`` have written or emptied."""
+        found = self._live_folders(self._bearing_on() if versions is None else versions)
         return {date.fromisoformat(folder.rpartition("=")[2]) for folder in found}
 
     def superseded_folders(self) -> list[str]:
         """Folders that no current row is in. They may be expired once no running job reads them.
 
-        These are whole versions where possible, including stopped writes, and else single dates.
-        The newest version always stays, because a retry may still look for its label.
+        These are whole versions where possible, and else single dates. The newest version always
+        stays, because a retry may still look for its label, and so does an unfinished one, because
+        it may still be running.
         """
-        versions = self.versions()
-        if not versions:
-            return []
-        live = set(self._live_folders(versions))
-        needed = sorted({Version.of(folder) for folder in live})
-        older = [path for path in self._list("version=*") if Version.of(path) < versions[-1]]
-        whole = [path for path in older if Version.of(path) not in needed]
-        return whole + [folder for folder in self._data_folders(needed) if folder not in live]
-
-    def append(self, rows: DataFrame, label: str | None = None, arranged: bool = False) -> None:
-        """Add rows as they are. Pass ``arranged`` to keep their partitions as the files."""
-        self._write(rows, APPEND, label, arranged=arranged)
+        survey = self._survey(self.begun())
+        live = set(self._live_folders(self._bearing_on()))
+        needed, superseded = {*map(Version.of, live), *list(survey)[-1:]}, []
+        for version, names in survey.items():
+            parts = self._data_folders(version, names) if version in needed else None
+            whole = [f"{self.path}/{version.folder}"]
+            superseded += whole if parts is None else [part for part in parts if part not in live]
+        return superseded
+
+    def append(
+        self,
+        rows: DataFrame,
+        label: str | None = None,
+        arranged: bool = False,
+        dates: Collection[date] | None = None,
+    ) -> None:
+        """Add rows as they are. Pass ``arranged`` to keep their partitions as the files.
+
+        ``dates`` promises that the rows have no others, which spares reads of those a look here.
+        """
+        self._write(rows, APPEND, label, dates, arranged)
 
     def append_new(
         self, rows: DataFrame, label: str, dates: Collection[date] | None = None
@@ -151,17 +193,29 @@ class Table:
 
         ``dates`` promises that the rows have no other dates, and spares reading the rest.
         """
-        self.append(rows.join(self.read(dates), self.key, "left_anti"), label)
+        if dates is None or dates:
+            self.append(rows.join(self.read(dates), self.key, "left_anti"), label, dates=dates)
+
+    def replace(
+        self, rows: DataFrame, label: str | None = None, keep_appends: bool = False
+    ) -> None:
+        """Make ``rows`` the whole table.
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        self._write(rows, REPLACE, label)
+        If another write has finished since the ``snapshot`` was taken, or else since this write
+        began, ``ConcurrentWriteError`` is raised. With ``keep_appends``, appended rows just stay.
+        """
+        self._write(rows, REPLACE, label, keep_appends=keep_appends)
 
     def replace_dates(
-        self, rows: DataFrame, label: str | None = None, arranged: bool = False
+        self,
+        rows: DataFrame,
+        label: str | None = None,
+        dates: Collection[date] | None = None,
+        arranged: bool = False,
+        keep_appends: bool = False,
     ) -> None:
-        """Replace every date that occurs in ``rows`` and leave all other dates alone."""
-        self._write(rows, REPLACE_DATES, label, arranged=arranged)
+        """Like ``replace``, for only the given ``dates``, or else those that occur in ``rows``."""
+        self._write(rows, REPLACE_DATES, label, dates, arranged, keep_appends)
 
     def merge(
         self,
@@ -176,59 +230,102 @@ class Table:
         """
         if self.has(label):
             return
-        merged = combine(self.read(dates).unionByName(rows, allowMissingColumns=True))
-        self._write(merged, REPLACE if dates is None else REPLACE_DATES, label, dates or ())
+        stored = self.snapshot(dates)
+        merged = combine(stored.read(dates).unionByName(rows, allowMissingColumns=True))
+        stored._write(merged, REPLACE if dates is None else REPLACE_DATES, label, dates)
 
     def _write(
         self,
         rows: DataFrame,
         mode: str,
         label: str | None,
-        dates: Collection[date] = (),
+        dates: Collection[date] | None = None,
         arranged: bool = False,
+        keep_appends: bool = False,
     ) -> None:
         label = label or new_label()
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", label):
             raise ValueError(f"A label may hold only letters, digits and '_.-': {label!r}")
-        folder = f"{self.path}/{Version(self.next_number(), mode, label).folder}"
-        # A date that ends up without rows still needs its folder, to hide the earlier ones.
-        for day in dates:
-            folders.make(self.spark, f"{folder}/{self.by_date}={day}")
+        current = Table(self.spark, self.path, self.schema, by_date=self.by_date)
+        span = f"{min(dates)}_{max(dates)}" if dates else ""
+        version = Version(current.next_number(), mode, label, span)
+        folder = f"{self.path}/{version.folder}"
+        folders.make(self.spark, folder)
+
+        def unread() -> list[Version]:
+            return [each for each in current._bearing_on(dates) if each not in (version, *basis)]
+
+        if mode != APPEND:
+            basis = self.snapshot(dates).begun()
+            # A date that ends up without rows still needs its folder, to hide the earlier ones.
+            names = [f"{self.by_date}={day}" for day in dates or ()]
+            for name in names + [each.unread_marker for each in unread()]:
+                folders.make(self.spark, f"{folder}/{name}")
+
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
         if self.by_date and not arranged:
             # Rebalancing gives a small date one file and spreads a large one over many tasks.
             rows = rows.hint("rebalance", F.col(self.by_date))
             rows = rows.sortWithinPartitions(self.by_date, *self.key)
-        limits = {"maxRecordsPerFile": self.rows_per_file} if self.rows_per_file else {}
-        _writer(rows).options(**limits).parquet(folder, partitionBy=self.by_date)
-
-    def _list(self, pattern: str) -> list[str]:
-        return folders.matching(self.spark, f"{self.path}/{pattern}")
-
-    def _data_folders(self, versions: list[Version]) -> list[str]:
-        """One folder per version, or per version and date, oldest first."""
-        if not (self.by_date and versions):
-            return [f"{self.path}/{version.folder}" for version in versions]
-        wanted = set(versions)
-        parent = versions[0].folder if len(versions) == 1 else "version=*"
-        found = self._list(f"{parent}/{self.by_date}=*")
-        return [folder for folder in found if Version.of(folder) in wanted]
+        self._save(rows, folder, self.by_date)
+
+        written = folders.matching(self.spark, f"{folder}/{self.by_date}=*") if span else []
+        if not all(_overlaps(span, *[path.rpartition("=")[2]] * 2) for path in written):
+            raise ValueError(f"{folder} got rows beyond the dates that were promised.")
+        rivals = current.versions(unread()) if mode != APPEND else []
+        if any(rival.mode != APPEND or not keep_appends for rival in rivals):
+            raise ConcurrentWriteError(f"{self.path} was changed meanwhile by {rivals}")
+        folders.write_text(self.spark, f"{folder}/{FINISHED}")
+
+    def _save(self, rows: DataFrame, folder: str, by: str | None = None) -> None:
+        """Write without deleting anything, and without marking the folder as finished."""
+        writer = rows.write.mode("append").option("maxRecordsPerFile", self.rows_per_file or 0)
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.parquet(folder, partitionBy=by)
+
+    def _survey(self, versions: Iterable[Version]) -> Survey:
+        """List the folders of some versions, and of no others, in one call."""
+        if self._pinned is not None:
+            return {each: self._pinned[each] for each in versions if each in self._pinned}
+        names: Survey = {version: set() for version in sorted(versions)}
+        patterns = ",".join(f"{each.folder}/{'*' if self.by_date else '_*'}" for each in names)
+        for path in folders.matching(self.spark, f"{self.path}/{{{patterns}}}") if names else []:
+            names[Version.of(path)].add(path.rpartition("/")[2])
+        return {version: found for version, found in names.items() if FINISHED in found}
+
+    def _bearing_on(
+        self, dates: Collection[date] | None = None, without: str | None = None
+    ) -> list[Version]:
+        """The writes that may hold current rows of some dates, judged mostly by their names."""
+        begun = [version for version in self.begun() if version.label != without]
+        for last in (version for version in reversed(begun) if version.mode == REPLACE):
+            if markers := self._survey([last]).get(last):
+                begun = [version for version in begun if not _hides(last, markers, version)]
+                break
+        if dates is None:
+            return begun
+        ends = (str(min(dates)), str(max(dates))) if dates else None
+        return [version for version in begun if ends and _overlaps(version.span, *ends)]
+
+    def _data_folders(self, version: Version, names: set[str]) -> list[str]:
+        """The version's folder, or one folder for each of its dates."""
+        folder = f"{self.path}/{version.folder}"
+        days = sorted(name for name in names if name.startswith(f"{self.by_date}="))
+        return [f"{folder}/{day}" for day in days] if self.by_date else [folder]
 
     def _live_folders(
         self, versions: list[Version], dates: Collection[date] | None = None
     ) -> list[str]:
-        since = max((version.number for version in versions if version.mode == REPLACE), default=0)
-        found = self._data_folders([version for version in versions if version.number >= since])
-        if not self.by_date:
-            return found
-        per_date: dict[str, list[str]] = {}
-        for folder in found:
-            live = per_date.setdefault(folder.rpartition("=")[2], [])
-            if Version.of(folder).mode == REPLACE_DATES:
-                live.clear()
-            live.append(folder)
-        wanted = per_date if dates is None else {str(day) for day in dates}
-        return [folder for day in sorted(wanted) for folder in per_date.get(day, [])]
+        live: dict[str, list[tuple[Version, str]]] = {}
+        for version, names in self._survey(versions).items():
+            own = {each.rpartition("=")[2]: each for each in self._data_folders(version, names)}
+            for part in {APPEND: [], REPLACE_DATES: own, REPLACE: live}[version.mode]:
+                earlier = live.get(part, [])
+                live[part] = [pair for pair in earlier if not _hides(version, names, pair[0])]
+            for part, folder in own.items():
+                live.setdefault(part, []).append((version, folder))
+        wanted = live if dates is None else {str(day) for day in dates}
+        return [folder for part in sorted(wanted) for _, folder in live.get(part, [])]
 
     def _load(self, paths: list[str]) -> DataFrame:
         if not paths:
@@ -237,10 +334,13 @@ class Table:
         return reader.parquet(*paths).select(*self.schema.names)
 
 
-def _writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that deletes nothing and leaves ``_SUCCESS`` whatever the cluster's default."""
-    writer = rows.write.mode("append")
-    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+def _hides(replacing: Version, markers: set[str], other: Version) -> bool:
+    return other.number < replacing.number and other.unread_marker not in markers
+
+
+def _overlaps(span: str, first: str, last: str) -> bool:
+    start, _, end = span.partition("_")
+    return not span or (start <= last and first <= end)
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:

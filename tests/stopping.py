@@ -1,6 +1,6 @@
-"""Make a job die at a chosen write."""
+"""Make a job die, or let another one cut in, at a chosen write."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from unittest import mock
 
@@ -23,3 +23,18 @@ def stop_before_writing(table: Table) -> Iterator[None]:
 
     with mock.patch.object(Table, "_write", write_or_stop):
         yield
+
+
+@contextmanager
+def meanwhile(table: Table, other_job: Callable[[], None]) -> Iterator[None]:
+    """Within the block, ``other_job`` runs just before the first write to the path of ``table``."""
+    write, waiting = Table._write, [other_job]
+
+    def write_after_other_job(self, *arguments, **options):
+        if self.path == table.path and waiting:
+            waiting.pop()()
+        write(self, *arguments, **options)
+
+    with mock.patch.object(Table, "_write", write_after_other_job):
+        yield
+    assert not waiting

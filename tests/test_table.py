@@ -1,11 +1,15 @@
 """Atomic writes on plain Parquet."""
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from playtally import folders
 from playtally.store import Store, Table
+from playtally.store.table import APPEND, REPLACE_DATES, ConcurrentWriteError, Version
+from tests.stopping import meanwhile
 from tests.tables import day, frame, game, sample, sorted_rows
 
 
@@ -100,3 +104,45 @@ def test_loading_refuses_a_used_table(spark, store):
     store.load(samples=samples(spark, sample(1, 0, 1)))
     with pytest.raises(ValueError, match="unused"):
         store.load(samples=samples(spark, sample(1, 0, 1)))
+
+
+@pytest.mark.parametrize("write", [Table.replace, Table.replace_dates])
+def test_a_replacement_does_not_hide_an_earlier_append_that_finishes_later(spark, store, write):
+    store.samples.append(samples(spark, sample(1, 0, 1)))
+    store.samples.append(samples(spark, sample(2, 0, 2)), "slow")
+    (marker,) = Path(store.samples.path).glob("*-slow/_SUCCESS")
+    marker.unlink()
+    write(store.samples, samples(spark, sample(3, 0, 3)))
+    assert not any("slow" in folder for folder in store.samples.superseded_folders())
+    marker.touch()
+    assert sorted_rows(store.samples.read()) == [sample(2, 0, 2), sample(3, 0, 3)]
+    assert len(store.samples.superseded_folders()) == 1
+
+
+def test_a_merge_fails_cleanly_if_the_table_changed_after_it_was_read(spark, store):
+    table, cutting_in = store.samples, samples(spark, sample(1, 0, 1))
+    with meanwhile(table, lambda: table.append(cutting_in)), pytest.raises(ConcurrentWriteError):
+        table.merge(samples(spark, sample(2, 0, 2)), lambda rows: rows, "merge")
+    assert sorted_rows(table.read()) == [sample(1, 0, 1)] and not table.has("merge")
+
+
+def test_rows_beyond_the_promised_dates_are_refused(spark, store):
+    with pytest.raises(ValueError, match="promised"):
+        store.samples.append(samples(spark, sample(1, 24, 1)), dates=[day(0)])
+    assert store.samples.read().isEmpty()
+
+
+def test_after_a_year_of_hourly_writes_a_date_is_found_by_listing_only_its_own(spark, store):
+    table, number = store.samples, 0
+    for today in map(day, range(-365, 0)):
+        for mode in [*[APPEND] * 24, REPLACE_DATES]:
+            number += 1
+            folder = Path(table.path, Version(number, mode, "x", f"{today}_{today}").folder)
+            (folder / f"sample_date={today}").mkdir(parents=True)
+            (folder / "_SUCCESS").touch()
+    table.append_new(samples(spark, sample(1, -1, 5)), "late", [day(-1)])
+
+    with mock.patch.object(folders, "matching", wraps=folders.matching) as listing:
+        rows = table.read([day(-1)])
+    assert [call.args[1].count("version=") for call in listing.call_args_list] == [1, 26]
+    assert sorted_rows(rows) == [sample(1, -1, 5)]

@@ -81,21 +81,27 @@ def checked_batch(
 ) -> Iterator[Batch]:
     """Check responses against the stored ``games``. The batch is valid within the block.
 
-    Details are few and slow to parse, so they are parsed once and kept. Counts are the bulk and
-    quick to parse, so they are read again for each table instead of being copied.
+    Each input is read and parsed once. What is kept of it holds hardly any bodies but those of
+    rejects, and every table is derived from that.
     """
     spark, order = games.sparkSession, sequencing.order
     details, counts = (side.withColumn("turn", sequencing.turn()) for side in (details, counts))
     with staging(spark) as stage:
-        only_if_rejected = F.when(F.col("reason").isNotNull(), F.col("body"))
-        checked_details, dates = together(
+
+        def prepare_games() -> tuple[DataFrame, DataFrame]:
+            only_if_rejected = F.when(F.col("reason").isNotNull(), F.col("body"))
+            checked = stage(check_details(details).withColumn("body", only_if_rejected))
+            return checked, stage(rows.new_games(accepted(checked), games, order))
+
+        (checked_details, new_games), slim_counts = together(
+            spark, prepare_games, lambda: stage(rows.slim_counts(counts))
+        )
+        strangers, dates = together(
             spark,
-            lambda: stage(check_details(details).withColumn("body", only_if_rejected)),
-            lambda: _request_dates(with_origin(details, counts), zone),
+            lambda: stage(rows.strangers(slim_counts, games, new_games)),
+            lambda: _request_dates(with_origin(checked_details, slim_counts), zone),
         )
-        new_games = stage(rows.new_games(accepted(checked_details), games, order))
-        strangers = stage(rows.strangers(counts, games, new_games))
-        checked_counts = rows.admitted_counts(counts, strangers)
+        checked_counts = rows.admitted_counts(slim_counts, strangers)
         yield Batch(
             games=new_games,
             genres=rows.first_genres(new_games, order),
@@ -116,17 +122,18 @@ def ingest(
     details: DataFrame,
     counts: DataFrame,
     sequencing: Sequencing = ALL_AT_ONCE,
-    zone: str = "UTC",
+    zone: str | None = None,
     label: str | None = None,
 ) -> str:
     """Add new games, genres and samples to ``store`` and quarantine what cannot be used.
 
-    Samples are filed under the date and hour of their request on the clock of ``zone``. Returns
-    the label of the writes; ``Table.written_by`` gives their rows. With more than one turn, a
-    retry must pass the same ``label``, or games of the first attempt would seem known all along.
+    Samples are filed under the date and hour of their request on the store's ``clock``, which must
+    agree with ``zone`` if that is given. Returns the label of the writes; ``Table.written_by``
+    gives their rows. With more than one turn, a retry must pass the same ``label``, or games of the
+    first attempt would seem known all along.
     """
     label = label or new_label()
     games = store.games.read(without=label)
-    with checked_batch(games, details, counts, sequencing, zone) as batch:
+    with checked_batch(games, details, counts, sequencing, store.clock(zone)) as batch:
         batch.write(store, label)
     return label

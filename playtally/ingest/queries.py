@@ -5,7 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.ingest import responses, rows, summaries
-from playtally.ingest.batch import checked_batch, ingest
+from playtally.ingest.batch import AS_LANDED, checked_batch, ingest
+from playtally.ingest.retry import retry_counts
 from playtally.runtime import no_rows, together
 from playtally.schemas import RESPONSE
 from playtally.sources.dataset import Dataset
@@ -80,3 +81,11 @@ def create_store_from_responses(spark: SparkSession, folder: str) -> DataFrame:
     store.create()
     ingest(store, data.details, data.counts)
     return summaries.named_samples(store.games.read(), store.samples.read())
+
+
+def retry_quarantined_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest in landing order, then retry the counts that came before their game."""
+    data = Dataset(spark, folder)
+    store = data.copy_of_store()
+    ingest(store, data.details, data.counts, AS_LANDED)
+    return retry_counts(store)

@@ -47,6 +47,16 @@ def with_origin(details: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
+def of_origin(responses: DataFrame, origin: str) -> DataFrame:
+    """The responses of one service."""
+    return responses.where(F.col("origin") == origin).drop("origin")
+
+
+def plain_body() -> Column:
+    """The usual spelling of a response with this row's ``player_count``."""
+    return F.concat(F.lit('{"response":{"player_count":'), "player_count", F.lit(',"result":1}}'))
+
+
 def _transport_reason() -> Column:
     return F.when(fetch_failed(), "fetch_failed").when(F.col("json").isNull(), "bad_json")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions import clock
 from playtally.functions.catalogue import genre_key
-from playtally.ingest.responses import FETCH_ORDER, check_counts, usable_counts
+from playtally.ingest.responses import FETCH_ORDER, check_counts, plain_body, usable_counts
 from playtally.operators.joins import lookup_numbers
 from playtally.operators.picking import first_rows
 from playtally.schemas import SLOT
@@ -62,12 +62,22 @@ def strangers(counts: DataFrame, stored: DataFrame, new: DataFrame) -> DataFrame
     )
 
 
-def admitted_counts(counts: DataFrame, strangers: DataFrame) -> DataFrame:
-    """``check_counts``, also refusing the counts of games that are not known by their ``turn``."""
-    marked = lookup_numbers(counts, strangers, "appid")
-    too_early = F.when(F.col("turn") < F.col("known_from"), "unknown_game")
-    checked = check_counts(marked).withColumn("reason", F.coalesce("reason", too_early))
-    return checked.drop("known_from")
+def slim_counts(counts: DataFrame) -> DataFrame:
+    """``check_counts`` without those bodies of usable counts that ``plain_body`` can restore."""
+    is_plain = F.col("reason").isNull() & (F.col("body") == plain_body())
+    return check_counts(counts).withColumn("body", F.when(~is_plain, F.col("body")))
+
+
+def admitted_counts(slim: DataFrame, strangers: DataFrame) -> DataFrame:
+    """Also refuse the ``slim_counts`` of games that are not known by their ``turn``."""
+    too_early = F.col("reason").isNull() & (F.col("turn") < F.col("known_from"))
+    marked = lookup_numbers(slim, strangers, "appid").withColumns(
+        {
+            "reason": F.when(too_early, "unknown_game").otherwise(F.col("reason")),
+            "body": F.coalesce("body", F.when(too_early, plain_body())),
+        }
+    )
+    return marked.drop("known_from")
 
 
 def rejected(checked: DataFrame) -> DataFrame:

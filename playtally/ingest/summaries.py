@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtally.functions import clock
 from playtally.reports.rollups import game_totals
 
 
@@ -19,6 +20,21 @@ def holdings(games: DataFrame, genres: DataFrame, samples: DataFrame) -> DataFra
     )
 
 
+def dossiers(games: DataFrame, genres: DataFrame, samples: DataFrame) -> DataFrame:
+    """Every game with its ``genres`` in order of their keys, and the extent of its samples."""
+    keyed = F.sort_array(F.collect_list(F.struct("genre_id", "genre")))
+    lists = genres.groupBy("game_id").agg(keyed["genre"].alias("genres"))
+    series = samples.groupBy("game_id").agg(
+        F.count("*").alias("sample_count"),
+        F.sum("player_count").alias("total_players"),
+        clock.start_of(F.min(clock.slot_hour())).alias("first_sample_at"),
+        clock.start_of(F.max(clock.slot_hour())).alias("last_sample_at"),
+    )
+    joined = games.join(lists, "game_id", "left").join(series, "game_id", "left")
+    filled = joined.withColumn("genres", F.coalesce("genres", F.array()))
+    return filled.fillna(0, ["sample_count", "total_players"])
+
+
 def gains(games: DataFrame, genres: DataFrame, samples: DataFrame) -> DataFrame:
     """Given the rows that were added to each table, how many each game gained."""
     added = (

@@ -1,81 +1,81 @@
-"""Live tables with one row per app or name.
-
-Every poll touches nearly every app, so these tables are about as large as one batch and a merge
-rewrites them whole.
-"""
+"""Live tables with one row per app or name."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions import clock
-from playtally.ingest.responses import FETCH_ORDER, check_counts, usable_counts
+from playtally.ingest.responses import FETCH_ORDER, check_counts, of_origin, usable_counts
 from playtally.ingest.rows import first_counts
-from playtally.operators.picking import first_rows
 from playtally.operators.shares import with_share
 from playtally.reports.charts import name_totals
 from playtally.reports.rollups import daily_totals, of_games
 from playtally.schemas import COUNTS, SAMPLE, SLOT
 from playtally.store import Store
-from playtally.store.table import distinct_dates
-from playtally.streaming.job import HISTORY, StreamJob, of_origin
+from playtally.store.table import REPLACE, distinct_dates
+from playtally.streaming.job import HISTORY, StreamJob
 
 
 class LiveGameBoard(StreamJob):
     """Keeps each app's latest count, its peak, and whether its last poll worked.
 
-    All three are maxima, so copies and arrival order cannot change them, and Spark's own state of
-    one row per app is enough.
+    All three are maxima, so copies, replays and arrival order cannot change them. A batch appends
+    one row for each app that it touches, and a read takes the maxima again. After ``fold_after``
+    batches the rows are folded into one per app.
     """
 
     name = "live_game_board"
-    output_mode = "update"
     rereads_batch = False
 
-    def __init__(self, store: Store):
+    def __init__(self, store: Store, fold_after: int = 24):
         super().__init__(store)
+        self.fold_after = fold_after
         self.board = store.table(
             self.name,
-            "appid bigint, current_players int, counted_at timestamp, peak_players int, "
-            "last_poll_ok boolean",
+            "appid bigint, last_count struct<fetched_at: timestamp, seq: bigint, players: int>, "
+            "peak_players int, last_poll struct<fetched_at: timestamp, seq: bigint, ok: boolean>",
             key=["appid"],
         )
 
     def select(self, responses: DataFrame) -> DataFrame:
         usable = F.col("reason").isNull()
-        per_app = (
-            check_counts(of_origin(responses, COUNTS))
-            .groupBy("appid")
-            .agg(
-                F.max(F.when(usable, F.struct(*FETCH_ORDER, "player_count"))).alias("last_count"),
-                F.max(F.when(usable, F.col("player_count"))).alias("peak_players"),
-                F.max_by(usable, F.struct(*FETCH_ORDER)).alias("last_poll_ok"),
-            )
+        return check_counts(of_origin(responses, COUNTS)).select(
+            "appid",
+            F.when(usable, F.struct(*FETCH_ORDER, "player_count")).alias("last_count"),
+            F.when(usable, F.col("player_count")).alias("peak_players"),
+            F.struct(*FETCH_ORDER, usable).alias("last_poll"),
         )
-        return per_app.withColumns(
-            {
-                "current_players": F.col("last_count.player_count"),
-                "counted_at": F.col("last_count.fetched_at"),
-            }
-        ).drop("last_count")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        # Even a replayed batch is written, because Spark saves its state only once it is read.
-        rows = batch.withColumn("age", F.lit(0)).unionByName(
-            self.board.read().withColumn("age", F.lit(1))
-        )
-        self.board.replace(first_rows(rows, ["appid"], ["age"]), label)
+        if not self.board.has(label):
+            self.board.append(self._maxima(batch), label)
+        stored = self.board.snapshot()
+        if sum(version.mode != REPLACE for version in stored.versions()) >= self.fold_after:
+            stored.replace(self._maxima(stored.read()), f"{label}-folded", keep_appends=True)
+
+    @staticmethod
+    def _maxima(rows: DataFrame) -> DataFrame:
+        figures = ("last_count", "peak_players", "last_poll")
+        return rows.groupBy("appid").agg(*(F.max(name).alias(name) for name in figures))
 
     def result(self, games: DataFrame) -> DataFrame:
         """The board with the names that ``games`` has for its apps."""
         names = games.select(F.col("game_id").alias("appid"), "game_name")
-        return names.join(self.board.read(), "appid", "right")
+        return names.join(self._maxima(self.board.read()), "appid", "right").select(
+            "appid",
+            "game_name",
+            F.col("last_count.players").alias("current_players"),
+            F.col("last_count.fetched_at").alias("counted_at"),
+            "peak_players",
+            F.col("last_poll.ok").alias("last_poll_ok"),
+        )
 
 
 class GameDailyShare(StreamJob):
     """Keeps the per-game chart current from a ``history`` of samples and the counts that follow.
 
     The history is copied and summed before the first batch, and not looked at again. A batch reads
-    only the dates that it touches. Names come from the store's games.
+    only the dates that it touches. Names come from the store's games. Every batch changes every
+    share, so the report is rewritten whole.
     """
 
     name = "game_daily_share"

@@ -7,13 +7,13 @@ app. The events of a batch are written first, and only then does the state move
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.ingest.responses import FETCH_ORDER, usable_counts, usable_details
+from playtally.ingest.responses import FETCH_ORDER, of_origin, usable_counts, usable_details
 from playtally.operators.joins import lookup
 from playtally.operators.picking import first_rows
 from playtally.operators.running import max_before, with_running
 from playtally.schemas import COUNTS, DETAILS
 from playtally.store import Store
-from playtally.streaming.job import HISTORY, StreamJob, of_origin
+from playtally.streaming.job import HISTORY, StreamJob
 
 
 class RecordAlerts(StreamJob):

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 
 from playtally.ingest.batch import AS_LANDED, ingest
+from playtally.ingest.responses import of_origin
 from playtally.schemas import COUNTS, DETAILS
 from playtally.store import Store
-from playtally.streaming.job import StreamJob, of_origin
+from playtally.streaming.job import StreamJob
 
 
 class StreamIngest(StreamJob):
@@ -17,8 +18,9 @@ class StreamIngest(StreamJob):
     """
 
     name = "ingest"
+    rereads_batch = False
 
-    def __init__(self, store: Store, zone: str = "UTC"):
+    def __init__(self, store: Store, zone: str | None = None):
         super().__init__(store)
         self.zone = zone
 

@@ -9,7 +9,6 @@ which of its writes have already happened.
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playtally.runtime import cached
@@ -18,10 +17,8 @@ from playtally.store import Store
 # The label of the rows that a job derives from the store's history before its first batch.
 HISTORY = "history"
 
-
-def of_origin(responses: DataFrame, origin: str) -> DataFrame:
-    """The responses of one service."""
-    return responses.where(F.col("origin") == origin).drop("origin")
+# Unless a job is told otherwise, a batch takes so many bytes of landed files per core.
+BATCH_BYTES_PER_CORE = 32 * 2**20
 
 
 class StreamJob(ABC):
@@ -29,7 +26,6 @@ class StreamJob(ABC):
 
     # Names the job's saved progress.
     name: str
-    output_mode = "append"
     # Whether ``apply`` reads its batch more than once, so that the batch is worth caching.
     rereads_batch = True
 
@@ -40,33 +36,33 @@ class StreamJob(ABC):
         """Write the state that the first batch starts from, unless that has been done."""
 
     def select(self, responses: DataFrame) -> DataFrame:
-        """Reduce the stream of responses to the rows that ``apply`` gets."""
+        """Reduce a batch of responses to the rows that ``apply`` gets."""
         return responses
 
     @abstractmethod
     def apply(self, batch: DataFrame, label: str) -> None:
         """Write one batch. A second call with the same label must finish it, not repeat it."""
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        """Resume from saved progress; run at an interval like ``1 hour``, or until caught up."""
+    def start(self, every: str | None = None, batch_bytes: int | None = None) -> StreamingQuery:
+        """Resume from saved progress; run at an interval like ``1 hour``, or until caught up.
+
+        A batch holds whole, finished landings in their order, as many as fit ``batch_bytes``.
+        """
         self.prepare()
-        landing = self.store.landing
-        responses = self.store.spark.readStream.schema(landing.schema).parquet(
-            f"{landing.path}/version=*", recursiveFileLookup=True
-        )
+        cores = self.store.spark.sparkContext.defaultParallelism
         return (
-            self.select(responses.drop("entry_id"))
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self._on_batch)
+            self.store.landing.ticket_stream(batch_bytes or BATCH_BYTES_PER_CORE * cores)
+            .writeStream.foreachBatch(self._on_batch)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start(checkpointLocation=self.store.path(f"progress/{self.name}"))
         )
 
-    def drain(self) -> None:
+    def drain(self, batch_bytes: int | None = None) -> None:
         """Process everything that has landed so far, then stop."""
-        self.start().awaitTermination()
+        self.start(batch_bytes=batch_bytes).awaitTermination()
 
-    def _on_batch(self, batch: DataFrame, number: int) -> None:
+    def _on_batch(self, tickets: DataFrame, number: int) -> None:
+        batch = self.select(self.store.landing.redeem(tickets))
         # The query's id is kept with its progress. If that is lost, batch numbers start again,
         # and a new id keeps them from being taken for batches that are already written.
         query_id = self.store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")

@@ -1,33 +1,67 @@
 """Run a streaming job over archived responses, as for a backfill."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtally.runtime import in_parts
 from playtally.streaming.job import StreamJob
 
 # Files of fewer responses cost more to open than to process.
 MIN_ROWS_PER_FILE = 10_000
 
+# A delivery holds about so many responses per core at most, which bounds the size of a batch.
+ROWS_PER_CORE = 2_000_000
+
+# Up to so many deliveries each scan the input. For more, it is sorted into them in one pass.
+SCANNED_DELIVERIES = 3
+
 
 def replay(job: StreamJob, responses: DataFrame, by: str, deliveries: int = 3) -> None:
     """Land ``responses`` in the job's store in order of the column ``by``, a number or a time.
 
-    They arrive in ``deliveries`` of about equal size, which bounds the size of a batch. The job
-    works off each one, stops, and resumes from its saved progress for the next.
+    They arrive in at least ``deliveries`` parts of about equal size. The job works off each one,
+    stops, and resumes from its saved progress for the next. A delivery's label names the input and
+    how far it reaches, so a replay that is started again lands only what is missing.
     """
-    position = F.col(by)
+    spark, landing, position = job.store.spark, job.store.landing, F.col(by)
+    size, checksum = responses.select(F.count("*"), F.sum(F.hash("origin", "seq", by))).first()
+    cores = spark.sparkContext.defaultParallelism
+    deliveries = max(deliveries, math.ceil(size / (ROWS_PER_CORE * cores)))
     shares = [number / deliveries for number in range(1, deliveries + 1)]
-    quantiles = F.percentile_approx(position.cast("bigint"), shares, 100)
-    size, ends = responses.select(F.count("*"), quantiles).first()
-    # The cuts get the column's own type back, so that the filters reach the Parquet scan.
-    kind = responses.schema[by].dataType
-    cuts = [F.lit(end).cast(kind) for end in sorted(set((ends or [])[:-1]))]
+    quantiles = F.percentile_approx(position.cast("bigint"), shares, 30 * deliveries)
+    ends = sorted({*(responses.select(quantiles).first()[0] or [])[:-1], math.inf})
+
+    def cut(end: float) -> Column:
+        """With the column's own type, so that filters reach the Parquet scan."""
+        return F.lit(end).cast(responses.schema[by].dataType)
+
+    def between(after: float, until: float) -> DataFrame:
+        rows = responses if after == -math.inf else responses.where(position > cut(after))
+        return rows if until == math.inf else rows.where(position <= cut(until))
+
+    def delivery_of_row(first: int, last: int) -> Column:
+        if first == last:
+            return F.lit(first)
+        middle = (first + last) // 2
+        early = F.when(position <= cut(ends[middle]), delivery_of_row(first, middle))
+        return early.otherwise(delivery_of_row(middle + 1, last))
+
+    name = f"replay-{size}-{checksum}-to-"
+    landed = landing.versions(each for each in landing.begun() if each.label.startswith(name))
+    reached = landed[-1].label.removeprefix(name) if landed else "-inf"
+    reached = float(reached) if reached.endswith("inf") else int(reached)
+    ends = [end for end in ends if end > reached]
+    if len(ends) <= SCANNED_DELIVERIES:
+        parts = map(between, [reached, *ends], ends)
+    else:
+        parts = in_parts(between(reached, math.inf), delivery_of_row(0, len(ends) - 1), len(ends))
+
+    if landed:
+        job.drain()
     # A delivery is cut into at least as many files as there are cores to read them.
-    cores = job.store.spark.sparkContext.defaultParallelism
     rows_per_file = max(MIN_ROWS_PER_FILE, size // (deliveries * cores))
-
-    for after, until in zip([None, *cuts], [*cuts, None]):
-        delivery = responses if after is None else responses.where(position > after)
-        delivery = delivery if until is None else delivery.where(position <= until)
-        job.store.land(delivery, rows_per_file)
+    for delivery, end in zip(parts, ends):
+        job.store.land(delivery, rows_per_file, f"{name}{end}")
         job.drain()

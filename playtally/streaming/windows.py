@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions import clock
-from playtally.ingest.responses import FETCH_ORDER, accepted, check_counts, usable_counts
+from playtally.ingest.responses import FETCH_ORDER, accepted, check_counts, of_origin, usable_counts
 from playtally.ingest.rows import first_counts, slotted
 from playtally.operators.picking import first_rows
 from playtally.reports.rollups import add_up, named_genres, totals_by
@@ -14,11 +14,15 @@ from playtally.runtime import together
 from playtally.schemas import COUNTS, RESPONSE, SAMPLE, SLOT
 from playtally.store import Store
 from playtally.store.table import distinct_dates
-from playtally.streaming.job import StreamJob, of_origin
+from playtally.streaming.job import StreamJob
 
 
 class FirstSamplePerHour(StreamJob):
-    """Keeps the earliest usable count per app and UTC hour; a late arrival corrects its hour."""
+    """Keeps the earliest usable count per app and UTC hour; a late arrival corrects its hour.
+
+    A batch appends only the counts that open a slot or beat its stored winner, and rewrites
+    nothing. ``result`` lets the earliest row of each slot win.
+    """
 
     name = "first_sample_per_hour"
 
@@ -37,10 +41,13 @@ class FirstSamplePerHour(StreamJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         counts = slotted(batch)
         dates = distinct_dates(counts, "sample_date")
-        self.firsts.merge(counts, lambda rows: first_rows(rows, SLOT, FETCH_ORDER), label, dates)
+        stored = self.firsts.read(dates).withColumn("is_new", F.lit(False))
+        rivals = stored.unionByName(counts.withColumn("is_new", F.lit(True)))
+        winners = first_rows(rivals, SLOT, [*FETCH_ORDER, "is_new"])
+        self.firsts.append(winners.where("is_new"), label, dates=dates)
 
     def result(self) -> DataFrame:
-        return self.firsts.read().select(
+        return first_rows(self.firsts.read(), SLOT, FETCH_ORDER).select(
             F.col("game_id").alias("appid"),
             clock.start_of(clock.slot_hour()).alias("window_start"),
             "seq",

@@ -1,5 +1,7 @@
 """Streaming jobs under late arrivals, copies in later batches, and replayed batches."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -9,6 +11,7 @@ from playtally.streaming.feeds import PriceChanges, RecordAlerts
 from playtally.streaming.ingest import StreamIngest
 from playtally.streaming.job import StreamJob
 from playtally.streaming.outages import OutageSessions
+from playtally.streaming.replay import replay
 from playtally.streaming.windows import FirstSamplePerHour, GenreHourlyTotals, SlidingDayAverage
 from tests.stopping import Stopped, stop_before_writing
 from tests.tables import at, count, details, frame, game, sample, sorted_rows
@@ -64,7 +67,7 @@ def test_a_late_arrival_corrects_its_hour_in_a_running_query(store):
     finally:
         query.stop()
     assert sorted_rows(job.result()) == [(1, at(0), 3, 30), (1, at(30), 2, 20)]
-    assert len(job.firsts.superseded_folders()) == 1
+    assert sorted_rows(job.firsts.read(), "seq") == [(1,), (2,), (3,)]
 
 
 def test_genre_totals_count_each_hour_of_a_game_once(spark, store):
@@ -86,7 +89,7 @@ def test_daily_share_counts_a_date_of_namesakes_once(spark, store):
 
 
 def test_the_board_ignores_an_older_count_but_not_its_peak(spark, store):
-    job = LiveGameBoard(store)
+    job = LiveGameBoard(store, fold_after=2)
     deliver(job, [count(1, 1, 10, at(5)), count(2, 2, 20, at(5))])
     later = [count(3, 1, 99, at(1)), count(4, 1, 500, at(6), status=503), count(5, 3, None)]
     deliver_with_failures(job, job.board, later)
@@ -142,3 +145,39 @@ def test_stale_details_change_no_price(spark, store):
     deliver_with_failures(job, job.prices, [], early + later)
     changes = sorted_rows(job.result(), "seq", "old_price", "new_price")
     assert changes == [(1, 10, 5), (4, 5, 0), (5, 1, 2)]
+
+
+def test_a_landing_is_ignored_until_it_is_finished(spark, store):
+    job = FirstSamplePerHour(store)
+    rows = frame(spark, "raw_counts", [count(1, 1, 10)]).selectExpr("*", "'counts' AS origin")
+    store.landing.append(rows.selectExpr("*", "0 AS entry_id", "date(landed_at) AS landing_date"))
+    (marker,) = Path(store.landing.path).glob("version=*/_SUCCESS")
+    marker.unlink()
+    deliver(job, [count(2, 2, 20)])
+    assert sorted_rows(job.result(), "seq") == [(2,)]
+    marker.touch()
+    job.drain()
+    assert sorted_rows(job.result(), "seq") == [(1,), (2,)]
+
+
+def test_one_start_works_off_a_backlog_in_bounded_batches_and_in_order(store):
+    job = StreamIngest(store)
+    land(job, [count(1, 1, 10, at(0))])
+    land(job, [count(2, 1, 20, at(0, 30))], [details(1, 1, at(0, 20))])
+    land(job, [count(3, 1, 30, at(0, 10), at(2))])
+    job.drain(batch_bytes=1)
+    assert len(store.samples.versions()) == 3
+    assert sorted_rows(store.samples.read()) == [sample(1, 0, 20)]
+
+
+def test_a_restarted_backfill_lands_nothing_twice(spark, store):
+    job, rows = FirstSamplePerHour(store), [count(seq, 1, seq, at(seq)) for seq in range(20)]
+    archive = with_origin(frame(spark, "raw_details"), frame(spark, "raw_counts", rows))
+    with stop_before_writing(job.firsts), pytest.raises(StreamingQueryException, match="Stopped"):
+        replay(job, archive, "landed_at", deliveries=5)
+    for _ in range(2):
+        replay(job, archive, "landed_at", deliveries=5)
+    assert sorted_rows(store.landing.read(), *archive.drop("origin").columns) == rows
+    # Five batches have touched one date, and still each of its slots was written only once.
+    assert len(job.firsts.versions()) == 5
+    assert spark.read.parquet(job.firsts.path).count() == job.result().count() == 20

@@ -6,6 +6,7 @@ therefore written first, and everything else reads them from the landing table.
 
 import math
 from dataclasses import dataclass, field, replace
+from datetime import datetime, timedelta, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,15 +14,19 @@ from pyspark.sql import functions as F
 
 from playtally.ingest.responses import FIRST_ERROR_STATUS
 from playtally.operators.joins import lookup
-from playtally.runtime import checkpointed
+from playtally.runtime import checkpointed, in_parts
 from playtally.schemas import COUNTS, DETAILS, RESPONSE
 from playtally.sources.tracked_list import distinct_ids
 from playtally.sources.transport import Request, Transport, from_recording, over_http, send_all
-from playtally.store import Table
+from playtally.store.landing import Landing
 
 # Each write to the landing table numbers its replies within a block of this size.
 SEQ_BLOCK = 2**40
 
+# A long poll lands in parts of so many seconds, so that a stop costs only the current one. Without
+# a limit on the rate, a request is assumed to be this quick.
+SECONDS_PER_LANDING, QUICK_REQUEST_SECONDS = 300, 0.01
+
 
 class MissingKeyError(ValueError):
     """The player-count service was given no key."""
@@ -39,27 +44,24 @@ class Service:
     timeout: float = 10.0
     concurrent_requests: int = 4
     requests_per_second: float | None = None
-    requests_per_landing: int = 10_000
+    requests_per_landing: int | None = None
     recording: DataFrame | None = None
 
     def __post_init__(self) -> None:
         if self.origin == COUNTS and not self.key:
             raise MissingKeyError("The player-count service needs a key.")
 
-    def replaying(self, responses: DataFrame) -> "Service":
-        """This service without a network: it answers from ``responses``, at most one per app.
+    @property
+    def part_size(self) -> float:
+        """The number of requests whose replies land together."""
+        rate = self.requests_per_second or self.concurrent_requests / QUICK_REQUEST_SECONDS
+        return self.requests_per_landing or max(1.0, rate * SECONDS_PER_LANDING)
 
-        A recording tolerates any load, so all cores of the cluster may ask at once.
-        """
+    def replaying(self, responses: DataFrame) -> "Service":
+        """This service, with its limits, answering from ``responses``: at most one per app."""
         recorded = F.struct("status", "body", "fetched_at").alias("recorded")
-        return replace(
-            self,
-            transport=from_recording,
-            recording=responses.select("appid", recorded),
-            concurrent_requests=responses.sparkSession.sparkContext.defaultParallelism,
-            requests_per_second=None,
-            requests_per_landing=SEQ_BLOCK,
-        )
+        recording = responses.select("appid", recorded)
+        return replace(self, transport=from_recording, recording=recording)
 
 
 def details_service(url: str, **options) -> Service:
@@ -72,7 +74,7 @@ def count_service(url: str, key: str | None, **options) -> Service:
     return Service(COUNTS, url, "appid", key, **options)
 
 
-def fetch(service: Service, requests: DataFrame, landing: Table, run: str) -> DataFrame:
+def fetch(service: Service, requests: DataFrame, landing: Landing, run: str) -> DataFrame:
     """Make one request per row, land the replies, and return all replies of this ``run``.
 
     ``requests`` has an ``appid`` and may have an ``entry_id``. Rows that an earlier attempt of the
@@ -81,21 +83,21 @@ def fetch(service: Service, requests: DataFrame, landing: Table, run: str) -> Da
     label = f"{run}-{service.origin}"
     identity = [name for name in ("entry_id", "appid") if name in requests.columns]
     wanted = requests.where(F.col("appid").isNotNull()).select(*identity)
-    pending = checkpointed(wanted.join(landing.written_by(label), identity, "left_anti"))
-    # A long poll lands in parts, so that a stop costs only the requests of the current one.
-    parts = math.ceil(pending.count() / service.requests_per_landing)
-    part_of_row = F.pmod(F.xxhash64(*identity), F.lit(parts))
-    for part in range(parts):
-        replies = _ask(service, pending.where(part_of_row == part), landing.next_number())
-        landing.append(replies.withColumn("origin", F.lit(service.origin)), label)
-    return landing.written_by(label).drop("origin")
-
-
-def _ask(service: Service, requests: DataFrame, block: int) -> DataFrame:
-    """The replies to ``requests``. Computing this frame makes the requests."""
-    identity = requests.columns
+    pending = wanted.join(landing.written_by(label), identity, "left_anti")
     if service.recording is not None:
-        requests = lookup(requests, service.recording, "appid")
+        pending = lookup(pending, service.recording, "appid", None if len(identity) > 1 else [])
+    pending = checkpointed(pending)
+    parts = math.ceil(pending.count() / service.part_size)
+    for part in in_parts(pending, F.pmod(F.xxhash64(*identity), F.lit(parts)), parts):
+        replies = _ask(service, part, identity, landing.next_number())
+        today = datetime.now(timezone.utc).date()
+        around = [today + timedelta(days=days) for days in (-1, 0, 1, 2)]
+        landing.land(replies.withColumn("origin", F.lit(service.origin)), label, around)
+    return landing.written_by(label).drop("origin", "landing_date")
+
+
+def _ask(service: Service, requests: DataFrame, identity: list[str], block: int) -> DataFrame:
+    """The replies to ``requests``. Computing this frame makes the requests."""
     # One task makes one request at a time, so the number of partitions limits the concurrency.
     senders = service.concurrent_requests
     params = {"key": service.key} if service.key else {}
@@ -112,9 +114,9 @@ def _ask(service: Service, requests: DataFrame, block: int) -> DataFrame:
 
 
 def fetch_missing_details(
-    service: Service, entries: DataFrame, games: DataFrame, landing: Table, run: str
+    service: Service, entries: DataFrame, games: DataFrame, landing: Landing, run: str
 ) -> DataFrame:
-    """``fetch`` once for each listed id that is not in ``games``; a stored game never changes."""
+    """``fetch`` once for each listed id that is not in ``games``."""
     missing = distinct_ids(entries).join(games, F.col("appid") == F.col("game_id"), "left_anti")
     return fetch(service, missing, landing, run)
 

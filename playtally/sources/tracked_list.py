@@ -16,24 +16,36 @@ CSV_DIALECT = {
 }
 
 
-def read_tracked_list(spark: SparkSession, path: str) -> DataFrame:
-    """``appid`` and ``description`` of each record in a CSV file, or a folder of such files.
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Each record in a CSV file, or a folder of such files, with its ``place`` in their order.
 
     The header may name the columns in any order and may name others. All fields are declared as
-    text, so that a mistyped id becomes a null ``appid`` and costs no other record.
+    text, so that a mistyped id, kept as ``appid_text``, gives a null ``appid`` and costs no other
+    record. ``description`` and ``entry_id`` are null where the header lacks them.
     """
     header = spark.read.csv(path, **CSV_DIALECT).columns
     if "appid" not in header:
         raise ValueError(f"{path} has no column named appid; its header is {header}")
     schema = StructType([StructField(name, StringType()) for name in header])
-    records = spark.read.csv(path, schema, enforceSchema=False, **CSV_DIALECT)
-    description = F.col("description") if "description" in header else F.lit(None).cast("string")
-    return records.select(app_id(F.col("appid")).alias("appid"), description.alias("description"))
+    absent = {name: F.lit(None) for name in ("description", "entry_id") if name not in header}
+    records = spark.read.csv(path, schema, enforceSchema=False, **CSV_DIALECT).withColumns(absent)
+    return records.select(
+        F.struct(F.input_file_name(), F.monotonically_increasing_id()).alias("place"),
+        F.col("entry_id").try_cast("bigint").alias("entry_id"),
+        app_id(F.col("appid")).alias("appid"),
+        F.col("appid").alias("appid_text"),
+        F.col("description").cast("string"),
+    )
+
+
+def read_tracked_list(spark: SparkSession, path: str) -> DataFrame:
+    """``appid`` and ``description`` of each of the ``read_records``."""
+    return read_records(spark, path).select("appid", "description")
 
 
-def write_tracked_list(entries: DataFrame, path: str) -> None:
+def write_tracked_list(entries: DataFrame, path: str, *more_columns: str) -> None:
     """Write ``appid`` and ``description`` as a new folder of CSV files."""
-    entries.select("appid", "description").write.options(**CSV_DIALECT).csv(path)
+    entries.select("appid", "description", *more_columns).write.options(**CSV_DIALECT).csv(path)
 
 
 def distinct_ids(entries: DataFrame) -> DataFrame:

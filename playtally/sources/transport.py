@@ -1,5 +1,7 @@
 """How one request reaches a service. Everything in this module runs inside Spark tasks."""
 
+import json
+import re
 import sys
 import time
 import urllib.error
@@ -30,8 +32,8 @@ REPLY_SCHEMA = pa.schema(
 # Replies are handed back in batches of this many, which bounds the bodies held in memory.
 REPLIES_PER_BATCH = 500
 
-# A shorter key could occur in a reply by chance, and blanking it out would damage the reply.
-SHORTEST_SECRET = 13
+# A JSON string, and the colon after it if it is the name of a field.
+JSON_STRING = r'"((?:[^"\\]|\\.)*)"(\s*:)?'
 
 
 class Request(NamedTuple):
@@ -74,12 +76,7 @@ def over_http(request: Request) -> Reply:
             if time.monotonic() > deadline:
                 raise TimeoutError
             content += chunk
-    body = content.decode("utf-8-sig", errors="replace")
-    if len(key := request.params.get("key", "")) >= SHORTEST_SECRET:
-        # Error pages like to quote the key, or the address that holds it.
-        for spelling in (key, urllib.parse.quote_plus(key)):
-            body = body.replace(spelling, "[hidden]")
-    return Reply(response.status, body)
+    return Reply(response.status, content.decode("utf-8-sig", errors="replace"))
 
 
 def from_recording(request: Request) -> Reply:
@@ -113,20 +110,55 @@ def send_all(
                     time.sleep(max(0.0, next_start - time.monotonic()))
                     next_start = time.monotonic() + pause
                 params = {**template.params, id_parameter: str(row["appid"])}
-                reply = _attempt(transport, template._replace(params=params, row=row))
+                reply = attempt(transport, template._replace(params=params, row=row))
                 replies.append({**row, **reply._asdict(), "seq": seq, "landed_at": _now()})
                 seq += senders
             yield pa.RecordBatch.from_pylist(replies, REPLY_SCHEMA)
 
 
-def _attempt(transport: Transport, request: Request) -> Reply:
+def attempt(transport: Transport, request: Request) -> Reply:
+    """Make one request. Whatever the transport does, the result is a reply without the key."""
     asked_at = _now()
     try:
         reply = transport(request)
     except Exception:
         # The error's text is dropped on purpose: it may quote the address, and with it the key.
         return Reply(None, None, asked_at)
-    return Reply(reply.status, reply.body, reply.fetched_at or asked_at)
+    body = _without_key(reply, request.params.get("key"))
+    return Reply(reply.status, body, reply.fetched_at or asked_at)
+
+
+def _without_key(reply: Reply, key: str | None) -> str | None:
+    """Error pages like to quote the key, or the address that holds it.
+
+    A short key can also occur by chance. In a reply that holds a count, it is therefore hidden
+    only inside strings, and not in the count or the field names that lead to it.
+    """
+    if not (key and reply.body):
+        return reply.body
+    quoted = urllib.parse.quote_plus(key), urllib.parse.quote(key), urllib.parse.quote(key, safe="")
+    spellings = {key, *quoted, json.dumps(key)[1:-1], key.replace("/", "\\/")}
+    pattern = "|".join(map(re.escape, sorted(spellings, key=len, reverse=True)))
+    if not re.search(pattern, reply.body):
+        return reply.body
+    mark = "***" if key in "[hidden]" else "[hidden]"
+
+    def hide_in(string: re.Match) -> str:
+        if string[2] and string[1] in ("response", "player_count", "result"):
+            return string[0]
+        return f'"{re.sub(pattern, mark, string[1])}"{string[2] or ""}'
+
+    if _holds_count(reply):
+        return re.sub(JSON_STRING, hide_in, reply.body)
+    return re.sub(pattern, mark, reply.body)
+
+
+def _holds_count(reply: Reply) -> bool:
+    try:
+        count = json.loads(reply.body)["response"]["player_count"]
+        return reply.status < 400 and type(count) is int
+    except (ValueError, LookupError, TypeError, RecursionError):
+        return False
 
 
 def _now() -> datetime:

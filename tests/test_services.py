@@ -11,8 +11,8 @@ from types import SimpleNamespace
 import pytest
 
 from playtally.sources import services
-from playtally.sources.transport import Reply, Request, over_http
-from tests.tables import frame, game, rows_of, sorted_rows
+from playtally.sources.transport import Reply, Request, attempt, over_http
+from tests.tables import count_body, frame, game, rows_of, sorted_rows
 
 # A made-up key and address.
 KEY = "not/a real key"
@@ -129,8 +129,21 @@ def test_an_http_error_is_a_reply_that_does_not_echo_the_key(monkeypatch):
         raise urllib.error.HTTPError(url, 403, "Forbidden", page.headers, page)
 
     monkeypatch.setattr("urllib.request.urlopen", urlopen)
-    reply = over_http(Request(URL, {"key": KEY}, 3, {}))
-    assert reply == Reply(403, f"[hidden] may not see {URL}?key=[hidden]")
+    reply = attempt(over_http, Request(URL, {"key": KEY}, 3, {}))
+    assert reply[:2] == (403, f"[hidden] may not see {URL}?key=[hidden]")
+
+
+@pytest.mark.parametrize("key", ["1", "d", "twelve-chars", "0123456789abcdef" * 2])
+def test_no_transport_lands_a_key_of_any_length_and_counts_stay_usable(spark, store, key):
+    plain, chatty = count_body(1101), '{"asked":"key=%s","response":{"player_count":11}}'
+    bodies = {"1": (403, f"no {key}!"), "2": (200, plain), "3": (200, chatty % key)}
+    service = services.count_service(
+        URL, key, transport=lambda request: Reply(*bodies[request.params["appid"]])
+    )
+    services.fetch(service, entries(spark, 1, 2, 3), store.landing, "run")
+    mark = "***" if key == "d" else "[hidden]"
+    landed = sorted_rows(store.landing.read(), "appid", "body")
+    assert landed == [(1, f"no {mark}!"), (2, plain), (3, chatty % mark)]
 
 
 def test_a_reply_that_outlasts_the_timeout_is_given_up(monkeypatch):

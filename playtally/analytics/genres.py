@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions import clock
@@ -54,19 +54,19 @@ def daily_shares(genres: DataFrame, samples: DataFrame) -> DataFrame:
     tagged = daily_totals(samples).join(genre_lists(genres), "game_id", "left")
     portions = tagged.select(
         "sample_date",
-        F.explode_outer("genres").alias("genre"),
+        F.posexplode_outer("genres").alias("position", "genre"),
         "total_players",
         (F.col("total_players") / F.coalesce(F.array_size("genres"), F.lit(1))).alias("portion"),
     )
+    # Under its first genre only, each game counts once, so these sums add up to the date's total.
+    counted_once = F.when(F.zeroifnull("position") == 0, F.col("total_players"))
     per_genre = portions.groupBy("sample_date", "genre").agg(
-        F.sum("total_players").alias("full_players"), F.sum("portion").alias("split_players")
-    )
-    per_date = totals_by(samples, "sample_date").select("sample_date", "total_players")
-    return (
-        per_genre.join(F.broadcast(per_date), "sample_date")
-        .withColumn("share", F.try_divide("split_players", "total_players"))
-        .drop("total_players")
+        F.sum("total_players").alias("full_players"),
+        F.sum("portion").alias("split_players"),
+        F.sum(counted_once).alias("counted_once"),
     )
+    whole = F.sum("counted_once").over(Window.partitionBy("sample_date"))
+    return per_genre.withColumn("share", F.try_divide("split_players", whole)).drop("counted_once")
 
 
 def _baskets(genres: DataFrame, samples: DataFrame) -> DataFrame:

@@ -44,6 +44,11 @@ def game_trend_lines(spark: SparkSession, folder: str) -> DataFrame:
     return trends.trend_lines(Dataset(spark, folder).samples)
 
 
+def audience_change_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each day's players differ from a week before: games, polls, or real change in play."""
+    return trends.change_breakdown(Dataset(spark, folder).samples)
+
+
 def launch_retention(spark: SparkSession, folder: str) -> DataFrame:
     """How much of their launch audience games keep, week by week."""
     data = Dataset(spark, folder)

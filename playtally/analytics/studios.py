@@ -6,29 +6,26 @@ from pyspark.sql import functions as F
 from playtally.ingest.responses import usable_details
 from playtally.operators.components import connected_components
 from playtally.operators.joins import lookup
-from playtally.reports.rollups import game_totals, totals_by
+from playtally.reports.rollups import game_totals
 from playtally.runtime import checkpointed
 
 
 def publisher_ranking(games: DataFrame, samples: DataFrame) -> DataFrame:
     """Publishers by summed players, with their best hour over all games and their leading game."""
-    owners = games.select("game_id", "publisher")
-    # Complementing the id reverses its order and, unlike negating it, cannot overflow.
-    standing = F.when(F.col("samples") > 0, F.struct("total_players", F.bitwise_not("game_id")))
-    totals = (
-        owners.join(game_totals(samples), "game_id", "left")
-        .groupBy("publisher")
-        .agg(
-            F.count("*").alias("games"),
-            F.count("samples").alias("sampled_games"),
-            F.coalesce(F.sum("total_players"), F.lit(0)).alias("total_players"),
-            F.max_by("game_id", standing).alias("top_game_id"),
-        )
+    owned = games.select("game_id", "publisher").join(samples, "game_id", "left")
+    by_game, by_hour = ["publisher", "game_id"], ["publisher", "sample_date", "sample_hour"]
+    sums = owned.groupingSets([by_game, by_hour], "game_id", *by_hour).agg(
+        F.sum("player_count").alias("players")
     )
-    hourly = totals_by(samples.join(owners, "game_id"), "publisher", "sample_date", "sample_hour")
-    peaks = hourly.groupBy("publisher").agg(F.max("total_players").alias("peak_players"))
-    publishers = totals.join(peaks, "publisher", "left").select(
-        "publisher", "games", "sampled_games", "total_players", "peak_players", "top_game_id"
+    of_game = F.when(F.col("game_id").isNotNull(), F.col("players"))
+    # Complementing the id reverses its order and, unlike negating it, cannot overflow.
+    standing = F.when(of_game.isNotNull(), F.struct("players", F.bitwise_not("game_id")))
+    publishers = sums.groupBy("publisher").agg(
+        F.count("game_id").alias("games"),
+        F.count(of_game).alias("sampled_games"),
+        F.coalesce(F.sum(of_game), F.lit(0)).alias("total_players"),
+        F.max(F.when(F.col("game_id").isNull(), F.col("players"))).alias("peak_players"),
+        F.max_by("game_id", standing).alias("top_game_id"),
     )
     return publishers.orderBy(F.desc("total_players"), "publisher")
 

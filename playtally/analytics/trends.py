@@ -72,3 +72,41 @@ def retention(games: DataFrame, samples: DataFrame) -> DataFrame:
             F.avg(F.col("avg_players") / F.col("at_launch")).alias("mean_retention"),
         )
     )
+
+
+def change_breakdown(samples: DataFrame, days: int = 7) -> DataFrame:
+    """Split each date's change in total players against ``days`` earlier into its causes.
+
+    Slots that both dates have show real change. The other counts belong to games that joined or
+    left, or to polls that were gained or missed. The samples are shuffled once, by game, and only
+    then take their two roles, so no join is needed.
+    """
+    count = F.col("player_count").cast("bigint")
+    roles = samples.repartition("game_id").withColumn("lag", F.explode(F.lit([0, days])))
+    compared = F.date_add("sample_date", F.col("lag")).alias("sample_date")
+    slots = roles.groupBy("game_id", compared, "sample_hour").agg(
+        F.max(F.when(F.col("lag") == 0, count)).alias("later"),
+        F.max(F.when(F.col("lag") == days, count)).alias("earlier"),
+    )
+    later, earlier = F.col("later"), F.col("earlier")
+    games = slots.groupBy("game_id", "sample_date").agg(
+        F.sum(later).alias("total_players"),
+        F.sum(earlier).alias("base_players"),
+        F.count(later - earlier).alias("matched_slots"),
+        F.sum(later - earlier).alias("real_change"),
+        F.sum(F.when(earlier.isNull(), later)).alias("gained"),
+        F.sum(F.when(later.isNull(), earlier)).alias("lost"),
+    )
+    has_joined, has_left = F.col("base_players").isNull(), F.col("total_players").isNull()
+    causes = {
+        "real_change": F.col("real_change"),
+        "joined_players": F.when(has_joined, F.col("gained")),
+        "gained_poll_players": F.when(~has_joined, F.col("gained")),
+        "left_players": F.when(has_left, F.col("lost")),
+        "missed_poll_players": F.when(~has_left, F.col("lost")),
+    }
+    dates = games.groupBy("sample_date").agg(
+        *(F.sum(name).alias(name) for name in ("total_players", "base_players", "matched_slots")),
+        *(F.coalesce(F.sum(part), F.lit(0)).alias(name) for name, part in causes.items()),
+    )
+    return dates.dropna(subset=["total_players", "base_players"])

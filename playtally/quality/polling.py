@@ -1,6 +1,6 @@
 """How well polling works: what a run that carries on after errors would never tell."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions import clock
@@ -11,7 +11,9 @@ from playtally.ingest.responses import (
     check_counts,
     with_origin,
 )
+from playtally.operators.joins import hottest
 from playtally.operators.running import min_before, with_running
+from playtally.runtime import checkpointed
 
 
 def list_coverage(
@@ -72,25 +74,47 @@ def fetch_health(details: DataFrame, counts: DataFrame) -> DataFrame:
 def failure_streaks(counts: DataFrame, min_failures: int = 3) -> DataFrame:
     """Runs of at least ``min_failures`` unusable count responses in a row, per app.
 
-    The failures of a streak are those that have the same next success.
+    The polls are parsed and shuffled once, into lists per app and date, or per second for a hot
+    app. Only the runs of failures in these lists go on, and those that have the same next success
+    are stitched into one streak.
     """
-    request = F.struct(*FETCH_ORDER)
-    polls = check_counts(counts).select(
-        "appid",
-        *FETCH_ORDER,
-        F.col("reason").isNull().alias("is_usable"),
-        # Copies are removed later, among the failures only. Until then this lets them be cut apart.
-        F.spark_partition_id().alias("source"),
-    )
-    latest_first = [*map(F.desc, FETCH_ORDER), "source"]
-    next_success = min_before(F.when(F.col("is_usable"), request))
-    polls = with_running(polls, ["appid"], latest_first, recovery=next_success)
-    failures = polls.where(~F.col("is_usable")).drop("source").distinct()
-    streaks = failures.groupBy("appid", "recovery").agg(
-        F.min_by("seq", request).alias("first_seq"),
-        F.min("fetched_at").alias("started_at"),
-        F.max("fetched_at").alias("ended_at"),
-        F.count("*").alias("failures"),
-        F.col("recovery.fetched_at").alias("recovered_at"),
+    is_hot = F.col("appid").isin(hottest(counts.groupBy("appid").count(), "appid"))
+    seconds = F.when(is_hot, 1).otherwise(clock.HOURS_PER_DAY * clock.SECONDS_PER_HOUR)
+    poll = F.struct(*FETCH_ORDER, F.col("reason").isNull().alias("is_usable"))
+    stretch = F.floor(F.unix_seconds("fetched_at") / seconds)
+    stretches = check_counts(counts).groupBy("appid", stretch)
+    runs = _failure_runs(stretches.agg(F.sort_array(F.collect_set(poll)).alias("polls")))
+
+    later_success = min_before(F.col("success"))
+    runs = with_running(checkpointed(runs), ["appid"], [F.desc("first")], later=later_success)
+    streaks = runs.groupBy("appid", F.coalesce("success", "later").alias("recovery")).agg(
+        F.min("first")["seq"].alias("first_seq"),
+        F.min("first")["fetched_at"].alias("started_at"),
+        F.max("last")["fetched_at"].alias("ended_at"),
+        F.sum("failures").alias("failures"),
     )
-    return streaks.where(F.col("failures") >= min_failures).drop("recovery")
+    long_ones = streaks.where(F.col("failures") >= max(min_failures, 1))
+    return long_ones.withColumn("recovered_at", F.col("recovery.fetched_at")).drop("recovery")
+
+
+def _failure_runs(stretches: DataFrame) -> DataFrame:
+    """Each run of failures in a list of ``polls``, with the ``success`` that ends it there, if any.
+
+    A list's first run is kept even if empty, because it ends the runs of earlier lists.
+    """
+
+    def ends_run(place: Column) -> Column:
+        return F.coalesce(F.get("polls", place)["is_usable"], F.lit(True))
+
+    def run(end: Column, number: Column) -> Column:
+        start = F.coalesce(F.get("ends", number - 1) + 1, F.lit(0))
+        return F.struct(
+            F.get("polls", start).alias("first"),
+            F.get("polls", end - 1).alias("last"),
+            F.get("polls", end).alias("success"),
+            (end - start).alias("failures"),
+        )
+
+    runs = F.filter(F.transform("ends", run), lambda one, at: (one["failures"] > 0) | (at == 0))
+    ended = stretches.withColumn("ends", F.filter(F.sequence(F.lit(0), F.size("polls")), ends_run))
+    return ended.select("appid", F.inline(runs))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.quality import constraints, polling, series
+from playtally.quality import constraints, names, polling, series
 from playtally.sources.dataset import Dataset
 
 
@@ -24,6 +24,11 @@ def genre_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
     return constraints.key_collisions(data.genres, data.details)
 
 
+def lookalike_game_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Games whose names are equal or at most two edits apart."""
+    return names.lookalikes(Dataset(spark, folder).games)
+
+
 def tracked_app_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Which ids never arrived, have gone quiet, or are stored but no longer tracked."""
     data = Dataset(spark, folder)

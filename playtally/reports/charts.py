@@ -1,6 +1,7 @@
 """The four dashboard charts. Samples of games that are not in the game table never count."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,14 @@ from playtally.functions import clock
 from playtally.functions.numbers import rounded_quotient
 from playtally.operators.ranking import numbered
 from playtally.operators.shares import with_share
-from playtally.reports.rollups import daily_totals, game_totals, named_genres, of_games, totals_by
+from playtally.reports.rollups import (
+    add_up,
+    daily_totals,
+    game_totals,
+    named_genres,
+    of_games,
+    totals_by,
+)
 
 # The values that a dashboard filter lets through. ``None`` in place of the collection selects
 # everything, and ``None`` inside it selects the rows without a value.
@@ -34,9 +42,13 @@ def _per_observed_day(daily: DataFrame, group: Column | str) -> DataFrame:
 
 def hourly_profile(games: DataFrame, samples: DataFrame, names: Selection = None) -> DataFrame:
     """The mean count by hour of day over the single samples of the selected games."""
-    chosen = of_games(samples, _selected(games, "game_name", names))
-    by_hour = totals_by(chosen, "sample_hour").select("sample_hour", "samples", "avg_players")
-    return by_hour.orderBy("sample_hour")
+    return hourly_profile_from(games, totals_by(samples, "game_id", "sample_hour"), names)
+
+
+def hourly_profile_from(games: DataFrame, hours: DataFrame, names: Selection = None) -> DataFrame:
+    """``hourly_profile`` from ``totals_by`` game and hour, so that no single sample is joined."""
+    by_hour = add_up(of_games(hours, _selected(games, "game_name", names)), "sample_hour")
+    return by_hour.select("sample_hour", "samples", "avg_players").orderBy("sample_hour")
 
 
 def name_totals(games: DataFrame, samples: DataFrame) -> DataFrame:
@@ -83,3 +95,19 @@ def genre_totals(
     totals = genre_players(games, _selected(genres, "genre", picked), samples)
     ranked = numbered(totals, [], [F.desc("total_players"), "genre"])
     return ranked.withColumn("place", F.col("place").cast("int")).orderBy("place")
+
+
+def builders(
+    games: DataFrame, genres: DataFrame, days: DataFrame, hours: DataFrame, only: Selection = None
+) -> dict[str, Callable[[], DataFrame]]:
+    """A function for each of the four charts, over a history that may be partly summarised.
+
+    ``days`` are samples, of which one may stand for a game's whole date. ``hours`` are
+    ``totals_by`` game and hour. ``only`` selects genres in the genre chart, and else names.
+    """
+    return {
+        "hour": partial(hourly_profile_from, games, hours, only),
+        "game": partial(game_daily_share, games, days, only),
+        "weekday": partial(weekday_profile, games, days, only),
+        "genre": partial(genre_totals, games, genres, days, only),
+    }

@@ -12,10 +12,6 @@ from playtally.operators.joins import lookup
 from playtally.reports.charts import genre_totals, name_totals
 from playtally.reports.rollups import add_up, totals_by
 
-# The whole genre ranking is kept this many times, and each selection of everything reads one copy,
-# so that they do not all meet in one task.
-RANKING_COPIES = 64
-
 # In the hour-of-day chart these two are looked up like names, which get a prefix to stay apart.
 ALL_GAMES, NAMELESS_GAMES = "all", "nameless"
 
@@ -66,8 +62,11 @@ def genre_rankings(
     picks = _picks(selections, "picked_genres", "genre")
     picked = lookup(picks, ranking, "genre").dropna(subset="place").withColumn("place", place)
 
+    # The ranking is copied a few times per core, and each selection of everything reads one copy,
+    # so that they do not all meet in one task.
+    count = 4 * selections.sparkSession.sparkContext.defaultParallelism
     readers = selections.where(F.col("picked_genres").isNull()).select(
-        "selection_id", F.pmod(F.hash("selection_id"), F.lit(RANKING_COPIES)).alias("copy")
+        "selection_id", F.pmod(F.hash("selection_id"), F.lit(count)).alias("copy")
     )
-    copies = ranking.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(RANKING_COPIES - 1))))
+    copies = ranking.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
     return readers.join(copies, "copy").drop("copy").unionByName(picked)

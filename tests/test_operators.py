@@ -14,7 +14,8 @@ from playtally.operators.joins import as_of_join, lookup
 from playtally.operators.picking import first_rows, last_rows
 from playtally.operators.ranking import numbered, ranked, with_middles
 from playtally.operators.running import max_before, min_before, next_value, sum_before, with_running
-from tests.tables import rows_of, sorted_rows
+from playtally.quality.names import lookalikes
+from tests.tables import frame, game, rows_of, sorted_rows
 
 SCHEMA = "id int, key string, value int"
 
@@ -132,7 +133,7 @@ def unit_vectors(size: int) -> np.ndarray:
 
 @pytest.mark.parametrize("size", [1, 4, 4000])
 def test_nearest_neighbours_against_all_pairs(spark, monkeypatch, size):
-    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 200)
+    monkeypatch.setattr(neighbours, "ROWS_PER_TASK", 1000)
     vectors, k = unit_vectors(size), min(5, size - 1)
     points = spark.createDataFrame(enumerate(vectors.tolist()), "id bigint, vector array<double>")
     found = sorted_rows(neighbours.nearest_neighbours(points, 5))
@@ -148,3 +149,35 @@ def test_nearest_neighbours_against_all_pairs(spark, monkeypatch, size):
     assert all(len(set(row)) == k for row in others)
     assert (np.diff(similarity) <= 0).all()
     assert (similarity >= -np.sort(-true)[:, :k] - 0.01).mean() >= 0.97
+
+
+def edits(one: str, other: str) -> int:
+    row = list(range(len(other) + 1))
+    for number, letter in enumerate(one, 1):
+        above, row = row, [number]
+        for place, rival in enumerate(other):
+            row.append(min(row[-1] + 1, above[place + 1] + 1, above[place] + (letter != rival)))
+    return row[-1]
+
+
+@pytest.mark.parametrize("limit", [1, 2])
+def test_lookalike_names_against_all_pairs(harsh, limit):
+    rng = random.Random(limit)
+
+    def respelled(name: str) -> str:
+        for _ in range(rng.randrange(3)):
+            cut = rng.randint(0, len(name))
+            name = name[:cut] + rng.choice(["", *"aBÉ 😀\t"]) + name[cut + rng.randrange(2) :]
+        return name
+
+    stems = ["", "a", "abab", "Sky War", "The Long  Way Home", "Été sur la lune, deuxième partie"]
+    names = [respelled(stem) for stem in stems for _ in range(25)]
+    folded = {n: " ".join(name.lower().split()) for n, name in enumerate(names) if name.strip()}
+    expected = []
+    for own, text in folded.items():
+        near = [(edits(text, folded[other]), other) for other in folded if other != own]
+        if near := sorted(pair for pair in near if pair[0] <= limit):
+            namesakes = names.count(names[own]) - 1
+            expected.append((own, names[own], len(near), namesakes, *near[0][::-1]))
+    games = frame(harsh, "game_information", [game(*row) for row in enumerate([*names, None])])
+    assert sorted_rows(lookalikes(games, limit)) == expected

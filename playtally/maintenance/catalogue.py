@@ -1,6 +1,6 @@
 """Bring games and genres, which ingest freezes when it first sees them, up to date."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.catalogue import genre_key
@@ -10,6 +10,7 @@ from playtally.operators.running import max_before, next_value, sum_before, with
 from playtally.runtime import checkpointed
 from playtally.schemas import GAME_ATTRIBUTES
 from playtally.store import Store
+from playtally.store.table import publish
 
 # The attributes whose changes start a new version in a game's history.
 VERSIONED = ("game_name", "publisher", "price")
@@ -26,8 +27,8 @@ def upsert_games(store: Store, responses: DataFrame) -> DataFrame:
 
     Returns the merged games with an ``outcome``: ``inserted``, ``updated`` or ``unchanged``.
     """
-    attributes = F.struct(*GAME_ATTRIBUTES)
-    stored = store.games.read().select("game_id", attributes.alias("stored"))
+    table, attributes = store.games.snapshot(), F.struct(*GAME_ATTRIBUTES)
+    stored = table.read().select("game_id", attributes.alias("stored"))
     latest = latest_details(responses).select("game_id", attributes.alias("latest"))
     outcome = (
         F.when(F.col("stored").isNull(), "inserted")
@@ -40,43 +41,49 @@ def upsert_games(store: Store, responses: DataFrame) -> DataFrame:
         .select("game_id", "game.*", outcome.alias("outcome"))
     )
     if not merged.where(F.col("outcome") != "unchanged").isEmpty():
-        store.games.replace(merged)
+        table.replace(merged)
     return merged
 
 
 def sync_genres(store: Store, responses: DataFrame) -> DataFrame:
     """Give each stored game exactly the genres of its latest details, if it has any details.
 
-    Pairs are matched by game and genre rather than by their hashed key, so a key collision loses
-    nothing. Null genres are dropped. Returns every pair with an ``outcome``: ``kept``,
-    ``inserted`` or ``deleted``.
+    Pairs are matched by game and genre, and null genres are dropped. Returns every pair with an
+    ``outcome``: ``kept``, ``inserted``, ``deleted``, or ``collided`` if its hashed key belongs to a
+    pair that is kept or was fetched earlier. Collided pairs go to the table ``collided_genres``.
     """
+    table = store.genres.snapshot()
     latest = latest_details(responses).join(store.games.read(), "game_id", "left_semi")
-    named = store.genres.read().where(F.col("genre").isNotNull())
+    named = table.read().where(F.col("genre").isNotNull())
     keys = named.groupBy("game_id", "genre").agg(F.min("genre_id").alias("genre_id"))
     stored = keys.groupBy("game_id").agg(
         F.map_from_entries(F.collect_list(F.struct("genre", "genre_id"))).alias("keys")
     )
-    games = stored.join(latest.select("game_id", "genres"), "game_id", "full")
+    games = stored.join(latest.select("game_id", "genres", *FETCH_ORDER), "game_id", "full")
 
     held = F.coalesce(F.map_keys("keys"), F.array())
     wanted = F.coalesce("genres", held)
     stored_key = F.try_element_at("keys", F.col("genre"))
-    outcome = (
-        F.when(stored_key.isNull(), "inserted")
-        .when(F.array_contains(wanted, F.col("genre")), "kept")
-        .otherwise("deleted")
+    pairs = games.withColumn("genre", F.explode(F.array_union(held, wanted))).select(
+        "game_id",
+        "genre",
+        F.coalesce(stored_key, genre_key("game_id", "genre")).alias("genre_id"),
+        stored_key.isNull().alias("is_new"),
+        F.array_position(wanted, F.col("genre")).alias("position"),
+        *FETCH_ORDER,
     )
-    pairs = checkpointed(
-        games.withColumn("genre", F.explode(F.array_union(held, wanted))).select(
-            F.coalesce(stored_key, genre_key("game_id", "genre")).alias("genre_id"),
-            "game_id",
-            "genre",
-            outcome.alias("outcome"),
-        )
+    is_deleted = F.col("position") == 0
+    claims = Window.partitionBy("genre_id").orderBy(is_deleted, "is_new", *FETCH_ORDER, "position")
+    outcome = (
+        F.when(is_deleted, "deleted")
+        .when(~F.col("is_new"), "kept")
+        .when(F.row_number().over(claims) == 1, "inserted")
+        .otherwise("collided")
     )
-    store.genres.replace(pairs.where(F.col("outcome") != "deleted"))
-    return pairs.drop("genre_id")
+    pairs = checkpointed(pairs.select("game_id", "genre", "genre_id", outcome.alias("outcome")))
+    publish(pairs.where(F.col("outcome") == "collided"), store.path("collided_genres"))
+    table.replace(pairs.where(F.col("outcome").isin("kept", "inserted")))
+    return pairs
 
 
 def details_history(responses: DataFrame) -> DataFrame:

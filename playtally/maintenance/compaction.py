@@ -18,14 +18,15 @@ def files_per_date(table: Table) -> DataFrame:
 def compact(table: Table, file_bytes: int = DEFAULT_FILE_BYTES) -> None:
     """Rewrite each date, or a table without dates, that has more files than its size calls for.
 
-    No row changes, and the rewrite is one atomic replacement.
+    No row changes, and the rewrite is one atomic replacement. Rows that another job appends
+    meanwhile stay in their own files.
     """
-    mark = f"compacted-{file_bytes}-"
+    table, mark = table.snapshot(), f"compacted-{file_bytes}-"
     fragmented = _fragmented(table, file_bytes, mark)
     if table.by_date:
         _rewrite_dates(table, fragmented, mark + new_label())
     elif whole := fragmented.first():
-        table.replace(table.read().repartition(whole.wanted), mark + new_label())
+        table.replace(table.read().repartition(whole.wanted), mark + new_label(), keep_appends=True)
 
 
 def _fragmented(table: Table, file_bytes: int, mark: str) -> DataFrame:
@@ -53,4 +54,5 @@ def _rewrite_dates(table: Table, fragmented: DataFrame, label: str) -> None:
     file_no = F.col("first_file") + F.pmod(F.xxhash64(*table.key), F.col("wanted"))
     rows = table.read(days).join(F.broadcast(plan), day)
     files = rows.repartitionById(total_files, file_no.cast("int"))
-    table.replace_dates(files.sortWithinPartitions(day, *table.key), label, arranged=True)
+    files = files.sortWithinPartitions(day, *table.key)
+    table.replace_dates(files, label, days, arranged=True, keep_appends=True)

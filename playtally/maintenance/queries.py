@@ -1,11 +1,18 @@
 """The maintenance jobs over a folder of tables. Writes go to a working copy of the store."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playtally.functions.clock import utc_date
-from playtally.maintenance import catalogue, samples
+from playtally.ingest import summaries
+from playtally.ingest.responses import with_origin
+from playtally.maintenance import archive, backup, catalogue, removal, samples
+from playtally.maintenance.rollup import Rollup
+from playtally.maintenance.zones import move_to_zone
+from playtally.plans.catch_up import catch_up
 from playtally.runtime import new_folder
 from playtally.sources.dataset import Dataset
+from playtally.store import Store
 from playtally.store.table import distinct_dates, new_label, publish
 
 
@@ -42,3 +49,51 @@ def merge_daily_game_summary(spark: SparkSession, folder: str) -> DataFrame:
     dates = distinct_dates(data.counts, utc_date("fetched_at"))
     store.samples.append_new(samples.samples_from(data.counts, data.games), new_label(), dates)
     return summary.refresh()
+
+
+def move_store_to_zone(
+    spark: SparkSession, folder: str, zone: str = "Europe/Stockholm"
+) -> DataFrame:
+    """Move the store to a local clock, catch up on that clock, and return all its samples."""
+    data = Dataset(spark, folder)
+    store = data.copy_of_store()
+    move_to_zone(store, zone)
+    moved, before = store.samples.read(), store.samples.begun()
+    catch_up(store, data.details, data.counts)
+    added = store.samples.written_in([each for each in store.samples.begun() if each not in before])
+    both = moved.withColumn("origin", F.lit("moved")).union(added.select("*", F.lit("added")))
+    return both.withColumnsRenamed({"sample_date": "local_date", "sample_hour": "local_hour"})
+
+
+def export_and_restore_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Carry the store through CSV files into an empty one, and return each restored game."""
+    files, restored = new_folder(spark, "export"), Store.working_copy(spark)
+    backup.export_store(Dataset(spark, folder).copy_of_store(), files)
+    backup.restore_store(restored, files)
+    tables = restored.games, restored.genres, restored.samples
+    return summaries.dossiers(*(table.read() for table in tables))
+
+
+def archive_landed_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all but the last week of responses, and return where each date's rows now lie."""
+    data, store = Dataset(spark, folder), Store.working_copy(spark)
+    store.land(with_origin(data.details, data.counts))
+    part = ["origin", "landing_date"]
+    before = store.landing.read().groupBy(part).agg(F.count("*").alias("rows_before"))
+    archive.archive_responses(store)
+    return before.join(archive.inventory(store), part)
+
+
+def roll_up_old_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """Summarise all but the last two weeks of samples, and return what the store then holds."""
+    rollup = Rollup(Dataset(spark, folder).copy_of_store())
+    rollup.run()
+    return rollup.rows()
+
+
+def remove_untracked_games(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the games that are not on the tracked list, and return where each game's rows lie."""
+    data = Dataset(spark, folder)
+    store = data.copy_of_store()
+    removal.remove_untracked(store, data.tracked_apps)
+    return removal.whereabouts(store)

@@ -8,7 +8,7 @@ from playtally.ingest.responses import usable_counts
 from playtally.ingest.rows import first_counts
 from playtally.reports.rollups import daily_totals, of_games
 from playtally.store import Store
-from playtally.store.table import REPLACE, REPLACE_DATES
+from playtally.store.table import REPLACE, REPLACE_DATES, new_label
 
 
 def samples_from(responses: DataFrame, games: DataFrame, zone: str = "UTC") -> DataFrame:
@@ -26,14 +26,15 @@ def date_totals(samples: DataFrame) -> DataFrame:
     )
 
 
-def reload_dates(store: Store, responses: DataFrame, zone: str = "UTC") -> DataFrame:
+def reload_dates(store: Store, responses: DataFrame, zone: str | None = None) -> DataFrame:
     """Rebuild each date that the count ``responses`` have a sample for, from them alone.
 
     The files of all other dates are not touched. Returns every date, before and after.
     """
-    before = store.samples.read()
-    store.samples.replace_dates(samples_from(responses, store.games.read(), zone))
-    replaced = store.samples.dates(store.samples.versions()[-1:])
+    table, label = store.samples.snapshot(), new_label()
+    before = table.read()
+    table.replace_dates(samples_from(responses, store.games.read(), store.clock(zone)), label)
+    replaced = store.samples.dates([each for each in store.samples.begun() if each.label == label])
     rows_before = before.groupBy("sample_date").agg(F.count("*").alias("rows_before"))
     compared = date_totals(store.samples.read()).join(rows_before, "sample_date", "left")
     return compared.select(
@@ -67,7 +68,8 @@ class DailySummary:
         and dates that were replaced are summarised anew.
         """
         covered = max((int(version.label) for version in self.table.versions()), default=0)
-        pending = [version for version in self.samples.versions() if version.number > covered]
+        later = [version for version in self.samples.begun() if version.number > covered]
+        pending = self.samples.versions(later)
         if not pending:
             return self.table.read()
         label, parts = str(pending[-1].number), self._as_parts(self.samples.written_in(pending))
@@ -75,8 +77,9 @@ class DailySummary:
             self.table.replace(self._add_up(parts), label)
         else:
             replacing = [version for version in pending if version.mode == REPLACE_DATES]
-            kept = self.table.read(self.samples.dates(pending) - self.samples.dates(replacing))
-            self.table.replace_dates(self._add_up(kept.unionByName(parts)), label)
+            touched = self.samples.dates(pending)
+            kept = self.table.read(touched - self.samples.dates(replacing))
+            self.table.replace_dates(self._add_up(kept.unionByName(parts)), label, touched)
         return self.table.read()
 
     @staticmethod

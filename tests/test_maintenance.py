@@ -3,11 +3,15 @@
 import random
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
+from playtally.ingest.batch import ingest
 from playtally.maintenance.catalogue import sync_genres, upsert_games
 from playtally.maintenance.compaction import compact, files_per_date
 from playtally.maintenance.samples import DailySummary, reload_dates
+from playtally.store.table import ConcurrentWriteError
+from tests.stopping import meanwhile
 from tests.tables import at, count, day, details, frame, game, sample, sorted_rows
 
 
@@ -24,16 +28,33 @@ def test_upsert_writes_the_merged_table_once(spark, store):
     assert len(store.games.versions()) == 2
 
 
-def test_sync_restores_a_genre_that_was_lost_to_a_key_collision(spark, store):
+def test_sync_gives_a_colliding_genre_its_key_only_once_that_is_free(spark, store):
     stored = [(103277221, 58738, "Action"), (1, 71248, "Old"), (2, 58738, None)]
     store.load(
         games=frame(spark, "game_information", [game(58738), game(71248)]),
         genres=frame(spark, "game_genres", stored),
     )
     responses = [details(1, 71248, genres=["Action"]), details(2, 5, genres=["Unstored"])]
+    collided = store.table("collided_genres", "game_id bigint, genre string")
     for _ in range(2):
         sync_genres(store, frame(spark, "raw_details", responses))
-        assert sorted_rows(store.genres.read()) == [stored[0], (103277221, 71248, "Action")]
+        assert sorted_rows(store.genres.read()) == stored[:1]
+        assert sorted_rows(collided.read()) == [(71248, "Action")]
+    sync_genres(store, frame(spark, "raw_details", [*responses, details(3, 58738)]))
+    assert sorted_rows(store.genres.read()) == [(103277221, 71248, "Action")]
+    assert collided.read().isEmpty()
+
+
+@pytest.mark.parametrize("job, name", [(upsert_games, "games"), (sync_genres, "genres")])
+def test_a_catalogue_update_fails_rather_than_lose_what_an_ingest_adds(spark, store, job, name):
+    def add_game() -> None:
+        arriving = frame(spark, "raw_details", [details(2, 2, genres=["X"])])
+        ingest(store, arriving, frame(spark, "raw_counts"))
+
+    table = getattr(store, name)
+    with meanwhile(table, add_game), pytest.raises(ConcurrentWriteError):
+        job(store, frame(spark, "raw_details", [details(1, 1)]))
+    assert sorted_rows(table.read(), "game_id") == [(2,)]
 
 
 def test_reload_replaces_whole_dates_and_no_others(spark, store):
@@ -97,6 +118,14 @@ def test_compaction_merges_fragmented_dates_only(store):
     assert table.read([day(1)]).inputFiles() == untouched
 
 
+def test_an_append_during_a_compaction_survives(store):
+    table, rows = store.samples, append_hourly(store, [0, 1], games=1)
+    with meanwhile(table, lambda: rows.extend(append_hourly(store, [2], games=1))):
+        compact(table)
+    assert sorted_rows(table.read()) == rows and len(rows) == 3
+    assert len(table.superseded_folders()) == 2
+
+
 def test_compaction_splits_a_large_date_and_then_leaves_it_alone(store):
     table, rows = store.samples, append_hourly(store, range(8), games=2000)
     target = table.files().select(F.sum("length")).first()[0] // 3 + 1

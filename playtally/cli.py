@@ -12,17 +12,24 @@ from pyspark.sql import DataFrame
 
 from playtally.ingest.batch import ingest
 from playtally.ingest.responses import with_origin
-from playtally.maintenance import catalogue, compaction, samples
+from playtally.ingest.retry import retry_counts
+from playtally.maintenance import archive, backup, catalogue, compaction, removal, samples
+from playtally.maintenance.rollup import Rollup
+from playtally.maintenance.zones import move_to_zone
 from playtally.plans.catch_up import catch_up
 from playtally.plans.dashboard import publish_reports
+from playtally.plans.list_cleaning import clean_list
 from playtally.plans.polling import Poller
-from playtally.plans.tracked_run import run_tracked_list
+from playtally.plans.recheck import recheck_details
+from playtally.plans.tracked_run import listed_ids, run_tracked_list
 from playtally.registry import all_queries
 from playtally.reports import charts
 from playtally.session import build_session
 from playtally.sources import services
 from playtally.sources.dataset import Dataset
 from playtally.store import Store
+from playtally.store.layout import WrongZoneError
+from playtally.store.table import ConcurrentWriteError
 from playtally.streaming.boards import GameDailyShare, LiveGameBoard
 from playtally.streaming.feeds import PriceChanges, RecordAlerts
 from playtally.streaming.ingest import StreamIngest
@@ -74,22 +81,24 @@ def _tally(result: DataFrame, *columns: str) -> None:
     result.groupBy(*columns).count().orderBy(*columns).show(truncate=False)
 
 
+def _limits(arguments: Arguments) -> dict:
+    names = ("timeout", "concurrent_requests", "requests_per_second")
+    return {name: getattr(arguments, name) for name in names}
+
+
 def _track(arguments: Arguments) -> None:
     """Poll both services for every id of a CSV list and store what is new."""
-    limits = {
-        "timeout": arguments.timeout,
-        "concurrent_requests": arguments.concurrent_requests,
-        "requests_per_second": arguments.requests_per_second,
-    }
+    limits = _limits(arguments)
+    options = {"zone": arguments.zone, "skip_stored_details": arguments.skip_stored_details}
     both = (
         services.details_service(arguments.details_url, **limits),
         services.count_service(arguments.count_url, os.environ.get(KEY_VARIABLE), **limits),
     )
     if arguments.hourly:
-        Poller(_store(arguments), arguments.list, *both, arguments.zone).start().awaitTermination()
+        Poller(_store(arguments), arguments.list, *both, **options).start().awaitTermination()
         return
     report = run_tracked_list(
-        build_session(), arguments.list, arguments.store, *both, arguments.zone, arguments.run
+        build_session(), arguments.list, arguments.store, *both, run=arguments.run, **options
     )
     _tally(report, "game_outcome", "sample_outcome")
 
@@ -97,6 +106,7 @@ def _track(arguments: Arguments) -> None:
 def _load(arguments: Arguments) -> None:
     """Start a store from the Parquet tables of an existing tracker."""
     store, data = _store(arguments), Dataset(build_session(), arguments.data)
+    store.clock(arguments.zone)
     store.load(games=data.games, genres=data.genres, samples=data.samples)
 
 
@@ -111,7 +121,8 @@ def _ingest(arguments: Arguments) -> None:
 def _catch_up(arguments: Arguments) -> None:
     """Add landed responses as the hourly runs that are due, and show the latest runs."""
     store, data = _store(arguments), _responses(arguments)
-    log = catch_up(store, data.details, data.counts, until=datetime.now(timezone.utc))
+    further = (data.details, data.counts) if arguments.responses else ()
+    log = catch_up(store, *further, until=datetime.now(timezone.utc), zone=arguments.zone)
     _deliver(log.orderBy("run_at", ascending=False), arguments)
 
 
@@ -150,21 +161,70 @@ def _reload(arguments: Arguments) -> None:
 def _compact(arguments: Arguments) -> None:
     """Merge the small files of a store, and list the folders that may be expired."""
     store = _store(arguments)
-    for table in (store.games, store.genres, store.samples, store.rejects):
+    for table in (store.games, store.genres, store.samples, store.rejects, store.landing):
         compaction.compact(table, arguments.file_mb * 2**20)
         for folder in table.superseded_folders():
             print(folder)
 
 
+def _retry(arguments: Arguments) -> None:
+    """Ingest quarantined counts whose game has arrived since."""
+    _tally(retry_counts(_store(arguments)), "outcome")
+
+
+def _recheck(arguments: Arguments) -> None:
+    """Ask for the details of every listed id, and report where the catalogue is stale."""
+    store = _store(arguments)
+    service = services.details_service(arguments.details_url, **_limits(arguments))
+    _tally(recheck_details(store, service, listed_ids(store, arguments.list)), "outcome")
+
+
+def _clean_list(arguments: Arguments) -> None:
+    """Write a list without the entries that cannot be polled or only waste requests."""
+    data = Dataset(build_session(), arguments.data)
+    findings = clean_list(arguments.list, data.details, data.counts, data.games, arguments.to)
+    _tally(findings, "finding")
+
+
+def _remove_untracked(arguments: Arguments) -> None:
+    """Move the games that a CSV list does not name to the store's archive."""
+    store = _store(arguments)
+    removal.remove_untracked(store, listed_ids(store, arguments.list))
+    _tally(removal.whereabouts(store), "outcome")
+
+
+def _archive(arguments: Arguments) -> None:
+    """Move old responses from the landing table to the archive."""
+    archive.archive_responses(_store(arguments), arguments.keep_days)
+
+
+def _roll_up(arguments: Arguments) -> None:
+    """Replace old samples by summaries that give the same four charts."""
+    Rollup(_store(arguments)).run(arguments.keep_days)
+
+
+def _move_zone(arguments: Arguments) -> None:
+    """Move a store from UTC to a local clock, for good."""
+    move_to_zone(_store(arguments), arguments.to)
+
+
+def _export(arguments: Arguments) -> None:
+    """Write games, genres and samples as CSV files."""
+    backup.export_store(_store(arguments), arguments.to)
+
+
+def _restore(arguments: Arguments) -> None:
+    """Add the rows of exported CSV files to a store."""
+    rejects = backup.restore_store(_store(arguments), arguments.files, arguments.zone)
+    _tally(rejects, "table_name", "reason")
+
+
 def _chart(arguments: Arguments) -> None:
     """Compute one chart, optionally for some game names or genres only."""
-    data, only = Dataset(build_session(), arguments.data), arguments.only
-    builders = {
-        "hour": lambda: charts.hourly_profile(data.games, data.samples, only),
-        "game": lambda: charts.game_daily_share(data.games, data.samples, only),
-        "weekday": lambda: charts.weekday_profile(data.games, data.samples, only),
-        "genre": lambda: charts.genre_totals(data.games, data.genres, data.samples, only),
-    }
+    data = Dataset(build_session(), arguments.data)
+    history = Rollup(Store(data.spark, data.folder)).history(data.samples)
+    genres = data.genres if arguments.chart == "genre" else None
+    builders = charts.builders(data.games, genres, *history, arguments.only)
     _deliver(builders[arguments.chart](), arguments)
 
 
@@ -180,17 +240,22 @@ def _queries(arguments: Arguments) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    store, data, responses, zone, output = (
-        argparse.ArgumentParser(add_help=False) for _ in range(5)
+    store, data, responses, zone, output, listed, asking = (
+        argparse.ArgumentParser(add_help=False) for _ in range(7)
     )
     store.add_argument("--store", required=True, help="folder of the store")
     data.add_argument("--data", required=True, help="a store, or a folder of <table>.parquet")
     responses.add_argument(
         "--responses", help="folder with raw_details and raw_counts; default: the store's landing"
     )
-    zone.add_argument("--zone", type=_zone, default="UTC", help="time zone of the samples' slots")
+    zone.add_argument("--zone", type=_zone, help="clock of a new store; an old one keeps its own")
     output.add_argument("--output", help="write the whole result as Parquet to this new folder")
     output.add_argument("--rows", type=int, default=40, help="rows to show without --output")
+    listed.add_argument("--list", required=True, help="CSV file with a column named appid")
+    asking.add_argument("--details-url", required=True)
+    asking.add_argument("--timeout", type=float, default=10, help="seconds per request")
+    asking.add_argument("--concurrent-requests", type=int, default=4)
+    asking.add_argument("--requests-per-second", type=float, default=10, help="0 for no limit")
 
     parser = argparse.ArgumentParser(prog="playtally", description="Track game player counts.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -201,20 +266,18 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    track = command("track", _track, store, zone)
-    track.add_argument("--list", required=True, help="CSV file with a column named appid")
-    track.add_argument("--details-url", required=True)
+    track = command("track", _track, store, zone, listed, asking)
     track.add_argument("--count-url", required=True, help=f"needs a key in ${KEY_VARIABLE}")
-    track.add_argument("--timeout", type=float, default=10, help="seconds per request")
-    track.add_argument("--concurrent-requests", type=int, default=4)
-    track.add_argument("--requests-per-second", type=float, default=10, help="0 for no limit")
+    track.add_argument(
+        "--skip-stored-details", action="store_true", help="ask for details of new games only"
+    )
     repetition = track.add_mutually_exclusive_group()
     repetition.add_argument("--hourly", action="store_true", help="repeat at every full UTC hour")
     repetition.add_argument("--run", help="name of this run; repeat it to resume a stopped run")
 
-    command("load", _load, store, data)
+    command("load", _load, store, data, zone)
     command("ingest", _ingest, store, responses, zone)
-    command("catch-up", _catch_up, store, responses, output)
+    command("catch-up", _catch_up, store, responses, zone, output)
     stream = command("stream", _stream, store, zone)
     stream.add_argument("job", choices=[StreamIngest.name, *LIVE_VIEWS])
     stream.add_argument("--every", help="an interval like '1 hour'; default: stop when caught up")
@@ -223,6 +286,16 @@ def _parser() -> argparse.ArgumentParser:
     command("update-catalogue", _update_catalogue, store, responses)
     command("reload", _reload, store, responses, zone, output)
     command("compact", _compact, store).add_argument("--file-mb", type=int, default=128)
+    command("retry", _retry, store)
+    command("recheck", _recheck, store, listed, asking)
+    new_folder = {"required": True, "help": "a new folder"}
+    command("clean-list", _clean_list, data, listed).add_argument("--to", **new_folder)
+    command("remove-untracked", _remove_untracked, store, listed)
+    command("archive", _archive, store).add_argument("--keep-days", type=int, default=7)
+    command("roll-up", _roll_up, store).add_argument("--keep-days", type=int, default=14)
+    command("move-zone", _move_zone, store).add_argument("--to", type=_zone, required=True)
+    command("export", _export, store).add_argument("--to", **new_folder)
+    command("restore", _restore, store, zone).add_argument("--files", required=True)
 
     chart = command("chart", _chart, data, output)
     chart.add_argument("chart", choices=["hour", "game", "weekday", "genre"])
@@ -243,3 +316,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         arguments.action(arguments)
     except services.MissingKeyError as error:
         parser.exit(1, f"{error} Set {KEY_VARIABLE}.\n")
+    except (WrongZoneError, ConcurrentWriteError) as error:
+        parser.exit(1, f"{error}\n")

@@ -4,20 +4,25 @@ A response belongs to the run at the first full UTC hour at or after its landing
 of runs one by one would cost thousands of small jobs. Their only interactions are that a game must
 be known before its counts are, and that the first count takes the slot, and ``HOUR_BY_HOUR``
 states both as a join and an ordering.
+
+A reply is stamped when it arrives but shows only once its landing is finished, and by then its run
+may be over. So each catch-up notes which landings it has seen, and gives such stragglers to the
+first run that is still open.
 """
 
 from dataclasses import replace
-from datetime import datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions import clock
 from playtally.ingest.batch import HOUR_BY_HOUR, Batch, checked_batch
-from playtally.ingest.responses import with_origin
-from playtally.runtime import staging, together
-from playtally.schemas import SLOT
+from playtally.ingest.responses import of_origin
+from playtally.runtime import no_rows, staging, together
+from playtally.schemas import COUNTS, DETAILS, RESPONSE, SLOT
 from playtally.store import Store, Table
+from playtally.store.table import APPEND
 
 RUN_LOG = (
     "run_at timestamp, responses bigint, games_added bigint, samples_added bigint, "
@@ -31,42 +36,76 @@ def run_log(store: Store) -> Table:
 
 
 def catch_up(
-    store: Store, details: DataFrame, counts: DataFrame, until: datetime | None = None
+    store: Store,
+    details: DataFrame | None = None,
+    counts: DataFrame | None = None,
+    until: datetime | None = None,
+    zone: str | None = None,
 ) -> DataFrame:
     """Apply the runs after the last finished one, and return the whole log.
 
-    With ``until``, runs after that moment are not due yet. Pass the current time while responses
-    are still landing, so that no hour is closed before it is over.
+    The responses are those in the store's landing, and any further ``details`` and ``counts``.
+    Samples follow the store's ``clock``, which must agree with ``zone`` if that is given. With
+    ``until``, exactly the runs up to that moment are due, with or without responses. Pass the
+    current time while responses are still landing, so that no hour is closed before it is over.
     """
-    spark, log = store.spark, run_log(store)
+    spark, log, zone = store.spark, run_log(store), store.clock(zone)
     finished = log.read().select(F.max(clock.epoch_hour("run_at"))).first()[0]
-    due = F.lit(True)
-    if finished is not None:
-        due &= F.col("landed_at") > clock.start_of(F.lit(finished).cast("bigint"))
-    if until is not None:
-        full_hour = until.astimezone(timezone.utc).replace(minute=0, second=0, microsecond=0)
-        due &= F.col("landed_at") <= full_hour
-    details, counts = details.where(due), counts.where(due)
-
-    run = HOUR_BY_HOUR.turn()
-    first, last = with_origin(details, counts).select(F.min(run), F.max(run)).first()
-    if last is None:
+    first = None if finished is None else finished + 1
+    last = None if until is None else int(until.timestamp()) // clock.SECONDS_PER_HOUR
+    if None not in (first, last) and last < first:
         return log.read()
-    runs = spark.range(first if finished is None else finished + 1, last + 1).toDF("turn")
 
     # The log is written last. Until then a retry gets the same label and sees the same store.
     label = "runs-from-start" if finished is None else f"runs-after-{finished}"
-    games = store.games.read(without=label)
-    with checked_batch(games, details, counts, HOUR_BY_HOUR) as batch, staging(spark) as stage:
+    unseen = store.table("run_log_unseen_landings", "number bigint")
+    landed, still_unseen = _landed(store, finished, unseen.read(without=label))
+    run = HOUR_BY_HOUR.turn()
+
+    def due(origin: str, further: DataFrame | None) -> DataFrame:
+        rows = no_rows(spark, RESPONSE) if further is None else further
+        rows = rows if first is None else rows.where(run >= first)
+        rows = rows.unionByName(of_origin(landed, origin).select(rows.columns))
+        return rows if last is None else rows.where(run <= last)
+
+    games, responses = store.games.read(without=label), (due(DETAILS, details), due(COUNTS, counts))
+    in_turn = replace(HOUR_BY_HOUR, turn=lambda: F.greatest(run, F.lit(first)))
+    with checked_batch(games, *responses, in_turn, zone) as batch, staging(spark) as stage:
         taken = store.samples.read(batch.dates, without=label)
         added = batch.samples.join(taken, list(SLOT), "left_anti")
         batch = replace(batch, samples=stage(added.select(*SLOT, "player_count", "turn")))
         tally, _ = together(spark, lambda: stage(_tally(batch)), lambda: batch.write(store, label))
-        entries = runs.join(tally, "turn", "left").fillna(0)
-        log.append(entries.withColumn("run_at", clock.start_of(F.col("turn"))), label)
+        ends = F.coalesce(F.lit(first), F.min("turn")), F.coalesce(F.lit(last), F.max("turn"))
+        first, last = tally.select(*ends).first()
+        if None not in (first, last):
+            unseen.replace(spark.createDataFrame(still_unseen, "bigint").toDF("number"), label)
+            entries = spark.range(first, last + 1).toDF("turn").join(tally, "turn", "left")
+            log.append(entries.fillna(0).withColumn("run_at", clock.start_of(F.col("turn"))), label)
     return log.read()
 
 
+def _landed(store: Store, finished: int | None, unseen: DataFrame) -> tuple[DataFrame, list[int]]:
+    """The landed responses that no run has had, and the numbers of the landings still to come.
+
+    Such a list names the landings that are not finished yet, and ends with the next free number.
+    """
+    landing, numbers = store.landing, {row.number for row in unseen.collect()}
+    begun, horizon = landing.begun(), max(numbers, default=0)
+    fresh = [each for each in begun if each.number in numbers or each.number >= horizon]
+    fresh = [each for each in fresh if each.mode == APPEND]
+    shown = landing.versions(fresh)
+    to_come = [each.number for each in {*fresh} - {*shown}]
+    to_come.append(1 + max((each.number for each in begun), default=0))
+    if finished is None:
+        return landing.read(), to_come
+
+    since = date(1970, 1, 1) + timedelta(days=finished // clock.HOURS_PER_DAY)
+    days = range((datetime.now(timezone.utc).date() - since).days + 2)
+    recent = landing.read([since + timedelta(days=number) for number in days])
+    is_over = HOUR_BY_HOUR.turn() <= finished
+    return recent.where(~is_over).union(landing.written_in(shown).where(is_over)), to_come
+
+
 def _tally(batch: Batch) -> DataFrame:
     """The figures of each run that had responses, for a batch whose samples all find free slots."""
     responses = batch.responses.select(

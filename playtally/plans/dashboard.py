@@ -5,6 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtally.maintenance.rollup import Rollup
 from playtally.reports import charts
 from playtally.runtime import together
 from playtally.store import Store
@@ -24,14 +25,10 @@ def publish_reports(store: Store) -> dict[str, DataFrame]:
 
     Each table of the store is read once, so all four reports show the same state. They are read
     in the reverse of the order in which ingest writes, so no sample lacks its game or genres.
+    Samples that were rolled up count through their summaries.
     """
-    samples, games, genres = store.samples.read(), store.games.read(), store.genres.read()
-    builders = {
-        "hour": partial(charts.hourly_profile, games, samples),
-        "game": partial(charts.game_daily_share, games, samples),
-        "weekday": partial(charts.weekday_profile, games, samples),
-        "genre": partial(charts.genre_totals, games, genres, samples),
-    }
+    history = Rollup(store).history()
+    builders = charts.builders(store.games.read(), store.genres.read(), *history)
 
     def refresh(name: str) -> DataFrame:
         return publish(builders[name](), store.path(f"reports/{name}"))

@@ -1,40 +1,62 @@
 """Keep a store current without an outside scheduler: poll at every full hour, then ingest."""
 
+import logging
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playtally.functions.clock import SECONDS_PER_HOUR
+from playtally.functions import clock
+from playtally.plans.tracked_run import ask_both, listed_ids
 from playtally.schemas import COUNTS, DETAILS
-from playtally.sources.services import Service, fetch, fetch_missing_details
-from playtally.sources.tracked_list import distinct_ids, read_tracked_list
-from playtally.store import Store
+from playtally.sources.services import Service
+from playtally.store import Store, Table
 from playtally.streaming.ingest import StreamIngest
 
+logger = logging.getLogger(__name__)
+
+
+def poll_log(store: Store) -> Table:
+    """One row per hour since the first poll. Each is ``done``, ``overran`` or ``missed``."""
+    return store.table("poll_log", "hour_start timestamp, outcome string, seconds double")
+
 
 @dataclass(frozen=True)
 class Poller:
-    """Polls the ids of the CSV list at ``list_path``, which is read anew for every poll."""
+    """Polls the ids of the CSV list at ``list_path``, which is read anew for every poll.
+
+    ``now`` gives the epoch seconds, and is looked at in the interval ``every``.
+    """
 
     store: Store
     list_path: str
     details_service: Service
     count_service: Service
-    zone: str = "UTC"
+    zone: str | None = None
+    skip_stored_details: bool = False
+    now: Callable[[], float] = time.time
+    every: str = "1 hour"
 
     def poll(self, hour: int) -> None:
-        """Land the replies for one epoch hour and pass them to the streaming ingest.
+        """Land the replies for one epoch hour, pass them to the streaming ingest, and log that.
 
         Polling the same hour again, as after a restart, asks only for ids that have no reply yet.
         """
-        run, landing = f"poll-{hour}", self.store.landing
-        ids = distinct_ids(read_tracked_list(self.store.spark, self.list_path))
-        fetch_missing_details(self.details_service, ids, self.store.games.read(), landing, run)
-        fetch(self.count_service, ids, landing, run)
-        StreamIngest(self.store, self.zone).drain()
+        if self.has_polled(hour):
+            return
+        started, job = self.now(), StreamIngest(self.store, self.store.clock(self.zone))
+        ids = listed_ids(self.store, self.list_path)
+        both = self.details_service, self.count_service
+        ask_both(self.store, ids, *both, f"poll-{hour}", self.skip_stored_details)
+        job.drain()
+        self._log(hour, started, self.now())
+
+    def has_polled(self, hour: int) -> bool:
+        """Whether the poll of an epoch hour is complete."""
+        return poll_log(self.store).has(str(hour))
 
     def start(self) -> StreamingQuery:
         """Poll now and then at every full UTC hour, until the returned query is stopped.
@@ -46,12 +68,28 @@ class Poller:
         ticks = self.store.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
         return (
             ticks.writeStream.foreachBatch(self._on_tick)
-            .trigger(processingTime="1 hour")
+            .trigger(processingTime=self.every)
             .start(checkpointLocation=self.store.path("progress/poller"))
         )
 
     def _on_tick(self, tick: DataFrame, number: int) -> None:
-        self.poll(int(time.time()) // SECONDS_PER_HOUR)
+        self.poll(int(self.now()) // clock.SECONDS_PER_HOUR)
+
+    def _log(self, hour: int, started: float, ended: float) -> None:
+        log = poll_log(self.store)
+        earlier = (each for each in reversed(log.begun()) if log.versions([each]))
+        first = min(hour, next((int(each.label) + 1 for each in earlier), hour))
+        overran = ended // clock.SECONDS_PER_HOUR > started // clock.SECONDS_PER_HOUR
+        if overran or first < hour:
+            message = "%d hours went without a poll, and this one took %.0f seconds. See poll_log."
+            logger.warning(message, hour - first, ended - started)
+        is_own = F.col("id") == hour
+        entries = self.store.spark.range(first, hour + 1, numPartitions=1).select(
+            clock.start_of(F.col("id")).alias("hour_start"),
+            F.when(is_own, "overran" if overran else "done").otherwise("missed").alias("outcome"),
+            F.when(is_own, ended - started).alias("seconds"),
+        )
+        log.append(entries, str(hour))
 
 
 def polling_summary(store: Store) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.ingest.batch import ingest
+from playtally.runtime import checkpointed, together
 from playtally.schemas import COUNTS, DETAILS
 from playtally.sources.services import Service, fetch, fetch_missing_details
-from playtally.sources.tracked_list import distinct_ids, read_tracked_list
+from playtally.sources.tracked_list import distinct_ids, read_records
 from playtally.store import Store
 from playtally.store.table import new_label, publish
 
@@ -21,8 +22,9 @@ def run_tracked_list(
     store_folder: str,
     details_service: Service,
     count_service: Service,
-    zone: str = "UTC",
+    zone: str | None = None,
     run: str | None = None,
+    skip_stored_details: bool = False,
 ) -> DataFrame:
     """Poll every id of the CSV list at ``list_path`` once and add the results to the store.
 
@@ -30,13 +32,11 @@ def run_tracked_list(
     id is reported there and affects no other. To resume a stopped run, pass its name as ``run``.
     """
     run = f"run-{run or new_label()}"
-    ids = distinct_ids(read_tracked_list(spark, list_path))
     store = Store(spark, store_folder)
-    store.create()
+    zone = store.clock(zone)
+    ids, _ = together(spark, lambda: listed_ids(store, list_path), store.create)
 
-    earlier_games = store.games.read(without=run)
-    details = fetch_missing_details(details_service, ids, earlier_games, store.landing, run)
-    counts = fetch(count_service, ids, store.landing, run)
+    details, counts = ask_both(store, ids, details_service, count_service, run, skip_stored_details)
     ingest(store, details, counts, zone=zone, label=run)
 
     tally = Observation()
@@ -48,6 +48,37 @@ def run_tracked_list(
     return report
 
 
+def listed_ids(store: Store, list_path: str) -> DataFrame:
+    """Parse a CSV list once, and return its ids. Other entries go to ``bad_list_entries``."""
+    records = checkpointed(read_records(store.spark, list_path).drop("place"))
+    tally = Observation()
+    bad = records.where(F.col("appid").isNull()).observe(tally, F.count("*").alias("entries"))
+    publish(bad.drop("appid"), store.path("bad_list_entries"))
+    if tally.get["entries"]:
+        logger.warning("%s has %s without an id. See bad_list_entries.", list_path, tally.get)
+    return distinct_ids(records)
+
+
+def ask_both(
+    store: Store,
+    ids: DataFrame,
+    details_service: Service,
+    count_service: Service,
+    run: str,
+    skip_stored_details: bool = False,
+) -> tuple[DataFrame, DataFrame]:
+    """Land the details of ``ids`` and then their counts, and return both.
+
+    ``skip_stored_details`` halves the requests, but no change to a stored game is then ever seen.
+    """
+    if skip_stored_details:
+        stored = store.games.read(without=run)
+        details = fetch_missing_details(details_service, ids, stored, store.landing, run)
+    else:
+        details = fetch(details_service, ids, store.landing, run)
+    return details, fetch(count_service, ids, store.landing, run)
+
+
 def _outcomes(ids: DataFrame, store: Store, run: str) -> DataFrame:
     """Tell each id's fate from what the run has written."""
 

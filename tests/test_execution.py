@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from playtally.ingest import responses
 from playtally.ingest.batch import checked_batch
+from playtally.plans.catch_up import catch_up
 from playtally.registry import all_queries
 from playtally.reports import charts
 from playtally.sources.dataset import Dataset
@@ -73,6 +74,32 @@ def test_ingest_reduces_counts_before_their_only_shuffle(data):
         assert re.search("Exchange .*\n.*WindowGroupLimit .*Partial", plan_of(batch.samples))
 
 
+def test_ingest_reads_the_counts_in_one_pass(spark, data, store):
+    seen = spark.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    watched = data.counts.mapInArrow(tally, data.counts.schema)
+    catch_up(store, data.details, watched)
+    assert seen.value == data.counts.count()
+
+
+def test_the_hour_chart_sums_samples_before_it_joins_them(harsh, data):
+    plan = plan_of(charts.hourly_profile(data.games, data.samples))
+    assert re.search(r"Join(.*\n)+.*HashAggregate\(keys=\[game_id#\d+L, sample_hour", plan)
+
+
+@pytest.mark.parametrize(
+    "name", ["publisher_totals", "genre_share_by_day", "audience_change_breakdown"]
+)
+def test_the_samples_are_scanned_once(harsh, data, name):
+    plan = plan_of(all_queries()[name](harsh, data.folder))
+    assert len(re.findall(r"FileScan parquet \[[^]]*player_count", plan)) == 1
+
+
 def test_ingest_leaves_a_hot_app_in_place_even_without_a_broadcast(harsh):
     rows = [count(seq, 1 if seq % 2 else seq + 2, 5) for seq in range(4000)]
     counts = frame(harsh, "raw_counts", rows).repartition(8)

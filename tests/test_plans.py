@@ -2,18 +2,24 @@
 
 import time
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
 from playtally.definitions import definition
+from playtally.ingest.responses import with_origin
 from playtally.plans.catch_up import catch_up, run_log
 from playtally.plans.dashboard import chart_points, publish_reports
-from playtally.plans.polling import Poller, polling_summary
+from playtally.plans.list_cleaning import clean_list
+from playtally.plans.polling import Poller, poll_log, polling_summary
+from playtally.plans.recheck import recheck_details
 from playtally.plans.tracked_run import run_tracked_list
 from playtally.sources import services
 from playtally.sources.dataset import Dataset
+from playtally.sources.transport import Reply
+from playtally.streaming.feeds import PriceChanges
 from tests.awkward_data import START
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, duck
 from tests.stopping import Stopped, stop_before_writing
 from tests.tables import at, count, day, details, frame, game, sample, sorted_rows
 
@@ -46,27 +52,56 @@ def test_a_run_reports_every_id_even_when_resumed(spark, store, tmp_path):
 
     nothing = (None, None, None)
     assert sorted_rows(run_tracked_list(*arguments, run="monday")) == [
-        (1, "known", "added", day(0), 0, 10, None, None),
-        (2, "known", "slot_taken", *nothing, None, None),
-        (3, "known", "failed", *nothing, None, "no_count"),
+        (1, "known", "added", day(0), 0, 10, "fetch_failed", None),
+        (2, "known", "slot_taken", *nothing, "fetch_failed", None),
+        (3, "known", "failed", *nothing, "fetch_failed", "no_count"),
         (4, "added", "added", day(0), 0, 0, None, None),
         (5, "failed", "unknown_game", *nothing, "out_of_range", "unknown_game"),
         (6, "failed", "unknown_game", *nothing, "fetch_failed", "fetch_failed"),
     ]
     assert sorted_rows(store.genres.read(), "game_id", "genre") == [(4, "X")]
-    assert store.landing.read().count() == 3 + 6
+    assert store.landing.read().count() == 6 + 6
+    assert sorted_rows(store.table("bad_list_entries", "appid_text string").read()) == [("tbd",)]
 
 
-def test_polls_follow_the_list_and_do_not_repeat_an_hour(spark, store, tmp_path):
+def test_polls_follow_the_list_and_may_skip_stored_details(spark, store, tmp_path):
     for hour, appids in [(0, [1]), (0, [1]), (1, [1, 2, 3])]:
         counts = [count(0, appid, 10 * appid + hour, at(hour)) for appid in (1, 2)]
         both = recorded_services(spark, [details(0, 1), details(0, 2)], counts)
-        Poller(store, write_list(tmp_path, *appids), *both).poll(hour)
+        Poller(store, write_list(tmp_path, *appids), *both, skip_stored_details=True).poll(hour)
     assert sorted_rows(store.samples.read(), "player_count") == [(10,), (11,), (21,)]
     summary = sorted_rows(polling_summary(store))
     assert summary == [(1, 1, 2, 0, 2), (2, 1, 1, 0, 1), (3, 1, 1, 2, 0)]
 
 
+def test_the_running_poller_sees_a_new_price_and_logs_lost_time(spark, store, tmp_path):
+    price_file, moments = tmp_path / "cents", [0, 0, 7300, 7300, 7300, 7400]
+
+    def now() -> float:
+        """The first poll takes two hours, and meanwhile the price is halved."""
+        price_file.write_text("500" if moments[0] else "1000")
+        return moments.pop(0) if len(moments) > 1 else moments[0]
+
+    def transport(request):
+        data = '{"1":{"success":true,"data":{"price_overview":{"final":%s}}}}'
+        return Reply(200, data % price_file.read_text())
+
+    limits = {"transport": transport, "requests_per_second": 100}
+    both = services.details_service("", **limits), services.count_service("", "made-up", **limits)
+    poller = Poller(store, write_list(tmp_path, 1), *both, now=now, every="100 milliseconds")
+    query, deadline = poller.start(), time.monotonic() + 180
+    try:
+        while not poller.has_polled(2) and time.monotonic() < deadline:
+            query.awaitTermination(1)
+    finally:
+        query.stop()
+    log = [row[1:] for row in sorted_rows(poll_log(store).read())]
+    assert log == [("overran", 7300), ("missed", None), ("done", 100)]
+    feed = PriceChanges(store, store.games.read())
+    feed.drain()
+    assert sorted_rows(feed.result(), "old_price", "new_price") == [(10, 5)]
+
+
 def test_the_poller_polls_at_once_and_then_waits(spark, store, tmp_path):
     both = recorded_services(spark, [details(0, 1)], [count(0, 1, 7)])
     query = Poller(store, write_list(tmp_path, 1), *both).start()
@@ -90,12 +125,69 @@ def test_catching_up_in_parts_and_with_a_stop_gives_the_same_log(spark, awkward_
     assert max(sorted_rows(until(2.9), "run_at")) == (START + timedelta(hours=2),)
     with stop_before_writing(run_log(store)), pytest.raises(Stopped):
         until(20)
+    statement = definition("hourly_runs_catch_up")
+    busy = len(duck(awkward_dir).sql(statement))
     for _ in range(2):
-        assert_matches_sql(until(1000), definition("hourly_runs_catch_up"), awkward_dir)
+        log = until(1000).orderBy("run_at")
+        assert_matches_sql(log.limit(busy), statement, awkward_dir)
+    idle = sorted_rows(log)[busy:]
+    assert idle[-1][0] == START + timedelta(hours=1000) and not any(any(row[1:]) for row in idle)
     added = run_log(store).read().groupBy().sum("samples_added").first()[0]
     assert store.samples.read().count() == data.samples.count() + added
 
 
+def test_a_response_that_shows_after_its_run_goes_to_the_next(spark, store):
+    def land(*rows) -> None:
+        store.land(with_origin(frame(spark, "raw_details"), frame(spark, "raw_counts", rows)))
+
+    store.load(games=frame(spark, "game_information", [game(1), game(2)]))
+    land(count(1, 2, 20, at(0, 50)))
+    (marker,) = Path(store.landing.path).glob("version=*/_SUCCESS")
+    marker.unlink()
+    land(count(2, 1, 10, at(0, 40)), count(3, 1, 30, at(2, 30)))
+    catch_up(store, until=at(1, 5))
+    marker.touch()
+    catch_up(store, until=at(2, 5))
+    log = sorted_rows(catch_up(store, until=at(4)), "run_at", "responses", "players_added")
+    assert log == [(at(1), 1, 10), (at(2), 1, 20), (at(3), 1, 30), (at(4), 0, 0)]
+
+
+def test_every_recheck_asks_again_and_changes_no_game(spark, store):
+    stored = [game(1, "A", price="5.00"), game(2)]
+    store.load(games=frame(spark, "game_information", stored))
+    replies = [details(1, 1, name="a", genres=["X"]), details(2, 2, genres=[None]), details(3, 3)]
+    service, _ = recorded_services(spark, replies, [])
+    entries = frame(spark, "tracked_apps", [(n, n % 4 + 1, None) for n in range(6)])
+    for _ in range(2):
+        assert sorted_rows(recheck_details(store, service, entries)) == [
+            (1, "changed", ["game_name", "price", "genres"], 5, 0, None),
+            (2, "unchanged", [], 0, 0, None),
+            (3, "new", [], None, 0, None),
+            (4, "failed", [], None, None, "fetch_failed"),
+        ]
+    assert store.landing.read().count() == 8 and sorted_rows(store.games.read()) == stored
+
+
+def test_cleaning_a_list_drops_only_what_the_services_have_refused(spark, tmp_path):
+    path = write_list(tmp_path, 4, "tbd", 4, 1, 2, 3)
+    refused = [details(n, n, status=status) for n, status in [(1, 404), (3, 429), (4, 404)]]
+    tables = (
+        frame(spark, "raw_details", refused),
+        frame(spark, "raw_counts", [count(1, 2, None), count(2, 3, 5, status=503)] * 2),
+        frame(spark, "game_information", [game(4)]),
+    )
+    findings = sorted_rows(clean_list(path, *tables, str(tmp_path / "out")))
+    assert findings[0] == (1, 4, "ok", 1, 1) and findings[-1] == (6, 3, "ok", 2, 2)
+    assert sorted_rows(spark.read.parquet(f"{tmp_path}/out/dropped").drop("description")) == [
+        (2, "tbd", "bad_id"),
+        (3, "4", "repeated"),
+        (4, "1", "no_details"),
+        (5, "2", "no_counts"),
+    ]
+    (cleaned,) = tmp_path.glob("out/cleaned/*.csv")
+    assert cleaned.read_text() == "appid,description\n4,\n3,\n"
+
+
 def test_a_refresh_replaces_the_published_reports(spark, store):
     store.load(
         games=frame(spark, "game_information", [game(1, "A")]),

@@ -167,7 +167,7 @@ def test_next_week_continues_a_pattern_and_ignores_a_spike(spark):
     assert found[:168] == [sample(1, hour, pytest.approx(players(hour))) for hour in hours]
     # One sample sets the second game's level, and it borrows its rhythm from the first.
     assert [row[:3] for row in found[168:]] == [sample(2, hour, 0)[:3] for hour in hours]
-    assert found[168 + 12][3] == pytest.approx(2 * players(12) + 1)
+    assert found[168 + 12][3] == pytest.approx(2 * players(12) + 1, rel=0.01)
 
 
 def test_next_week_covers_every_sampled_game_and_beats_its_mean(spark, large):

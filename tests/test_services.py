@@ -135,7 +135,7 @@ def test_an_http_error_is_a_reply_that_does_not_echo_the_key(monkeypatch):
 
 @pytest.mark.parametrize("key", ["1", "d", "twelve-chars", "0123456789abcdef" * 2])
 def test_no_transport_lands_a_key_of_any_length_and_counts_stay_usable(spark, store, key):
-    plain, chatty = count_body(1101), '{"asked":"key=%s","response":{"player_count":11}}'
+    plain, chatty = count_body(1101), '{"query":"key=%s","response":{"player_count":11}}'
     bodies = {"1": (403, f"no {key}!"), "2": (200, plain), "3": (200, chatty % key)}
     service = services.count_service(
         URL, key, transport=lambda request: Reply(*bodies[request.params["appid"]])

@@ -11,7 +11,7 @@ from zoneinfo import available_timezones
 from pyspark.sql import DataFrame
 
 from playtally.ingest.batch import ingest
-from playtally.ingest.responses import with_origin
+from playtally.ingest.responses import of_origin, with_origin
 from playtally.ingest.retry import retry_counts
 from playtally.maintenance import archive, backup, catalogue, compaction, removal, samples
 from playtally.maintenance.rollup import Rollup
@@ -24,6 +24,7 @@ from playtally.plans.recheck import recheck_details
 from playtally.plans.tracked_run import listed_ids, run_tracked_list
 from playtally.registry import all_queries
 from playtally.reports import charts
+from playtally.schemas import COUNTS, DETAILS
 from playtally.session import build_session
 from playtally.sources import services
 from playtally.sources.dataset import Dataset
@@ -113,7 +114,9 @@ def _load(arguments: Arguments) -> None:
 def _ingest(arguments: Arguments) -> None:
     """Add landed responses to a store as one batch."""
     store, data = _store(arguments), _responses(arguments)
-    label = ingest(store, data.details, data.counts, zone=arguments.zone)
+    live = (of_origin(store.landing.read(), origin) for origin in (DETAILS, COUNTS))
+    responses = (data.details, data.counts) if arguments.responses else live
+    label = ingest(store, *responses, zone=arguments.zone)
     for name in ("games", "genres", "samples", "rejects"):
         print(f"{name} added: {getattr(store, name).written_by(label).count()}")
 

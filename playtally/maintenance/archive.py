@@ -9,17 +9,11 @@ from pyspark.sql import functions as F
 from playtally.ingest.responses import of_origin, with_origin
 from playtally.operators.picking import first_rows
 from playtally.runtime import no_rows, together
-from playtally.schemas import COUNTS, DETAILS, RESPONSE
-from playtally.store import Store, Table
+from playtally.schemas import COUNTS, DETAILS
+from playtally.store import Store
 from playtally.store.table import distinct_dates, new_label
 
 
-def archive_of(store: Store, origin: str) -> Table:
-    """The archived responses of one service, each once, laid out by landing date."""
-    schema = f"entry_id bigint, {RESPONSE}, landing_date date"
-    return store.table(f"archive/{origin}", schema, key=["seq"], by_date="landing_date")
-
-
 def archive_responses(store: Store, live_days: int = 7) -> None:
     """Archive all that landed before the ``live_days`` dates that end with the latest one.
 
@@ -34,7 +28,7 @@ def archive_responses(store: Store, live_days: int = 7) -> None:
 
     def copy(origin: str) -> None:
         once = first_rows(of_origin(landing.read(old), origin), ["seq"], ["entry_id"])
-        archive_of(store, origin).append_new(once, label, old)
+        store.archive(origin).append_new(once, label, old)
 
     together(store.spark, partial(copy, DETAILS), partial(copy, COUNTS))
     landing.replace_dates(no_rows(store.spark, landing.schema), label, old, keep_appends=True)
@@ -42,7 +36,7 @@ def archive_responses(store: Store, live_days: int = 7) -> None:
 
 def inventory(store: Store) -> DataFrame:
     """Per service and landing date: its live and archived rows, and what its responses hold."""
-    archived = with_origin(*(archive_of(store, origin).read() for origin in (DETAILS, COUNTS)))
+    archived = with_origin(*(store.archive(origin).read() for origin in (DETAILS, COUNTS)))
     rows = store.landing.read().withColumn("is_live", F.lit(True))
     rows = rows.unionByName(archived.withColumn("is_live", F.lit(False)))
     responses = rows.groupBy("origin", "landing_date", "seq", "appid").agg(

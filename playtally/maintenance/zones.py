@@ -3,9 +3,10 @@
 from pyspark.sql import functions as F
 
 from playtally.functions import clock
+from playtally.maintenance.rollup import Rollup
 from playtally.schemas import SLOT
 from playtally.store import Store
-from playtally.store.layout import MOVED_TO, spelled_zone
+from playtally.store.layout import MOVED_TO, WrongZoneError, spelled_zone
 
 
 def move_to_zone(store: Store, zone: str) -> None:
@@ -17,6 +18,8 @@ def move_to_zone(store: Store, zone: str) -> None:
     """
     if zone == "UTC" or store.clock() != "UTC":
         store.clock(zone)
+    elif Rollup(store).days.versions():
+        raise WrongZoneError(f"{store.folder} has rolled up samples, whose hours cannot be moved.")
     else:
         table = store.samples.snapshot()
         timed = table.read().withColumn("start", clock.start_of(clock.slot_hour()))

@@ -13,7 +13,8 @@ class Dataset:
     """The tables in a folder, read with their declared schemas.
 
     A table is the Parquet file or folder ``<name>.parquet``. Where that is missing and the folder
-    is a ``Store``, the store's table is read, so every query also runs on a live store.
+    is a ``Store``, the store's table is read, so every query also runs on a live store. A store's
+    responses include the archived ones.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -63,8 +64,8 @@ class Dataset:
 
     def _responses(self, origin: str) -> DataFrame:
         def landed(store: Store) -> DataFrame:
-            own = store.landing.read().where(F.col("origin") == origin)
-            return own.drop("origin", "entry_id", "landing_date")
+            live = store.landing.read().where(F.col("origin") == origin).drop("origin")
+            return live.unionByName(store.archive(origin).read()).drop("entry_id", "landing_date")
 
         return self._read(f"raw_{origin}", schemas.RESPONSE, landed)
 

@@ -5,6 +5,7 @@ of tickets instead, with one file for each finished landing. A ticket is padded
 landing, which lets Spark's own limit on the bytes per trigger bound a batch.
 """
 
+import logging
 import time
 from collections.abc import Collection
 from datetime import date
@@ -15,6 +16,8 @@ from playtally import folders, schemas
 from playtally.functions.clock import utc_date
 from playtally.store.table import APPEND, Table, Version
 
+logger = logging.getLogger(__name__)
+
 # A ticket has one byte, and one more for every so many bytes of its landing.
 TICKET_SCALE = 2**16
 
@@ -57,5 +60,7 @@ class Landing(Table):
 
     def redeem(self, tickets: DataFrame) -> DataFrame:
         """The responses that one batch of tickets stands for."""
-        landed = self.written_in([Version.of(ticket.path) for ticket in tickets.collect()])
-        return landed.drop("entry_id", "landing_date")
+        named = [Version.of(ticket.path) for ticket in tickets.collect()]
+        if expired := {*named} - {*self.versions(named)}:
+            logger.warning("These landings were expired before a stream read them: %s", expired)
+        return self.written_in(named).drop("entry_id", "landing_date")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from playtally import folders, schemas
 from playtally.runtime import new_folder, together
 from playtally.store.landing import Landing
-from playtally.store.table import Table
+from playtally.store.table import Table, Version
 
 # The label of rows that were taken over from an existing tracker.
 LOADED = "loaded"
@@ -74,6 +74,11 @@ class Store:
         """The replies of both services, unchanged."""
         return Landing(self.spark, self.path("landing"))
 
+    def archive(self, origin: str) -> Table:
+        """The responses of one service that have left ``landing``, each once."""
+        schema = f"entry_id bigint, {schemas.RESPONSE}, landing_date date"
+        return self.table(f"archive/{origin}", schema, key=["seq"], by_date="landing_date")
+
     def land(
         self, responses: DataFrame, rows_per_file: int | None = None, label: str | None = None
     ) -> None:
@@ -101,7 +106,7 @@ class Store:
         """Note the zone beside the tables, where it outlasts all their versions."""
         folders.write_text(self.spark, self.path(f"clock/{MOVED_TO}{spelled_zone(zone)}"), zone)
 
-    def _moves(self) -> list:
+    def _moves(self) -> list[Version]:
         return [each for each in self.samples.begun() if each.label.startswith(MOVED_TO)]
 
     def create(self) -> None:

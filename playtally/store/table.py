@@ -253,10 +253,10 @@ class Table:
         folders.make(self.spark, folder)
 
         def unread() -> list[Version]:
-            return [each for each in current._bearing_on(dates) if each not in (version, *basis)]
+            return [each for each in current._bearing_on(dates) if each not in known]
 
         if mode != APPEND:
-            basis = self.snapshot(dates).begun()
+            known = {version, *self.snapshot(dates).begun()}
             # A date that ends up without rows still needs its folder, to hide the earlier ones.
             names = [f"{self.by_date}={day}" for day in dates or ()]
             for name in names + [each.unread_marker for each in unread()]:

@@ -25,13 +25,12 @@ def replay(job: StreamJob, responses: DataFrame, by: str, deliveries: int = 3) -
     stops, and resumes from its saved progress for the next. A delivery's label names the input and
     how far it reaches, so a replay that is started again lands only what is missing.
     """
-    spark, landing, position = job.store.spark, job.store.landing, F.col(by)
-    size, checksum = responses.select(F.count("*"), F.sum(F.hash("origin", "seq", by))).first()
-    cores = spark.sparkContext.defaultParallelism
-    deliveries = max(deliveries, math.ceil(size / (ROWS_PER_CORE * cores)))
-    shares = [number / deliveries for number in range(1, deliveries + 1)]
-    quantiles = F.percentile_approx(position.cast("bigint"), shares, 30 * deliveries)
-    ends = sorted({*(responses.select(quantiles).first()[0] or [])[:-1], math.inf})
+    landing, position = job.store.landing, F.col(by)
+    cores = job.store.spark.sparkContext.defaultParallelism
+    size, checksum, ends = _measure(responses, by, deliveries)
+    if size > deliveries * cores * ROWS_PER_CORE:
+        deliveries = math.ceil(size / (cores * ROWS_PER_CORE))
+        size, checksum, ends = _measure(responses, by, deliveries)
 
     def cut(end: float) -> Column:
         """With the column's own type, so that filters reach the Parquet scan."""
@@ -65,3 +64,14 @@ def replay(job: StreamJob, responses: DataFrame, by: str, deliveries: int = 3) -
     for delivery, end in zip(parts, ends):
         job.store.land(delivery, rows_per_file, f"{name}{end}")
         job.drain()
+
+
+def _measure(responses: DataFrame, by: str, deliveries: int) -> tuple[int, int | None, list[float]]:
+    """The number of rows, a checksum of them, and the positions at which equal deliveries end."""
+    shares = [number / deliveries for number in range(1, deliveries + 1)]
+    size, checksum, ends = responses.select(
+        F.count("*"),
+        F.sum(F.hash("origin", "seq", by)),
+        F.percentile_approx(F.col(by).cast("bigint"), shares, 30 * deliveries),
+    ).first()
+    return size, checksum, sorted({*(ends or [])[:-1], math.inf})

@@ -12,12 +12,13 @@ from playtally.ingest.batch import ingest
 from playtally.ingest.responses import with_origin
 from playtally.ingest.retry import retry_counts
 from playtally.maintenance import rollup
-from playtally.maintenance.archive import archive_of, archive_responses
+from playtally.maintenance.archive import archive_responses
 from playtally.maintenance.backup import export_store, restore_store
 from playtally.maintenance.removal import remove_untracked, removed_games
 from playtally.maintenance.zones import move_to_zone
 from playtally.plans.catch_up import catch_up
 from playtally.plans.dashboard import chart_points, publish_reports
+from playtally.sources.dataset import Dataset
 from playtally.store import Store
 from playtally.store.layout import WrongZoneError
 from tests.stopping import Stopped, meanwhile, stop_before_writing
@@ -98,8 +99,9 @@ def test_archiving_survives_a_stop_and_keeps_what_lands_meanwhile(spark, store):
     versions = store.landing.versions()
     archive_responses(store)
     assert store.landing.versions() == versions
-    archived = archive_of(store, "counts").read().drop("entry_id", "landing_date")
-    assert sorted_rows(archived) == [old, late] and archive_of(store, "details").read().count() == 1
+    archived = store.archive("counts").read().drop("entry_id", "landing_date")
+    assert sorted_rows(archived) == [old, late] and store.archive("details").read().count() == 1
+    assert sorted_rows(Dataset(spark, store.folder).counts) == [old, recent, recent, late]
 
 
 def test_rolling_up_in_stopped_and_repeated_runs_changes_no_chart(spark, store, monkeypatch):
@@ -122,6 +124,8 @@ def test_rolling_up_in_stopped_and_repeated_runs_changes_no_chart(spark, store,
     assert store.samples.read([day(19)]).inputFiles() == untouched
     held = dict(sorted_rows(job.rows().groupBy("grain").agg(F.sum("samples"))))
     assert held["day"] == held["month_hour"] == len(rows) - held["sample"]
+    with pytest.raises(WrongZoneError, match="rolled up"):
+        move_to_zone(store, STOCKHOLM)
 
 
 @pytest.mark.parametrize("table", ["samples", "games"])

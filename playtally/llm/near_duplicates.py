@@ -2,8 +2,8 @@
 
 1. Every text is sketched once, and texts with equal shingle sets collapse into one original.
 2. Originals that agree in a band of registers share a bucket.
-3. Each member of a bucket is compared with the bucket's smallest id. That connects a group of
-   near copies, however large, with linear work.
+3. Each member of a bucket is compared with its pivot, the member that has the most company in all
+   its buckets. That connects a group of near copies, however large, with linear work.
 4. Members of a bucket that are still in different components are compared in bounded tiles, so no
    link is lost to step 3 and no bucket is capped.
 
@@ -27,7 +27,7 @@ from playtally.llm.setsketch import SetSketch
 from playtally.llm.words import LOWER_CASE, hash_strings, ngrams, over_texts, split_words, spread
 from playtally.operators.joins import hottest, lookup
 from playtally.operators.picking import first_rows
-from playtally.runtime import checkpointed, staging
+from playtally.runtime import checkpointed, staging, together
 
 # The chance that a pair exactly at the threshold shares no band. It falls steeply above it.
 MISS_RATE = 1e-5
@@ -35,10 +35,9 @@ MISS_RATE = 1e-5
 # A pair is verified unless its estimate is so many standard errors below the threshold.
 STANDARD_ERRORS = 5
 
-# Each of the two blocks of a tile holds about so many shingles and registers.
-BLOCK_WEIGHT = 1_000_000
-
-ANY_BAND = -1
+# The members around a pivot are cut into so many blocks, as far as these limits on the shingles and
+# registers of a block allow. A task holds two blocks at a time.
+BLOCKS, MIN_BLOCK_WEIGHT, BLOCK_WEIGHT = 64, 32_000, 2_000_000
 
 
 @dataclass(frozen=True)
@@ -79,21 +78,25 @@ class Resemblance:
         return pa.StructArray.from_arrays(columns, ["shingles", "registers"])
 
     def links_in(self, tile: pa.Table) -> pa.Table:
-        """Compare a tile's probes with its partners; return the links that join components."""
+        """Compare a tile's probes with its partners; return the links that join components.
+
+        A pair may meet around several pivots. It is compared only if the first band that it shares
+        is among the probe's ``bands`` here.
+        """
         ids, sides, is_stray = (tile[name].to_numpy() for name in ("doc_id", "side", "is_stray"))
         components = tile["component_id"].to_numpy().copy()
         sets = Ragged.of_lists(tile["shingles"].combine_chunks())
         sets = sets.holding(sets.values.view(np.uint64))
         registers = np.frombuffer(b"".join(tile["registers"].to_numpy()), np.uint8)
         registers = registers.reshape(len(ids), -1)
-        band, partners = tile["band"][0].as_py(), np.flatnonzero(tile["is_partner"].to_numpy())
-        earlier_bands = self._band_keys(registers, max(band, 0))
-        links = []
+        keys, bands = self._band_keys(registers), Ragged.of_lists(tile["bands"].combine_chunks())
+        partners, links = np.flatnonzero(tile["is_partner"].to_numpy()), []
         for probe in np.flatnonzero(tile["is_probe"].to_numpy()):
             apart = (sides[partners] != sides[probe]) & (components[partners] != components[probe])
-            # Two strays meet twice, and a pair may share many buckets; one meeting is enough.
+            # Two strays meet twice, once in each role.
             others = partners[apart & (~is_stray[partners] | (ids[partners] > ids[probe]))]
-            others = others[~(earlier_bands[others] == earlier_bands[probe]).any(axis=1)]
+            shared = keys[others] == keys[probe]
+            others = others[shared.any(axis=1) & np.isin(shared.argmax(axis=1), bands[probe])]
             for other in self._resembling(probe, others, registers, sets):
                 if components[other] != components[probe]:
                     components[components == components[other]] = components[probe]
@@ -123,8 +126,8 @@ class Resemblance:
         sizes = np.full(len(sets), self.sketch.registers)
         return Ragged.of_sizes(self.sketch.of(sets).reshape(-1), sizes).to_binary()
 
-    def _band_keys(self, registers: np.ndarray, bands: int) -> np.ndarray:
-        width = self.band_width
+    def _band_keys(self, registers: np.ndarray) -> np.ndarray:
+        bands, width = self.bands, self.band_width
         digits = registers[:, : bands * width].reshape(len(registers), bands, width)
         return digits @ (np.uint64(256) ** np.arange(width, dtype=np.uint64))
 
@@ -177,49 +180,60 @@ def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) ->
 
 
 def _bucket_members(originals: DataFrame, rule: Resemblance, stage: Stage) -> DataFrame:
-    """A row for each document in each bucket that holds several, with the bucket's ``pivot``."""
+    """A row for each document in each bucket that holds several, with the bucket's ``count``."""
     values = F.substring("registers", F.col("band") * rule.band_width + 1, rule.band_width)
-    banded = originals.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(rule.bands - 1))))
+    banded = originals.withColumn("band", F.explode(_all_bands(rule)))
     entries = banded.select(
         F.xxhash64("band", values).alias("bucket"),
         "band",
         "doc_id",
         (F.col("n_shingles") + rule.sketch.registers).alias("weight"),
     )
-    sizes = entries.groupBy("bucket").agg(
-        F.count("*").alias("count"), F.min("doc_id").alias("pivot")
-    )
-    shared = stage(sizes.where(F.col("count") > 1))
+    shared = stage(entries.groupBy("bucket").count().where(F.col("count") > 1))
     return stage(_with_group(entries, shared, "bucket"))
 
 
 def _connect(members: DataFrame, texts: DataFrame, rule: Resemblance, stage: Stage) -> DataFrame:
     """The ``component_id`` of every member that has a link."""
-    suspects = broadcast_if_few(stage(members.select("doc_id").distinct()))
+    company = members.groupBy("doc_id").agg(F.sum("count").alias("company"))
+    suspects = broadcast_if_few(stage(company))
     found = over_texts(rule.evidence, "shingles array<long>, registers binary").alias("found")
     suspect_texts = texts.join(suspects, "doc_id", "left_semi").distinct()
-    evidence = stage(suspect_texts.select("doc_id", found).select("doc_id", "found.*"))
+    evidence, circles = together(
+        texts.sparkSession,
+        lambda: stage(suspect_texts.select("doc_id", found).select("doc_id", "found.*")),
+        lambda: stage(_around_pivots(members, suspects, stage)),
+    )
 
-    around_pivots = members.select(
-        F.col("pivot").alias("group"),
-        (F.col("doc_id") == F.col("pivot")).cast("long").alias("side"),
-        F.col("doc_id").alias("component_id"),
-        F.lit(ANY_BAND).alias("band"),
-        "doc_id",
-        "weight",
+    is_pivot = F.col("doc_id") == F.col("group")
+    spokes = circles.withColumns(
+        {"side": is_pivot.cast("long"), "component_id": F.col("doc_id"), "bands": _all_bands(rule)}
     )
-    links = _links_across_sides(stage(around_pivots.distinct()), evidence, rule, stage)
-    stars = smallest_reachable(links, stage)
+    stars = smallest_reachable(_links_across_sides(spokes, evidence, rule, stage), stage)
 
     component = F.coalesce("component_id", "doc_id")
-    others = members.where(F.col("doc_id") != F.col("pivot"))
-    in_buckets = others.join(broadcast_if_few(stars), "doc_id", "left").withColumns(
-        {"group": F.col("bucket"), "side": component, "component_id": component}
-    )
-    links = _links_across_sides(in_buckets, evidence, rule, stage)
+    others = circles.where(~is_pivot).join(broadcast_if_few(stars), "doc_id", "left")
+    others = others.withColumns({"side": component, "component_id": component})
+    links = _links_across_sides(others, evidence, rule, stage)
     return smallest_reachable(stars.union(links), stage)
 
 
+def _all_bands(rule: Resemblance) -> Column:
+    return F.sequence(F.lit(0), F.lit(rule.bands - 1))
+
+
+def _around_pivots(members: DataFrame, suspects: DataFrame, stage: Stage) -> DataFrame:
+    """Each document once per pivot, its ``group``, with the ``bands`` in which it has that pivot.
+
+    The most typical of many near copies leads nearly all their buckets, so each copy and its set
+    are then shuffled about once, and not once per band.
+    """
+    pivot = F.max(F.struct("company", "doc_id"))["doc_id"].alias("group")
+    pivots = stage(members.join(suspects, "doc_id").groupBy("bucket", "count").agg(pivot))
+    led = _with_group(members.drop("count"), pivots, "bucket")
+    return led.groupBy("group", "doc_id", "weight").agg(F.collect_set("band").alias("bands"))
+
+
 def _links_across_sides(
     members: DataFrame, evidence: DataFrame, rule: Resemblance, stage: Stage
 ) -> DataFrame:
@@ -228,14 +242,14 @@ def _links_across_sides(
     Members outside the heaviest side are strays. A tile holds one block of a group's strays, as
     probes, and one block of all its members, as partners.
     """
-    sides = members.groupBy("group", "side").agg(
-        F.count("*").alias("count"), F.sum("weight").alias("weight")
-    )
+    total = F.sum("weight")
+    sides = members.groupBy("group", "side").agg(F.count("*").alias("count"), total.alias("weight"))
+    block = F.least(F.greatest(total / BLOCKS, F.lit(MIN_BLOCK_WEIGHT)), F.lit(BLOCK_WEIGHT))
     layout = sides.groupBy("group").agg(
         F.sum("count").alias("count"),
         F.max(F.struct("weight", "side"))["side"].alias("main"),
-        F.ceil(F.sum("weight") / BLOCK_WEIGHT).alias("partner_blocks"),
-        F.ceil((F.sum("weight") - F.max("weight")) / BLOCK_WEIGHT).alias("probe_blocks"),
+        F.ceil(total / block).alias("partner_blocks"),
+        F.ceil((total - F.max("weight")) / block).alias("probe_blocks"),
     )
     mixed = _with_group(members, stage(layout.where(F.col("probe_blocks") > 0)), "group")
 
@@ -248,12 +262,12 @@ def _links_across_sides(
     is_stray = F.col("side") != F.col("main")
     probe_block = F.pmod(F.xxhash64("doc_id"), "probe_blocks")
     partner_block = F.pmod(F.xxhash64("doc_id"), "partner_blocks")
-    as_partner = F.transform(every("probe_blocks"), lambda block: tile(block, partner_block))
-    as_probe = F.transform(every("partner_blocks"), lambda block: tile(probe_block, block))
+    as_partner = F.transform(every("probe_blocks"), lambda each: tile(each, partner_block))
+    as_probe = F.transform(every("partner_blocks"), lambda each: tile(probe_block, each))
     visited = F.when(is_stray, F.array_union(as_partner, as_probe)).otherwise(as_partner)
     visits = mixed.join(evidence, "doc_id").withColumn("tile", F.explode(visited))
     tiles = visits.select(
-        *("group", "tile", "band", "doc_id", "side", "component_id", "shingles", "registers"),
+        *("group", "tile", "bands", "doc_id", "side", "component_id", "shingles", "registers"),
         is_stray.alias("is_stray"),
         (is_stray & (F.col("tile.probes") == probe_block)).alias("is_probe"),
         (F.col("tile.partners") == partner_block).alias("is_partner"),
@@ -264,4 +278,4 @@ def _links_across_sides(
 def _with_group(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is in the stored ``groups``, which has a ``count`` of rows."""
     joined = lookup(rows, broadcast_if_few(groups), key, hottest(groups, key))
-    return joined.where(F.col("count").isNotNull()).drop("count")
+    return joined.where(F.col("count").isNotNull())

@@ -62,7 +62,7 @@ class Version(NamedTuple):
 
 
 # Finished versions, oldest first, each with the names of its markers and date folders.
-Survey = dict[Version, set[str]]
+Listing = dict[Version, set[str]]
 
 
 def new_label() -> str:
@@ -93,7 +93,7 @@ class Table:
         self.key = list(key)
         self.by_date = by_date
         self.rows_per_file = rows_per_file
-        self._pinned: Survey | None = None
+        self._pinned: Listing | None = None
 
     def create(self) -> None:
         """Create the table if it is absent. An existing one is only checked, never changed."""
@@ -109,7 +109,7 @@ class Table:
     def snapshot(self, dates: Collection[date] | None = None) -> "Table":
         """The table, or some of its dates, as it is now. Use it to read rows and replace them."""
         pinned = copy.copy(self)
-        pinned._pinned = self._survey(self._bearing_on(dates))
+        pinned._pinned = self._finished(self._bearing_on(dates))
         return pinned
 
     def begun(self) -> list[Version]:
@@ -120,7 +120,7 @@ class Table:
 
     def versions(self, among: Iterable[Version] | None = None) -> list[Version]:
         """The finished writes, oldest first."""
-        return list(self._survey(self.begun() if among is None else among))
+        return list(self._finished(self.begun() if among is None else among))
 
     def next_number(self) -> int:
         """The number of the next write. Numbers of stopped writes are not used again."""
@@ -164,10 +164,10 @@ class Table:
         stays, because a retry may still look for its label, and so does an unfinished one, because
         it may still be running.
         """
-        survey = self._survey(self.begun())
+        listing = self._finished(self.begun())
         live = set(self._live_folders(self._bearing_on()))
-        needed, superseded = {*map(Version.of, live), *list(survey)[-1:]}, []
-        for version, names in survey.items():
+        needed, superseded = {*map(Version.of, live), *list(listing)[-1:]}, []
+        for version, names in listing.items():
             parts = self._data_folders(version, names) if version in needed else None
             whole = [f"{self.path}/{version.folder}"]
             superseded += whole if parts is None else [part for part in parts if part not in live]
@@ -283,11 +283,11 @@ class Table:
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
         writer.parquet(folder, partitionBy=by)
 
-    def _survey(self, versions: Iterable[Version]) -> Survey:
+    def _finished(self, versions: Iterable[Version]) -> Listing:
         """List the folders of some versions, and of no others, in one call."""
         if self._pinned is not None:
             return {each: self._pinned[each] for each in versions if each in self._pinned}
-        names: Survey = {version: set() for version in sorted(versions)}
+        names: Listing = {version: set() for version in sorted(versions)}
         patterns = ",".join(f"{each.folder}/{'*' if self.by_date else '_*'}" for each in names)
         for path in folders.matching(self.spark, f"{self.path}/{{{patterns}}}") if names else []:
             names[Version.of(path)].add(path.rpartition("/")[2])
@@ -299,7 +299,7 @@ class Table:
         """The writes that may hold current rows of some dates, judged mostly by their names."""
         begun = [version for version in self.begun() if version.label != without]
         for last in (version for version in reversed(begun) if version.mode == REPLACE):
-            if markers := self._survey([last]).get(last):
+            if markers := self._finished([last]).get(last):
                 begun = [version for version in begun if not _hides(last, markers, version)]
                 break
         if dates is None:
@@ -317,7 +317,7 @@ class Table:
         self, versions: list[Version], dates: Collection[date] | None = None
     ) -> list[str]:
         live: dict[str, list[tuple[Version, str]]] = {}
-        for version, names in self._survey(versions).items():
+        for version, names in self._finished(versions).items():
             own = {each.rpartition("=")[2]: each for each in self._data_folders(version, names)}
             for part in {APPEND: [], REPLACE_DATES: own, REPLACE: live}[version.mode]:
                 earlier = live.get(part, [])

@@ -88,6 +88,7 @@ def test_archiving_survives_a_stop_and_keeps_what_lands_meanwhile(spark, store):
         store.land(with_origin(*responses(spark, *rows)))
 
     old, recent, late = count(1, 1, 5, status=None), count(2, 1, 6, at(7 * 24)), count(3, 1, 7)
+    store.create()
     land([details(1, 1)], [old, old, recent, recent])
     with stop_before_writing(store.landing), pytest.raises(Stopped):
         archive_responses(store)

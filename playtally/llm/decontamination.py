@@ -18,8 +18,8 @@ from playtally.llm.documents import broadcast_if_few, row_key, with_findings
 from playtally.operators.joins import hottest
 from playtally.runtime import checkpointed, staging
 
-# Digits, ASCII letters and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Every ASCII character but letters and digits. Listed singly, they match far faster than as ranges.
+SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
 
 
 @dataclass(frozen=True)
@@ -50,7 +50,7 @@ def benchmark_overlap(
     """
     entries = F.size("passages") + F.size("item_ids")
     found = with_findings(docs, _findings(docs, benchmark, rule), entries)
-    n_words = F.coalesce("n_words", F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    n_words = F.coalesce("n_words", F.array_size(_split("text")), F.lit(0)).cast("long")
     filled = found.withColumns(
         {
             "n_words": n_words,
@@ -72,9 +72,20 @@ def drop_contaminated(
     return docs.join(keys, row_key() == keys["_document"], "left_anti")
 
 
+def _split(text: Column | str) -> Column:
+    return F.array_remove(F.split(text, f"[{SEPARATORS}]+"), "")
+
+
 def _words() -> Column:
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
+    return _split(F.translate("text", string.ascii_uppercase, string.ascii_lowercase))
+
+
+def _folded(text: Column | str) -> Column:
+    """A cheaper and coarser lower case than that of ``_words``, good for finding candidates.
+
+    The two letters whose lower case depends on their neighbours or on the locale get one form.
+    """
+    return F.replace(F.replace(F.lower(text), F.lit("ς"), F.lit("σ")), F.lit("ı"), F.lit("i"))
 
 
 def _findings(docs: DataFrame, benchmark: DataFrame, rule: Overlap) -> DataFrame:
@@ -99,6 +110,7 @@ def _windows(benchmark: DataFrame, rule: Overlap) -> DataFrame:
     length, width = F.size("words"), F.least(F.size("words"), F.lit(rule.shingle_words))
     count = length - width + 1
     needed = F.greatest(F.ceil(count * rule.containment - 1e-9), F.lit(1))
+    folded = F.transform("words", _folded)
     return cut.agg(F.collect_set("item_id").alias("item_ids")).withColumns(
         {
             "window": F.unhex(F.md5(F.array_join("words", " "))),
@@ -106,7 +118,7 @@ def _windows(benchmark: DataFrame, rule: Overlap) -> DataFrame:
             "width": width,
             "spare": count - needed,
             "shingles": F.transform(
-                F.sequence(F.lit(1), count), lambda at: F.xxhash64(F.slice("words", at, width))
+                F.sequence(F.lit(1), count), lambda at: F.xxhash64(F.slice(folded, at, width))
             ),
         }
     )
@@ -114,7 +126,7 @@ def _windows(benchmark: DataFrame, rule: Overlap) -> DataFrame:
 
 def _places(texts: DataFrame, tokens: DataFrame) -> DataFrame:
     """Every ``position`` in the corpus at which a shingle of the benchmark stands."""
-    split = texts.select("_document", _words().alias("words"))
+    split = texts.select("_document", _split(_folded("text")).alias("words"))
     words, n_words = F.col("words"), F.size("words")
 
     def shingles(width: int) -> DataFrame:

@@ -41,10 +41,11 @@ def test_short_items_hot_shingles_and_long_texts(at_scale, tmp_path):
         return " ".join(rng.choices("aAb", k=count))
 
     items = [letters(length) for length in (7, 12, 13, 14, 30)]
-    items += ["Rare", "Éa, b", "x y z", None, "", "?!", "a " * 20]
+    items += ["Rare", "Éa, b", "x y z", None, "", "?!", "a " * 20, "ΟΔΟΣ k İ"]
     benchmark = [*enumerate(items, 5), (100, items[4]), (100, items[4]), (None, "no id here")]
     texts = [letters(rng.randint(0, 80)) for _ in range(60)] + [items[4]] * 20
     texts += [None, "", "x y", "x-y\nZ", "éa b", "Éa B", "no id here", "a " * 5000]
+    texts += ["ΟΔΟΣ.K İ", "οδος k İ", "ΟΔΟΣ \N{KELVIN SIGN} İ"]
     texts += ["q " * count + "rare" for count in (0, 19, 20, 40_000)]
     folder = write_corpus(tmp_path, documents=enumerate(texts), benchmark=benchmark)
     assert sorted_rows(queries.benchmark_contamination(at_scale, folder)) == every_position(folder)

@@ -99,8 +99,11 @@ def scan_credentials(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: int
     ordered = F.sort_array(F.collect_list(F.struct("start", "rule", part)))
     per_document = _reported_parts(docs, rules, reach).groupBy("_document")
     findings = checkpointed(per_document.agg(ordered["part"].alias("credentials")))
-    found = with_findings(docs, findings, F.size("credentials"))
-    return found.withColumn("credentials", F.coalesce("credentials", F.array()))
+
+    def listed(found: Column) -> dict[str, Column]:
+        return {"credentials": F.coalesce(found["credentials"], F.array())}
+
+    return with_findings(docs, findings, F.size("credentials"), listed)
 
 
 def redact_credentials(
@@ -118,22 +121,23 @@ def redact_credentials(
     clear_from = F.coalesce("covered", F.lit(0))
     clear = F.struct(clear_from.alias("start"), F.col("value_byte").alias("end"))
     findings = parts.groupBy("_document").agg(
-        F.sort_array(F.collect_list(F.when(opens_a_mark, clear))).alias("_clear"),
-        F.max("end_byte").alias("_tail"),
+        F.sort_array(F.collect_list(F.when(opens_a_mark, clear))).alias("clear"),
+        F.max("end_byte").alias("tail"),
     )
-    found = with_findings(docs, checkpointed(findings), F.size("_clear"))
 
     # Cutting by bytes needs no walk through the text, however many cuts there are.
-    def rewritten(raw: Column) -> Column:
+    def rewritten(raw: Column, found: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
             return F.substring(raw, start + 1, end - start).cast("string")
 
-        pieces = F.transform("_clear", lambda span: between(span["start"], span["end"]))
-        return F.array_join(F.array_append(pieces, between(F.col("_tail"), F.length(raw))), mark)
+        pieces = F.transform(found["clear"], lambda span: between(span["start"], span["end"]))
+        return F.array_join(F.array_append(pieces, between(found["tail"], F.length(raw))), mark)
+
+    def redacted(found: Column) -> dict[str, Column]:
+        text = F.transform(F.array(F.col("text").cast("binary")), lambda raw: rewritten(raw, found))
+        return {"text": F.when(found.isNull(), F.col("text")).otherwise(text[0])}
 
-    redacted = F.transform(F.array(F.col("text").cast("binary")), rewritten)[0]
-    text = F.when(F.col("_tail").isNull(), F.col("text")).otherwise(redacted)
-    return found.withColumn("text", text).drop("_clear", "_tail")
+    return with_findings(docs, checkpointed(findings), F.size("clear"), redacted)
 
 
 def _reported_parts(docs: DataFrame, rules: Sequence[Rule], reach: int) -> DataFrame:

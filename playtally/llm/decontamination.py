@@ -48,18 +48,19 @@ def benchmark_overlap(
     A null text has no words, on either side. An item without an id causes hits but is not listed.
     Every row is kept and judged by its own text; columns with the five names are replaced.
     """
-    entries = F.size("passages") + F.size("item_ids")
-    found = with_findings(docs, _findings(docs, benchmark, rule), entries)
-    n_words = F.coalesce("n_words", F.array_size(_split("text")), F.lit(0)).cast("long")
-    filled = found.withColumns(
-        {
+
+    def verdict(found: Column) -> dict[str, Column]:
+        n_words = F.coalesce(found["n_words"], F.array_size(_split("text")), F.lit(0))
+        return {
             "n_words": n_words,
-            "n_hit": F.coalesce("n_hit", F.lit(0)),
-            "passages": F.coalesce("passages", F.array()),
-            "item_ids": F.coalesce("item_ids", F.array()),
+            "n_hit": F.coalesce(found["n_hit"], F.lit(0)),
+            "passages": F.coalesce(found["passages"], F.array()),
+            "item_ids": F.coalesce(found["item_ids"], F.array()),
+            "contaminated": found.isNotNull() & rule.contaminates(found["n_hit"], found["n_words"]),
         }
-    )
-    return filled.withColumn("contaminated", rule.contaminates(F.col("n_hit"), F.col("n_words")))
+
+    entries = F.size("passages") + F.size("item_ids")
+    return with_findings(docs, _findings(docs, benchmark, rule), entries, verdict)
 
 
 def drop_contaminated(

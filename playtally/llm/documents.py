@@ -1,5 +1,8 @@
 """Join findings to documents without moving their texts, as long as the findings are few."""
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,10 +24,18 @@ def broadcast_if_few(stored: DataFrame, entries: Column | None = None) -> DataFr
     return F.broadcast(stored) if total <= MAX_BROADCAST_ENTRIES else stored.hint("merge")
 
 
-def with_findings(docs: DataFrame, findings: DataFrame, entries: Column | None = None) -> DataFrame:
-    """Add the columns of the stored ``findings``, which has at most one row per ``_document``.
+def with_findings(
+    docs: DataFrame,
+    findings: DataFrame,
+    entries: Column,
+    derive: Callable[[Column], dict[str, Column]],
+) -> DataFrame:
+    """Add or replace the columns that ``derive`` makes of each document's finding.
 
-    They replace columns of the same name, and are null for documents without findings.
+    ``findings`` is stored, with at most one row per ``_document`` and ``entries`` as its weight.
+    ``derive`` gets that row as a struct, or null. No other column of ``docs`` is touched.
     """
-    keyed = docs.drop(*findings.columns).withColumn("_document", row_key())
-    return keyed.join(broadcast_if_few(findings, entries), "_document", "left").drop("_document")
+    name = f"finding_{uuid.uuid4().hex}"
+    packed = broadcast_if_few(findings, entries).select(F.struct("*").alias(name))
+    joined = docs.join(packed, row_key() == F.col(name)["_document"], "left")
+    return joined.withColumns(derive(F.col(name))).drop(name)

@@ -170,13 +170,16 @@ def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) ->
     groups = near_duplicate_groups(docs, rule).where(F.col("doc_id").isNotNull())
     verdicts = groups.groupBy("doc_id").agg(F.min("kept").alias("kept"), F.count("*").alias("rows"))
     affected = checkpointed(verdicts.where(~F.col("kept") | (F.col("rows") > 1)))
-    kept = docs.join(broadcast_if_few(affected.select("doc_id")), "doc_id", "left_anti")
-    repeated = affected.where("kept").select("doc_id")
-    if not repeated.isEmpty():
-        repeats = docs.join(broadcast_if_few(repeated), "doc_id", "left_semi")
-        firsts = repeats.groupBy("doc_id").agg(F.min_by(F.struct("*"), F.struct("text")).alias("r"))
-        kept = kept.union(firsts.select("r.*"))
-    return kept.select(*(docs[number] for number in range(len(docs.columns))))
+
+    def among(ids: DataFrame, how: str) -> DataFrame:
+        return docs.join(broadcast_if_few(ids), docs["doc_id"] == ids["doc_id"], how)
+
+    untouched, repeated = among(affected, "left_anti"), affected.where("kept")
+    if repeated.isEmpty():
+        return untouched
+    first = F.min_by(F.struct("*"), F.struct("text")).alias("first")
+    firsts = among(repeated, "left_semi").groupBy("doc_id").agg(first)
+    return untouched.union(firsts.select("first.*"))
 
 
 def _bucket_members(originals: DataFrame, rule: Resemblance, stage: Stage) -> DataFrame:

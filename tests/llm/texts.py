@@ -25,7 +25,7 @@ SYLLABLES = "ba be bi ko ku la le mi mo na ne po ri ru sa se ta tu vé wo za".sp
 # Names that the operators use for columns of their own.
 CLASHING = (
     "count key start end score label length position window words number piece component_id kept "
-    "digest bucket n_words offset rule kind"
+    "digest bucket n_words offset rule kind _document clear tail first content"
 ).split()
 
 

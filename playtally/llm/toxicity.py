@@ -39,6 +39,9 @@ WORST_WORDS, DENSE_SHARE = 3, 0.01
 # Margins count only from here up, which is also the margin of a word that is not there.
 CLEAN_MARGIN = -1.0
 
+# A longer run of letters is read as overlapping words of this length.
+LONGEST_WORD = 32
+
 # So many single letters in a row are also read as one word.
 SPACED_LETTERS = 4
 
@@ -104,16 +107,34 @@ def read(texts: pa.StringArray) -> Reading:
     plain = raw.where(is_letter[raw.values]).to_binary().view(pa.string())
     is_last = np.isin(raw.values[raw.offsets[1:][raw.sizes > 0] - 1], list(b".!?"))
     closing = np.flatnonzero(raw.sizes)[is_last]
-    lengths = pc.utf8_length(plain).to_numpy()
-    codes = written.codes.where(lengths[written.codes.values] > 0)
-    ends_sentence = np.isin(codes.values, closing, kind="table")
+    plain, pieces = _pieces(plain)
+    cut = pieces.take(written.codes.values)
+    codes = Ragged(cut.values, cut.offsets[written.codes.offsets])
+    ends_sentence = np.repeat(np.isin(written.codes.values, closing, kind="table"), cut.sizes)
 
-    plain, codes = _with_spaced_words(Words(plain, codes), lengths[codes.values] == 1)
+    is_single = pc.utf8_length(plain).to_numpy()[codes.values] == 1
+    plain, codes = _with_spaced_words(Words(plain, codes), is_single)
     distinct = plain.dictionary_encode()
     codes = codes.holding(distinct.indices.to_numpy()[codes.values])
     return Reading(Words(distinct.dictionary, codes), ends_sentence)
 
 
+def _pieces(words: pa.StringArray) -> Words:
+    """Each word as a row of pieces: none if it is empty, overlapping ones if it is very long."""
+    lengths, stride = pc.utf8_length(words).to_numpy(), LONGEST_WORD // 2
+    is_long = lengths > LONGEST_WORD
+    counts = np.where(is_long, (lengths - 1) // stride, lengths > 0)
+    rows = Ragged.of_sizes(np.repeat(np.arange(len(words)), counts), counts)
+    pieces = [
+        word[start : start + LONGEST_WORD]
+        for word in words.filter(pa.array(is_long)).to_pylist()
+        for start in range(0, len(word) - stride, stride)
+    ]
+    rows.values[is_long[rows.values]] = len(words) + np.arange(len(pieces))
+    kept = pc.if_else(pa.array(is_long), "", words)
+    return Words(pa.concat_arrays([kept, pa.array(pieces, pa.string())]), rows)
+
+
 def _with_spaced_words(words: Words, is_single: np.ndarray) -> Words:
     """Put the word that a run of single letters spells in the place of its first letter."""
     continues = np.zeros(len(is_single) + 1, bool)

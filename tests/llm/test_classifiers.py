@@ -12,7 +12,7 @@ import pytest
 from playtally.llm import corpus, queries
 from playtally.llm.quality import fit_quality, keep_good, score_quality
 from playtally.llm.string_kernel import NystroemMap, SubsequenceKernel
-from playtally.llm.toxicity import fit_toxicity, score_toxicity
+from playtally.llm.toxicity import fit_toxicity, read, score_toxicity
 from playtally.llm.training import SampleSize, fit_hinge, labelled_sample, usable_labels
 from tests.llm.texts import cluttered, frame, junk, prose, some_words
 from tests.tables import rows_of, sorted_rows
@@ -106,6 +106,15 @@ def test_junk_is_dropped_and_prose_of_any_length_is_kept(at_scale):
     assert kept.columns == docs.columns and set(sorted_rows(kept, "doc_id", "text")) == set(good)
 
 
+def test_words_are_read_plainly_and_long_ones_to_their_end():
+    words = read(pa.array(["F.o.ö.l! -- " + "a" * 32 + "b" * 17, "", "x y z w"])).words
+    assert [words.vocabulary.take(row).to_pylist() for row in words.codes] == [
+        ["foöl", "a" * 32, "a" * 16 + "b" * 16, "b" * 17],
+        [],
+        ["xyzw", "y", "z", "w"],
+    ]
+
+
 def test_respelled_insults_are_caught_after_training_on_sentences(spark):
     rng = random.Random(0)
 
@@ -117,7 +126,7 @@ def test_respelled_insults_are_caught_after_training_on_sentences(spark):
     # Disguised on purpose: case, punctuation, spaces, and added or dropped letters.
     disguised = ["NITWIT!", "n.i.t.w.i.t", "d i m w i t", "bufffoon", "blockxhead", "blockhed"]
     toxic = [*map(sentence, disguised), f"{prose(rng, 3000)} Buffoon."]
-    clean = [prose(rng, 1), prose(rng, 3000), "a b c d e", "...", "", None]
+    clean = [prose(rng, 1), prose(rng, 3000), "bako" * 500_000, "a b c d e", "...", "", None]
     found = scores(spark, score_toxicity, model, toxic + clean)
     assert [score >= 0.5 for score in found] == [True] * len(toxic) + [False] * len(clean)
 

@@ -3,8 +3,12 @@
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder,
 which also holds ``labels`` and ``benchmark``. All but the last return the columns that they got.
 A null text counts as empty throughout, and an empty table gives an empty table.
+
+    spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +16,10 @@ from playtally.llm import corpus
 from playtally.llm.credentials import redact_credentials
 from playtally.llm.decontamination import drop_contaminated
 from playtally.llm.near_duplicates import Resemblance, drop_near_duplicates
-from playtally.llm.packing import pack
+from playtally.llm.packing import pack, sequences
 from playtally.llm.quality import fit_quality, keep_good
 from playtally.runtime import staging
+from playtally.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +71,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = stage(step(spark, docs, sf_dir))
         # Packing stores its pieces, so its result outlives the tables in between.
         return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="a new folder")
+    arguments = parser.parse_args()
+    sequences(run(build_session(), arguments.corpus)).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from playtally.functions import clock
 from playtally.ingest import rows
 from playtally.ingest.responses import FETCH_ORDER, accepted, check_details, with_origin
-from playtally.runtime import staging, together
+from playtally.runtime import spread, staging, together
 from playtally.store import Store
 from playtally.store.table import new_label
 
@@ -94,7 +94,7 @@ def checked_batch(
             return checked, stage(rows.new_games(accepted(checked), games, order))
 
         (checked_details, new_games), slim_counts = together(
-            spark, prepare_games, lambda: stage(rows.slim_counts(counts))
+            spark, prepare_games, lambda: stage(rows.slim_counts(spread(counts, "seq")))
         )
         strangers, dates = together(
             spark,

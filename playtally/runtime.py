@@ -47,6 +47,15 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal out an input that is too small to occupy every core. A larger one is not shuffled.
+
+    A few compressed megabytes are one scan task, but can be seconds of parsing.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *key) if 0 < rows.rdd.getNumPartitions() < cores else rows
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally import folders, schemas
+from playtally.runtime import spread
 from playtally.store import Store
 
 
@@ -35,11 +36,7 @@ class Dataset:
 
     @property
     def details(self) -> DataFrame:
-        # A few compressed megabytes are one scan task but seconds of parsing. An input that is too
-        # small to occupy every core is therefore spread first; a larger one is never shuffled.
-        details = self._responses(schemas.DETAILS)
-        cores = self.spark.sparkContext.defaultParallelism
-        return details if details.rdd.getNumPartitions() >= cores else details.repartition(cores)
+        return spread(self._responses(schemas.DETAILS))
 
     @property
     def counts(self) -> DataFrame:

@@ -58,3 +58,29 @@ def test_from_exported_tables_to_a_chart_of_the_store(run, spark, store, tmp_pat
     run(f"chart game --data {store.folder} --output {tmp_path}/chart --only 'Old one'")
     assert sorted_rows(spark.read.parquet(f"{tmp_path}/chart")) == [("Old one", 40, 1, 40, 40, 1)]
     assert "New" in run(f"query game_leaderboard --data {store.folder}")
+
+
+def test_the_upkeep_commands_carry_a_store_through_its_life(run, spark, store, tmp_path, capsys):
+    data = write_tables(
+        tmp_path,
+        game_information=[game(1, "Kept"), game(2, "Dropped")],
+        player_samples=[sample(1, 0, 10), sample(1, 48, 30), sample(2, 0, 99)],
+    )
+    (tmp_path / "list.csv").write_text("appid\n1\ntbd\n")
+    here, listed = f"--store {store.folder}", f"--list {tmp_path}/list.csv"
+    run(f"load --store {tmp_path}/old --data {data}")
+    run(f"export --store {tmp_path}/old --to {tmp_path}/files")
+    run(f"restore {here} --files {tmp_path}/files")
+    run(f"move-zone {here} --to Asia/Tokyo")
+    with pytest.raises(SystemExit):
+        run(f"catch-up {here} --zone UTC")
+    assert "Asia/Tokyo" in capsys.readouterr().err
+
+    assert "failed" in run(f"recheck {here} {listed} --details-url nowhere")
+    assert "bad_id" in run(f"clean-list --data {store.folder} {listed} --to {tmp_path}/cleaning")
+    assert "removed" in run(f"remove-untracked {here} {listed}")
+    for command in ("catch-up", "ingest", "retry", "archive", "roll-up --keep-days 1"):
+        run(f"{command} {here}")
+    run(f"chart hour --data {store.folder} --output {tmp_path}/chart")
+    assert sorted_rows(spark.read.parquet(f"{tmp_path}/chart")) == [(9, 2, 20)]
+    assert sorted_rows(store.samples.read()) == [sample(1, 57, 30)]

@@ -5,10 +5,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.operators.picking import top_rows
+from playtally.runtime import staging
 
 # The places of an example's features, and their values.
 Example = tuple[np.ndarray | slice, np.ndarray]
@@ -33,18 +33,30 @@ def labelled_sample(
     docs: DataFrame, labels: DataFrame, size: SampleSize
 ) -> tuple[pa.StringArray, np.ndarray]:
     """Whole texts with their ``usable_labels``, chosen by a hash of the id. Copies count once."""
-    present = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
-    chosen = top_rows(present, ["label"], [F.xxhash64("doc_id"), "doc_id"], size.rows)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    drawn = texts.join(F.broadcast(chosen), "doc_id").where(F.octet_length("text") <= size.bytes)
-    distinct = drawn.groupBy("label", "text").agg(F.min("place").alias("place"))
-    in_turn = Window.partitionBy("label").orderBy("place", "text")
-    measured = distinct.withColumn("so_far", F.sum(F.octet_length("text")).over(in_turn))
-    sample = measured.where(F.col("so_far") <= size.bytes).toArrow()
-    sample = sample.sort_by([(name, "ascending") for name in ("place", "label", "so_far")])
+    length = F.octet_length("text")
+    with staging(docs.sparkSession) as stage:
+        present = stage(labels.join(docs.select("doc_id"), "doc_id", "left_semi"))
+        chosen = DataFrame.union(*(_lowest_draws(present, label, size.rows) for label in (0, 1)))
+        drawn = texts.join(F.broadcast(chosen), "doc_id").where(length <= size.bytes)
+        turn = F.struct(F.min("draw").alias("draw"), F.xxhash64("text").alias("content"))
+        distinct = stage(drawn.groupBy("label", "text").agg(turn.alias("turn")))
+        parts = []
+        for label in (0, 1):
+            own = distinct.where(F.col("label") == label).orderBy("turn")
+            so_far = np.cumsum([row[0] for row in own.select(length).take(size.rows)])
+            parts.append(own.limit(int(np.count_nonzero(so_far <= size.bytes))).toArrow())
+    sample = pa.concat_tables(parts)
     return sample["text"].combine_chunks().cast(pa.string()), sample["label"].to_numpy() == 1
 
 
+def _lowest_draws(labels: DataFrame, label: int, rows: int) -> DataFrame:
+    """At most ``rows`` ids of one label. Only about twice as many are ever sorted."""
+    own = labels.where(F.col("label") == label)
+    drawn = own.withColumn("draw", F.pmod(F.xxhash64("doc_id"), F.lit(own.count() + 1)))
+    return drawn.where(F.col("draw") < 2 * rows + 100).orderBy("draw", "doc_id").limit(rows)
+
+
 def fit_hinge(
     examples: Sequence[Example],
     is_positive: np.ndarray,

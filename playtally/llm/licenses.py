@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from playtally.llm.license_templates import TEMPLATES, Template
 from playtally.llm.ragged import Ragged, ranges
-from playtally.llm.words import ALPHANUMERIC, Words, over_texts, slices, split_words, spread
+from playtally.llm.words import ALPHANUMERIC, Words, over_texts, slices, split_words
+from playtally.runtime import spread
 
 MATCH = "struct<template: int, label: string, start: long, end: long, containment: double>"
 

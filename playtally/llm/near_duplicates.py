@@ -24,10 +24,10 @@ from playtally.llm.components import Stage, smallest_reachable
 from playtally.llm.documents import broadcast_if_few
 from playtally.llm.ragged import Ragged
 from playtally.llm.setsketch import SetSketch
-from playtally.llm.words import LOWER_CASE, hash_strings, ngrams, over_texts, split_words, spread
+from playtally.llm.words import LOWER_CASE, hash_strings, ngrams, over_texts, split_words
 from playtally.operators.joins import hottest, lookup
 from playtally.operators.picking import first_rows
-from playtally.runtime import checkpointed, staging, together
+from playtally.runtime import checkpointed, spread, staging
 
 # The chance that a pair exactly at the threshold shares no band. It falls steeply above it.
 MISS_RATE = 1e-5
@@ -202,11 +202,8 @@ def _connect(members: DataFrame, texts: DataFrame, rule: Resemblance, stage: Sta
     suspects = broadcast_if_few(stage(company))
     found = over_texts(rule.evidence, "shingles array<long>, registers binary").alias("found")
     suspect_texts = texts.join(suspects, "doc_id", "left_semi").distinct()
-    evidence, circles = together(
-        texts.sparkSession,
-        lambda: stage(suspect_texts.select("doc_id", found).select("doc_id", "found.*")),
-        lambda: stage(_around_pivots(members, suspects, stage)),
-    )
+    evidence = stage(suspect_texts.select("doc_id", found).select("doc_id", "found.*"))
+    circles = stage(_around_pivots(members, suspects, stage))
 
     is_pivot = F.col("doc_id") == F.col("group")
     spokes = circles.withColumns(

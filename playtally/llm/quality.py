@@ -29,10 +29,9 @@ from playtally.llm.words import (
     scramble,
     slices,
     split_words,
-    spread,
     utf8_bytes,
 )
-from playtally.runtime import staging
+from playtally.runtime import spread, staging
 
 # Word n-grams are hashed into the first range of features, and all others into the second.
 WORD_FEATURES, SHAPE_FEATURES = 2**18, 2**16

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from playtally.llm.ragged import Ragged, ranges
-from playtally.llm.words import WordMemo, slices, split_words, spread
+from playtally.llm.words import WordMemo, slices, split_words
+from playtally.runtime import spread
 
 ID = np.dtype("<u4")
 

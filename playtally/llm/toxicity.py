@@ -22,15 +22,8 @@ from playtally.llm.training import (
     labelled_sample,
     usable_labels,
 )
-from playtally.llm.words import (
-    ALPHANUMERIC,
-    WordMemo,
-    Words,
-    over_texts,
-    split_words,
-    spread,
-    utf8_bytes,
-)
+from playtally.llm.words import ALPHANUMERIC, WordMemo, Words, over_texts, split_words, utf8_bytes
+from playtally.runtime import spread
 
 # A text is scored by the margins of so many of its worst distinct words, and by its share of words
 # on the toxic side, up to this one. The share tells abuse from chance hits in a very long text.

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from playtally.llm import warc_source
 from playtally.llm.documents import broadcast_if_few
-from playtally.llm.words import spread
 from playtally.operators.joins import hottest, lookup
-from playtally.runtime import checkpointed, staging
+from playtally.runtime import checkpointed, spread, staging
 
 PAGE_ID = "Page-ID"
 

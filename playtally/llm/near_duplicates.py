@@ -248,8 +248,8 @@ def _links_across_sides(
     layout = sides.groupBy("group").agg(
         F.sum("count").alias("count"),
         F.max(F.struct("weight", "side"))["side"].alias("main"),
-        F.ceil(total / block).alias("partner_blocks"),
-        F.ceil((total - F.max("weight")) / block).alias("probe_blocks"),
+        F.least(F.ceil(total / block), F.sum("count")).alias("partner_blocks"),
+        F.least(F.ceil((total - F.max("weight")) / block), F.sum("count")).alias("probe_blocks"),
     )
     mixed = _with_group(members, stage(layout.where(F.col("probe_blocks") > 0)), "group")
 

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.llm.documents import broadcast_if_few, row_key, with_findings
+from playtally.llm.documents import broadcast_if_few, join_stored, row_key, sieved, with_findings
 from playtally.operators.joins import hottest
 from playtally.runtime import checkpointed, staging
 
@@ -50,9 +50,7 @@ def benchmark_overlap(
     """
 
     def verdict(found: Column) -> dict[str, Column]:
-        n_words = F.coalesce(found["n_words"], F.array_size(_split("text")), F.lit(0))
         return {
-            "n_words": n_words,
             "n_hit": F.coalesce(found["n_hit"], F.lit(0)),
             "passages": F.coalesce(found["passages"], F.array()),
             "item_ids": F.coalesce(found["item_ids"], F.array()),
@@ -60,7 +58,8 @@ def benchmark_overlap(
         }
 
     entries = F.size("passages") + F.size("item_ids")
-    return with_findings(docs, _findings(docs, benchmark, rule), entries, verdict)
+    counted = docs.withColumn("n_words", F.zeroifnull(F.array_size(_split("text"))).cast("long"))
+    return with_findings(counted, _findings(docs, benchmark, rule), entries, verdict)
 
 
 def drop_contaminated(
@@ -126,7 +125,7 @@ def _windows(benchmark: DataFrame, rule: Overlap) -> DataFrame:
 
 
 def _places(texts: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Every ``position`` in the corpus at which a shingle of the benchmark stands."""
+    """Every ``position`` in the corpus that holds a shingle of the benchmark, and a few others."""
     split = texts.select("_document", _split(_folded("text")).alias("words"))
     words, n_words = F.col("words"), F.size("words")
 
@@ -141,7 +140,7 @@ def _places(texts: DataFrame, tokens: DataFrame) -> DataFrame:
 
     widths = [row.width for row in tokens.select("width").distinct().collect()]
     everywhere = reduce(DataFrame.union, map(shingles, widths), shingles(1).limit(0))
-    return everywhere.join(broadcast_if_few(tokens.select("shingle")), "shingle", "left_semi")
+    return sieved(everywhere, tokens, "shingle")
 
 
 def _candidates(places: DataFrame, tokens: DataFrame, stage: Callable) -> DataFrame:
@@ -153,10 +152,9 @@ def _candidates(places: DataFrame, tokens: DataFrame, stage: Callable) -> DataFr
     ranked = ranked.withColumn("rank", F.row_number().over(by_rarity))
     prefixes = stage(ranked.where((F.col("rank") <= F.col("spare") + 1) & (F.col("count") > 0)))
 
-    # Where even a prefix shingle is very frequent, its places are salted over the tasks.
+    # The places of a very frequent shingle are salted over the tasks, whether it is joined or not.
     tasks = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = hottest(prefixes.select("shingle", "count").distinct(), "shingle")
-    salts = F.when(F.col("shingle").isin(hot), tasks).otherwise(1)
+    salts = F.when(F.col("shingle").isin(hottest(frequencies, "shingle")), tasks).otherwise(1)
     copies = prefixes.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     salted = places.withColumn("salt", F.pmod(F.hash("_document", "position"), salts))
     joined = salted.join(broadcast_if_few(copies), ["shingle", "salt"])
@@ -173,7 +171,7 @@ def _verified(
 ) -> DataFrame:
     """The candidates whose words contain their window. Only their documents are split again."""
     wanted = stage(candidates.groupBy("_document").agg(F.collect_set("start").alias("starts")))
-    split = texts.join(broadcast_if_few(wanted, F.size("starts")), "_document")
+    split = join_stored(texts, wanted, "_document", F.size("starts"))
     split = split.select("_document", "starts", _words().alias("all"))
 
     def stretch(start: Column) -> Column:

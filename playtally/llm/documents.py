@@ -1,7 +1,8 @@
-"""Join findings to documents without moving their texts, as long as the findings are few."""
+"""Join small tables and findings to documents, and move as few texts as possible to do so."""
 
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 # So many entries of a few short values each take some tens of megabytes.
 MAX_BROADCAST_ENTRIES = 500_000
 
+# A sieve is a Bloom filter of so many 64-bit cells. Each key sets so many bits of one cell.
+SIEVE_CELLS, SIEVE_BITS = 2**20, 4
+
 
 def row_key() -> Column:
     """Names a document by id and content, so that null and repeated ids still join correctly."""
@@ -20,8 +24,35 @@ def broadcast_if_few(stored: DataFrame, entries: Column | None = None) -> DataFr
 
     ``entries`` is the weight of a row that holds lists. A larger table is joined by a shuffle.
     """
-    total = stored.agg(F.sum(F.lit(1) if entries is None else entries)).first()[0] or 0
-    return F.broadcast(stored) if total <= MAX_BROADCAST_ENTRIES else stored.hint("merge")
+    return F.broadcast(stored) if _is_few(stored, entries) else stored.hint("merge")
+
+
+def sieved(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows whose ``key`` is in ``wanted``, and a few others. No row is shuffled.
+
+    At most ``SIEVE_CELLS`` pairs of numbers are broadcast, however many keys there are. With a
+    million keys, under one in a thousand other rows passes; with ten million, about one in twenty.
+    """
+    hashed, one = F.xxhash64(key), F.lit(1).cast("long")
+    places = (F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(SIEVE_BITS))
+    single_bits = (F.call_function("shiftleft", one, place) for place in places)
+    bits = reduce(lambda some, more: some.bitwiseOR(more), single_bits)
+    cell = F.shiftright(hashed, 6 * SIEVE_BITS).bitwiseAND(SIEVE_CELLS - 1)
+    cells = wanted.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_set"))
+    passes = (cell == F.col("_cell")) & (bits.bitwiseAND(F.bitwise_not("_set")) == 0)
+    return rows.join(F.broadcast(cells), passes).drop("_cell", "_set")
+
+
+def join_stored(
+    rows: DataFrame, stored: DataFrame, key: str, entries: Column | None = None
+) -> DataFrame:
+    """An inner join for heavy rows of which few have a partner in the stored table.
+
+    That table is broadcast if it is small. Otherwise only rows that pass a sieve are shuffled.
+    """
+    if _is_few(stored, entries):
+        return rows.join(F.broadcast(stored), key)
+    return sieved(rows, stored, key).join(stored.hint("merge"), key)
 
 
 def with_findings(
@@ -33,9 +64,16 @@ def with_findings(
     """Add or replace the columns that ``derive`` makes of each document's finding.
 
     ``findings`` is stored, with at most one row per ``_document`` and ``entries`` as its weight.
-    ``derive`` gets that row as a struct, or null. No other column of ``docs`` is touched.
+    ``derive`` gets that row as a struct, or null. No other column of ``docs`` is touched. Texts
+    are shuffled only if the findings are many and the texts are still needed after the join.
     """
-    name = f"finding_{uuid.uuid4().hex}"
+    key, name = (f"{purpose}_{uuid.uuid4().hex}" for purpose in ("key", "finding"))
     packed = broadcast_if_few(findings, entries).select(F.struct("*").alias(name))
-    joined = docs.join(packed, row_key() == F.col(name)["_document"], "left")
-    return joined.withColumns(derive(F.col(name))).drop(name)
+    keyed = docs.withColumn(key, row_key())
+    joined = keyed.join(packed, F.col(key) == F.col(name)["_document"], "left")
+    return joined.withColumns(derive(F.col(name))).drop(key, name)
+
+
+def _is_few(stored: DataFrame, entries: Column | None) -> bool:
+    total = stored.agg(F.sum(F.lit(1) if entries is None else entries)).first()[0] or 0
+    return total <= MAX_BROADCAST_ENTRIES

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.llm.components import Stage, smallest_reachable
-from playtally.llm.documents import broadcast_if_few
+from playtally.llm.documents import broadcast_if_few, join_stored
 from playtally.llm.ragged import Ragged
 from playtally.llm.setsketch import SetSketch
 from playtally.llm.words import LOWER_CASE, hash_strings, ngrams, over_texts, split_words
@@ -198,12 +198,11 @@ def _bucket_members(originals: DataFrame, rule: Resemblance, stage: Stage) -> Da
 
 def _connect(members: DataFrame, texts: DataFrame, rule: Resemblance, stage: Stage) -> DataFrame:
     """The ``component_id`` of every member that has a link."""
-    company = members.groupBy("doc_id").agg(F.sum("count").alias("company"))
-    suspects = broadcast_if_few(stage(company))
+    suspects = stage(members.groupBy("doc_id").agg(F.sum("count").alias("company")))
     found = over_texts(rule.evidence, "shingles array<long>, registers binary").alias("found")
-    suspect_texts = texts.join(suspects, "doc_id", "left_semi").distinct()
+    suspect_texts = join_stored(texts, suspects.select("doc_id"), "doc_id").distinct()
     evidence = stage(suspect_texts.select("doc_id", found).select("doc_id", "found.*"))
-    circles = stage(_around_pivots(members, suspects, stage))
+    circles = stage(_around_pivots(members, broadcast_if_few(suspects), stage))
 
     is_pivot = F.col("doc_id") == F.col("group")
     spokes = circles.withColumns(

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.llm.documents import broadcast_if_few
+from playtally.llm.documents import join_stored
 from playtally.llm.ragged import Ragged, ranges
 from playtally.llm.training import (
     Calibration,
@@ -71,7 +71,7 @@ def fit_quality(
     """
     with staging(docs.sparkSession) as stage:
         labels = stage(usable_labels(labels))
-        labelled = spread(docs.select("doc_id", "text")).join(broadcast_if_few(labels), "doc_id")
+        labelled = join_stored(spread(docs.select("doc_id", "text")), labels, "doc_id")
         ratios = _log_count_ratios(labelled)
         texts, is_good = labelled_sample(docs, labels, sample)
     examples = []

@@ -4,8 +4,12 @@ import hashlib
 import random
 from collections import defaultdict
 
-from playtally.llm import queries
+import pytest
+
+from playtally.definitions import definition
+from playtally.llm import documents, queries
 from playtally.llm.decontamination import Overlap, benchmark_overlap, drop_contaminated
+from tests.comparing import assert_matches_sql
 from tests.llm.texts import cluttered, frame, plain_words, read_rows, some_words, write_corpus
 from tests.tables import rows_of, sorted_rows
 
@@ -34,7 +38,9 @@ def test_the_query_finds_every_passage_of_the_corpus(spark, corpus_dir):
     assert found == every_position(corpus_dir) and any(row[-1] for row in found)
 
 
-def test_short_items_hot_shingles_and_long_texts(at_scale, tmp_path):
+@pytest.mark.parametrize("sieve_cells", [1, documents.SIEVE_CELLS])
+def test_short_items_hot_shingles_and_long_texts(at_scale, tmp_path, monkeypatch, sieve_cells):
+    monkeypatch.setattr(documents, "SIEVE_CELLS", sieve_cells)
     rng = random.Random(0)
 
     def letters(count: int) -> str:
@@ -48,7 +54,9 @@ def test_short_items_hot_shingles_and_long_texts(at_scale, tmp_path):
     texts += ["ΟΔΟΣ.K İ", "οδος k İ", "ΟΔΟΣ \N{KELVIN SIGN} İ"]
     texts += ["q " * count + "rare" for count in (0, 19, 20, 40_000)]
     folder = write_corpus(tmp_path, documents=enumerate(texts), benchmark=benchmark)
-    assert sorted_rows(queries.benchmark_contamination(at_scale, folder)) == every_position(folder)
+    found = queries.benchmark_contamination(at_scale, folder)
+    assert sorted_rows(found) == every_position(folder)
+    assert_matches_sql(found, definition("benchmark_contamination"), folder)
 
 
 def test_a_lower_containment_tolerates_a_changed_word(spark):

@@ -7,7 +7,7 @@ ingest that stops anywhere is finished by running it again.
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from playtally.functions import clock
 from playtally.ingest import rows
 from playtally.ingest.responses import FETCH_ORDER, accepted, check_details, with_origin
+from playtally.maintenance.rollup import ROLLED_UP, Rollup
 from playtally.runtime import spread, staging, together
+from playtally.schemas import COUNTS
 from playtally.store import Store
 from playtally.store.table import new_label
 
@@ -53,6 +55,19 @@ class Batch:
     # The dates of the store that the batch can touch. No others are read.
     dates: set[date]
 
+    def without_closed_dates(self, store: Store) -> "Batch":
+        """Refuse the counts of dates that ``store`` has rolled up, or they could count twice."""
+        closed = Rollup(store).closed(self.dates)
+        if not closed:
+            return self
+        day = clock.date_of(clock.wall_clock_hour("fetched_at", store.clock()))
+        too_late = F.when((F.col("origin") == COUNTS) & day.isin(closed), ROLLED_UP)
+        return replace(
+            self,
+            samples=self.samples.where(~F.col("sample_date").isin(closed)),
+            responses=self.responses.withColumn("reason", F.coalesce("reason", too_late)),
+        )
+
     def write_samples(self, store: Store, label: str) -> None:
         store.samples.append_new(self.samples, label, self.dates)
 
@@ -135,5 +150,5 @@ def ingest(
     label = label or new_label()
     games = store.games.read(without=label)
     with checked_batch(games, details, counts, sequencing, store.clock(zone)) as batch:
-        batch.write(store, label)
+        batch.without_closed_dates(store).write(store, label)
     return label

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from playtally.ingest.responses import FETCH_ORDER, of_origin, usable_counts
 from playtally.ingest.rows import slotted
+from playtally.maintenance.rollup import ROLLED_UP, Rollup
 from playtally.operators.joins import lookup
 from playtally.operators.picking import first_rows
 from playtally.runtime import checkpointed
@@ -18,9 +19,9 @@ UNKNOWN_GAME = "unknown_game"
 def retry_counts(store: Store) -> DataFrame:
     """Ingest the counts that were quarantined as ``unknown_game``, in the order of their requests.
 
-    Returns each of them with an ``outcome``: ``added``, ``slot_taken``, or still ``unknown_game``.
-    The first two are settled: they are noted in the table ``retried_counts`` and not tried again.
-    The quarantine itself stays as it is, and no sample is ever replaced.
+    Returns each of them with an ``outcome``: ``added``, ``slot_taken``, ``rolled_up``, or still
+    ``unknown_game``. All but the last are settled: they are noted in the table ``retried_counts``
+    and not tried again. The quarantine itself stays as it is, and no sample is ever replaced.
     """
     settled = store.table("retried_counts", f"seq bigint, {SAMPLE}, outcome string")
     # That table is written last. Until then a retry gets the same label and sees the same store.
@@ -36,6 +37,7 @@ def retry_counts(store: Store) -> DataFrame:
     winners = first_rows(counts, SLOT, FETCH_ORDER).join(taken, list(SLOT), "left_anti")
     outcome = (
         F.when(F.col("is_known").isNull(), UNKNOWN_GAME)
+        .when(F.col("sample_date").isin(Rollup(store).closed(dates)), ROLLED_UP)
         .when(F.col("wins"), "added")
         .otherwise("slot_taken")
     )

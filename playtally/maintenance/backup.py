@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from playtally.maintenance.rollup import ROLLED_UP, Rollup
 from playtally.operators.joins import hottest, lookup
 from playtally.runtime import staging, together
 from playtally.sources.tracked_list import CSV_DIALECT
@@ -69,7 +70,8 @@ def restore_store(store: Store, folder: str, zone: str | None = None) -> DataFra
     """Add the rows of an export whose keys ``store`` lacks. ``zone`` is the clock of its samples.
 
     Returns the records that were set aside, which are also kept as ``last_restore_rejects``. Their
-    ``reason`` is ``unreadable``, ``repeated_key`` for all but the first of a key, or ``orphan``.
+    ``reason`` is ``unreadable``, ``repeated_key`` for all but the first of a key, ``orphan``, or
+    ``rolled_up`` for a sample of a date that ``store`` has summarised.
     """
     spark, label = store.spark, new_label()
     store.create()
@@ -86,12 +88,14 @@ def restore_store(store: Store, folder: str, zone: str | None = None) -> DataFra
         known = store.games.read().unionByName(checked["games"].where(is_good), True)
         for name in ("genres", "samples"):
             checked[name] = _without_orphans(checked[name], known, stage)
+        dates = distinct_dates(checked["samples"].where(is_good), "sample_date")
+        too_late = F.when(F.col("sample_date").isin(Rollup(store).closed(dates)), ROLLED_UP)
+        checked["samples"] = checked["samples"].withColumn("reason", F.coalesce("reason", too_late))
 
         store.genres.append_new(checked["genres"].where(is_good), label)
         studios = dict.fromkeys(("developer", "publisher"), "")
         store.games.append_new(checked["games"].where(is_good).fillna(studios), label)
-        samples = checked["samples"].where(is_good)
-        store.samples.append_new(samples, label, distinct_dates(samples, "sample_date"))
+        store.samples.append_new(checked["samples"].where(is_good), label, dates)
         rejects = [
             rows.where(~is_good).select(F.lit(name).alias("table_name"), "record", "reason")
             for name, rows in checked.items()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.ingest.summaries import holdings
+from playtally.maintenance.rollup import Rollup
 from playtally.reports.rollups import of_games
 from playtally.runtime import staging, together
 from playtally.sources.tracked_list import distinct_ids
@@ -24,7 +25,7 @@ def removed_games(store: Store) -> Store:
 def remove_untracked(store: Store, tracked: DataFrame) -> None:
     """Move all rows of the games that no entry of ``tracked`` names to ``removed_games``.
 
-    The archive is written first and takes only what it lacks. Samples and genres are deleted
+    The archive is written first and takes only what it lacks. Samples, summaries and genres go
     before their games. A stop thus leaves no orphan, and running it again finishes the removal.
     """
     games, genres, samples = map(Table.snapshot, (store.games, store.genres, store.samples))
@@ -43,6 +44,7 @@ def remove_untracked(store: Store, tracked: DataFrame) -> None:
             partial(archive.genres.append_new, of_games(genres.read(), leaving), label),
             partial(archive.samples.append_new, of_games(touched, leaving), label, dates),
         )
+        Rollup(store).hand_over(leaving, Rollup(archive), label)
         samples.replace_dates(touched.join(leaving, "game_id", "left_anti"), label, dates)
         for table in (genres, games):
             table.replace(table.read().join(leaving, "game_id", "left_anti"), label)

@@ -1,5 +1,6 @@
 """Replace old hourly samples by summaries from which the four charts still come out the same."""
 
+from collections.abc import Collection
 from datetime import date, timedelta
 from functools import partial
 
@@ -15,6 +16,9 @@ from playtally.store.table import distinct_dates
 
 FIGURES = "samples bigint, total_players bigint, peak_players int"
 
+# Why a count is refused once its date has been summarised.
+ROLLED_UP = "rolled_up"
+
 # The ``days`` and ``hours`` that ``charts.builders`` takes.
 History = tuple[DataFrame, DataFrame]
 
@@ -48,7 +52,7 @@ class Rollup:
     def run(self, kept_days: int = 14) -> None:
         """Roll up all before the ``kept_days`` dates that end with the latest sample.
 
-        Keep more days than a response can be late, or it would find its slot free again.
+        Keep more days than a response can be late, since the dates that go are ``closed``.
         """
         if self.store.samples.has(label := f"rollup-{len(self._closed_runs())}"):
             self._close(label)
@@ -74,6 +78,28 @@ class Rollup:
         samples.replace_dates(nothing, label, old, keep_appends=True)
         self._close(label)
 
+    def closed(self, dates: Collection[date]) -> set[date]:
+        """Those of ``dates`` that have been rolled up.
+
+        They take no more samples, since a summary cannot tell which of its slots were filled.
+        """
+        days = self.days.snapshot(dates)
+        if not days.versions():
+            return set()
+        label = self._open_label()
+        return days.dates([each for each in days.versions() if each.label != label]) & set(dates)
+
+    def hand_over(self, games: DataFrame, archive: "Rollup", label: str) -> None:
+        """Move the summaries of some games to ``archive``, which takes only what it lacks."""
+        unfinished = self._open_label()
+        for own, theirs in ((self.days, archive.days), (self.month_hours, archive.month_hours)):
+            table = own.snapshot()
+            leaving = table.read(without=unfinished).join(games, "game_id", "left_semi")
+            if dates := distinct_dates(leaving, table.by_date):
+                theirs.append(leaving.subtract(theirs.read(dates)), label, dates=dates)
+                staying = table.read(dates, without=unfinished).join(games, "game_id", "left_anti")
+                table.replace_dates(staying, label, dates)
+
     def history(self, samples: DataFrame | None = None) -> History:
         """The summaries together with ``samples``, which are the store's unless given."""
         table = self.store.samples.snapshot()

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtally import folders
 from playtally.functions.numbers import first_at_peak
 from playtally.ingest.responses import usable_counts
 from playtally.ingest.rows import first_counts
+from playtally.maintenance.rollup import Rollup
 from playtally.reports.rollups import daily_totals, of_games
 from playtally.store import Store
-from playtally.store.table import REPLACE, REPLACE_DATES, new_label
+from playtally.store.table import APPEND, REPLACE, Version, new_label
 
 
 def samples_from(responses: DataFrame, games: DataFrame, zone: str = "UTC") -> DataFrame:
@@ -29,11 +31,14 @@ def date_totals(samples: DataFrame) -> DataFrame:
 def reload_dates(store: Store, responses: DataFrame, zone: str | None = None) -> DataFrame:
     """Rebuild each date that the count ``responses`` have a sample for, from them alone.
 
-    The files of all other dates are not touched. Returns every date, before and after.
+    The files of all other dates are not touched, and a date that was rolled up stays so. Returns
+    every date that has samples, before and after.
     """
     table, label = store.samples.snapshot(), new_label()
-    before = table.read()
-    table.replace_dates(samples_from(responses, store.games.read(), store.clock(zone)), label)
+    before, rollup = table.read(), Rollup(store)
+    rebuilt = samples_from(responses, store.games.read(), store.clock(zone))
+    closed = rollup.closed(rollup.days.dates())
+    table.replace_dates(rebuilt.where(~F.col("sample_date").isin(closed)), label)
     replaced = store.samples.dates([each for each in store.samples.begun() if each.label == label])
     rows_before = before.groupBy("sample_date").agg(F.count("*").alias("rows_before"))
     compared = date_totals(store.samples.read()).join(rows_before, "sample_date", "left")
@@ -63,25 +68,48 @@ class DailySummary:
     def refresh(self) -> DataFrame:
         """Take in what was written to the sample table since the last refresh; return the summary.
 
-        Each write of the summary is labelled with the last version of the samples that it covers,
-        so no sample is counted twice. Appended samples are merged into the dates that they touch,
-        and dates that were replaced are summarised anew.
+        Each write of the summary is labelled with the last version of the samples that it has seen,
+        and notes those that were still running, so every sample is counted once. Appended samples
+        are merged into the dates that they touch, and dates that were replaced are summarised anew.
         """
-        covered = max((int(version.label) for version in self.table.versions()), default=0)
-        later = [version for version in self.samples.begun() if version.number > covered]
-        pending = self.samples.versions(later)
+        summary, begun = self.table.snapshot(), self.samples.begun()
+        uncovered = self._uncovered(begun, summary.versions())
+        pending = self.samples.versions(uncovered)
         if not pending:
-            return self.table.read()
-        label, parts = str(pending[-1].number), self._as_parts(self.samples.written_in(pending))
+            return summary.read()
+        label, running = f"{begun[-1].number}-{new_label()}", {*uncovered} - {*pending}
+        for version in running:
+            folders.write_text(summary.spark, f"{self._awaited_by(label)}/{version.folder}")
+
+        def everything() -> DataFrame:
+            return self.samples.written_in([each for each in begun if each not in running])
+
         if any(version.mode == REPLACE for version in pending):
-            self.table.replace(self._add_up(parts), label)
-        else:
-            replacing = [version for version in pending if version.mode == REPLACE_DATES]
-            touched = self.samples.dates(pending)
-            kept = self.table.read(touched - self.samples.dates(replacing))
-            self.table.replace_dates(self._add_up(kept.unionByName(parts)), label, touched)
+            summary.replace(self._add_up(self._as_parts(everything())), label)
+            return self.table.read()
+        touched, rows = self.samples.dates(pending), self.samples.written_in(pending)
+        replaced = self.samples.dates([each for each in pending if each.mode != APPEND])
+        if replaced:
+            # A replaced date also keeps the rows that were appended while it was being rewritten.
+            is_replaced = F.col("sample_date").isin(replaced)
+            rows = rows.where(~is_replaced).union(everything().where(is_replaced))
+        parts = summary.read(touched - replaced).unionByName(self._as_parts(rows))
+        summary.replace_dates(self._add_up(parts), label, touched)
         return self.table.read()
 
+    def _uncovered(self, begun: list[Version], refreshes: list[Version]) -> list[Version]:
+        """The writes of samples that had not finished, or not begun, at the last refresh."""
+        if not refreshes:
+            return begun
+        label = refreshes[-1].label
+        seen = int(label.partition("-")[0])
+        notes = folders.matching(self.table.spark, f"{self._awaited_by(label)}/*")
+        awaited = set(map(Version.of, notes))
+        return [each for each in begun if each.number > seen or each in awaited]
+
+    def _awaited_by(self, label: str) -> str:
+        return f"{self.table.path}/awaited/{label}"
+
     @staticmethod
     def _as_parts(samples: DataFrame) -> DataFrame:
         """Each sample as the summary of itself."""

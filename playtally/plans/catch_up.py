@@ -71,6 +71,7 @@ def catch_up(
     games, responses = store.games.read(without=label), (due(DETAILS, details), due(COUNTS, counts))
     in_turn = replace(HOUR_BY_HOUR, turn=lambda: F.greatest(run, F.lit(first)))
     with checked_batch(games, *responses, in_turn, zone) as batch, staging(spark) as stage:
+        batch = batch.without_closed_dates(store)
         taken = store.samples.read(batch.dates, without=label)
         added = batch.samples.join(taken, list(SLOT), "left_anti")
         batch = replace(batch, samples=stage(added.select(*SLOT, "player_count", "turn")))

@@ -10,7 +10,7 @@ from playtally.ingest.batch import ingest
 from playtally.maintenance.catalogue import sync_genres, upsert_games
 from playtally.maintenance.compaction import compact, files_per_date
 from playtally.maintenance.samples import DailySummary, reload_dates
-from playtally.store.table import ConcurrentWriteError
+from playtally.store.table import FINISHED, ConcurrentWriteError
 from tests.stopping import meanwhile
 from tests.tables import at, count, day, details, frame, game, sample, sorted_rows
 
@@ -93,6 +93,32 @@ def test_the_daily_summary_follows_appends_and_replacements(spark, store):
     assert summary.table.read([day(1)]).inputFiles() == untouched
 
 
+def test_the_daily_summary_keeps_an_append_that_ran_beside_a_compaction(spark, store):
+    summary, stored = DailySummary(store), append_hourly(store, range(2), games=1)
+
+    def append_and_refresh() -> None:
+        stored.extend(append_hourly(store, [2], games=1))
+        summary.refresh()
+
+    with meanwhile(store.samples, append_and_refresh):
+        compact(store.samples, 2**20)
+    total = sum(row[-1] for row in stored)
+    assert sorted_rows(summary.refresh(), "samples", "total_players") == [(3, total)]
+
+
+def test_the_daily_summary_waits_for_a_write_that_a_later_one_overtakes(store):
+    summary = DailySummary(store)
+    append_hourly(store, range(2), games=1)
+    finished = Path(store.samples.path, store.samples.begun()[0].folder, FINISHED)
+    finished.unlink()
+    assert sorted_rows(summary.refresh(), "samples") == [(1,)]
+    append_hourly(store, [2], games=1)
+    assert sorted_rows(summary.refresh(), "samples") == [(2,)]
+    finished.touch()
+    for _ in range(2):
+        assert sorted_rows(summary.refresh(), "samples") == [(3,)]
+
+
 def append_hourly(store, hours, games: int) -> list[tuple]:
     rng, written = random.Random(0), []
     for hour in hours:

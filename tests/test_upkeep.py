@@ -15,6 +15,7 @@ from playtally.maintenance import rollup
 from playtally.maintenance.archive import archive_responses
 from playtally.maintenance.backup import export_store, restore_store
 from playtally.maintenance.removal import remove_untracked, removed_games
+from playtally.maintenance.samples import reload_dates
 from playtally.maintenance.zones import move_to_zone
 from playtally.plans.catch_up import catch_up
 from playtally.plans.dashboard import chart_points, publish_reports
@@ -129,6 +130,49 @@ def test_rolling_up_in_stopped_and_repeated_runs_changes_no_chart(spark, store,
         move_to_zone(store, STOCKHOLM)
 
 
+@pytest.fixture
+def rolled_up(store) -> Store:
+    """Two games with a sample on each of two dates, of which the first is rolled up."""
+    rows = [sample(n, hour, 5 * n) for n in (1, 2) for hour in (0, 24)]
+    load(store, [game(1, "A"), game(2, "B")], samples=rows)
+    rollup.Rollup(store).run(kept_days=1)
+    return store
+
+
+@pytest.mark.parametrize("job", [ingest, catch_up])
+def test_counts_of_a_rolled_up_date_are_quarantined(spark, rolled_up, job):
+    for _ in range(2):
+        job(rolled_up, *responses(spark, [], [count(1, 1, 5), count(2, 1, 7, at(25))]))
+    assert contents(rolled_up)[2] == [sample(1, 24, 5), sample(1, 25, 7), sample(2, 24, 10)]
+    assert sorted_rows(rolled_up.rejects.read(), "seq", "reason") == [(1, "rolled_up")]
+
+
+def test_no_repair_brings_samples_of_a_rolled_up_date_back(spark, rolled_up, tmp_path):
+    kept, backup = contents(rolled_up)[2], Store.working_copy(spark)
+    reload_dates(rolled_up, frame(spark, "raw_counts", [count(1, 1, 5)]))
+
+    ingest(rolled_up, *responses(spark, [], [count(2, 3, 5)]))
+    ingest(rolled_up, *responses(spark, [details(1, 3)]))
+    assert sorted_rows(retry_counts(rolled_up), "seq", "outcome") == [(2, "rolled_up")]
+
+    load(backup, [game(1, "A")], samples=[sample(1, 0, 5)])
+    export_store(backup, str(tmp_path / "files"))
+    refused = restore_store(rolled_up, str(tmp_path / "files"))
+    assert sorted_rows(refused, "reason") == [("rolled_up",)]
+    assert contents(rolled_up)[2] == kept
+
+
+def test_a_removed_game_takes_its_summaries_along(spark, rolled_up):
+    tracked = frame(spark, "tracked_apps", [(1, 1, None)])
+    left, archived = rollup.Rollup(rolled_up), rollup.Rollup(removed_games(rolled_up))
+    before = sorted_rows(left.rows())
+    with stop_before_writing(left.month_hours), pytest.raises(Stopped):
+        remove_untracked(rolled_up, tracked)
+    remove_untracked(rolled_up, tracked)
+    assert sorted_rows(left.rows()) == [row for row in before if row[1] == 1]
+    assert sorted_rows(archived.rows()) == [row for row in before if row[1] == 2]
+
+
 @pytest.mark.parametrize("table", ["samples", "games"])
 def test_a_stopped_removal_leaves_no_orphan_and_archives_nothing_twice(spark, store, table):
     rows = [game(1), game(2)], [(1, 1, "X"), (2, 2, None)], [sample(1, 0, 5), sample(2, 24, 6)]

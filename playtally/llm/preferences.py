@@ -10,6 +10,8 @@ from playtally.runtime import checkpointed
 
 SPANS = "array<struct<start: long, end: long>>"
 
+PART = ["conversation", "part"]
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -72,23 +74,27 @@ def format_preferences(
     text. Other columns are ignored.
     """
     turns = _turns(chosen, template, True).unionByName(_turns(rejected, template, False))
-    forked = turns.join(broadcast_if_few(checkpointed(_forks(turns, template))), "conversation")
-    in_prompt = F.col("fork").isNull() | (F.col("turn") < F.col("fork"))
+    turns = turns.withColumn("part", F.call_function("div", F.col("turn"), F.lit(turns_per_part)))
+    forks = checkpointed(_forks(turns, template))
+    # Joining by part splits an endless conversation, and lets the grouping reuse the shuffle.
+    forked = turns.join(broadcast_if_few(forks, F.size("differing") + 1), PART)
+    # Where both sides agree, the chosen turn stands for both.
+    is_chosen, agrees = F.col("is_chosen"), ~F.array_contains("differing", F.col("turn"))
+    turn = F.struct("turn", "role", "text", is_chosen, (agrees | ~is_chosen).alias("is_rejected"))
+    parts = forked.where(is_chosen | ~agrees).groupBy(*PART, "fork", "trainable")
+    parts = parts.agg(F.sort_array(F.collect_set(turn)).alias("turns"))
+
+    def in_prompt(each: Column) -> Column:
+        return F.col("fork").isNull() | (each["turn"] < F.col("fork"))
+
     sections = {
-        "prompt": in_prompt,
-        "chosen": ~in_prompt & F.col("is_chosen"),
-        "rejected": ~F.col("is_chosen"),
+        "prompt": F.filter("turns", in_prompt),
+        "chosen": F.filter("turns", lambda each: each["is_chosen"] & ~in_prompt(each)),
+        "rejected": F.filter("turns", lambda each: each["is_rejected"] & ~in_prompt(each)),
     }
-    turn = F.struct("turn", "role", "text")
-    part = F.call_function("div", F.col("turn"), F.lit(turns_per_part)).alias("part")
-    listed = [F.sort_array(F.collect_set(F.when(rule, turn))) for rule in sections.values()]
-    parts = (
-        forked.where(F.col("is_chosen") | ~in_prompt)
-        .groupBy(F.col("conversation.conv_id").alias("conv_id"), part, "trainable")
-        .agg(*(column.alias(name) for name, column in zip(sections, listed)))
-    )
+    parts = parts.withColumns(sections)
     return parts.select(
-        "conv_id",
+        "conversation.conv_id",
         "part",
         *(F.size(name).alias(f"n_{name}_turns") for name in sections),
         *(template.render(F.col(name)).alias(name) for name in sections),
@@ -108,15 +114,24 @@ def _turns(side: DataFrame, template: ChatTemplate, is_chosen: bool) -> DataFram
 
 
 def _forks(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Per conversation, the first number with a turn that only one side has. No text is moved."""
-    versions = turns.groupBy("conversation", "turn", "role", F.unhex(F.sha2("text", 256))).agg(
+    """Each part's ``differing`` turn numbers, and as ``fork`` the first in its whole conversation.
+
+    No text is moved. A hash has only the versions of one turn to tell apart, so 64 bits are ample.
+    """
+    versions = turns.groupBy(*PART, "turn", "role", F.xxhash64("text")).agg(
         F.max("is_chosen").alias("in_chosen"), (~F.min("is_chosen")).alias("in_rejected")
     )
-    fork = F.min(F.when(F.col("in_chosen") != F.col("in_rejected"), F.col("turn")))
-    is_reply = F.col("role") == template.learned_role
-    chosen_replies, rejected_replies = (
-        F.max(F.when(is_reply & F.col(side), F.col("turn"))) >= fork
-        for side in ("in_chosen", "in_rejected")
+    number, is_reply = F.col("turn"), F.col("role") == template.learned_role
+    in_chosen, in_rejected = F.col("in_chosen"), F.col("in_rejected")
+    parts = checkpointed(
+        versions.groupBy(*PART).agg(
+            F.collect_set(F.when(in_chosen != in_rejected, number)).alias("differing"),
+            F.max(F.when(is_reply & in_chosen, number)).alias("last_chosen"),
+            F.max(F.when(is_reply & in_rejected, number)).alias("last_rejected"),
+        )
     )
-    trainable = F.coalesce(chosen_replies & rejected_replies, F.lit(False))
-    return versions.groupBy("conversation").agg(fork.alias("fork"), trainable.alias("trainable"))
+    fork = F.min(F.array_min("differing"))
+    both_reply = (F.max("last_chosen") >= fork) & (F.max("last_rejected") >= fork)
+    trainable = F.coalesce(both_reply, F.lit(False)).alias("trainable")
+    conversations = parts.groupBy("conversation").agg(fork.alias("fork"), trainable)
+    return parts.select(*PART, "differing").join(conversations.hint("merge"), "conversation")

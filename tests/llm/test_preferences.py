@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 
 from playtally.llm.preferences import ChatTemplate, format_preferences
+from tests.llm.plans import shuffles
 from tests.llm.texts import cluttered, frame
 from tests.tables import rows_of, sorted_rows
 
@@ -51,6 +52,12 @@ def test_odd_conversations_have_defined_results(spark):
     assert formatted(spark, [], []).isEmpty()
 
 
+def test_texts_are_shuffled_once_and_never_by_conversation_alone(at_scale):
+    turns = [(1, 0, "user", "a"), (1, 1, "assistant", "b")]
+    plan = shuffles(formatted(at_scale, turns, turns[:1]))
+    assert [keys for moved, keys in plan if moved & {"text", "buf"}] == [{"conversation", "part"}]
+
+
 def test_parts_join_up_to_what_a_loop_over_the_turns_gives(at_scale):
     rng, sides, expected = random.Random(0), ([], []), {}
 

@@ -191,10 +191,13 @@ class Table:
     ) -> None:
         """Add those of ``rows``, which are unique by key, whose key is not stored yet.
 
-        ``dates`` promises that the rows have no other dates, and spares reading the rest.
+        ``dates`` promises that the rows have no other dates, and spares reading the rest. If another
+        writer stores one of the keys meanwhile, ``ConcurrentWriteError`` is raised.
         """
         if dates is None or dates:
-            self.append(rows.join(self.read(dates), self.key, "left_anti"), label, dates=dates)
+            stored = self.snapshot(dates)
+            new = rows.join(stored.read(dates), self.key, "left_anti")
+            stored._write(new, APPEND, label, dates, new_keys=True)
 
     def replace(
         self, rows: DataFrame, label: str | None = None, keep_appends: bool = False
@@ -242,6 +245,7 @@ class Table:
         dates: Collection[date] | None = None,
         arranged: bool = False,
         keep_appends: bool = False,
+        new_keys: bool = False,
     ) -> None:
         label = label or new_label()
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", label):
@@ -252,11 +256,13 @@ class Table:
         folder = f"{self.path}/{version.folder}"
         folders.make(self.spark, folder)
 
+        is_guarded = new_keys or mode != APPEND
+        known = {version, *self.snapshot(dates).begun()} if is_guarded else set()
+
         def unread() -> list[Version]:
             return [each for each in current._bearing_on(dates) if each not in known]
 
         if mode != APPEND:
-            known = {version, *self.snapshot(dates).begun()}
             # A date that ends up without rows still needs its folder, to hide the earlier ones.
             names = [f"{self.by_date}={day}" for day in dates or ()]
             for name in names + [each.unread_marker for each in unread()]:
@@ -272,8 +278,13 @@ class Table:
         written = folders.matching(self.spark, f"{folder}/{self.by_date}=*") if span else []
         if not all(_overlaps(span, *[path.rpartition("=")[2]] * 2) for path in written):
             raise ValueError(f"{folder} got rows beyond the dates that were promised.")
-        rivals = current.versions(unread()) if mode != APPEND else []
-        if any(rival.mode != APPEND or not keep_appends for rival in rivals):
+        rivals = current.versions(unread()) if is_guarded else []
+        if rivals and new_keys:
+            twice = self._load([folder]).join(current.written_in(rivals), self.key, "left_semi")
+            clashes = not twice.isEmpty()
+        else:
+            clashes = any(rival.mode != APPEND or not keep_appends for rival in rivals)
+        if clashes:
             raise ConcurrentWriteError(f"{self.path} was changed meanwhile by {rivals}")
         folders.write_text(self.spark, f"{folder}/{FINISHED}")
 

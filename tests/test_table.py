@@ -126,6 +126,23 @@ def test_a_merge_fails_cleanly_if_the_table_changed_after_it_was_read(spark, sto
     assert sorted_rows(table.read()) == [sample(1, 0, 1)] and not table.has("merge")
 
 
+def test_two_writers_at_once_never_store_a_key_twice(spark, store):
+    table, own = store.samples, samples(spark, sample(1, 0, 2), sample(2, 0, 2))
+    with meanwhile(table, lambda: table.append_new(samples(spark, sample(1, 0, 1)), "other")):
+        with pytest.raises(ConcurrentWriteError):
+            table.append_new(own, "own", [day(0)])
+    assert sorted_rows(table.read()) == [sample(1, 0, 1)]
+
+    def other_key_and_a_compaction() -> None:
+        table.append_new(samples(spark, sample(3, 0, 3)), "harmless")
+        table.replace_dates(table.read(), keep_appends=True)
+
+    for _ in range(2):
+        with meanwhile(table, other_key_and_a_compaction):
+            table.append_new(own, "own", [day(0)])
+    assert sorted_rows(table.read()) == [sample(n, 0, n) for n in (1, 2, 3)]
+
+
 def test_rows_beyond_the_promised_dates_are_refused(spark, store):
     with pytest.raises(ValueError, match="promised"):
         store.samples.append(samples(spark, sample(1, 24, 1)), dates=[day(0)])

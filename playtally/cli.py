@@ -212,7 +212,7 @@ def _move_zone(arguments: Arguments) -> None:
 
 
 def _export(arguments: Arguments) -> None:
-    """Write games, genres and samples as CSV files."""
+    """Write games, genres, samples and rolled-up summaries as CSV files."""
     backup.export_store(_store(arguments), arguments.to)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from playtally import folders
 from playtally.maintenance.rollup import ROLLED_UP, Rollup
 from playtally.operators.joins import hottest, lookup
 from playtally.runtime import staging, together
@@ -49,17 +50,24 @@ LAYOUTS = {
     ),
 }
 
+# The summaries of rolled-up samples are written under their own column names.
+OLD_DAYS, OLD_HOURS = "old_sample_days", "old_sample_hours"
+
 
 def export_store(store: Store, folder: str) -> None:
-    """Write the three tables as folders of UTF-8 CSV files inside ``folder``.
+    """Write the three tables, and any rolled-up summaries, as folders of UTF-8 CSV files.
 
     They are read in the reverse of the order in which ingest writes, so every exported sample has
     its game, and every game its genres. The samples stay on the store's clock.
     """
-    tables = {name: getattr(store, name).read() for name in ("samples", "games", "genres")}
+    samples, rollup = store.samples.snapshot(), Rollup(store)
+    tables = {"samples": samples.read()}
+    if rollup.days.versions():
+        tables[OLD_DAYS], tables[OLD_HOURS] = rollup.summaries(samples)
+    tables |= {"games": store.games.read(), "genres": store.genres.read()}
 
     def write(name: str) -> None:
-        layout = LAYOUTS[name]
+        layout = _layout(name, tables[name].columns)
         rows = tables[name].select(*layout.headers).toDF(*layout.headers.values())
         rows.write.options(**CSV_DIALECT, lineSep="\n").csv(f"{folder}/{name}")
 
@@ -70,31 +78,38 @@ def restore_store(store: Store, folder: str, zone: str | None = None) -> DataFra
     """Add the rows of an export whose keys ``store`` lacks. ``zone`` is the clock of its samples.
 
     Returns the records that were set aside, which are also kept as ``last_restore_rejects``. Their
-    ``reason`` is ``unreadable``, ``repeated_key`` for all but the first of a key, ``orphan``, or
-    ``rolled_up`` for a sample of a date that ``store`` has summarised.
+    ``reason`` is ``unreadable``, ``repeated_key`` for all but the first of a key, ``orphan``,
+    ``rolled_up`` for a sample of a date that is summarised, or ``month_taken`` for a summary that
+    might count samples which ``store`` already has.
     """
-    spark, label = store.spark, new_label()
+    spark, label, rollup = store.spark, new_label(), Rollup(store)
     store.create()
     store.clock(zone)
+    tables = {name: getattr(store, name) for name in LAYOUTS}
+    if folders.exists(spark, f"{folder}/{OLD_DAYS}"):
+        tables |= {OLD_DAYS: rollup.days, OLD_HOURS: rollup.month_hours}
     with staging(spark) as stage:
 
         def check(name: str) -> DataFrame:
-            table = getattr(store, name)
-            records = stage(_records(table, LAYOUTS[name], f"{folder}/{name}"))
+            table = tables[name]
+            records = stage(_records(table, _layout(name, table.schema.names), f"{folder}/{name}"))
             return _without_repeats(records, table.key, stage)
 
-        checked = dict(zip(LAYOUTS, together(spark, *(partial(check, name) for name in LAYOUTS))))
+        checked = dict(zip(tables, together(spark, *(partial(check, name) for name in tables))))
         is_good = F.col("reason").isNull()
         known = store.games.read().unionByName(checked["games"].where(is_good), True)
-        for name in ("genres", "samples"):
+        for name in tables.keys() - {"games"}:
             checked[name] = _without_orphans(checked[name], known, stage)
-        dates = distinct_dates(checked["samples"].where(is_good), "sample_date")
-        too_late = F.when(F.col("sample_date").isin(Rollup(store).closed(dates)), ROLLED_UP)
-        checked["samples"] = checked["samples"].withColumn("reason", F.coalesce("reason", too_late))
 
         store.genres.append_new(checked["genres"].where(is_good), label)
         studios = dict.fromkeys(("developer", "publisher"), "")
         store.games.append_new(checked["games"].where(is_good).fillna(studios), label)
+        if OLD_DAYS in tables:
+            checked |= _restore_summaries(rollup, checked, label)
+
+        dates = distinct_dates(checked["samples"].where(is_good), "sample_date")
+        too_late = F.when(F.col("sample_date").isin(rollup.closed(dates)), ROLLED_UP)
+        checked["samples"] = checked["samples"].withColumn("reason", F.coalesce("reason", too_late))
         store.samples.append_new(checked["samples"].where(is_good), label, dates)
         rejects = [
             rows.where(~is_good).select(F.lit(name).alias("table_name"), "record", "reason")
@@ -103,6 +118,30 @@ def restore_store(store: Store, folder: str, zone: str | None = None) -> DataFra
         return publish(reduce(DataFrame.union, rejects), store.path("last_restore_rejects"))
 
 
+def _layout(name: str, columns: list[str]) -> Layout:
+    return LAYOUTS.get(name) or Layout({column: column for column in columns})
+
+
+def _restore_summaries(
+    rollup: Rollup, checked: dict[str, DataFrame], label: str
+) -> dict[str, DataFrame]:
+    """Add the summaries of every free month, and return the records with their final reasons.
+
+    The hours of a month cannot be split by date, so a month is taken whole or not at all. Its days
+    are written last, which leaves it free for a restore that is repeated after a stop.
+    """
+    is_good, judged = F.col("reason").isNull(), {}
+    taken = rollup.taken_months(distinct_dates(checked[OLD_DAYS].where(is_good), "sample_date"))
+    for name, table in ((OLD_HOURS, rollup.month_hours), (OLD_DAYS, rollup.days)):
+        clash = F.when(F.trunc(table.by_date, "month").isin(taken), "month_taken")
+        new = checked[name].where(is_good).join(table.read(), table.key, "left_anti")
+        new = new.withColumn("reason", clash)
+        free = new.where(is_good)
+        table.append_new(free, label, distinct_dates(free, table.by_date))
+        judged[name] = checked[name].where(~is_good).unionByName(new)
+    return judged
+
+
 def _records(table: Table, layout: Layout, path: str) -> DataFrame:
     """Typed records with their ``place``, and the ``text`` of those that are unreadable."""
     # Only a table with free text needs records of several lines; other files can be split.

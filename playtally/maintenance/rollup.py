@@ -100,6 +100,19 @@ class Rollup:
                 staying = table.read(dates, without=unfinished).join(games, "game_id", "left_anti")
                 table.replace_dates(staying, label, dates)
 
+    def summaries(self, samples: Table) -> tuple[DataFrame, DataFrame]:
+        """The rows of ``days`` and ``month_hours`` that go with a snapshot of the samples."""
+        unfinished = self._open_label(samples)
+        return self.days.read(without=unfinished), self.month_hours.read(without=unfinished)
+
+    def taken_months(self, dates: Collection[date]) -> set[date]:
+        """The months that cannot take another store's summaries of ``dates``.
+
+        They have summaries already, or samples on one of those dates, which might count twice.
+        """
+        sampled = distinct_dates(self.store.samples.read(dates), "sample_date")
+        return {day.replace(day=1) for day in (*sampled, *self.days.dates())}
+
     def history(self, samples: DataFrame | None = None) -> History:
         """The summaries together with ``samples``, which are the store's unless given."""
         table = self.store.samples.snapshot()

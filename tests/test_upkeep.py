@@ -162,6 +162,26 @@ def test_no_repair_brings_samples_of_a_rolled_up_date_back(spark, rolled_up, tmp
     assert contents(rolled_up)[2] == kept
 
 
+def test_a_backup_carries_rolled_up_history_through_a_stopped_restore(spark, rolled_up, tmp_path):
+    files, restored = str(tmp_path / "files"), Store.working_copy(spark)
+    export_store(rolled_up, files)
+    job = rollup.Rollup(restored)
+    with stop_before_writing(job.days), pytest.raises(Stopped):
+        restore_store(restored, files)
+    for _ in range(2):
+        assert restore_store(restored, files).isEmpty()
+        assert sorted_rows(job.rows()) == sorted_rows(rollup.Rollup(rolled_up).rows())
+    assert job.closed([day(0), day(1)]) == {day(0)}
+
+
+def test_summaries_are_not_restored_over_their_own_samples(spark, rolled_up, tmp_path):
+    files, older = str(tmp_path / "files"), Store.working_copy(spark)
+    export_store(rolled_up, files)
+    load(older, [game(1, "A")], samples=[sample(1, 0, 5)])
+    assert sorted_rows(restore_store(older, files), "reason") == [("month_taken",)] * 4
+    assert sorted_rows(rollup.Rollup(older).rows(), "grain") == [("sample",)] * 3
+
+
 def test_a_removed_game_takes_its_summaries_along(spark, rolled_up):
     tracked = frame(spark, "tracked_apps", [(1, 1, None)])
     left, archived = rollup.Rollup(rolled_up), rollup.Rollup(removed_games(rolled_up))

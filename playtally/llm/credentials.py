@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.llm.documents import row_key, with_findings
+from playtally.llm.documents import change_affected, is_few, row_key, with_findings
 from playtally.runtime import checkpointed
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
@@ -137,7 +137,13 @@ def redact_credentials(
         text = F.transform(F.array(F.col("text").cast("binary")), lambda raw: rewritten(raw, found))
         return {"text": F.when(found.isNull(), F.col("text")).otherwise(text[0])}
 
-    return with_findings(docs, checkpointed(findings), F.size("clear"), redacted)
+    def redact(rows: DataFrame) -> DataFrame:
+        return with_findings(rows, stored, entries, redacted)
+
+    stored, entries = checkpointed(findings), F.size("clear")
+    if is_few(stored, entries):
+        return redact(docs)
+    return change_affected(docs, row_key(), stored.select("_document"), redact)
 
 
 def _reported_parts(docs: DataFrame, rules: Sequence[Rule], reach: int) -> DataFrame:

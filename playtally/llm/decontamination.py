@@ -14,7 +14,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.llm.documents import broadcast_if_few, join_stored, row_key, sieved, with_findings
+from playtally.llm.documents import (
+    broadcast_if_few,
+    join_stored,
+    row_key,
+    sieved,
+    with_findings,
+    without_stored,
+)
 from playtally.operators.joins import hottest
 from playtally.runtime import checkpointed, staging
 
@@ -68,8 +75,7 @@ def drop_contaminated(
     """The rows of ``docs``, unchanged, that ``benchmark_overlap`` does not call contaminated."""
     findings = _findings(docs, benchmark, rule)
     contaminated = findings.where(rule.contaminates(F.col("n_hit"), F.col("n_words")))
-    keys = broadcast_if_few(contaminated.select("_document"))
-    return docs.join(keys, row_key() == keys["_document"], "left_anti")
+    return without_stored(docs, row_key(), contaminated.select("_document"))
 
 
 def _split(text: Column | str) -> Column:

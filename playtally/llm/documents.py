@@ -13,18 +13,24 @@ MAX_BROADCAST_ENTRIES = 500_000
 # A sieve is a Bloom filter of so many 64-bit cells. Each key sets so many bits of one cell.
 SIEVE_CELLS, SIEVE_BITS = 2**20, 4
 
+# With so many keys per cell, a sieve lets about half of all other rows pass.
+FULL_CELL = 28
+
 
 def row_key() -> Column:
     """Names a document by id and content, so that null and repeated ids still join correctly."""
     return F.struct(F.col("doc_id"), F.xxhash64("text").alias("content"))
 
 
-def broadcast_if_few(stored: DataFrame, entries: Column | None = None) -> DataFrame:
-    """Count a stored table, and mark it for broadcasting only if it is small.
+def is_few(stored: DataFrame, entries: Column | None = None) -> bool:
+    """Whether a stored table may be broadcast. ``entries`` is the weight of a row with lists."""
+    total = stored.agg(F.sum(F.lit(1) if entries is None else entries)).first()[0] or 0
+    return total <= MAX_BROADCAST_ENTRIES
 
-    ``entries`` is the weight of a row that holds lists. A larger table is joined by a shuffle.
-    """
-    return F.broadcast(stored) if _is_few(stored, entries) else stored.hint("merge")
+
+def broadcast_if_few(stored: DataFrame, entries: Column | None = None) -> DataFrame:
+    """Count a stored table, and mark it for broadcasting if it is small, else for a shuffle."""
+    return F.broadcast(stored) if is_few(stored, entries) else stored.hint("merge")
 
 
 def sieved(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -33,14 +39,32 @@ def sieved(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     At most ``SIEVE_CELLS`` pairs of numbers are broadcast, however many keys there are. With a
     million keys, under one in a thousand other rows passes; with ten million, about one in twenty.
     """
-    hashed, one = F.xxhash64(key), F.lit(1).cast("long")
-    places = (F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(SIEVE_BITS))
-    single_bits = (F.call_function("shiftleft", one, place) for place in places)
-    bits = reduce(lambda some, more: some.bitwiseOR(more), single_bits)
-    cell = F.shiftright(hashed, 6 * SIEVE_BITS).bitwiseAND(SIEVE_CELLS - 1)
-    cells = wanted.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_set"))
-    passes = (cell == F.col("_cell")) & (bits.bitwiseAND(F.bitwise_not("_set")) == 0)
-    return rows.join(F.broadcast(cells), passes).drop("_cell", "_set")
+    return rows.join(*_sieve(wanted.select(key), F.col(key)), "left_semi")
+
+
+def change_affected(
+    rows: DataFrame, key: Column, stored: DataFrame, change: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``change(rows)``, for a shuffled join that affects only rows whose ``key`` is in ``stored``.
+
+    ``stored`` has one column, of the key's type. Rows that its sieve rules out bypass the join, so
+    they are read a second time but never shuffled. A sieve that would be full is not built.
+    """
+    if stored.count() > FULL_CELL * SIEVE_CELLS:
+        return change(rows)
+    sieve = _sieve(stored, key)
+    return change(rows.join(*sieve, "left_semi")).union(rows.join(*sieve, "left_anti"))
+
+
+def without_stored(rows: DataFrame, key: Column, stored: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is not in ``stored``, which has one column of the key's type."""
+    name = f"key_{uuid.uuid4().hex}"
+    keys, is_listed = stored.toDF(name), key == F.col(name)
+    if is_few(keys):
+        return rows.join(F.broadcast(keys), is_listed, "left_anti")
+    return change_affected(
+        rows, key, keys, lambda some: some.join(keys.hint("merge"), is_listed, "left_anti")
+    )
 
 
 def join_stored(
@@ -50,7 +74,7 @@ def join_stored(
 
     That table is broadcast if it is small. Otherwise only rows that pass a sieve are shuffled.
     """
-    if _is_few(stored, entries):
+    if is_few(stored, entries):
         return rows.join(F.broadcast(stored), key)
     return sieved(rows, stored, key).join(stored.hint("merge"), key)
 
@@ -74,6 +98,18 @@ def with_findings(
     return joined.withColumns(derive(F.col(name))).drop(key, name)
 
 
-def _is_few(stored: DataFrame, entries: Column | None) -> bool:
-    total = stored.agg(F.sum(F.lit(1) if entries is None else entries)).first()[0] or 0
-    return total <= MAX_BROADCAST_ENTRIES
+def _sieve(keys: DataFrame, key: Column) -> tuple[DataFrame, Column]:
+    """The cells that a column of ``keys`` fills, and the join condition on which ``key`` passes."""
+    cell, bits = _place_in_sieve(keys[0])
+    filled = keys.groupBy(cell).agg(F.bit_or(bits))
+    cells = filled.toDF(*(f"{purpose}_{uuid.uuid4().hex}" for purpose in ("cell", "bits")))
+    cell, bits = _place_in_sieve(key)
+    return F.broadcast(cells), (cell == cells[0]) & (bits.bitwiseAND(F.bitwise_not(cells[1])) == 0)
+
+
+def _place_in_sieve(key: Column) -> tuple[Column, Column]:
+    hashed, one = F.xxhash64(key), F.lit(1).cast("long")
+    places = (F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(SIEVE_BITS))
+    single_bits = (F.call_function("shiftleft", one, place) for place in places)
+    bits = reduce(lambda some, more: some.bitwiseOR(more), single_bits)
+    return F.shiftright(hashed, 6 * SIEVE_BITS).bitwiseAND(SIEVE_CELLS - 1), bits

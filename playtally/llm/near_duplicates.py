@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.llm.components import Stage, smallest_reachable
-from playtally.llm.documents import broadcast_if_few, join_stored
+from playtally.llm.documents import broadcast_if_few, join_stored, without_stored
 from playtally.llm.ragged import Ragged
 from playtally.llm.setsketch import SetSketch
 from playtally.llm.words import LOWER_CASE, hash_strings, ngrams, over_texts, split_words
@@ -170,15 +170,15 @@ def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) ->
     groups = near_duplicate_groups(docs, rule).where(F.col("doc_id").isNotNull())
     verdicts = groups.groupBy("doc_id").agg(F.min("kept").alias("kept"), F.count("*").alias("rows"))
     affected = checkpointed(verdicts.where(~F.col("kept") | (F.col("rows") > 1)))
-
-    def among(ids: DataFrame, how: str) -> DataFrame:
-        return docs.join(broadcast_if_few(ids), docs["doc_id"] == ids["doc_id"], how)
-
-    untouched, repeated = among(affected, "left_anti"), affected.where("kept")
+    doc_id = F.col("doc_id").cast("long")
+    untouched = without_stored(docs, doc_id, affected.select("doc_id"))
+    repeated = affected.where("kept").select("doc_id")
     if repeated.isEmpty():
         return untouched
     first = F.min_by(F.struct("*"), F.struct("text")).alias("first")
-    firsts = among(repeated, "left_semi").groupBy("doc_id").agg(first)
+    is_repeated = docs["doc_id"] == repeated["doc_id"]
+    copies = docs.join(broadcast_if_few(repeated), is_repeated, "left_semi")
+    firsts = copies.groupBy("doc_id").agg(first)
     return untouched.union(firsts.select("first.*"))
 
 

@@ -4,9 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtally.llm import documents, queries
-from playtally.llm.documents import join_stored, sieved
-from tests.llm.plans import shuffles
-from tests.llm.texts import write_corpus
+from playtally.llm.corpus import table
+from playtally.llm.credentials import redact_credentials
+from playtally.llm.decontamination import drop_contaminated
+from playtally.llm.documents import join_stored, sieved, without_stored
+from playtally.llm.near_duplicates import drop_near_duplicates
+from tests.llm.plans import shuffled_rows, shuffles
+from tests.llm.texts import cluttered, write_corpus
 from tests.tables import sorted_rows
 
 
@@ -35,3 +39,29 @@ def test_reports_of_findings_shuffle_no_text(at_scale, tmp_path, query):
     folder = write_corpus(tmp_path, documents=texts, benchmark=[(1, "leaked answer")])
     moved = [columns for columns, _ in shuffles(query(at_scale, folder))]
     assert moved and not any("text" in columns for columns in moved)
+
+
+@pytest.mark.parametrize("cells", [1, 2, 1024])
+def test_dropping_is_exact_however_full_the_sieve_is(at_scale, monkeypatch, cells):
+    monkeypatch.setattr(documents, "SIEVE_CELLS", cells)
+    rows = at_scale.range(150).select(F.nullif("id", F.lit(0)).alias("id"))
+    kept = without_stored(rows, F.col("id"), at_scale.range(0, 150, 3))
+    assert sorted_rows(kept) == [*((n,) for n in range(150) if n % 3), (None,)]
+
+
+def test_cleaning_shuffles_only_the_texts_that_it_affects(at_scale, tmp_path):
+    clean = {n: f"note number {n}" for n in range(50)} | {50: None, None: "without an id"}
+    # The password is made up for the test.
+    others = {51: clean[0], 52: "a leaked answer", 53: "password = not-a-real-one"}
+    texts = clean | others
+    folder = write_corpus(tmp_path, documents=texts.items(), benchmark=[(1, "leaked answer")])
+    docs = cluttered(table(at_scale, folder, "documents"))
+    for cleaned, affected, rewritten in [
+        (drop_near_duplicates(docs), 51, {}),
+        (drop_contaminated(docs, table(at_scale, folder, "benchmark")), 52, {}),
+        (redact_credentials(docs), 53, {53: "password = [REDACTED]"}),
+    ]:
+        kept = {doc_id: text for doc_id, text in texts.items() if doc_id != affected} | rewritten
+        rows = sorted_rows(cleaned, "doc_id", "text")
+        assert cleaned.dtypes == docs.dtypes and len(rows) == len(kept) and dict(rows) == kept
+        assert shuffled_rows(cleaned, "text") == 1

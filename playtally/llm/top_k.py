@@ -2,8 +2,11 @@
 
 Queries and vectors are cut into blocks, and a task gets one block of each. It holds the vectors
 dimension by dimension and adds up scores a few dimensions at a time. What the unread dimensions
-can still add is at most the product of the two remaining norms, so after each step the vectors
-that can no longer reach the top are dropped and the rest is compacted.
+can still add is at most the product of the two remaining norms, so after each step the pairs of
+a query and a vector that can no longer reach the top are ruled out.
+
+Queries take the steps in groups. While many of a group's pairs survive, a step is one matrix
+product; from then on, the survivors are compacted into a list that shrinks with every step.
 """
 
 import math
@@ -20,6 +23,18 @@ from playtally.operators.picking import top_rows
 # Between vectors whose squared norms stay below this, no sum of products leaves 64 bits.
 MAX_SQUARED_NORM = 2.0**62
 
+# Below this, doubles add up whole numbers exactly, and far faster than integers do.
+EXACT_IN_DOUBLES = 2.0**52
+
+# The scores of so many queries against a block stay in the processor's cache.
+QUERIES_PER_GROUP = 16
+
+# A listed pair costs several times as much as one in a matrix, so compacting starts at this share.
+COMPACT_SHARE = 1 / 8
+
+# For each wanted result, so many promising vectors are scored in full to find a bar for the others.
+LEADERS_PER_RESULT = 6
+
 
 def quantized(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """``vec_id`` and ``vector``, with ``floor(scale * x)`` for each component of ``embedding``.
@@ -74,36 +89,69 @@ class VerticalBlock:
     """Vectors stored as one row per dimension, heaviest dimensions first."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, step: int):
+        squares = np.square(vectors, dtype=np.float64)
         self.ids = ids
-        self.order = np.argsort(-np.square(vectors, dtype=np.float64).sum(axis=0), kind="stable")
+        self.longest = np.sqrt(squares.sum(axis=1).max(initial=0))
+        self.order = np.argsort(-squares.sum(axis=0), kind="stable")
         self.columns = np.ascontiguousarray(vectors.T[self.order])
+        self.doubles = self.columns.astype(np.float64)
         self.steps = [slice(start, start + step) for start in range(0, len(self.order), step)]
         self.unread_norms = self._unread_norms(self.columns)
         self.products = 0
 
-    def search(self, query: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the ``k`` best vectors. ``products`` counts the work done."""
-        query = query[self.order]
-        alive = np.flatnonzero(self.ids != own_id)
-        scores = np.zeros(len(alive), np.int64)
-        for step, own_norm, norms in zip(self.steps, self._unread_norms(query), self.unread_norms):
-            scores += self._partial_scores(query, step, alive)
-            if len(alive) <= k:
-                continue
-            # Finishing the k leaders gives a score that the k-th best vector is sure to reach.
-            leaders = np.argpartition(scores, -k)[-k:]
-            unread = self._partial_scores(query, slice(step.stop, None), alive[leaders])
-            bar = (scores[leaders] + unread).min()
-            gain = np.ceil(own_norm * norms[alive] * (1 + 1e-9)).astype(np.int64)
-            survives = scores + gain >= bar
-            alive, scores = alive[survives], scores[survives]
-        best = np.lexsort((self.ids[alive], -scores))[:k]
-        return self.ids[alive[best]], scores[best]
-
-    def _partial_scores(self, query: np.ndarray, dimensions: slice, rows: np.ndarray) -> np.ndarray:
-        values = self.columns[dimensions].take(rows, axis=1)
+    def search(self, queries: np.ndarray, own_ids: np.ndarray, k: int) -> np.ndarray:
+        """The ``k`` best vectors of each query, as three rows: query ids, vector ids and scores.
+
+        ``products`` counts the work done.
+        """
+        asked = np.ascontiguousarray(queries.T[self.order])
+        highest = np.linalg.norm(asked, axis=0) * self.longest
+        columns = self.doubles if highest.max() < EXACT_IN_DOUBLES else self.columns
+        steps = zip(self.steps, self._unread_norms(asked), self.unread_norms)
+
+        matrix = np.zeros((len(queries), len(self.ids)), columns.dtype)
+        alive, bars = self.ids != own_ids[:, None], np.full(len(queries), -np.inf)
+        for step, own_norms, norms in steps:
+            matrix += asked[step].T.astype(columns.dtype) @ columns[step]
+            self.products += len(queries) * columns[step].size
+            # Bounds are compared as doubles, so the bar is lowered by more than rounding can add.
+            bars = np.maximum(bars, self._bars(asked, matrix, alive, k) - highest * 1e-9)
+            alive &= matrix + np.outer(own_norms, norms) >= bars[:, None]
+            if np.count_nonzero(alive) <= COMPACT_SHARE * alive.size:
+                break
+
+        query, vector = np.divmod(np.flatnonzero(alive), len(self.ids))
+        scores = matrix[query, vector].astype(np.int64)
+        for step, own_norms, norms in steps:
+            scores += self._pair_scores(asked, step, query, vector)
+            survives = scores + own_norms[query] * norms[vector] >= bars[query]
+            query, vector, scores = query[survives], vector[survives], scores[survives]
+
+        ranked = np.lexsort((self.ids[vector], -scores, query))
+        best = ranked[np.arange(len(query)) - np.searchsorted(query, query) < k]
+        return np.stack([own_ids[query[best]], self.ids[vector[best]], scores[best]])
+
+    def _bars(self, asked: np.ndarray, matrix: np.ndarray, alive: np.ndarray, k: int) -> np.ndarray:
+        """For each query, a score that its k-th best vector is sure to reach.
+
+        The vectors are cut into stripes, and the one that leads each stripe is scored in full.
+        """
+        stripes = min(LEADERS_PER_RESULT * k, len(self.ids))
+        if stripes < k:
+            return np.full(len(matrix), -np.inf)
+        width = len(self.ids) // stripes
+        leaders = matrix[:, : stripes * width].reshape(-1, stripes, width).argmax(axis=2)
+        vector = (leaders + width * np.arange(stripes)).ravel()
+        query = np.repeat(np.arange(len(matrix)), stripes)
+        scores = self._pair_scores(asked, slice(None), query, vector)
+        return np.sort(np.where(alive[query, vector], scores, -np.inf).reshape(-1, stripes))[:, -k]
+
+    def _pair_scores(
+        self, asked: np.ndarray, dimensions: slice, query: np.ndarray, vector: np.ndarray
+    ) -> np.ndarray:
+        values = self.columns[dimensions].take(vector, axis=1)
         self.products += values.size
-        return np.einsum("d,dn->n", query[dimensions], values)
+        return np.einsum("dn,dn->n", asked[dimensions].take(query, axis=1), values)
 
     def _unread_norms(self, columns: np.ndarray) -> np.ndarray:
         """For each step, the norm of the dimensions that come after it."""
@@ -115,10 +163,11 @@ def _search_tile(queries: pa.Table, vectors: pa.Table, k: int, step: int) -> pa.
     asked, held = (Ragged.of_lists(side["vector"].combine_chunks()) for side in (queries, vectors))
     width = max(asked.sizes.max(initial=1), held.sizes.max(initial=1))
     block = VerticalBlock(vectors["vec_id"].to_numpy(), _padded(held, width), step)
+    ids, rows = queries["vec_id"].to_numpy(), _padded(asked, width)
     found = [np.empty((3, 0), np.int64)]
-    for query_id, query in zip(queries["vec_id"].to_numpy(), _padded(asked, width)):
-        ids, scores = block.search(query, query_id, k)
-        found.append(np.stack([np.full(len(ids), query_id), ids, scores]))
+    for start in range(0, len(ids), QUERIES_PER_GROUP):
+        group = slice(start, start + QUERIES_PER_GROUP)
+        found.append(block.search(rows[group], ids[group], k))
     return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
 
 

@@ -4,6 +4,8 @@ import math
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from playtally.llm.top_k import VerticalBlock, quantized, top_k
 from tests.llm.texts import cluttered, frame
@@ -27,12 +29,33 @@ def best_of_all(vectors: dict[int, list[int]], queries: list[int], k: int) -> li
 def test_pruning_never_changes_the_answer(spread, k):
     vectors = np.random.default_rng(0).integers(-spread, spread + 1, (500, 37))
     block = VerticalBlock(np.arange(500), vectors, step=8)
-    found = [
-        (query, rank, vec_id, score)
-        for query in range(0, 500, 50)
-        for rank, (vec_id, score) in enumerate(zip(*block.search(vectors[query], query, k)), 1)
+    queries = np.arange(0, 500, 50)
+    expected = best_of_all(dict(enumerate(vectors.tolist())), queries.tolist(), k)
+    found = block.search(vectors[queries], queries, k).T.tolist()
+    assert found == [[query, vec_id, score] for query, _, vec_id, score in expected]
+
+
+@settings(deadline=None, max_examples=300)
+@given(
+    seed=st.integers(0, 2**32),
+    size=st.integers(0, 400),
+    spread=st.sampled_from([1, 300, 2**29]),
+    decay=st.sampled_from([1.0, 0.7]),
+    k=st.integers(1, 6),
+)
+def test_any_block_gives_the_answer_of_full_products(seed, size, spread, decay, k):
+    rng = np.random.default_rng(seed)
+    drawn = rng.integers(-spread, spread + 1, (size + 3, 11)) * decay ** np.arange(11)
+    # Twins that differ by one have scores that doubles cannot tell apart at the largest spread.
+    drawn = rng.choice(drawn.astype(np.int64), size + 3) + rng.integers(0, 2, drawn.shape)
+    queries, vectors, ids = drawn[:3], drawn[3:], rng.integers(0, size + 1, size)
+    expected = [
+        [own, vec_id, -score]
+        for own, query in enumerate(queries)
+        for score, vec_id in sorted(zip(-vectors[ids != own] @ query, ids[ids != own]))[:k]
     ]
-    assert found == best_of_all(dict(enumerate(vectors.tolist())), range(0, 500, 50), k)
+    found = VerticalBlock(ids, vectors, step=3).search(queries, np.arange(3), k)
+    assert found.T.tolist() == expected
 
 
 def test_most_products_are_spared_where_a_few_dimensions_dominate():
@@ -40,7 +63,7 @@ def test_most_products_are_spared_where_a_few_dimensions_dominate():
     scales = rng.permutation(300 * 0.93 ** np.arange(128))
     vectors = (rng.normal(size=(4000, 128)) * scales).astype(np.int64)
     block = VerticalBlock(np.arange(4000), vectors, step=16)
-    block.search(vectors[0], 0, 5)
+    block.search(vectors[:1], np.arange(1), 5)
     assert block.products < vectors.size / 4
 
 

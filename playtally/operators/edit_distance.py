@@ -7,11 +7,14 @@ many segments, and looks up what it would leave of a text that is not longer tha
 only if most of their characters agree, and the work per text is linear in its length.
 """
 
+from functools import partial
 from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtally.runtime import portioned
+
 # So many segments remain, whatever the limit.
 KEPT_SEGMENTS = 5
 
@@ -20,10 +23,12 @@ def close_pairs(texts: DataFrame, limit: int) -> DataFrame:
     """``id``, ``other_id`` and ``distance`` of each close pair, once.
 
     ``texts`` is a stored table with a unique ``id`` and a ``text``. Collapse equal texts first.
+    Every join is a shuffle: Spark takes the signatures to be no more than the texts, though each
+    text has well over a hundred, and would gather them on one machine to broadcast them.
     """
     segments = limit + KEPT_SEGMENTS
-    left_out = F.explode(F.lit([list(each) for each in combinations(range(segments), limit)]))
-    cut = texts.select("id", "text").withColumn("left_out", left_out)
+    left_out = [list(each) for each in combinations(range(segments), limit)]
+    cut = texts.select("id", "text").withColumn("left_out", F.explode(F.lit(left_out)))
 
     def signatures(growths: list[list[int]]) -> DataFrame:
         grown = cut.withColumn("growth", F.explode(F.lit(growths)))
@@ -34,12 +39,16 @@ def close_pairs(texts: DataFrame, limit: int) -> DataFrame:
         for growth in product(range(-limit, limit + 1), repeat=limit)
         if sum(map(abs, growth)) <= limit and sum(growth) >= 0
     ]
-    filed = signatures([[0] * limit]).distinct().toDF("other_id", "signature")
-    met = signatures(growths).join(filed, "signature").where(F.col("id") != F.col("other_id"))
-    pairs = met.select(F.least("id", "other_id"), F.greatest("id", "other_id")).distinct()
+    by = partial(portioned, size=texts.count() * len(left_out) * len(growths))
+    filed = by(signatures([[0] * limit]).toDF("other_id", "signature"), "signature")
+    met = by(signatures(growths), "signature").join(filed.hint("shuffle_hash"), "signature")
+    met = met.where(F.col("id") != F.col("other_id"))
+    pairs = met.select(F.least("id", "other_id"), F.greatest("id", "other_id"))
+    pairs = by(pairs.toDF("id", "other_id"), "id").distinct()
 
-    spelled = pairs.toDF("id", "other_id").join(texts.select("id", "text"), "id")
-    spelled = spelled.join(texts.select("id", "text").toDF("other_id", "other_text"), "other_id")
+    spellings = texts.select("id", "text").hint("shuffle_hash")
+    spelled = pairs.join(spellings, "id")
+    spelled = spelled.join(spellings.toDF("other_id", "other_text"), "other_id")
     distance = F.levenshtein("text", "other_text", limit).alias("distance")
     return spelled.select("id", "other_id", distance).where(F.col("distance") >= 0)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playtally.operators.edit_distance import close_pairs
 from playtally.operators.joins import hottest, lookup
 from playtally.operators.picking import top_rows
-from playtally.runtime import checkpointed
+from playtally.runtime import checkpointed, spread
 
 
 def lookalikes(games: DataFrame, limit: int = 2) -> DataFrame:
@@ -19,7 +19,8 @@ def lookalikes(games: DataFrame, limit: int = 2) -> DataFrame:
     named = games.select("game_id", "game_name", folded).where(F.col("text") != "")
     lowest = top_rows(named, ["text"], ["game_id"], 2).groupBy("text")
     lowest = lowest.agg(F.min("game_id").alias("id"), F.max("game_id").alias("second_id"))
-    names = checkpointed(lowest.join(named.groupBy("text").count(), "text"))
+    sizes = named.groupBy("text").count().hint("shuffle_hash")
+    names = checkpointed(spread(lowest.join(sizes, "text")))
 
     ends = F.array(F.struct("id", "other_id"), F.expr("struct(other_id AS id, id AS other_id)"))
     links = close_pairs(names, limit).select("distance", F.inline(ends))

@@ -1,6 +1,7 @@
 """Scratch space, caching and concurrency for jobs that take more than one Spark action."""
 
 import atexit
+import math
 import shutil
 import tempfile
 import uuid
@@ -18,6 +19,9 @@ from playtally import folders
 
 T = TypeVar("T")
 
+# Sorting or grouping so many narrow rows takes a task some tens of megabytes.
+ROWS_PER_TASK = 500_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, from ``spark.checkpoint.dir``.
@@ -56,6 +60,24 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(cores, *key) if 0 < rows.rdd.getNumPartitions() < cores else rows
 
 
+def task_count(spark: SparkSession, size: int) -> int:
+    """Enough tasks to use every core and to give each at most ``ROWS_PER_TASK`` of ``size``."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(size / ROWS_PER_TASK))
+
+
+def portioned(rows: DataFrame, *key: str, size: int | None = None) -> DataFrame:
+    """Shuffle by ``key`` into partitions of about ``ROWS_PER_TASK``. Fewer rows are not shuffled.
+
+    Spark sizes tasks by compressed bytes, which can stand for tens of millions of narrow rows.
+    Groups, windows and joins that include ``key`` stay in these partitions, so a larger input
+    makes more tasks and not larger ones. The rows are counted unless their ``size`` is estimated.
+    """
+    size = rows.count() if size is None else size
+    if size <= ROWS_PER_TASK:
+        return rows
+    return rows.repartition(task_count(rows.sparkSession, size), *key)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions import clock
+from playtally.runtime import portioned
 from playtally.schemas import SLOT
 
 # From so many samples on, a game has effects of its own and takes part in the backtest.
@@ -98,8 +99,9 @@ def next_week(samples: DataFrame, level_samples: int = LEVEL_SAMPLES) -> DataFra
     """For every game, a ``forecast`` of each hour of the seven dates after the last sample."""
     first_hour = (F.unix_date(_latest_date(samples)) + 1) * clock.HOURS_PER_DAY
     hours = F.explode(F.sequence(first_hour, first_hour + clock.HOURS_PER_WEEK - 1))
-    pooled = _pooled_effects(samples)
-    slots = fit(samples, pooled, level_samples).withColumn("hour", hours)
+    series = portioned(samples, "game_id")
+    pooled = _pooled_effects(series)
+    slots = fit(series, pooled, level_samples).withColumn("hour", hours)
     return slots.withColumns(clock.slot_columns(F.col("hour"))).select(*SLOT, _forecast(pooled))
 
 

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import DataFrame
 
 from playtally import runtime
+from playtally.models import forecast
 from playtally.operators.edit_distance import close_pairs
-from tests.tables import sorted_rows
+from tests.tables import frame, sample, sorted_rows
 
 TASKS = 20
 
@@ -47,3 +48,13 @@ def test_signatures_of_texts_are_never_broadcast(spark):
         texts = stage(spark.createDataFrame(rows, "id bigint, text string"))
         assert "Broadcast" not in plan_of(close_pairs(texts, 2))
         assert_portioned(lambda: close_pairs(texts, 2), "id", "signature", "signature")
+
+
+@pytest.fixture
+def samples(spark) -> DataFrame:
+    rows = [sample(n, hour, n * hour % 50) for n in (1, 2, 3) for hour in range(n, 360)]
+    return frame(spark, "player_samples", [*rows, sample(4, 0, 7), sample(5, 200, 9)])
+
+
+def test_forecasts_are_fitted_in_portions(samples):
+    assert_portioned(lambda: forecast.next_week(samples), "game_id")

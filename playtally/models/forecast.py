@@ -90,8 +90,11 @@ def backtest(samples: DataFrame, level_samples: int = LEVEL_SAMPLES) -> DataFram
     """
     is_test = F.col("sample_date") > F.date_sub(_latest_date(samples), 7)
     unpooled = F.lit(0.0), F.lit(0.0)
-    models = fit(samples.where(~is_test), unpooled, level_samples)
-    tested = samples.where(is_test).join(models.where(F.col("samples") >= FULL_SERIES), "game_id")
+    series = portioned(samples, "game_id")
+    models = fit(series.where(~is_test), unpooled, level_samples)
+    # Spark takes a map for one entry, and would broadcast the models of far too many games.
+    models = models.where(F.col("samples") >= FULL_SERIES).hint("shuffle_hash")
+    tested = series.where(is_test).join(models, "game_id")
     return tested.select(*SLOT, "player_count", _forecast(unpooled), "baseline")
 
 

@@ -58,3 +58,8 @@ def samples(spark) -> DataFrame:
 
 def test_forecasts_are_fitted_in_portions(samples):
     assert_portioned(lambda: forecast.next_week(samples), "game_id")
+
+
+def test_a_backtest_meets_its_models_in_portions(samples):
+    assert "Broadcast" not in plan_of(forecast.backtest(samples))
+    assert_portioned(lambda: forecast.backtest(samples), "game_id", "game_id")

@@ -13,7 +13,7 @@ from playtally.ingest.responses import (
 )
 from playtally.operators.joins import hottest
 from playtally.operators.running import min_before, with_running
-from playtally.runtime import checkpointed
+from playtally.runtime import checkpointed, portioned
 
 
 def list_coverage(
@@ -52,11 +52,11 @@ def fetch_health(details: DataFrame, counts: DataFrame) -> DataFrame:
     """Per service and UTC hour: requests made, failed, throttled, delivered again or late."""
     is_late = clock.micros_between("fetched_at", "landed_at") > clock.MICROS_PER_HOUR
     hour_start = clock.start_of(clock.epoch_hour("fetched_at")).alias("hour_start")
-    requests = (
-        with_origin(details, counts)
-        .groupBy("origin", hour_start, "seq", "appid", "status", is_late.alias("is_late"))
-        .count()
+    deliveries = with_origin(details, counts).select(
+        "origin", hour_start, "seq", "appid", "status", is_late.alias("is_late")
     )
+    # One shuffle serves to find both the copies of a request and the distinct apps of an hour.
+    requests = portioned(deliveries, "hour_start", "appid").groupBy(deliveries.columns).count()
     status = F.col("status")
     health = requests.groupBy("origin", "hour_start").agg(
         F.count("*").alias("requests"),

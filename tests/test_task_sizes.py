@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from playtally import runtime
 from playtally.models import forecast
 from playtally.operators.edit_distance import close_pairs
-from tests.tables import frame, sample, sorted_rows
+from playtally.quality.polling import fetch_health
+from tests.tables import at, count, frame, sample, sorted_rows
 
 TASKS = 20
 
@@ -63,3 +64,17 @@ def test_forecasts_are_fitted_in_portions(samples):
 def test_a_backtest_meets_its_models_in_portions(samples):
     assert "Broadcast" not in plan_of(forecast.backtest(samples))
     assert_portioned(lambda: forecast.backtest(samples), "game_id", "game_id")
+
+
+@pytest.fixture
+def counts(spark) -> DataFrame:
+    rows = [
+        count(seq, seq % 7, seq, at(minutes=seq), status=200 if seq % 11 else 429)
+        for seq in range(600)
+    ]
+    return frame(spark, "raw_counts", rows + rows[::50])
+
+
+def test_requests_are_told_from_their_copies_in_portions(spark, counts):
+    details = frame(spark, "raw_details")
+    assert_portioned(lambda: fetch_health(details, counts), "hour_start, appid")

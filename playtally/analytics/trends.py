@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions import clock
 from playtally.reports.rollups import add_up, daily_totals, totals_by
+from playtally.runtime import portioned
 from playtally.schemas import SLOT
 
 # Fitted figures closer to zero than this are rounding noise.
@@ -82,7 +83,8 @@ def change_breakdown(samples: DataFrame, days: int = 7) -> DataFrame:
     then take their two roles, so no join is needed.
     """
     count = F.col("player_count").cast("bigint")
-    roles = samples.repartition("game_id").withColumn("lag", F.explode(F.lit([0, days])))
+    series = portioned(samples.repartition("game_id"), "game_id", size=samples.count())
+    roles = series.withColumn("lag", F.explode(F.lit([0, days])))
     compared = F.date_add("sample_date", F.col("lag")).alias("sample_date")
     slots = roles.groupBy("game_id", compared, "sample_hour").agg(
         F.max(F.when(F.col("lag") == 0, count)).alias("later"),

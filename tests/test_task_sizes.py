@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from playtally import runtime
+from playtally.analytics.trends import change_breakdown
 from playtally.models import forecast
 from playtally.operators.edit_distance import close_pairs
 from playtally.quality.polling import fetch_health
@@ -78,3 +79,7 @@ def counts(spark) -> DataFrame:
 def test_requests_are_told_from_their_copies_in_portions(spark, counts):
     details = frame(spark, "raw_details")
     assert_portioned(lambda: fetch_health(details, counts), "hour_start, appid")
+
+
+def test_slots_meet_those_of_the_week_before_in_portions(samples):
+    assert_portioned(lambda: change_breakdown(samples), "game_id")

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.runtime import in_parts
+from playtally.runtime import in_parts, portioned
 from playtally.streaming.job import StreamJob
 
 # Files of fewer responses cost more to open than to process.
@@ -62,6 +62,8 @@ def replay(job: StreamJob, responses: DataFrame, by: str, deliveries: int = 3) -
     # A delivery is cut into at least as many files as there are cores to read them.
     rows_per_file = max(MIN_ROWS_PER_FILE, size // (deliveries * cores))
     for delivery, end in zip(parts, ends):
+        # Each task that lands responses sorts them by date, bodies included.
+        delivery = portioned(delivery, "seq", size=size // deliveries)
         job.store.land(delivery, rows_per_file, f"{name}{end}")
         job.drain()
 

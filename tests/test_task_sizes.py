@@ -12,6 +12,7 @@ from playtally.analytics.trends import change_breakdown
 from playtally.models import forecast
 from playtally.operators.edit_distance import close_pairs
 from playtally.quality.polling import fetch_health
+from playtally.streaming.replay import replay
 from tests.tables import at, count, frame, sample, sorted_rows
 
 TASKS = 20
@@ -83,3 +84,11 @@ def test_requests_are_told_from_their_copies_in_portions(spark, counts):
 
 def test_slots_meet_those_of_the_week_before_in_portions(samples):
     assert_portioned(lambda: change_breakdown(samples), "game_id")
+
+
+def test_a_replay_lands_its_deliveries_in_portions(store, counts):
+    responses = counts.selectExpr("*", "'counts' AS origin")
+    with small_tasks(), mock.patch.object(store, "land", wraps=store.land) as land:
+        replay(mock.Mock(store=store), responses, "seq", deliveries=1)
+    assert portions(land.call_args.args[0]) == ["seq"]
+    assert sorted_rows(store.landing.read(), *responses.columns) == sorted_rows(responses)

@@ -89,19 +89,21 @@ def check_details(responses: DataFrame) -> DataFrame:
     ``genres`` and ``studios`` list the genres, and the developers and publishers, that are not
     null, in order and with repeats.
     """
-    entries = F.col("json").try_cast("map<string, variant>")
-    parsed = (
-        with_json(responses, "json", F.when(~fetch_failed(), F.col("body")))
-        .withColumn("entry", F.try_element_at(entries, F.col("appid").cast("string")))
-        .withColumn("data", F.try_variant_get("entry", "$.data", DETAILS_DATA))
-    )
+
+    # Taking a part of a variant copies it, so each field is fetched by its whole path.
+    def of_entry(field: str, kind: str) -> Column:
+        path = F.concat(F.lit('$["'), F.col("appid").cast("string"), F.lit(f'"].{field}'))
+        return F.try_variant_get("json", path, kind)
+
+    parsed = with_json(responses, "json", F.when(~fetch_failed(), F.col("body")))
+    parsed = parsed.withColumn("data", of_entry("data", DETAILS_DATA))
     data = F.col("data")
-    all_fields = F.try_variant_get("entry", "$.data", "map<string, variant>")
+    is_empty = data["name"].isNull() & (F.size(of_entry("data", "map<string, variant>")) == 0)
     price = catalogue.price(data["price_overview"]["final"])
     reason = (
         _transport_reason()
-        .when(~is_true(F.try_variant_get("entry", "$.success", "variant")), "not_found")
-        .when(data.isNull() | (F.size(all_fields) == 0), "empty_details")
+        .when(~is_true(of_entry("success", "variant")), "not_found")
+        .when(data.isNull() | is_empty, "empty_details")
         .when(price.isNull(), "out_of_range")
     )
     checked = with_costly_columns(

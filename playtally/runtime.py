@@ -13,7 +13,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
 from playtally import folders
 
@@ -89,13 +89,17 @@ def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a function that keeps a DataFrame as Parquet in the shared folder for one block.
 
     Unlike a checkpoint, a staged table tells the optimizer its true size and is read by column.
+    Timestamps are kept as numbers, which are cheaper to write and read than Spark's default INT96.
     """
     with folders.temporary(spark, shared_folder(spark)) as folder:
 
         def stage(rows: DataFrame) -> DataFrame:
             path = f"{folder}/{uuid.uuid4().hex}"
-            rows.write.parquet(path)
-            return spark.read.schema(rows.schema).parquet(path)
+            times = [field.name for field in rows.schema if field.dataType == TimestampType()]
+            plain = rows.withColumns({name: F.unix_micros(name) for name in times})
+            plain.write.parquet(path)
+            kept = spark.read.schema(plain.schema).parquet(path)
+            return kept.withColumns({name: F.timestamp_micros(name) for name in times})
 
         yield stage
 

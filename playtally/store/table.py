@@ -196,7 +196,9 @@ class Table:
         """
         if dates is None or dates:
             stored = self.snapshot(dates)
-            new = rows.join(stored.read(dates), self.key, "left_anti")
+            # Dated rows compress so well that Spark would broadcast millions of their keys.
+            taken = stored.read(dates).hint("merge") if self.by_date else stored.read(dates)
+            new = rows.join(taken, self.key, "left_anti")
             stored._write(new, APPEND, label, dates, new_keys=True)
 
     def replace(

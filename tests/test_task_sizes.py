@@ -12,6 +12,7 @@ from playtally.analytics.trends import change_breakdown
 from playtally.models import forecast
 from playtally.operators.edit_distance import close_pairs
 from playtally.quality.polling import fetch_health
+from playtally.store import Table
 from playtally.streaming.replay import replay
 from tests.tables import at, count, frame, sample, sorted_rows
 
@@ -92,3 +93,18 @@ def test_a_replay_lands_its_deliveries_in_portions(store, counts):
         replay(mock.Mock(store=store), responses, "seq", deliveries=1)
     assert portions(land.call_args.args[0]) == ["seq"]
     assert sorted_rows(store.landing.read(), *responses.columns) == sorted_rows(responses)
+
+
+def test_staged_timestamps_are_kept_as_numbers(spark, counts):
+    with runtime.staging(spark) as stage:
+        staged = stage(counts)
+        assert dict(spark.read.parquet(*staged.inputFiles()).dtypes)["fetched_at"] == "bigint"
+        assert staged.dtypes == counts.dtypes and sorted_rows(staged) == sorted_rows(counts)
+
+
+def test_an_append_never_broadcasts_the_stored_samples(store, samples):
+    store.load(samples=samples.where("game_id < 3"))
+    with mock.patch.object(Table, "_save", autospec=True, side_effect=Table._save) as save:
+        store.samples.append_new(samples, "again")
+    assert "Broadcast" not in plan_of(save.call_args.args[1])
+    assert sorted_rows(store.samples.read(), *samples.columns) == sorted_rows(samples)

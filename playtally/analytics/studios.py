@@ -1,5 +1,7 @@
 """The developers and publishers behind the games."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,16 +9,28 @@ from playtally.ingest.responses import usable_details
 from playtally.operators.components import connected_components
 from playtally.operators.joins import lookup
 from playtally.reports.rollups import game_totals
-from playtally.runtime import checkpointed
+from playtally.runtime import checkpointed, portioned
 
 
 def publisher_ranking(games: DataFrame, samples: DataFrame) -> DataFrame:
-    """Publishers by summed players, with their best hour over all games and their leading game."""
-    owned = games.select("game_id", "publisher").join(samples, "game_id", "left")
-    by_game, by_hour = ["publisher", "game_id"], ["publisher", "sample_date", "sample_hour"]
-    sums = owned.groupingSets([by_game, by_hour], "game_id", *by_hour).agg(
-        F.sum("player_count").alias("players")
+    """Publishers by summed players, with their best hour over all games and their leading game.
+
+    Each sample counts once for its game and once for its hour. Games are summed where they meet
+    their publisher, and hours after a shuffle by publisher and date.
+    """
+    by = partial(portioned, size=samples.count())
+    owners = by(games.select("game_id", "publisher"), "game_id").hint("shuffle_hash")
+    owned = owners.join(by(samples, "game_id"), "game_id", "left")
+    hour, for_game = ["sample_date", "sample_hour"], F.col("for_game")
+    parts = (
+        owned.withColumn("for_game", F.explode(F.lit([True, False])))
+        .withColumns({name: F.when(~for_game, F.col(name)) for name in hour})
+        .groupBy("game_id", "publisher", "for_game", *hour)
+        .agg(F.sum("player_count").alias("players"))
+        .withColumn("game_id", F.when(for_game, F.col("game_id")))
     )
+    sums = by(parts, "publisher", "game_id", "sample_date").groupBy("publisher", "game_id", *hour)
+    sums = sums.agg(F.sum("players").alias("players"))
     of_game = F.when(F.col("game_id").isNotNull(), F.col("players"))
     # Complementing the id reverses its order and, unlike negating it, cannot overflow.
     standing = F.when(of_game.isNotNull(), F.struct("players", F.bitwise_not("game_id")))

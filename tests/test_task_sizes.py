@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import DataFrame
 
 from playtally import runtime
+from playtally.analytics.studios import publisher_ranking
 from playtally.analytics.trends import change_breakdown
 from playtally.models import forecast
 from playtally.operators.edit_distance import close_pairs
 from playtally.quality.polling import fetch_health
 from playtally.store import Table
 from playtally.streaming.replay import replay
-from tests.tables import at, count, frame, sample, sorted_rows
+from tests.tables import at, count, frame, game, sample, sorted_rows
 
 TASKS = 20
 
@@ -108,3 +109,9 @@ def test_an_append_never_broadcasts_the_stored_samples(store, samples):
         store.samples.append_new(samples, "again")
     assert "Broadcast" not in plan_of(save.call_args.args[1])
     assert sorted_rows(store.samples.read(), *samples.columns) == sorted_rows(samples)
+
+
+def test_games_and_hours_of_publishers_are_summed_in_portions(spark, samples):
+    games = frame(spark, "game_information", [game(n, publisher="ab"[n % 2]) for n in range(7)])
+    keys = "publisher, game_id, sample_date", "game_id", "game_id"
+    assert_portioned(lambda: publisher_ranking(games, samples), *keys)

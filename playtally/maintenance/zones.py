@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions import clock
 from playtally.maintenance.rollup import Rollup
+from playtally.runtime import task_count
 from playtally.schemas import SLOT
 from playtally.store import Store
 from playtally.store.layout import MOVED_TO, WrongZoneError, spelled_zone
@@ -24,7 +25,11 @@ def move_to_zone(store: Store, zone: str) -> None:
         table = store.samples.snapshot()
         timed = table.read().withColumn("start", clock.start_of(clock.slot_hour()))
         local = timed.withColumns(clock.slot_columns(clock.wall_clock_hour("start", zone)))
+        # One shuffle both brings the samples of a slot together and lays out the files by date.
+        tasks = task_count(store.spark, timed.count())
+        local = local.repartitionByRange(tasks, "sample_date", "game_id")
         moved = local.groupBy(*SLOT).agg(F.min_by("player_count", "start").alias("player_count"))
-        table.replace(moved, MOVED_TO + spelled_zone(zone))
+        moved = moved.sortWithinPartitions("sample_date", "game_id", "sample_hour")
+        table.replace(moved, MOVED_TO + spelled_zone(zone), arranged=True)
     if zone != "UTC":
         store.record_zone(zone)

@@ -202,14 +202,18 @@ class Table:
             stored._write(new, APPEND, label, dates, new_keys=True)
 
     def replace(
-        self, rows: DataFrame, label: str | None = None, keep_appends: bool = False
+        self,
+        rows: DataFrame,
+        label: str | None = None,
+        keep_appends: bool = False,
+        arranged: bool = False,
     ) -> None:
         """Make ``rows`` the whole table.
 
         If another write has finished since the ``snapshot`` was taken, or else since this write
         began, ``ConcurrentWriteError`` is raised. With ``keep_appends``, appended rows just stay.
         """
-        self._write(rows, REPLACE, label, keep_appends=keep_appends)
+        self._write(rows, REPLACE, label, arranged=arranged, keep_appends=keep_appends)
 
     def replace_dates(
         self,

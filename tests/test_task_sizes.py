@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from playtally import runtime
 from playtally.analytics.studios import publisher_ranking
 from playtally.analytics.trends import change_breakdown
+from playtally.maintenance.zones import move_to_zone
 from playtally.models import forecast
 from playtally.operators.edit_distance import close_pairs
 from playtally.quality.polling import fetch_health
 from playtally.store import Table
 from playtally.streaming.replay import replay
-from tests.tables import at, count, frame, game, sample, sorted_rows
+from tests.tables import MONDAY, at, count, frame, game, sample, sorted_rows
 
 TASKS = 20
 
@@ -115,3 +116,16 @@ def test_games_and_hours_of_publishers_are_summed_in_portions(spark, samples):
     games = frame(spark, "game_information", [game(n, publisher="ab"[n % 2]) for n in range(7)])
     keys = "publisher, game_id, sample_date", "game_id", "game_id"
     assert_portioned(lambda: publisher_ranking(games, samples), *keys)
+
+
+def test_a_move_to_another_zone_shuffles_the_samples_once(store, samples):
+    store.load(samples=samples)
+    spy = mock.patch.object(Table, "_save", autospec=True, side_effect=Table._save)
+    with small_tasks(), spy as save:
+        move_to_zone(store, "Europe/Stockholm")
+    moved = save.call_args.args[1]
+    assert portions(moved) == ["sample_date, game_id"] and plan_of(moved).count("Exchange") == 1
+    assert sorted_rows(store.samples.read(), *samples.columns) == [
+        sample(game_id, 24 * (date - MONDAY).days + hour + 1, players)
+        for game_id, date, hour, players in sorted_rows(samples)
+    ]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from playtally.functions import catalogue, clock
 from playtally.functions.json_values import is_integer, is_true, with_json
 from playtally.operators.costly import with_costly_columns
+from playtally.runtime import portioned
 from playtally.schemas import COUNTS, DETAILS, GAME_ATTRIBUTES
 
 # The order in which requests were made. ``seq`` breaks ties.
@@ -143,7 +144,8 @@ def typed_counts(responses: DataFrame) -> DataFrame:
     """Each usable count once, with the UTC date and hour of its request."""
     slot = clock.slot_columns(clock.epoch_hour("fetched_at"))
     counts = usable_counts(responses).withColumns(slot)
-    return counts.select("seq", "appid", "sample_date", "sample_hour", "player_count").distinct()
+    counts = counts.select("seq", "appid", "sample_date", "sample_hour", "player_count")
+    return portioned(counts, "seq", size=responses.count()).distinct()
 
 
 def typed_details(responses: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playtally.ingest.responses import typed_counts, usable_details
 from playtally.ingest.rows import keyed_genres
-from playtally.runtime import checkpointed
+from playtally.runtime import checkpointed, portioned
 from playtally.schemas import SLOT
 
 
@@ -31,16 +31,18 @@ def _belongs_to_game(rule: str, rows: DataFrame, games: DataFrame) -> DataFrame:
     return _verdict(rule, keys.withColumn("bad", F.coalesce("bad", "count")))
 
 
-def audit(games: DataFrame, genres: DataFrame, samples: DataFrame) -> DataFrame:
+def audit(
+    games: DataFrame, genres: DataFrame, samples: DataFrame, sample_size: int | None = None
+) -> DataFrame:
     """One row for each of the three unique keys and the two foreign keys of a store.
 
     ``bad_keys`` counts repeated keys or missing games, and ``bad_rows`` the rows that would have
-    to go for the rule to hold.
+    to go for the rule to hold. An estimated ``sample_size`` spares counting the samples.
     """
     verdicts = [
         _unique("game_key", games, "game_id"),
         _unique("genre_key", genres, "genre_id"),
-        _unique("sample_key", samples, *SLOT),
+        _unique("sample_key", portioned(samples, *SLOT, size=sample_size), *SLOT),
         _belongs_to_game("genre_game", genres, games),
         _belongs_to_game("sample_game", samples, games),
     ]
@@ -60,6 +62,7 @@ def audit_unchecked_append(
             keyed_genres(described).select("genre_id", "game_id")
         ),
         samples.select(*SLOT).union(counted.select(*SLOT)),
+        samples.count() + counts.count(),
     )
 
 

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame
 from playtally import runtime
 from playtally.analytics.studios import publisher_ranking
 from playtally.analytics.trends import change_breakdown
+from playtally.ingest.responses import typed_counts
 from playtally.maintenance.zones import move_to_zone
 from playtally.models import forecast
 from playtally.operators.edit_distance import close_pairs
+from playtally.quality.constraints import audit
 from playtally.quality.polling import fetch_health
 from playtally.store import Table
 from playtally.streaming.replay import replay
@@ -129,3 +131,10 @@ def test_a_move_to_another_zone_shuffles_the_samples_once(store, samples):
         sample(game_id, 24 * (date - MONDAY).days + hour + 1, players)
         for game_id, date, hour, players in sorted_rows(samples)
     ]
+
+
+def test_an_audit_finds_copies_and_repeated_slots_in_portions(spark, samples, counts):
+    games, genres = frame(spark, "game_information", [game(1)]), frame(spark, "game_genres")
+    repeated = samples.union(samples.where("game_id = 4"))
+    assert_portioned(lambda: audit(games, genres, repeated), "game_id, sample_date, sample_hour")
+    assert_portioned(lambda: typed_counts(counts), "seq")

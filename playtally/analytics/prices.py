@@ -39,7 +39,8 @@ def players_by_price(details: DataFrame, counts: DataFrame) -> DataFrame:
     ``lift`` compares that mean with the one under the app's highest price.
     """
     quotes = last_rows(usable_details(details), ["appid", "fetched_at"], ["seq"])
-    samples = first_counts(usable_counts(counts)).withColumnRenamed("game_id", "appid")
+    samples = first_counts(usable_counts(counts), size=counts.count())
+    samples = samples.withColumnRenamed("game_id", "appid")
     priced = as_of_join(
         samples.select("appid", "fetched_at", "player_count"),
         quotes.select("appid", "fetched_at", "price"),

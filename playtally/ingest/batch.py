@@ -54,6 +54,8 @@ class Batch:
     responses: DataFrame
     # The dates of the store that the batch can touch. No others are read.
     dates: set[date]
+    # The number of responses, copies included.
+    size: int
 
     def without_closed_dates(self, store: Store) -> "Batch":
         """Refuse the counts of dates that ``store`` has rolled up, or they could count twice."""
@@ -111,25 +113,30 @@ def checked_batch(
         (checked_details, new_games), slim_counts = together(
             spark, prepare_games, lambda: stage(rows.slim_counts(spread(counts, "seq")))
         )
-        strangers, dates = together(
+        strangers, (dates, size) = together(
             spark,
             lambda: stage(rows.strangers(slim_counts, games, new_games)),
-            lambda: _request_dates(with_origin(checked_details, slim_counts), zone),
+            lambda: _extent(with_origin(checked_details, slim_counts), zone),
         )
         checked_counts = rows.admitted_counts(slim_counts, strangers)
         yield Batch(
             games=new_games,
             genres=rows.first_genres(new_games, order),
-            samples=rows.first_counts(accepted(checked_counts), order, zone),
+            samples=rows.first_counts(accepted(checked_counts), order, zone, size),
             responses=with_origin(checked_details, checked_counts),
             dates=dates,
+            size=size,
         )
 
 
-def _request_dates(responses: DataFrame, zone: str) -> set[date]:
-    """Samples are filed by their date in ``zone``, and rejects by their UTC date."""
+def _extent(responses: DataFrame, zone: str) -> tuple[set[date], int]:
+    """The dates of the responses, and their number.
+
+    Samples are filed by their date in ``zone``, and rejects by their UTC date.
+    """
     days = [clock.date_of(clock.wall_clock_hour("fetched_at", name)) for name in (zone, "UTC")]
-    return {day for pair in responses.select(*days).distinct().collect() for day in pair}
+    sizes = responses.groupBy(*days).count().collect()
+    return {day for *pair, _ in sizes for day in pair}, sum(size for *_, size in sizes)
 
 
 def ingest(

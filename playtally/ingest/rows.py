@@ -10,6 +10,7 @@ from playtally.functions.catalogue import genre_key
 from playtally.ingest.responses import FETCH_ORDER, check_counts, plain_body, usable_counts
 from playtally.operators.joins import lookup_numbers
 from playtally.operators.picking import first_rows
+from playtally.runtime import portioned
 from playtally.schemas import SLOT
 
 # A turn that no response reaches.
@@ -42,10 +43,13 @@ def slotted(counts: DataFrame, zone: str = "UTC") -> DataFrame:
 
 
 def first_counts(
-    counts: DataFrame, order: Sequence[str] = FETCH_ORDER, zone: str = "UTC"
+    counts: DataFrame,
+    order: Sequence[str] = FETCH_ORDER,
+    zone: str = "UTC",
+    size: int | None = None,
 ) -> DataFrame:
-    """The first of the usable ``counts`` in each slot."""
-    return first_rows(slotted(counts, zone), SLOT, order)
+    """The first of the usable ``counts`` in each slot. Their estimated ``size`` spares a count."""
+    return first_rows(portioned(slotted(counts, zone), *SLOT, size=size), SLOT, order)
 
 
 def strangers(counts: DataFrame, stored: DataFrame, new: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from playtally.store.table import APPEND, REPLACE, Version, new_label
 
 def samples_from(responses: DataFrame, games: DataFrame, zone: str = "UTC") -> DataFrame:
     """The first usable count of each slot of ``games``."""
-    return of_games(first_counts(usable_counts(responses), zone=zone), games)
+    firsts = first_counts(usable_counts(responses), zone=zone, size=responses.count())
+    return of_games(firsts, games)
 
 
 def date_totals(samples: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from playtally.functions import clock
 from playtally.ingest.batch import HOUR_BY_HOUR, Batch, checked_batch
 from playtally.ingest.responses import of_origin
-from playtally.runtime import no_rows, staging, together
+from playtally.runtime import no_rows, portioned, staging, together
 from playtally.schemas import COUNTS, DETAILS, RESPONSE, SLOT
 from playtally.store import Store, Table
 from playtally.store.table import APPEND
@@ -111,7 +111,8 @@ def _tally(batch: Batch) -> DataFrame:
     """The figures of each run that had responses, for a batch whose samples all find free slots."""
     responses = batch.responses.select(
         "origin", "seq", "turn", F.col("reason").isNotNull().alias("is_rejected")
-    ).distinct()
+    )
+    responses = portioned(responses, "seq", size=batch.size).distinct()
     games = batch.games.select("turn", "game_id")
     samples = batch.samples.select("turn", "player_count")
     events = responses.unionByName(games, allowMissingColumns=True).unionByName(

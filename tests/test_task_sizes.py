@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Callable
+from contextlib import ExitStack
 from unittest import mock
 
 import pytest
@@ -10,10 +11,12 @@ from pyspark.sql import DataFrame
 from playtally import runtime
 from playtally.analytics.studios import publisher_ranking
 from playtally.analytics.trends import change_breakdown
+from playtally.ingest.batch import HOUR_BY_HOUR, checked_batch
 from playtally.ingest.responses import typed_counts
 from playtally.maintenance.zones import move_to_zone
 from playtally.models import forecast
 from playtally.operators.edit_distance import close_pairs
+from playtally.plans.catch_up import _tally
 from playtally.quality.constraints import audit
 from playtally.quality.polling import fetch_health
 from playtally.store import Table
@@ -138,3 +141,16 @@ def test_an_audit_finds_copies_and_repeated_slots_in_portions(spark, samples, co
     repeated = samples.union(samples.where("game_id = 4"))
     assert_portioned(lambda: audit(games, genres, repeated), "game_id, sample_date, sample_hour")
     assert_portioned(lambda: typed_counts(counts), "seq")
+
+
+@pytest.fixture
+def batch_of_counts(spark, counts):
+    games, details = frame(spark, "game_information", [game(1)]), frame(spark, "raw_details")
+    with ExitStack() as blocks:
+        yield lambda: blocks.enter_context(checked_batch(games, details, counts, HOUR_BY_HOUR))
+
+
+def test_first_counts_are_picked_and_runs_tallied_in_portions(batch_of_counts):
+    slot = "game_id, sample_date, sample_hour"
+    assert_portioned(lambda: batch_of_counts().samples, slot)
+    assert_portioned(lambda: _tally(batch_of_counts()), "seq", slot)

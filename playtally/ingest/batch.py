@@ -17,7 +17,7 @@ from playtally.functions import clock
 from playtally.ingest import rows
 from playtally.ingest.responses import FETCH_ORDER, accepted, check_details, with_origin
 from playtally.maintenance.rollup import ROLLED_UP, Rollup
-from playtally.runtime import spread, staging, together
+from playtally.runtime import portioned, spread, staging, together
 from playtally.schemas import COUNTS
 from playtally.store import Store
 from playtally.store.table import new_label
@@ -74,7 +74,8 @@ class Batch:
         store.samples.append_new(self.samples, label, self.dates)
 
     def write_rejects(self, store: Store, label: str) -> None:
-        store.rejects.append_new(rows.rejected(self.responses), label, self.dates)
+        responses = portioned(self.responses, *store.rejects.key, size=self.size)
+        store.rejects.append_new(rows.rejected(responses), label, self.dates)
 
     def write(self, store: Store, label: str) -> None:
         """Write all tables. Only the quarantine, which nothing depends on, is written aside."""

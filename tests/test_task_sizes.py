@@ -154,3 +154,12 @@ def test_first_counts_are_picked_and_runs_tallied_in_portions(batch_of_counts):
     slot = "game_id, sample_date, sample_hour"
     assert_portioned(lambda: batch_of_counts().samples, slot)
     assert_portioned(lambda: _tally(batch_of_counts()), "seq", slot)
+
+
+def test_rejects_lose_their_copies_in_portions(store, batch_of_counts):
+    def rejects() -> DataFrame:
+        with mock.patch.object(store.rejects, "append_new") as append:
+            batch_of_counts().write_rejects(store, "run")
+        return append.call_args.args[0]
+
+    assert_portioned(rejects, "origin, seq")

@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from playtally import folders
 from playtally.maintenance.rollup import ROLLED_UP, Rollup
 from playtally.operators.joins import hottest, lookup
-from playtally.runtime import staging, together
+from playtally.runtime import portioned, staging, together
 from playtally.sources.tracked_list import CSV_DIALECT
 from playtally.store import Store, Table
 from playtally.store.table import distinct_dates, new_label, publish
@@ -169,7 +169,8 @@ def _records(table: Table, layout: Layout, path: str) -> DataFrame:
 def _without_repeats(records: DataFrame, key: list[str], stage: Callable) -> DataFrame:
     """Add ``record`` and ``reason``. Only keys that occur twice, normally none, are joined."""
     keyed = records.withColumn("key", F.concat_ws(" ", *key))
-    sizes = keyed.where(F.col("text").isNull()).groupBy("key")
+    readable = keyed.where(F.col("text").isNull())
+    sizes = portioned(readable, "key", size=records.count()).groupBy("key")
     sizes = sizes.agg(F.count("*").alias("count"), F.min("place").alias("first"))
     repeats = stage(sizes.where(F.col("count") > 1))
     reason = F.when(F.col("text").isNotNull(), "unreadable")

@@ -13,6 +13,7 @@ from playtally.analytics.studios import publisher_ranking
 from playtally.analytics.trends import change_breakdown
 from playtally.ingest.batch import HOUR_BY_HOUR, checked_batch
 from playtally.ingest.responses import typed_counts
+from playtally.maintenance.backup import _without_repeats
 from playtally.maintenance.zones import move_to_zone
 from playtally.models import forecast
 from playtally.operators.edit_distance import close_pairs
@@ -163,3 +164,8 @@ def test_rejects_lose_their_copies_in_portions(store, batch_of_counts):
         return append.call_args.args[0]
 
     assert_portioned(rejects, "origin, seq")
+
+
+def test_a_restore_finds_repeated_keys_in_portions(spark):
+    records = spark.range(600).selectExpr("id % 590 AS game_id", "id AS place", "NULL AS text")
+    assert_portioned(lambda: _without_repeats(records, ["game_id"], lambda rows: rows), "key")
